@@ -1,0 +1,3 @@
+-- uses: read_movement_files
+-- Stands in for the loaded feed in statements that start from the landed files.
+SELECT * EXCLUDE (file_id) FROM read_movement_files
