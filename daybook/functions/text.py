@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 # Quotes are doubled, nothing is trimmed, and null and empty text are both an empty field.
 CSV_DIALECT = {
@@ -42,19 +41,18 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def join_fields(fields: Sequence[Column | str], separator: str) -> Column:
-    """One delimited line, with quotes around the fields that need them."""
-    return F.to_csv(F.struct(*fields), {"sep": separator, **CSV_DIALECT})
+def join_fields(fields: Sequence[str], separator: str) -> Column:
+    """One delimited line from SQL expressions, with quotes around the fields that need them."""
+    return F.to_csv(F.expr(f"struct({', '.join(fields)})"), {"sep": separator, **CSV_DIALECT})
 
 
-def upload_text(column: str, data_type: DataType) -> Column:
-    """A column as upload text: ``-5``, ``12.5``, ``100.0``, ``3/9/2025``. Null stays null."""
-    if isinstance(data_type, DateType):
-        return F.date_format(column, "M/d/yyyy")
-    value = F.col(column)
-    if isinstance(data_type, DecimalType):
-        return F.regexp_replace(value.cast("string"), r"(\.\d+?)0+$", "$1")
-    return value if isinstance(data_type, StringType) else value.cast("string")
+def upload_text(value: str, data_type: str) -> str:
+    """SQL for a value as upload text: ``-5``, ``12.5``, ``100.0``, ``3/9/2025``. Null stays null."""
+    if data_type == "date":
+        return f"date_format({value}, 'M/d/yyyy')"
+    if data_type.startswith("decimal"):
+        return rf"regexp_replace(string({value}), r'(\.\d+?)0+$', '$1')"
+    return f"string({value})"
 
 
 def scrub(text: Column | str) -> Column:

@@ -7,11 +7,11 @@ details match on the day as well as the id.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daybook.operators.order_lines import is_class
-from daybook.operators.sheets import DOCUMENT_ORDER, FILE_ORDER, Bundle, Sheet
+from daybook.operators.sheets import DOCUMENT_ORDER, FILE_ORDER, TEXT_ORDER, Bundle, Sheet
 from daybook.operators.stock import LOCKED_FIELDS
 from daybook.rules import CREDIT, DAMAGE, REVIEW_COPY, SALE
 from daybook.schemas import ORDERS, STOCK
@@ -37,8 +37,9 @@ CREDIT_HEADER = {
     "CRDUNIQ": "order_id", "ORDNUMBER": "ordnum", "CUSTOMER": "customer", "PONUMBER": "ponumber",
     "ORDDATE": "posted_on",
 }
+# The ledger takes every return into DAMAGE, whatever its warehouse.
 CREDIT_DETAIL = {
-    "CRDUNIQ": "order_id", "LINENUM": "line_num", "ITEM": "isbn", "LOCATION": "whs",
+    "CRDUNIQ": "order_id", "LINENUM": "line_num", "ITEM": "isbn", "LOCATION": f"'{DAMAGE}'",
     "QTYRETURN": "qty", "PRIUNTPRC": "price", "DISCPER": "discount",
 }
 
@@ -69,41 +70,50 @@ EMPTY_CREDIT_SHEETS = {
 }
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("line_num = 1")
+def _header_and_detail(
+    lines: DataFrame, where: str, order: tuple[str, str], **layouts: Mapping[str, str]
+) -> tuple[Sheet, Sheet]:
+    header, detail = layouts.items()
+    return (
+        Sheet(*header, lines, f"{where} AND line_num = 1", order),
+        Sheet(*detail, lines, where, order, quantity="qty"),
+    )
 
 
-def sales_bundle(lines: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> Bundle:
-    sales = lines.where(is_class(SALE))
-    header = Sheet("Orders", ORDER_HEADER, _first_lines(sales), order)
-    return Bundle("SL_UPLOAD", (header, Sheet("Order_Details", SALE_DETAIL, sales, order, "qty")))
+def sales_bundle(lines: DataFrame) -> Bundle:
+    return _sales_bundle(lines, f"doc_type = '{SALE}'", FILE_ORDER)
 
 
-def review_bundle(lines: DataFrame) -> Bundle:
-    copies = lines.where(is_class(REVIEW_COPY))
-    header = Sheet("RV_Header", ORDER_HEADER, _first_lines(copies))
-    return Bundle("RV_UPLOAD", (header, Sheet("RV_Detail", REVIEW_DETAIL, copies, quantity="qty")))
+def nightly_sales_bundle(lines: DataFrame) -> Bundle:
+    """The nightly form: sorted by document, and without sales of unknown type or discount."""
+    known = "otype IS NOT NULL AND discount IS NOT NULL"
+    return _sales_bundle(lines, f"doc_type = '{SALE}' AND {known}", DOCUMENT_ORDER)
 
 
-def credit_bundle(
-    lines: DataFrame, order: tuple[str, ...] = FILE_ORDER, detail_name: str = "Credit_Debit_Detail"
-) -> Bundle:
-    """Credit notes. The ledger takes every return into DAMAGE, whatever its warehouse."""
-    returns = lines.where(is_class(CREDIT)).withColumn("whs", F.lit(DAMAGE))
-    header = Sheet("Credit_Debit_Notes", CREDIT_HEADER, _first_lines(returns), order)
-    return Bundle("CR_UPLOAD", (header, Sheet(detail_name, CREDIT_DETAIL, returns, order, "qty")))
+def _sales_bundle(lines: DataFrame, where: str, order: tuple[str, str]) -> Bundle:
+    sheets = _header_and_detail(lines, where, order, Orders=ORDER_HEADER, Order_Details=SALE_DETAIL)
+    return Bundle("SL_UPLOAD", sheets)
 
 
-def nightly_sales_bundle(lines: DataFrame) -> Bundle:
-    """The nightly form: sorted by document, and without sales of unknown type or discount."""
-    return sales_bundle(lines.dropna(subset=["otype", "discount"]), DOCUMENT_ORDER)
+def review_bundle(lines: DataFrame) -> Bundle:
+    where = f"doc_type = '{REVIEW_COPY}'"
+    layouts = {"RV_Header": ORDER_HEADER, "RV_Detail": REVIEW_DETAIL}
+    return Bundle("RV_UPLOAD", _header_and_detail(lines, where, FILE_ORDER, **layouts))
+
+
+def credit_bundle(lines: DataFrame) -> Bundle:
+    where = f"doc_type = '{CREDIT}'"
+    layouts = {"Credit_Debit_Notes": CREDIT_HEADER, "Credit_Debit_Detail": CREDIT_DETAIL}
+    return Bundle("CR_UPLOAD", _header_and_detail(lines, where, FILE_ORDER, **layouts))
 
 
 def nightly_credit_bundle(lines: DataFrame) -> Bundle:
     """The nightly form: sorted by document, and with all seven sheets."""
-    filled = credit_bundle(lines, DOCUMENT_ORDER, "Credit_Debit_Details")
+    where = f"doc_type = '{CREDIT}'"
+    layouts = {"Credit_Debit_Notes": CREDIT_HEADER, "Credit_Debit_Details": CREDIT_DETAIL}
+    filled = _header_and_detail(lines, where, DOCUMENT_ORDER, **layouts)
     empty = [Sheet(name, _same_name(headers)) for name, headers in EMPTY_CREDIT_SHEETS.items()]
-    return Bundle(filled.name, (*filled.sheets, *empty))
+    return Bundle("CR_UPLOAD", (*filled, *empty))
 
 
 def transfer_bundles(transfers: DataFrame) -> list[Bundle]:
@@ -117,7 +127,8 @@ def transfer_bundles(transfers: DataFrame) -> list[Bundle]:
 
 def shortfall_extract(shortfalls: DataFrame) -> Bundle:
     fields = _same_name(("ISBN", "TOTAL_QTY_ING"))
-    return Bundle.of(Sheet(SHORTFALL_FILE, fields, shortfalls, (), "total_qty_ing"))
+    sheet = Sheet(SHORTFALL_FILE, fields, shortfalls, order=TEXT_ORDER, quantity="total_qty_ing")
+    return Bundle.of(sheet)
 
 
 def locked_extract(locked: DataFrame) -> Bundle:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from daybook.functions.text import upload_text
 from daybook.operators.running import hot_group_blocks, range_blocks, with_preceding
 from daybook.schemas import DAY
 
-FILE_ORDER = ("row_pos",)
+# Sort orders of a sheet, as two integer expressions.
+FILE_ORDER = ("row_pos", "0")
 DOCUMENT_ORDER = ("order_id", "line_num")
+TEXT_ORDER = ("0", "0")
 
 # Headers that are reserved words in SQL, and the column names that stand for them.
 _RESERVED_HEADERS = {"DESC": "desc_text", "COMMENT": "comment_text"}
@@ -22,18 +25,19 @@ _RESERVED_HEADERS = {"DESC": "desc_text", "COMMENT": "comment_text"}
 
 @dataclass(frozen=True)
 class Sheet:
-    """One output file per day.
+    """One output file per day, described by SQL expressions over ``rows``.
 
-    ``fields`` maps each header, in order, to the column of ``rows`` that it shows. ``order``
-    names up to two integer columns that sort the rows, and ``quantity`` the column that the
-    manifest sums as a control total. A sheet without ``rows`` is always empty.
+    The sheet shows the rows that meet ``where``. ``fields`` maps each header, in order, to its
+    value, and ``quantity`` is what the manifest sums as a control total. A sheet without ``rows``
+    is always empty.
     """
 
     name: str
     fields: Mapping[str, str]
     rows: DataFrame | None = None
-    order: tuple[str, ...] = FILE_ORDER
-    quantity: str | None = None
+    where: str = "true"
+    order: tuple[str, str] = FILE_ORDER
+    quantity: str = "0"
     separator: str = ","
     has_header: bool = True
 
@@ -41,9 +45,10 @@ class Sheet:
     def header_line(self) -> str:
         return self.separator.join(self.fields)
 
-    def text_values(self) -> list[Column]:
-        schema = self.rows.schema
-        return [upload_text(column, schema[column].dataType) for column in self.fields.values()]
+    def cells(self) -> list[str]:
+        """SQL for the text of each field."""
+        types = dict(self.rows.dtypes)
+        return [upload_text(value, types.get(value, "string")) for value in self.fields.values()]
 
 
 @dataclass(frozen=True)
@@ -64,33 +69,66 @@ def filled_sheets(bundles: Iterable[Bundle]) -> list[Sheet]:
     return [sheet for bundle in bundles for sheet in bundle.sheets if sheet.rows is not None]
 
 
+def sheet_lines(sheets: Iterable[Sheet], render: Callable[[Sheet], Column]) -> list[DataFrame]:
+    """Each source's rows, once per sheet that shows them, so a source is scanned only once.
+
+    Adds ``sheet``, the sort keys ``major`` and ``minor``, ``quantity`` and the rendered ``line``.
+    """
+    by_source: dict[int, list[Sheet]] = defaultdict(list)
+    for sheet in sheets:
+        by_source[id(sheet.rows)].append(sheet)
+    return [_fan_out(same_source, render) for same_source in by_source.values()]
+
+
+def _fan_out(sheets: Sequence[Sheet], render: Callable[[Sheet], Column]) -> DataFrame:
+    def per_sheet(value: Callable[[Sheet], str]) -> Column:
+        cases = " ".join(f"WHEN '{sheet.name}' THEN bigint({value(sheet)})" for sheet in sheets)
+        return F.expr(f"CASE sheet {cases} END")
+
+    shown_in = ", ".join(f"if({sheet.where}, '{sheet.name}', NULL)" for sheet in sheets)
+    lines = [F.when(F.expr(f"sheet = '{sheet.name}'"), render(sheet)) for sheet in sheets]
+    return (
+        sheets[0]
+        .rows.where(" OR ".join(f"({sheet.where})" for sheet in sheets))
+        .selectExpr("*", f"explode(array({shown_in})) AS sheet")
+        .where("sheet IS NOT NULL")
+        .withColumns(
+            {
+                "major": per_sheet(lambda sheet: sheet.order[0]),
+                "minor": per_sheet(lambda sheet: sheet.order[1]),
+                "quantity": per_sheet(lambda sheet: sheet.quantity),
+                "line": F.coalesce(*lines),
+            }
+        )
+    )
+
+
 def stack_sheets(bundle: Bundle) -> DataFrame:
     """A bundle as one text table; in each row the other sheets' columns are null."""
 
     def as_text(sheet: Sheet) -> DataFrame:
         names = [_RESERVED_HEADERS.get(header, header.lower()) for header in sheet.fields]
-        values = sheet.rows.select(F.lit(sheet.name), "row_pos", DAY, *sheet.text_values())
-        return values.toDF("sheet", "row_pos", DAY, *names)
+        cells = [f"{cell} AS {name}" for cell, name in zip(sheet.cells(), names)]
+        shown = sheet.rows.where(sheet.where)
+        return shown.selectExpr(f"'{sheet.name}' AS sheet", "row_pos", DAY, *cells)
 
     return union_all(map(as_text, filled_sheets([bundle])))
 
 
 def list_sheet_rows(bundles: Iterable[Bundle]) -> DataFrame:
-    """Every row of sheets in document order, with its place (``sheet_row``) and its feed line.
+    """Every sheet row with its place in that day's sheet (``sheet_row``) and its feed line.
 
-    The accounting import reports errors by sheet and row; this traces one back to the feed.
+    This traces a row that the accounting import rejects back to the feed.
     """
 
-    def listed(sheet: Sheet) -> DataFrame:
-        text = F.array_join(F.array(sheet.text_values()), "|", "").alias("row_text")
-        name = F.lit(sheet.name).alias("sheet")
-        return sheet.rows.select(DAY, name, *DOCUMENT_ORDER, "row_pos", text)
+    def row_text(sheet: Sheet) -> Column:
+        return F.expr(f"array_join(array({', '.join(sheet.cells())}), '|', '')")
 
-    keys = [DAY, "sheet"]
-    rows, blocks = union_all(map(listed, filled_sheets(bundles))), []
+    keys, order = [DAY, "sheet"], ["major", "minor"]
+    sources = sheet_lines(filled_sheets(bundles), row_text)
+    rows, blocks = union_all(lines.select(*keys, *order, "row_pos", "line") for lines in sources), []
     if hot_group_blocks(rows, keys):
-        rows, blocks = range_blocks(rows, [*keys, *DOCUMENT_ORDER])
-    placed = with_preceding(rows, keys, DOCUMENT_ORDER, blocks, before=(F.sum, F.lit(1)))
-    return placed.select(
-        *keys, (F.zeroifnull("before") + 1).alias("sheet_row"), "row_pos", "row_text"
+        rows, blocks = range_blocks(rows, [*keys, *order])
+    return with_preceding(rows, keys, order, blocks, before=(F.sum, F.lit(1))).selectExpr(
+        *keys, "zeroifnull(before) + 1 AS sheet_row", "row_pos", "line AS row_text"
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.analytics.sketches import reach_summaries
+from daybook.concurrency import concurrently
 from daybook.frames import business_days, collect_bounded, on_days
 from daybook.functions.dates import week_start
 from daybook.operators.stock import POSITION, daily_positions, with_snapshot_numbers
@@ -170,7 +172,7 @@ def store_reach_summaries(orders: DataFrame, out: OutputFolder) -> DataFrame:
 
 def snapshot_lookups(lookups: Lookups, out: OutputFolder) -> Lookups:
     """Freeze the lookups together, so that a run and its retries all see the same rows."""
+    tables = lookups.present()
     with out.release() as release:
-        for name, table in lookups.present().items():
-            release.overwrite(name, table)
-        return Lookups(**{name: release.read(name) for name in lookups.present()})
+        concurrently(out.spark, *(partial(release.overwrite, *table) for table in tables.items()))
+        return Lookups(**{name: release.read(name) for name in tables})

@@ -16,7 +16,7 @@ from daybook.schemas import DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, Feed
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder, Release
-from daybook.sources.feeds import malformed_lines, parse_feed, refuse_malformed, scrub_lines
+from daybook.sources.feeds import malformed, parse_lines, refuse_any, scrub_lines, well_formed
 from daybook.sources.landing import Landing, days_of
 from daybook.workspace import materialize
 
@@ -28,45 +28,45 @@ SCRUBBED_FILE = "IPS_DALY.txt"
 Days = Sequence[date] | None
 
 
-def archive_deliveries(release: Release, landing: Landing, days: Sequence[date]) -> DataFrame:
-    """Copy the chosen files' lines, byte for byte, to the archive and record where they came from.
+def archive_lines(release: Release, landing: Landing, days: Sequence[date]) -> DataFrame:
+    """Copy the chosen files' lines, byte for byte, to the archive and return them from there."""
+    release.replace(ARCHIVE, landing.lines_of(landing.chosen(days=days)), days, folders=(DAY, "feed"))
+    return release.read(ARCHIVE, days)
 
-    Returns that record, one row per day and feed, with the sizes read back from the archive.
-    """
-    chosen = landing.chosen(days=days)
-    release.replace(ARCHIVE, landing.lines_of(chosen), days, folders=(DAY, "feed"))
-    others = landing.catalog.groupBy(DAY, "feed").agg((F.count("*") - 1).alias("superseded"))
+
+def record_deliveries(
+    release: Release, landing: Landing, archived: DataFrame, days: Sequence[date]
+) -> DataFrame:
+    """Store which file stands behind each day's staged names, and its size in the archive."""
     staged_name = first_label({feed.staged_name: F.col("feed") == feed.name for feed in FEEDS})
-    described = checks.with_file_sizes(chosen, release.read(ARCHIVE, days)).join(
-        others, [DAY, "feed"]
-    )
-    deliveries = pin(
-        described.select(
-            DAY, "feed", "file_id", "file_name",
-            F.date_format(DAY, "MMddyyyy").alias("day_folder"),
-            staged_name.alias("staged_name"),
-            "superseded", "line_count", "byte_count",
-        ),
-        "deliveries",
+    described = checks.with_file_sizes(landing.chosen(days=days), archived).select(
+        DAY, "feed", "file_id", "file_name",
+        F.date_format(DAY, "MMddyyyy").alias("day_folder"),
+        staged_name.alias("staged_name"),
+        (F.col("deliveries") - 1).alias("superseded"),
+        "line_count", "byte_count",
     )
+    deliveries = pin(described, "deliveries")
     release.replace(DELIVERIES, deliveries, days)
     return deliveries
 
 
 def run_intake(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
     """Archive the latest delivery of each feed, for ``days`` or for every day that has one."""
+    days = days_of(landing.chosen(days=days))
     with out.release() as release:
-        return archive_deliveries(release, landing, days_of(landing.chosen(days=days)))
+        return record_deliveries(release, landing, archive_lines(release, landing, days), days)
 
 
 def quarantine_deliveries(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
     """Keep the malformed lines of every delivery, superseded or not, to show the distributor."""
     files = on_days(landing.catalog, days).where("feed IS NOT NULL")
-    delivered = days_of(files)
+    lines, days = landing.lines_of(files), days_of(files)
     with out.release() as release:
-        malformed = malformed_lines(landing.lines_of(files))
-        release.replace(QUARANTINE, malformed, delivered, folders=(DAY,))
-    return out.read(QUARANTINE, delivered).join(files.select("file_id", "chosen"), "file_id")
+        rejected = malformed(*(parse_lines(lines, feed) for feed in FEEDS))
+        release.replace(QUARANTINE, rejected, days, folders=(DAY,))
+    chosen = F.broadcast(files.select("file_id", "chosen"))
+    return out.read(QUARANTINE, days).join(chosen, "file_id")
 
 
 def read_feed(
@@ -76,13 +76,13 @@ def read_feed(
 
     With ``strict``, a malformed line then raises ``MalformedFeedError``.
     """
-    files = landing.chosen(feed, days=days)
-    lines, delivered, rejected = landing.lines_of(files), days_of(files), f"rejected_{feed.name}"
+    files, table = landing.chosen(feed, days=days), f"rejected_{feed.name}"
+    parsed, days = parse_lines(landing.lines_of(files), feed), days_of(files)
     with out.release() as release:
-        release.replace(rejected, malformed_lines(lines, feed), delivered)
+        release.replace(table, malformed(parsed), days)
     if strict:
-        refuse_malformed(out.read(rejected, delivered))
-    return parse_feed(lines, feed)
+        refuse_any(out.read(table, days))
+    return well_formed(parsed)
 
 
 def check_feeds_arrived(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import business_days, day_frame, local_frame, on_days, pin
+from daybook.concurrency import concurrently
+from daybook.frames import day_frame, local_frame, on_days, pin
 from daybook.operators import checks, documents
 from daybook.operators.movements import stage_movements
 from daybook.operators.numbering import number_lines
 from daybook.operators.order_lines import stage_numbered_lines
 from daybook.operators.sheets import Bundle
-from daybook.plans.intake import ARCHIVE, QUARANTINE, archive_deliveries
+from daybook.plans.intake import QUARANTINE, archive_lines, record_deliveries
 from daybook.plans.reporting import flag_findings, read_flags, report_bundles
-from daybook.plans.staging import INVENTORY, ORDER_LINES, store_by_day
+from daybook.plans.staging import INVENTORY, ORDER_LINES
 from daybook.plans.uploads import nightly_upload_bundles, warehouse_bundles
 from daybook.rules import DEFAULT_RULES, Rules
-from daybook.schemas import DAY, FEEDS, ORDERS
+from daybook.schemas import DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, Feed
 from daybook.sinks.files import MANIFEST, publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder, Release
-from daybook.sources.feeds import malformed_lines, parse_feed
+from daybook.sources.feeds import malformed, parse_lines, well_formed
 from daybook.sources.landing import Landing, days_of
 from daybook.sources.lookups import Lookups
 from daybook.workspace import materialize
@@ -58,62 +60,86 @@ def run_days(
     release: Release, landing: Landing, lookups: Lookups, days: Sequence[date], rules: Rules
 ) -> None:
     """Do the nightly work for ``days`` within an open release."""
-    deliveries = archive_deliveries(release, landing, days)
-    statuses, findings = _inspect(release, deliveries, days)
+    spark = release.spark
+    archived = archive_lines(release, landing, days)
+
+    def check_arrival() -> DataFrame:
+        deliveries = record_deliveries(release, landing, archived, days)
+        return pin(checks.required_feeds(day_frame(spark, days), deliveries), "feeds")
+
+    def check_dates() -> DataFrame:
+        files = landing.chosen(MOVEMENTS, STOCK, days=days)
+        return pin(checks.feed_dates(files, archived.where(F.col("feed") != ORDERS.name)), "feeds")
+
+    def parse(feed: Feed) -> DataFrame:
+        return materialize(parse_lines(archived, feed), feed.name)
+
+    *parsed, required, dates, flagged = concurrently(
+        spark,
+        *(partial(parse, feed) for feed in FEEDS),
+        check_arrival,
+        check_dates,
+        partial(read_flags, lookups.report_flags),
+    )
+    rejected = malformed(*parsed)
+    rejections = pin(checks.malformed_findings(rejected), "findings")
+    statuses = {
+        **dict.fromkeys(days, PUBLISHED),
+        **dict.fromkeys(days_of(rejections), MALFORMED),
+        **dict.fromkeys(days_of(required.where("NOT day_ready")), INCOMPLETE),
+    }
     sound = [day for day in days if statuses[day] == PUBLISHED]
 
-    flagged = read_flags(lookups.report_flags)
-    bundles = _transform(release, lookups, flagged, days, sound, rules)
+    feeds = [on_days(well_formed(lines), sound) for lines in parsed]
+    bundles = _transform(release, *feeds, lookups, flagged, days, rules)
     release.withdraw(MANIFEST, [(bundle.name, day) for bundle in bundles for day in days])
     manifest = publish_bundles(release, bundles, sound)
 
-    findings["report_flags"] = flag_findings(manifest, flagged, sound)
-    record_findings(release, findings, days)
-    status_rows = local_frame(release.spark, statuses.items(), f"{DAY} date, status string")
-    release.replace(DAY_STATUS, status_rows, days)
-
-
-def _inspect(
-    release: Release, deliveries: DataFrame, days: Sequence[date]
-) -> tuple[dict[date, str], dict[str, DataFrame]]:
-    """Check the archived files; returns each day's status and the findings by check."""
-    archived = release.read(ARCHIVE, days)
-    malformed = store_by_day(release, QUARANTINE, malformed_lines(archived), days)
-    required = pin(checks.required_feeds(day_frame(release.spark, days), deliveries), "feeds")
-    has_dates = F.col("feed") != ORDERS.name
-    dates = checks.feed_dates(deliveries.where(has_dates), archived.where(has_dates))
-    statuses = {
-        **dict.fromkeys(days, PUBLISHED),
-        **dict.fromkeys(business_days(malformed), MALFORMED),
-        **dict.fromkeys(days_of(required.where("NOT day_ready")), INCOMPLETE),
-    }
-    return statuses, {
+    findings = {
         "required_feeds": checks.required_feed_findings(required),
         "feed_dates": checks.feed_date_findings(dates),
-        "malformed_lines": checks.malformed_findings(malformed),
+        "malformed_lines": rejections,
+        "report_flags": flag_findings(manifest, flagged, sound),
     }
+    status_rows = local_frame(spark, statuses.items(), f"{DAY} date, status string")
+    concurrently(
+        spark,
+        partial(record_findings, release, findings, days),
+        partial(release.replace, QUARANTINE, rejected, days, folders=(DAY,)),
+        partial(release.replace, DAY_STATUS, status_rows, days),
+    )
 
 
 def _transform(
     release: Release,
+    orders: DataFrame,
+    movements: DataFrame,
+    stock: DataFrame,
     lookups: Lookups,
     flagged: Sequence[str] | None,
     days: Sequence[date],
-    sound: Sequence[date],
     rules: Rules,
 ) -> list[Bundle]:
-    """Stage the sound days from the archive, which empties the others, and lay out the outputs."""
-    archived = release.read(ARCHIVE, sound)
-    orders, movements, stock = (parse_feed(archived, feed) for feed in FEEDS)
-    numbered = materialize(number_lines(orders, rules), "numbered")
-    staged = stage_numbered_lines(numbered, lookups.account_crossref, rules)
-    lines = store_by_day(release, ORDER_LINES, staged, days)
-    inventory = store_by_day(release, INVENTORY, stage_movements(movements, rules), days)
+    """Stage the feeds, which empties those of ``days`` that failed, and lay out the outputs."""
+    inventory = stage_movements(movements, rules)
+
+    def stage_orders() -> tuple[DataFrame, DataFrame]:
+        numbered = number_lines(orders, rules)
+        staged = stage_numbered_lines(numbered, lookups.account_crossref, rules)
+        release.replace(ORDER_LINES, staged, days, folders=(DAY,))
+        return numbered, release.read(ORDER_LINES, days)
+
+    (numbered, lines), reports, _ = concurrently(
+        release.spark,
+        stage_orders,
+        partial(report_bundles, inventory, orders, lookups.item_master, flagged, rules),
+        partial(release.replace, INVENTORY, inventory, days, folders=(DAY,)),
+    )
     return [
         documents.numbered_feed(numbered),
         *nightly_upload_bundles(lines),
         *warehouse_bundles(lines, inventory, stock, lookups.on_hand, rules),
-        *report_bundles(inventory, numbered, lookups.item_master, flagged, rules),
+        *reports,
     ]
 
 

@@ -19,7 +19,7 @@ from daybook.schemas import DAY, FEEDS
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder
-from daybook.sources.feeds import parse_feed
+from daybook.sources.feeds import malformed, parse_lines, refuse_any, well_formed
 from daybook.sources.landing import FolderLanding, days_of
 from daybook.sources.lookups import Lookups
 from daybook.workspace import materialize
@@ -79,5 +79,6 @@ def rerun_folder(
     if missing:
         raise FileNotFoundError(f"{folder} has no {' or '.join(missing)} file")
     lines = landing.lines_of(files)
-    orders, movements, stock = (parse_feed(lines, feed, strict=True) for feed in FEEDS)
-    return rerun_days(orders, movements, stock, lookups, out, [day], rules)
+    parsed = [materialize(parse_lines(lines, feed), feed.name) for feed in FEEDS]
+    refuse_any(malformed(*parsed))
+    return rerun_days(*map(well_formed, parsed), lookups, out, [day], rules)

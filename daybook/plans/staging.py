@@ -12,30 +12,24 @@ from daybook.operators.movements import stage_movements
 from daybook.operators.order_lines import stage_lines
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY
-from daybook.sinks.folder import OutputFolder, Release
+from daybook.sinks.folder import OutputFolder
 
 ORDER_LINES = "order_lines"
 INVENTORY = "inventory"
 
 
-def store_by_day(release: Release, table: str, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Replace ``days`` of a table that is partitioned by day and return them as stored."""
-    release.replace(table, rows, days, folders=(DAY,))
-    return release.read(table, days)
-
-
 def store_order_lines(
     orders: DataFrame,
     crossref: DataFrame | None,
     out: OutputFolder,
     days: Sequence[date] | None = None,
     rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
+) -> None:
     """Stage the order feed for ``days``, by default all of its days."""
     lines = stage_lines(on_days(orders, days), crossref, rules)
     days = business_days(orders) if days is None else days
     with out.release() as release:
-        return store_by_day(release, ORDER_LINES, lines, days)
+        release.replace(ORDER_LINES, lines, days, folders=(DAY,))
 
 
 def store_inventory(
@@ -43,9 +37,9 @@ def store_inventory(
     out: OutputFolder,
     days: Sequence[date] | None = None,
     rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
+) -> None:
     """Stage the movement feed for ``days``, by default all of its days."""
     inventory = stage_movements(on_days(movements, days), rules)
     days = business_days(movements) if days is None else days
     with out.release() as release:
-        return store_by_day(release, INVENTORY, inventory, days)
+        release.replace(INVENTORY, inventory, days, folders=(DAY,))

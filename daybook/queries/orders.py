@@ -11,7 +11,7 @@ from daybook.operators.accounts import remap_accounts
 from daybook.operators.numbering import number_lines
 from daybook.operators.order_lines import classify_lines, is_class, stage_lines
 from daybook.operators.sheets import Bundle, list_sheet_rows, stack_sheets
-from daybook.plans.staging import store_order_lines
+from daybook.plans.staging import ORDER_LINES, store_order_lines
 from daybook.plans.uploads import export_staged_lines
 from daybook.queries.dry_run import publish, scratch_output
 from daybook.rules import CREDIT, REVIEW_COPY, SALE
@@ -56,7 +56,9 @@ def remap_billing_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the staged order lines and read them back."""
-    return store_order_lines(*_orders_and_crossref(spark, folder), scratch_output(spark))
+    out = scratch_output(spark)
+    store_order_lines(*_orders_and_crossref(spark, folder), out)
+    return out.read(ORDER_LINES)
 
 
 def sales_order_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from daybook.operators import documents
 from daybook.operators.movements import stage_movements, transfers
 from daybook.operators.order_lines import classify_lines
 from daybook.operators.stock import daily_demand, in_process_stock, locked_stock, shortfalls
-from daybook.plans.staging import store_inventory
+from daybook.plans.staging import INVENTORY, store_inventory
 from daybook.queries.dry_run import publish, scratch_output
 from daybook.sources.tables import read_table
 from daybook.workspace import materialize
@@ -22,7 +22,9 @@ def _inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Store the inventory table and read it back."""
-    return store_inventory(read_table(spark, folder, "movement_feed"), scratch_output(spark))
+    out = scratch_output(spark)
+    store_inventory(read_table(spark, folder, "movement_feed"), out)
+    return out.read(INVENTORY)
 
 
 def transfer_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from daybook.concurrency import concurrently
 from daybook.filesystem import Location
 from daybook.frames import collect_bounded, local_frame, on_days, union_all
-from daybook.functions.logic import total
 from daybook.functions.text import CSV_DIALECT, join_fields
 from daybook.operators.running import max_group_rows
-from daybook.operators.sheets import Bundle, Sheet, filled_sheets
+from daybook.operators.sheets import Bundle, Sheet, filled_sheets, sheet_lines
 from daybook.schemas import DAY
 from daybook.sinks.folder import OutputFolder, Release
 
@@ -32,6 +32,11 @@ MANIFEST_SCHEMA = (
     "path string"
 )
 
+# On a mounted share Hadoop would put a hidden checksum file beside each of these many small files.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _ROWS_PER_TASK = 2_000_000
 _FILE = [DAY, "sheet"]
 # A header has null sort keys, which puts it first; the text settles rows that tie.
@@ -44,49 +49,48 @@ def publish_bundles(release: Release, bundles: Sequence[Bundle], days: Sequence[
     The sheets of all bundles and days go out in a single write. Their rows must lie within
     ``days``.
     """
-    spark = release.spark
-    lines = [_rendered(sheet) for sheet in filled_sheets(bundles)]
+    sources = sheet_lines(filled_sheets(bundles), _line)
+    lines = [source.selectExpr(*_LINE_ORDER, "quantity") for source in sources]
     entries = list(_manifest_entries(release, bundles, days, _control_totals(lines)))
-    headers = [(entry[DAY], entry.sheet, entry.header_line) for entry in entries if entry.has_header]
-    header_lines = local_frame(
-        spark,
-        [(*header, None, None) for header in headers],
-        f"{DAY} date, sheet string, line string, major bigint, minor bigint",
-    )
-    if entries:
-        in_files = _spread(union_all([header_lines, *lines]), entries)
-        ordered = in_files.sortWithinPartitions(_LINE_ORDER).select(*_FILE, "line")
-        ordered.write.partitionBy(_FILE).text(f"{release.root}/files/release={release.id}")
-    for entry in entries:
-        if not entry.has_header and not entry.row_count:
-            Location(spark, f"{release.root}/{entry.path}/part-00000-empty.txt").create()
-    manifest = local_frame(spark, entries, MANIFEST_SCHEMA)
+    manifest = local_frame(release.spark, entries, MANIFEST_SCHEMA)
     parts = [(bundle.name, day) for bundle in bundles for day in days]
-    release.replace(MANIFEST, manifest, parts, key=("bundle", DAY))
-    return manifest
-
-
-def _rendered(sheet: Sheet) -> DataFrame:
-    major, minor = (*sheet.order, F.lit(0), F.lit(0))[:2]
-    rendered = sheet.rows.select(
-        DAY, F.lit(sheet.name), major, minor, _line(sheet), sheet.quantity or F.lit(0)
+    concurrently(
+        release.spark,
+        lambda: _write_files(release, lines, entries),
+        lambda: release.replace(MANIFEST, manifest, parts, key=("bundle", DAY)),
     )
-    return rendered.toDF(*_LINE_ORDER, "quantity")
+    return manifest
 
 
 def _line(sheet: Sheet) -> Column:
     """A row's text. A sheet of one field holds finished lines, which are written as they are."""
-    values = sheet.text_values()
-    return values[0] if len(values) == 1 else join_fields(values, sheet.separator)
+    cells = sheet.cells()
+    return F.expr(cells[0]) if len(cells) == 1 else join_fields(cells, sheet.separator)
 
 
 def _control_totals(lines: Sequence[DataFrame]) -> dict[tuple[date, str], tuple[int, int]]:
     if not lines:
         return {}
-    totals = union_all(lines).groupBy(_FILE).agg(F.count("*"), total("quantity"))
+    totals = union_all(lines).groupBy(_FILE).agg(F.count("*"), F.sum("quantity"))
     return {(day, sheet): (rows, qty) for day, sheet, rows, qty in collect_bounded(totals, "files")}
 
 
+def _write_files(release: Release, lines: Sequence[DataFrame], entries: Sequence[Row]) -> None:
+    if not entries:
+        return
+    headers = local_frame(
+        release.spark,
+        [(file[DAY], file.sheet, None, None, file.header_line) for file in entries if file.has_header],
+        f"{DAY} date, sheet string, major bigint, minor bigint, line string",
+    )
+    ordered = _spread(union_all([headers, *lines]), entries).sortWithinPartitions(_LINE_ORDER)
+    writer = ordered.select(*_FILE, "line").write.options(**_NO_CHECKSUM_FILES).partitionBy(_FILE)
+    writer.text(f"{release.root}/files/release={release.id}")
+    for file in entries:
+        if not file.has_header and not file.row_count:
+            Location(release.spark, f"{release.root}/{file.path}/part-00000-empty.txt").create()
+
+
 def _manifest_entries(
     release: Release,
     bundles: Sequence[Bundle],

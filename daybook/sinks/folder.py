@@ -21,7 +21,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.filesystem import Location
@@ -74,9 +73,9 @@ class Contents:
         reader = self.spark.read.schema(StructType(list(schema)).add("release", "string"))
         rows = reader.option("basePath", f"{self.root}/tables/{table}").parquet(*folders)
         if entry["key"]:
-            owner = F.concat_ws("/", "release", *entry["key"])
-            rows = rows.where(owner.isin(["/".join(pair) for pair in current]))
-        return rows.select(schema.names)
+            owned = ", ".join(f"'{release}/{label}'" for release, label in current)
+            rows = rows.where(f"concat_ws('/', release, {', '.join(entry['key'])}) IN ({owned})")
+        return rows.selectExpr(schema.names)
 
     def _entry(self, table: str) -> dict[str, Any]:
         if not self.has(table):

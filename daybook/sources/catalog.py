@@ -32,9 +32,9 @@ def expected_file_name(feed: str, day: date) -> str:
 def catalog_files(files: DataFrame) -> DataFrame:
     """Add ``feed``, ``business_date``, ``delivery_rank`` and ``chosen`` to a file listing.
 
-    Rank 1, the chosen file, is the latest delivery of its day and feed, or of equally late ones
-    the first listed. It is chosen even if it is empty. Other names and impossible dates belong to
-    no feed.
+    Rank 1, the chosen file, is the latest of its day's and feed's ``deliveries``, or of equally
+    late ones the first listed. It is chosen even if it is empty. Other names and impossible dates
+    belong to no feed.
     """
     name = F.col("file_name")
     feed = first_label(
@@ -43,12 +43,10 @@ def catalog_files(files: DataFrame) -> DataFrame:
     stamp = F.when(feed == ORDERS.name, _full_stamp(name)).when(feed.isNotNull(), _short_stamp(name))
     dated = files.withColumn(DAY, F.date_sub(stamp, 1))
     has_day = F.col(DAY).isNotNull()
-    newest_first = Window.partitionBy(DAY, "feed").orderBy(F.desc("modified_at"), "file_id")
-    rank = F.when(has_day, F.row_number().over(newest_first))
-    return (
-        dated.withColumn("feed", F.when(has_day, feed))
-        .withColumn("delivery_rank", rank)
-        .withColumn("chosen", F.col("delivery_rank").eqNullSafe(1))
+    rivals = Window.partitionBy(DAY, "feed")
+    rank = F.when(has_day, F.row_number().over(rivals.orderBy(F.desc("modified_at"), "file_id")))
+    return dated.withColumn("feed", F.when(has_day, feed)).withColumns(
+        {"deliveries": F.count(DAY).over(rivals), "delivery_rank": rank, "chosen": rank.eqNullSafe(1)}
     )
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import union_all
 from daybook.functions.encoding import decode_cp1252, decode_utf8, is_utf8
-from daybook.functions.logic import any_of, first_label
 from daybook.functions.text import scrub, split_fields
-from daybook.schemas import AMOUNT, DAY, FEEDS, INTEGER, Feed
+from daybook.schemas import AMOUNT, DAY, INTEGER, Feed
 from daybook.workspace import materialize
 
 _NUMBER_PATTERNS = {INTEGER: r"\A[+-]?[0-9]+\z", AMOUNT: r"\A[+-]?[0-9]+(\.[0-9]+)?\z"}
@@ -19,34 +18,44 @@ class MalformedFeedError(ValueError):
     """A strict read met a line that does not fit its feed's layout."""
 
 
-def parse_feed(lines: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
-    """The feed's well-formed lines as typed rows, with ``row_pos``, ``file_id`` and the day.
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Type the fields of the feed's lines, and give each malformed line its ``reason``.
 
     Bad bytes become U+FFFD, nothing is trimmed, and only an empty field is null. Zero-length
-    lines are skipped. A malformed line is left out, or with ``strict`` raises.
+    lines are skipped.
     """
-    if strict:
-        refuse_malformed(malformed_lines(lines, feed))
+    raw = F.col("raw_line")
+    fields = split_fields(decode_utf8(raw), feed.separator)
     typed = [
-        f"try_cast(nullif(get(fields, {position}), '') AS {feed.type_of(field)}) AS {field}"
-        for position, field in enumerate(feed.fields)
+        f"try_cast(nullif({_text(feed, field)}, '') AS {feed.type_of(field)}) AS {field}"
+        for field in feed.fields
     ]
-    sound = _split_lines(lines, feed).where(_rejection(feed).isNull())
-    return sound.selectExpr("row_pos", "file_id", DAY, *typed)
+    return (
+        lines.where(f"feed = '{feed.name}' AND octet_length(raw_line) > 0")
+        # As a plain column the split would be inlined, and so repeated, in every later test.
+        .withColumn("fields", F.explode(F.array(fields)))
+        .selectExpr("*", f"{_rejection(feed)} AS reason")
+        .selectExpr(
+            "row_pos", "file_id", "feed", DAY, "size(fields) AS field_count", "reason",
+            "if(reason IS NULL, NULL, raw_line) AS raw_line", *typed,
+        )
+    )
 
 
-def malformed_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:
-    """The lines that ``parse_feed`` leaves out, with their bytes, ``field_count`` and ``reason``."""
-    return union_all(
-        _split_lines(lines, feed)
-        .select(*lines.columns, F.size("fields").alias("field_count"), _rejection(feed))
-        .where(F.col("reason").isNotNull())
-        for feed in feeds or FEEDS
-    )
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The sound lines as typed rows, with ``row_pos``, ``file_id`` and the day."""
+    return parsed.where("reason IS NULL").drop("feed", "field_count", "reason", "raw_line")
 
 
-def refuse_malformed(malformed: DataFrame) -> None:
-    line = malformed.orderBy("row_pos").first()
+def malformed(*parsed: DataFrame) -> DataFrame:
+    """The other lines, with their bytes, ``field_count`` and ``reason``."""
+    columns = ["row_pos", "file_id", "feed", DAY, "field_count", "reason", "raw_line"]
+    return union_all(lines.where("reason IS NOT NULL").selectExpr(columns) for lines in parsed)
+
+
+def refuse_any(rejected: DataFrame) -> None:
+    """Raise for the first of some malformed lines, if there is one."""
+    line = rejected.orderBy("row_pos").first()
     if line is not None:
         raise MalformedFeedError(
             f"{line.reason} in file {line.file_id} at position {line.row_pos} "
@@ -54,30 +63,25 @@ def refuse_malformed(malformed: DataFrame) -> None:
         )
 
 
-def _split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    raw = F.col("raw_line")
-    fields = split_fields(decode_utf8(raw), feed.separator)
-    filled = lines.where((F.col("feed") == feed.name) & (F.octet_length(raw) > 0))
-    # As a plain column the split would be inlined, and repeated, in every test of a later filter.
-    return filled.withColumn("fields", F.explode(F.array(fields)))
+def _text(feed: Feed, field: str) -> str:
+    return f"get(fields, {feed.fields.index(field)})"
 
 
-def _rejection(feed: Feed) -> Column:
-    checks = {
-        reason: any_of(_is_invalid(feed, field) for field in fields)
+def _rejection(feed: Feed) -> str:
+    tests = {"field_count": f"size(fields) != {len(feed.fields)}"} | {
+        reason: " OR ".join(f"({_is_invalid(feed, field)})" for field in fields)
         for reason, fields in feed.checks.items()
     }
-    wrong_count = F.size("fields") != len(feed.fields)
-    return first_label({"field_count": wrong_count, **checks}).alias("reason")
+    return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items()) + " END"
 
 
-def _is_invalid(feed: Feed, field: str) -> Column:
+def _is_invalid(feed: Feed, field: str) -> str:
     """An amount may be empty; any other checked field may not."""
-    text, field_type = F.get("fields", feed.fields.index(field)), feed.type_of(field)
-    if field_type not in _NUMBER_PATTERNS:
-        return text == ""
-    no_number = ~text.rlike(_NUMBER_PATTERNS[field_type]) | text.try_cast(field_type).isNull()
-    return (text != "") & no_number if field_type == AMOUNT else no_number
+    text, kind = _text(feed, field), feed.type_of(field)
+    if kind not in _NUMBER_PATTERNS:
+        return f"{text} = ''"
+    no_number = f"{text} NOT RLIKE r'{_NUMBER_PATTERNS[kind]}' OR try_cast({text} AS {kind}) IS NULL"
+    return f"{text} != '' AND ({no_number})" if kind == AMOUNT else no_number
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
