@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.logic import total
 from daybook.operators.numbering import ORDER_KEY
-from daybook.operators.running import hot_group_blocks, with_preceding
+from daybook.operators.running import hot_group_blocks, range_blocks, with_preceding
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.workspace import materialize
 
 SMALL_ORDER_TITLES = 256
+_SKETCH_WORDS = 4
 _PAIR = ["isbn", "other_isbn"]
 
 
@@ -39,11 +41,11 @@ def companion_titles(
     order_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
 
     if large_count:
-        by_size = sizes.where(is_large).orderBy("size", *ORDER_KEY)
-        large = materialize(by_size.withColumn("order_no", F.monotonically_increasing_id()), "large")
+        large = _number_by_size(sizes.where(is_large))
         pairs = _count_pairs(lines.join(large, ORDER_KEY, "left_anti"))
         members = lines.join(large, ORDER_KEY).select("isbn", "order_no", "size")
-        best = _LargeOrders(members, top, min_shared, small_order_titles).best_partners(pairs)
+        search = _LargeOrders(members, large_count, top, min_shared, small_order_titles)
+        best = search.best_partners(pairs)
     else:
         best = _best(_both_ways(_count_pairs(lines)), top, min_shared)
 
@@ -92,62 +94,95 @@ def _best(pairs: DataFrame, top: int, min_shared: int) -> DataFrame:
     )
 
 
+def _number_by_size(orders: DataFrame) -> DataFrame:
+    """Add ``order_no``, from 0 for the smallest order, without gaps."""
+    order = ["size", *ORDER_KEY]
+    ranged, blocks = range_blocks(orders.withColumn("all", F.lit(True)), order)
+    numbered = with_preceding(ranged, ["all"], order, blocks, order_no=(F.sum, F.lit(1)))
+    return materialize(numbered.fillna(0, ["order_no"]), "large-orders")
+
+
 class _LargeOrders:
-    """The titles in large orders. ``members`` numbers those orders from smallest to largest."""
+    """Which large orders each title is in, kept in full as bitmaps and folded into a sketch.
+
+    The sketch has a fixed size and bounds from above how many orders two titles share (the bitmap
+    filter of Sandes, Teodoro and Melo, 2020). While it has a bit for every order it is exact.
+    """
 
-    def __init__(self, members: DataFrame, top: int, min_shared: int, chunk_titles: int):
+    def __init__(self, members: DataFrame, count: int, top: int, min_shared: int, chunk_titles: int):
         self.top, self.min_shared, self.chunk_titles = top, min_shared, chunk_titles
+        self.sketch_is_exact = count <= 64 * _SKETCH_WORDS
         self.members = materialize(members, "large-members")
-        bits = F.bit_or(F.expr("shiftleft(1L, int(order_no % 64))")).alias("bits")
-        words = self.members.groupBy("isbn", F.shiftright("order_no", 6).alias("word")).agg(bits)
-        self.bitmaps = materialize(words, "bitmaps")
-        digest = F.struct([F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")) for seed in (1, 2)])
+        bits = F.expr("bit_or(shiftleft(1L, int(order_no % 64))) AS bits")
+        self.bitmaps = self.members.groupBy("isbn", F.expr("order_no div 64 AS word")).agg(bits)
+        folds = [f"bit_xor(if(word % {_SKETCH_WORDS} = {at}, bits, 0))" for at in range(_SKETCH_WORDS)]
         titles = self.bitmaps.groupBy("isbn").agg(
-            F.sum(F.bit_count("bits")).alias("large_orders"), digest.alias("digest")
+            F.expr("sum(bit_count(bits)) AS orders"),
+            F.expr(f"array({', '.join(folds)}) AS sketch"),
+            F.expr("bit_xor(xxhash64(word, bits)) AS digest"),
         )
         self.titles = materialize(titles, "large-titles")
+        self.others = self.titles.toDF(*(f"other_{column}" for column in self.titles.columns))
+        differing = " + ".join(f"bit_count(sketch[{at}] ^ other_sketch[{at}])" for at in range(_SKETCH_WORDS))
+        self.at_most = F.expr(f"least(orders, other_orders, (orders + other_orders - ({differing})) div 2)")
 
     def best_partners(self, small_pairs: DataFrame) -> DataFrame:
-        known = _best(_both_ways(self._add_shared(small_pairs)), self.top, self.min_shared)
+        """Start from the pairs in small orders and some good guesses, then let all others try."""
+        known = self._best_of(_both_ways(self._add_shared(small_pairs)), self._guesses())
         known = materialize(known, "known-partners")
-        found = self._add_shared(self._challengers(known).withColumn("shared_orders", F.lit(0)))
-        together = known.drop("pair_rank").unionByName(found).groupBy(_PAIR)
-        pairs = together.agg(F.max("shared_orders").alias("shared_orders"))
+        return self._best_of(known, self._challengers(known))
+
+    def _best_of(self, counted: DataFrame, candidates: DataFrame) -> DataFrame:
+        leaders = _best(counted, self.top, self.min_shared).drop("pair_rank")
+        more = self._add_shared(candidates.select(*_PAIR, F.lit(0).alias("shared_orders")))
+        pairs = leaders.unionByName(more).groupBy(_PAIR).agg(F.max("shared_orders").alias("shared_orders"))
         return _best(pairs, self.top, self.min_shared)
 
     def _add_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add the large orders that each pair shares, walking the bitmap of the rarer title."""
-        counts = self.titles.select("isbn", "large_orders")
+        """Add the large orders that each pair shares, if need be by walking the rarer bitmap."""
+        pairs = pairs.join(self.titles, "isbn", "left").join(self.others, "other_isbn", "left")
+        in_large_orders = F.expr("orders IS NOT NULL AND other_orders IS NOT NULL")
+        if self.sketch_is_exact:
+            shared = F.col("shared_orders") + F.when(in_large_orders, self.at_most).otherwise(0)
+            return pairs.select(*_PAIR, shared.alias("shared_orders"))
+        by_rarity = F.when(in_large_orders, F.expr("orders <= other_orders"))
         isbn, other = F.col("isbn"), F.col("other_isbn")
-        own_is_rarer = F.zeroifnull("own") <= F.zeroifnull("other")
-        common_bits = F.bit_count(F.col("rare_bits").bitwiseAND(F.col("frequent_bits")))
+        bitmaps = materialize(self.bitmaps, "bitmaps")
         return (
-            pairs.join(counts.toDF("isbn", "own"), "isbn", "left")
-            .join(counts.toDF("other_isbn", "other"), "other_isbn", "left")
-            .withColumn("rare", F.when(own_is_rarer, isbn).otherwise(other))
-            .withColumn("frequent", F.when(own_is_rarer, other).otherwise(isbn))
-            .join(self.bitmaps.toDF("rare", "word", "rare_bits"), "rare", "left")
-            .join(self.bitmaps.toDF("frequent", "word", "frequent_bits"), ["frequent", "word"], "left")
+            pairs.withColumn("rare", F.when(by_rarity, isbn).when(~by_rarity, other))
+            .withColumn("common", F.when(by_rarity, other).otherwise(isbn))
+            .join(bitmaps.toDF("rare", "word", "rare_bits"), "rare", "left")
+            .join(bitmaps.toDF("common", "word", "common_bits"), ["common", "word"], "left")
             .groupBy(_PAIR)
-            .agg((F.max("shared_orders") + F.zeroifnull(F.sum(common_bits))).alias("shared_orders"))
+            .agg((F.max("shared_orders") + total(F.expr("bit_count(rare_bits & common_bits)"))).alias("shared_orders"))
         )
 
+    def _partners(self) -> DataFrame:
+        """The members worth trying. Titles in the very same orders tie, so only the first can win."""
+        twins = Window.partitionBy("other_digest", "other_sketch").orderBy("other_isbn")
+        first = self.others.withColumn("twin", F.row_number().over(twins)).where(F.col("twin") <= self.top + 1)
+        return self.members.withColumnRenamed("isbn", "other_isbn").join(first, "other_isbn")
+
+    def _guesses(self) -> DataFrame:
+        """Likely partners from the start of each title's smallest order, to set the bar high."""
+        by_code = F.row_number().over(Window.partitionBy("order_no").orderBy("other_isbn"))
+        starts = self._partners().withColumn("place", by_code).where(F.col("place") <= self.chunk_titles)
+        smallest = self.members.groupBy("isbn").agg(F.min("order_no").alias("order_no"))
+        probes = self.titles.where(F.col("orders") >= self.min_shared).join(smallest, "isbn")
+        pairs = _for_fan_out(probes, "isbn").join(materialize(starts, "order-starts"), "order_no")
+        hoped = pairs.where("isbn != other_isbn").select(*_PAIR, self.at_most.alias("shared_orders"))
+        return _best(hoped, self.top, self.min_shared)
+
     def _challengers(self, known: DataFrame) -> DataFrame:
-        """Pairs that could enter a title's list on large orders alone."""
-        chunks = F.ceil(F.col("size") / self.chunk_titles)
-        chunk = ["order_no", "chunk"]
+        """Every pair that could displace a title's last partner on large orders alone."""
+        chunks, chunk = F.ceil(F.col("size") / self.chunk_titles), ["order_no", "chunk"]
         probes = self._probes(known).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        partners = self.members.join(self._distinguishable(), "isbn").select(
-            "order_no",
-            F.pmod(F.xxhash64("isbn"), chunks).alias("chunk"),
-            F.col("isbn").alias("other_isbn"),
-            "large_orders",
-        )
-        can_reach = F.col("large_orders") >= F.col("needed")
+        partners = self._partners().withColumn("chunk", F.pmod(F.xxhash64("other_isbn"), chunks))
+        loses_tie = (self.at_most == F.col("needed")) & F.expr("(other_isbn >= last_partner) IS TRUE")
         return (
-            _for_fan_out(probes, *chunk)
+            _for_fan_out(probes.drop("size"), *chunk)
             .join(partners, chunk)
-            .where(can_reach & (F.col("isbn") != F.col("other_isbn")))
+            .where((self.at_most >= F.col("needed")) & ~loses_tie & F.expr("isbn != other_isbn"))
             .select(_PAIR)
             .distinct()
         )
@@ -158,19 +193,11 @@ class _LargeOrders:
         A newcomer has to share at least as many orders as the last partner on the list. If it
         needs k of a title's n large orders, it is in one of any n - k + 1, so the smallest do.
         """
-        last_place = known.where(F.col("pair_rank") == self.top).select("isbn", "shared_orders")
-        undecided = (
-            self.titles.join(last_place, "isbn", "left")
-            .withColumn("needed", F.coalesce("shared_orders", F.lit(self.min_shared)))
-            .where(F.col("large_orders") >= F.col("needed"))
+        last_place = known.where(F.col("pair_rank") == self.top).selectExpr(
+            "isbn", "shared_orders AS needed", "other_isbn AS last_partner"
         )
-        members = self.members.join(undecided, "isbn")
+        undecided = self.titles.join(last_place, "isbn", "left").fillna(self.min_shared, ["needed"])
+        members = self.members.join(undecided.where("orders >= needed"), "isbn")
         blocks = hot_group_blocks(self.members, ["isbn"], ["order_no"])
         ranked = with_preceding(members, ["isbn"], ["order_no"], blocks, smaller=(F.sum, F.lit(1)))
-        suffices = F.zeroifnull("smaller") <= F.col("large_orders") - F.col("needed")
-        return ranked.where(suffices).select("isbn", "needed", "order_no", "size")
-
-    def _distinguishable(self) -> DataFrame:
-        """Titles in the very same large orders tie, so only the first few by code can win."""
-        place = F.row_number().over(Window.partitionBy("large_orders", "digest").orderBy("isbn"))
-        return self.titles.withColumn("place", place).where(F.col("place") <= self.top + 1)
+        return ranked.where("zeroifnull(smaller) <= orders - needed")

@@ -13,11 +13,10 @@ from daybook.functions.items import ean_digits, has_valid_check_digit, without_l
 from daybook.functions.logic import first_label, total
 from daybook.functions.text import ascii_upper
 from daybook.operators.checks import daily_volumes, expected_feeds
-from daybook.operators.running import hot_group_blocks, with_preceding
+from daybook.operators.copies import later_copies, with_line_hash
 from daybook.rules import DEFAULT_RULES, Rules
-from daybook.schemas import DAY, ORDERS
+from daybook.schemas import DAY
 from daybook.sources.landing import Landing
-from daybook.workspace import materialize
 
 
 def _first_and_last_seen() -> list[Column]:
@@ -87,27 +86,9 @@ def uncatalogued_items(
 
 
 def repeated_lines(orders: DataFrame) -> DataFrame:
-    """Every later copy of an order line, equal in all fields, with its place and its original.
-
-    A hash first narrows the feed down to lines that may have a copy; only those are then sorted
-    and compared field by field.
-    """
-    hashed = orders.withColumn("line_hash", F.xxhash64(*ORDERS.fields))
-    shared = hashed.groupBy("line_hash").count().where("count > 1").select("line_hash")
-    suspects = hashed.join(materialize(shared, "shared-hashes"), "line_hash", "left_semi")
-    suspects = materialize(suspects, "suspects")
-    keys, order = ["line_hash", *ORDERS.fields], [DAY, "row_pos"]
-    copies = with_preceding(
-        suspects,
-        keys,
-        order,
-        hot_group_blocks(suspects, ["line_hash"], order),
-        earlier=(F.sum, F.lit(1)),
-        original=(F.min, F.struct(order)),
-    )
-    return copies.where("earlier > 0").select(
-        "row_pos", DAY, "ordnum", "isbn", "qty", "ext",
-        (F.col("earlier") + 1).alias("copy_no"),
+    """Every later copy of an order line, with its place among the copies and its original."""
+    return later_copies(with_line_hash(orders)).select(
+        "row_pos", DAY, "ordnum", "isbn", "qty", "ext", "copy_no",
         F.col("original.row_pos").alias("first_row_pos"),
         F.datediff(DAY, f"original.{DAY}").alias("days_apart"),
     )

@@ -119,6 +119,33 @@ def export_differences(lines: DataFrame) -> DataFrame:
     )
 
 
+def upload_problems(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per staged line and ``problem`` that would stop it at the accounting import.
+
+    Header fields are checked on line 1 only. An order number counts as reused if a header of the
+    same class carried it on an earlier day.
+    """
+    line = [DAY, "row_pos", "doc_type", "order_id", "line_num"]
+
+    def failing(rows: DataFrame, tests: dict[str, str]) -> DataFrame:
+        failed = F.array([F.when(F.expr(test), problem) for problem, test in tests.items()])
+        return rows.select(*line, F.explode(failed).alias("problem")).dropna(subset="problem")
+
+    headers, number = lines.where("line_num = 1"), ["ordnum", "doc_type"]
+    first_use = headers.groupBy(number).agg(F.min(DAY).alias("first_used"))
+    header_tests = {
+        "blank_customer": "coalesce(trim(customer), '') = ''",
+        "blank_order_number": "ordnum IS NULL",
+        "reused_order_number": f"first_used < {DAY}",
+        "unreadable_date": "posted_on IS NULL",
+    }
+    catalogue = items.select(F.trim("itemno").alias("code")).distinct()
+    details = join_lookup(lines, catalogue, F.rtrim("isbn") == F.col("code"))
+    return failing(join_lookup(headers, first_use, number), header_tests).unionByName(
+        failing(details, {"unknown_item": "code IS NULL", "blank_price": "price IS NULL"})
+    )
+
+
 def audit_account_mappings(
     orders: DataFrame, crossref: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

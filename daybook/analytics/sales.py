@@ -80,12 +80,9 @@ def top_titles_by_week(lines: DataFrame, top: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(chart).orderBy(F.desc("units"), "isbn"))
     best = weekly.withColumn("sales_rank", rank).where(F.col("sales_rank") <= top)
 
-    week_before = weekly.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        "client",
-        "isbn",
-        F.struct((-F.col("units")).alias("deficit"), "isbn").alias("standing"),
-    )
+    standing = F.struct(*chart, (-F.col("units")).alias("deficit"), "isbn")
+    week_before = weekly.withColumn("week_start", F.date_add("week_start", 7))
+    week_before = week_before.withColumn("standing", standing)
     charted = (
         week_before.join(best, [*chart, "isbn"], "left_semi")
         .groupBy(chart)
@@ -93,10 +90,11 @@ def top_titles_by_week(lines: DataFrame, top: int = 10) -> DataFrame:
     )
     previous = (
         join_lookup(week_before, charted, chart, "inner")
-        .select(*chart, "standing", F.explode("charted").alias("own"))
-        .where(F.col("standing") <= F.col("own"))
-        .groupBy(*chart, F.col("own.isbn").alias("isbn"))
+        .select("standing", F.explode("charted").alias("own"))
+        .where("standing <= own")
+        .groupBy("own")
         .agg(F.count("*").cast("int").alias("previous_rank"))
+        .select("own.*", "previous_rank")
     )
     return best.join(previous, [*chart, "isbn"], "left").select(
         *chart, "sales_rank", "isbn", "units", "previous_rank"

@@ -39,8 +39,9 @@ def remap_accounts(
         return orders.withColumns({"customer": own, "crossref": F.lit(None).cast("string")})
     account = F.col("account")
     mapped = account.isNotNull()
-    return join_lookup(orders, account_targets(crossref), own == account).select(
-        *orders.columns,
-        F.when(mapped, F.col("target")).otherwise(own).alias("customer"),
-        F.when(mapped, REMAPPED).alias("crossref"),
+    customer = F.when(mapped, F.col("target")).otherwise(own)
+    return (
+        join_lookup(orders, account_targets(crossref), own == account)
+        .withColumns({"customer": customer, "crossref": F.when(mapped, REMAPPED)})
+        .drop("account", "target")
     )

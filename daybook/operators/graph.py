@@ -51,4 +51,5 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min("choice")["node"].alias("choice"))
     )
     choices = materialize(choices, "choices")
-    return choices.join(choices.toDF("choice", "component"), "choice").select("node", "component")
+    merged = choices.join(choices.toDF("choice", "component"), "choice")
+    return materialize(merged.select("node", "component"), "merged")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daybook.operators.running import hot_group_blocks, with_preceding
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY
+from daybook.workspace import materialize
 
 ORDER_KEY = [DAY, "ordnum"]
 
@@ -27,45 +28,50 @@ def number_lines(
     ``line_num`` counts from 1 within the order. ``order_id`` counts from
     ``rules.first_order_id`` in the order of each order's first line and restarts for each value
     of ``within``.
-    """
-    day_blocks = hot_group_blocks(orders, within)
-    if day_blocks:
-        ranked = _rank_in_blocks(orders, within, day_blocks)
-    else:
-        ranked = _rank_whole_days(orders, within)
-    return ranked.select(
-        *orders.columns,
-        F.col("_line").cast("bigint").alias("line_num"),
-        (F.col("_order").cast("bigint") + (rules.first_order_id - 1)).alias("order_id"),
-    )
-
 
-def _rank_whole_days(orders: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Every day was measured to fit in a task, so one shuffle serves both ranks."""
-    order = Window.partitionBy(*within, "ordnum").orderBy("row_pos")
-    day = Window.partitionBy(*within).orderBy("_start")
+    The lines are shuffled once and come out gathered by day. A day too large for one task is cut
+    into blocks, and in each block every order is led by a marker row that says where it stands.
+    """
+    blocks = hot_group_blocks(orders, within)
+    labels = {f"_part{level}": block for level, block in enumerate(blocks)}
+    task = [*within, *labels]
+    order = Window.partitionBy(*task, "ordnum").orderBy(F.asc_nulls_first("row_pos"))
+    rows = orders.withColumns(labels)
+    in_order = {"_line": F.row_number().over(order), "_start": F.min("row_pos").over(order)}
+    rank = F.dense_rank().over(Window.partitionBy(*task).orderBy("_start"))
+    if blocks:
+        markers = _markers(rows, within, list(labels), blocks)
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+        in_order["_line"] += F.zeroifnull(F.first("_lines_before").over(order) - 1)
+        in_order["_rank"] = F.first("_rank").over(order)
+        rank = F.coalesce("_rank", rank)
     return (
-        orders.repartition(*within)
-        .withColumns({"_line": F.row_number().over(order), "_start": F.min("row_pos").over(order)})
-        .withColumn("_order", F.dense_rank().over(day))
+        rows.repartition(*task)
+        .withColumns(in_order)
+        .where("_start IS NOT NULL")
+        .withColumn("_rank", rank)
+        .selectExpr(
+            *orders.columns,
+            "bigint(_line) AS line_num",
+            f"bigint(_rank) + {rules.first_order_id - 1} AS order_id",
+        )
     )
 
 
-def _rank_in_blocks(
-    orders: DataFrame, within: Sequence[str], day_blocks: Sequence[Column]
+def _markers(
+    rows: DataFrame, within: Sequence[str], labels: Sequence[str], blocks: Sequence[Column]
 ) -> DataFrame:
-    """Rank one narrow row per order, then pass that rank down the order's lines."""
+    """Per order and block of a large day: the order's rank and its lines in earlier blocks."""
     order_key = [*within, "ordnum"]
-    starts = orders.groupBy(order_key).agg(F.min("row_pos").alias("row_pos"))
-    heads = with_preceding(starts, within, ["row_pos"], day_blocks, _before=(F.sum, F.lit(1)))
-    heads = heads.select(*order_key, "row_pos", (F.zeroifnull("_before") + 1).alias("_head"))
-    # Each head sorts just before its order's first line, so the rows before a line number it.
-    ranked = with_preceding(
-        orders.unionByName(heads, allowMissingColumns=True),
-        order_key,
-        ["row_pos", F.desc_nulls_last("_head")],
-        hot_group_blocks(orders, order_key),
-        _line=(F.sum, F.lit(1)),
-        _order=(F.max, F.col("_head")),
+    pieces = (
+        rows.dropna(subset=labels)
+        .groupBy(*order_key, *labels)
+        .agg(F.count("*").alias("lines"), F.min("row_pos").alias("row_pos"))
+    )
+    pieces = with_preceding(pieces, order_key, ["row_pos"], blocks[:-1], before=(F.sum, F.col("lines")))
+    pieces = materialize(pieces, "order-pieces").withColumn("order", F.struct(order_key))
+    starts = pieces.where("before IS NULL").select(*within, "order", "row_pos")
+    ranks = with_preceding(starts, within, ["row_pos"], blocks, earlier=(F.sum, F.lit(1)))
+    return pieces.join(ranks.select("order", "earlier"), "order").selectExpr(
+        *order_key, *labels, "zeroifnull(before) AS _lines_before", "zeroifnull(earlier) + 1 AS _rank"
     )
-    return ranked.where(F.col("_head").isNull())

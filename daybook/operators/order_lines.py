@@ -98,16 +98,18 @@ def with_posting_fields(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     ).withColumn("traninfo", F.concat(batch_prefix, F.date_format("posted_on", "MMddyy")))
 
 
-def stage_numbered_lines(
-    numbered: DataFrame, crossref: DataFrame | None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Turn numbered feed lines into the staged lines that all uploads read."""
-    lines = remap_accounts(classify_lines(numbered, rules), crossref, rules)
-    return with_posting_fields(lines, rules).select(*STAGED_COLUMNS)
-
-
 def stage_lines(
     orders: DataFrame, crossref: DataFrame | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Number, filter, remap and classify the order feed."""
-    return stage_numbered_lines(number_lines(orders, rules), crossref, rules)
+    """Turn the order feed into the staged lines that all uploads read, gathered by day.
+
+    Remapping neither adds nor drops lines, so it can come first and leave the numbering's
+    partitions as they are for the write.
+    """
+    return (
+        orders.transform(remap_accounts, crossref, rules)
+        .transform(number_lines, rules)
+        .transform(classify_lines, rules)
+        .transform(with_posting_fields, rules)
+        .selectExpr(*STAGED_COLUMNS)
+    )

@@ -42,20 +42,19 @@ def hot_group_blocks(
     limit = max_group_rows(rows)
     *leading, position = order
     group = F.xxhash64(*keys)
+    span = F.max(position).cast("decimal(20,0)") - F.min(position)
     hot = (
         rows.groupBy(group.alias("group"))
-        .agg(F.count("*").alias("size"), F.min(position).alias("low"), F.max(position).alias("high"))
-        .where(F.col("size") > limit)
-        .orderBy("group")
+        .agg(F.count("*").alias("size"), span.alias("span"))
+        .where(f"size > {limit}")
+        .orderBy(F.desc("span"))
         .take(_MAX_LISTED_GROUPS + 1)
     )
     if not hot:
         return []
-    if len(hot) > _MAX_LISTED_GROUPS:
-        is_hot, span_bits = F.lit(True), 64
-    else:
-        is_hot = group.isin([row.group for row in hot])
-        span_bits = max(row.high - row.low for row in hot).bit_length()
+    listed = len(hot) <= _MAX_LISTED_GROUPS
+    is_hot = group.isin([row.group for row in hot]) if listed else F.lit(True)
+    span_bits = int(hot[0].span).bit_length()
     block_bits = limit.bit_length() - 1
     shifts = range(block_bits, max(span_bits, block_bits + 1), block_bits + _EXTRA_SUMMARY_BITS)
     labels = [*map(F.col, leading), *(F.shiftright(position, bits) for bits in reversed(shifts))]
@@ -120,7 +119,13 @@ def _over_earlier_rows(
     order: Sequence[Column | str],
     aggregates: Mapping[str, Aggregate],
 ) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
+    # A hash as first sort key settles most comparisons without a look at the rows. Partitioning
+    # by it stops Spark from reusing an earlier partitioning by fewer keys, which would undo the cut.
+    group = Window.partitionBy("_group", *keys).orderBy(*order)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_group", F.xxhash64(*keys))
+        .repartition("_group")
+        .withColumns({name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
+        .drop("_group")
     )

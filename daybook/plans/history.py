@@ -17,7 +17,7 @@ from daybook.functions.dates import week_start
 from daybook.operators.stock import POSITION, daily_positions, with_snapshot_numbers
 from daybook.plans.intake import read_feed
 from daybook.schemas import DAY, ORDERS
-from daybook.sinks.folder import OutputFolder, Release
+from daybook.sinks.folder import OutputFolder, Release, gather
 from daybook.sources.landing import Landing, days_of
 from daybook.sources.lookups import Lookups
 
@@ -45,10 +45,9 @@ def backfill(
 
 
 def _claim_new_days(release: Release, table: str, rows: DataFrame, days: Days) -> list[date]:
-    """The days not yet merged into ``table``. They count as merged once the release commits."""
+    """The days with rows that ``table`` lacks. They count as merged once the release commits."""
     merged = set(release.notes.get(table, []))
-    offered = business_days(rows) if days is None else days
-    new_days = sorted(day for day in offered if day.isoformat() not in merged)
+    new_days = [day for day in business_days(on_days(rows, days)) if day.isoformat() not in merged]
     release.notes[table] = sorted(merged | {day.isoformat() for day in new_days})
     return new_days
 
@@ -60,7 +59,7 @@ def store_order_history(
     rows = on_days(orders, days).select(F.lit(origin).alias("origin"), "row_pos", DAY, *ORDERS.fields)
     days = business_days(orders) if days is None else days
     with out.release() as release:
-        release.replace(ORDER_HISTORY, rows, days, folders=(DAY,))
+        release.replace(ORDER_HISTORY, gather(rows, DAY), days, folders=[DAY])
 
 
 def load_landed_orders(landing: Landing, out: OutputFolder, days: Days = None) -> None:
@@ -91,7 +90,8 @@ def merge_line_ledger(orders: DataFrame, out: OutputFolder, days: Days = None) -
             known = release.read(LINE_LEDGER).join(keys, "linekey", "left_semi")
             weeks |= {row.week for row in collect_bounded(known.select("week").distinct(), "weeks")}
             versions = versions.unionByName(release.read(LINE_LEDGER, weeks).drop("week"))
-        release.replace(LINE_LEDGER, _latest_versions(versions), list(weeks), ["week"], ["week"])
+        merged = gather(_latest_versions(versions), "week")
+        release.replace(LINE_LEDGER, merged, list(weeks), key=["week"], folders=["week"])
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
@@ -117,10 +117,9 @@ def merge_stock_history(stock: DataFrame, out: OutputFolder, days: Days = None)
     Only stretches that are still open are read and rewritten; closed ones are never touched
     again. A new day older than the latest merged one is refused.
     """
-    snapshot_days = business_days(on_days(stock, days))
     with out.release() as release:
         latest = max(release.notes.get(STOCK_HISTORY, []), default="")
-        days = _claim_new_days(release, STOCK_HISTORY, stock, snapshot_days)
+        days = _claim_new_days(release, STOCK_HISTORY, stock, days)
         if days and days[0].isoformat() < latest:
             raise ValueError(f"Snapshot {days[0]} is older than {latest}, which is already merged")
         listed = daily_positions(on_days(stock, days).dropna(subset=POSITION))

@@ -15,7 +15,7 @@ from daybook.operators.sheets import Bundle, Sheet
 from daybook.schemas import DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, Feed
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
-from daybook.sinks.folder import OutputFolder, Release
+from daybook.sinks.folder import OutputFolder, Release, gather
 from daybook.sources.feeds import malformed, parse_lines, refuse_any, scrub_lines, well_formed
 from daybook.sources.landing import Landing, days_of
 from daybook.workspace import materialize
@@ -30,7 +30,8 @@ Days = Sequence[date] | None
 
 def archive_lines(release: Release, landing: Landing, days: Sequence[date]) -> DataFrame:
     """Copy the chosen files' lines, byte for byte, to the archive and return them from there."""
-    release.replace(ARCHIVE, landing.lines_of(landing.chosen(days=days)), days, folders=(DAY, "feed"))
+    lines = gather(landing.lines_of(landing.chosen(days=days)), DAY, "feed")
+    release.replace(ARCHIVE, lines, days, folders=[DAY, "feed"])
     return release.read(ARCHIVE, days)
 
 
@@ -64,7 +65,7 @@ def quarantine_deliveries(landing: Landing, out: OutputFolder, days: Days = None
     lines, days = landing.lines_of(files), days_of(files)
     with out.release() as release:
         rejected = malformed(*(parse_lines(lines, feed) for feed in FEEDS))
-        release.replace(QUARANTINE, rejected, days, folders=(DAY,))
+        release.replace(QUARANTINE, gather(rejected, DAY), days, folders=[DAY])
     chosen = F.broadcast(files.select("file_id", "chosen"))
     return out.read(QUARANTINE, days).join(chosen, "file_id")
 

@@ -14,7 +14,7 @@ from daybook.frames import day_frame, local_frame, on_days, pin
 from daybook.operators import checks, documents
 from daybook.operators.movements import stage_movements
 from daybook.operators.numbering import number_lines
-from daybook.operators.order_lines import stage_numbered_lines
+from daybook.operators.order_lines import stage_lines
 from daybook.operators.sheets import Bundle
 from daybook.plans.intake import QUARANTINE, archive_lines, record_deliveries
 from daybook.plans.reporting import flag_findings, read_flags, report_bundles
@@ -24,7 +24,7 @@ from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, Feed
 from daybook.sinks.files import MANIFEST, publish_bundles
 from daybook.sinks.findings import record_findings
-from daybook.sinks.folder import OutputFolder, Release
+from daybook.sinks.folder import OutputFolder, Release, gather
 from daybook.sources.feeds import malformed, parse_lines, well_formed
 from daybook.sources.landing import Landing, days_of
 from daybook.sources.lookups import Lookups
@@ -105,7 +105,7 @@ def run_days(
     concurrently(
         spark,
         partial(record_findings, release, findings, days),
-        partial(release.replace, QUARANTINE, rejected, days, folders=(DAY,)),
+        partial(release.replace, QUARANTINE, gather(rejected, DAY), days, folders=[DAY]),
         partial(release.replace, DAY_STATUS, status_rows, days),
     )
 
@@ -123,17 +123,17 @@ def _transform(
     """Stage the feeds, which empties those of ``days`` that failed, and lay out the outputs."""
     inventory = stage_movements(movements, rules)
 
-    def stage_orders() -> tuple[DataFrame, DataFrame]:
-        numbered = number_lines(orders, rules)
-        staged = stage_numbered_lines(numbered, lookups.account_crossref, rules)
-        release.replace(ORDER_LINES, staged, days, folders=(DAY,))
-        return numbered, release.read(ORDER_LINES, days)
+    def stage_orders() -> DataFrame:
+        staged = stage_lines(orders, lookups.account_crossref, rules)
+        release.replace(ORDER_LINES, staged, days, folders=[DAY])
+        return release.read(ORDER_LINES, days)
 
-    (numbered, lines), reports, _ = concurrently(
+    lines, numbered, reports, _ = concurrently(
         release.spark,
         stage_orders,
+        partial(number_lines, orders, rules),
         partial(report_bundles, inventory, orders, lookups.item_master, flagged, rules),
-        partial(release.replace, INVENTORY, inventory, days, folders=(DAY,)),
+        partial(release.replace, INVENTORY, gather(inventory, DAY), days, folders=[DAY]),
     )
     return [
         documents.numbered_feed(numbered),

@@ -12,7 +12,7 @@ from daybook.operators.movements import stage_movements
 from daybook.operators.order_lines import stage_lines
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY
-from daybook.sinks.folder import OutputFolder
+from daybook.sinks.folder import OutputFolder, gather
 
 ORDER_LINES = "order_lines"
 INVENTORY = "inventory"
@@ -29,7 +29,7 @@ def store_order_lines(
     lines = stage_lines(on_days(orders, days), crossref, rules)
     days = business_days(orders) if days is None else days
     with out.release() as release:
-        release.replace(ORDER_LINES, lines, days, folders=(DAY,))
+        release.replace(ORDER_LINES, lines, days, folders=[DAY])
 
 
 def store_inventory(
@@ -42,4 +42,4 @@ def store_inventory(
     inventory = stage_movements(on_days(movements, days), rules)
     days = business_days(movements) if days is None else days
     with out.release() as release:
-        release.replace(INVENTORY, inventory, days, folders=(DAY,))
+        release.replace(INVENTORY, gather(inventory, DAY), days, folders=[DAY])

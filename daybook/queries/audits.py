@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.analytics import account_links, feed_quality, postings
 from daybook.analytics.account_matching import suggest_mappings
-from daybook.operators.order_lines import classify_lines
+from daybook.analytics.item_corrections import suggest_corrections
+from daybook.operators.order_lines import classify_lines, stage_lines
 from daybook.sources.tables import read_feeds, read_table
+from daybook.workspace import materialize
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,12 +40,24 @@ def nightly_rerun_differences(spark: SparkSession, folder: str) -> DataFrame:
     return postings.export_differences(classify_lines(_orders(spark, folder)))
 
 
+def check_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines that would stop at the accounting import, and why."""
+    lines = materialize(stage_lines(_orders(spark, folder), _crossref(spark, folder)), "order-lines")
+    return postings.upload_problems(lines, read_table(spark, folder, "item_master"))
+
+
 def unknown_items(spark: SparkSession, folder: str) -> DataFrame:
     """Item codes in any feed that the catalogue lacks."""
     items = read_table(spark, folder, "item_master")
     return feed_quality.uncatalogued_items(*read_feeds(spark, folder), items)
 
 
+def suggest_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue items that unknown codes were probably meant to be."""
+    items = read_table(spark, folder, "item_master")
+    return suggest_corrections(unknown_items(spark, folder), items)
+
+
 def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines that were sent again and would be posted again."""
     return feed_quality.repeated_lines(_orders(spark, folder))

@@ -12,8 +12,10 @@ from daybook.operators.movements import stage_movements
 from daybook.plans.reporting import publish_reports, read_flags
 from daybook.queries.dry_run import publish, scratch_output
 from daybook.schemas import DAY
+from daybook.sinks.folder import OutputFolder
 from daybook.sources.lookups import Lookups
-from daybook.sources.tables import read_table
+from daybook.sources.published import verify_files
+from daybook.sources.tables import read_feeds, read_table
 from daybook.workspace import materialize
 
 _ADJUSTMENT_COLUMNS = (
@@ -29,6 +31,11 @@ def _movement_reports(spark: SparkSession, folder: str, *names: str) -> DataFram
     return rows
 
 
+def _publish_flagged(spark: SparkSession, folder: str, out: OutputFolder) -> DataFrame:
+    orders, movements, _ = read_feeds(spark, folder)
+    return publish_reports(orders, movements, Lookups.from_tables(spark, folder), out)
+
+
 def cycle_count_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cycle count reports of the IPS and ING warehouses; their rows."""
     rows = _movement_reports(spark, folder, "INV_ADJ_CC_IPS", "INV_ADJ_CC_ING")
@@ -68,12 +75,17 @@ def order_adjustment_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_flagged_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the flagged reports; one row per day and report that has rows."""
-    orders, movements = (read_table(spark, folder, name) for name in ("order_feed", "movement_feed"))
-    lookups = Lookups.from_tables(spark, folder)
-    manifest = publish_reports(orders, movements, lookups, scratch_output(spark))
+    manifest = _publish_flagged(spark, folder, scratch_output(spark))
     return manifest.selectExpr(DAY, "sheet AS report_name", "header_line", "row_count", "qty_total")
 
 
+def verify_published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the flagged reports, then recount each file against its manifest row."""
+    out = scratch_output(spark)
+    _publish_flagged(spark, folder, out)
+    return verify_files(out)
+
+
 def check_report_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and report, whether the flag and the data agree."""
     names = ("order_feed", "movement_feed", "item_master", "report_flags")

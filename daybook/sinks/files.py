@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from daybook.concurrency import concurrently
 from daybook.filesystem import Location
-from daybook.frames import collect_bounded, local_frame, on_days, union_all
-from daybook.functions.text import CSV_DIALECT, join_fields
+from daybook.frames import collect_bounded, local_frame, union_all
+from daybook.functions.text import join_fields
 from daybook.operators.running import max_group_rows
 from daybook.operators.sheets import Bundle, Sheet, filled_sheets, sheet_lines
 from daybook.schemas import DAY
-from daybook.sinks.folder import OutputFolder, Release
+from daybook.sinks.folder import Release
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = (
@@ -127,29 +127,3 @@ def _spread(lines: DataFrame, entries: Sequence[Row]) -> DataFrame:
     if max(rows_by_day.values()) <= max_group_rows(lines):
         return lines.repartition(tasks, DAY)
     return lines.repartitionByRange(tasks, *_LINE_ORDER)
-
-
-def sheet_files(out: OutputFolder, entry: Row) -> list[str]:
-    """The part files of one manifest row, in order."""
-    folder = f"{out.root}/{entry.path}"
-    parts = [name for name in Location(out.spark, folder).names() if name.startswith("part-")]
-    return [f"{folder}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
-
-
-def read_sheet(out: OutputFolder, sheet: str, days: Sequence[date] | None = None) -> DataFrame:
-    """Read a published sheet back as text columns named by its headers, with the day."""
-    listed = on_days(out.read(MANIFEST), days).where(F.col("sheet") == sheet)
-    entries = collect_bounded(listed, "files")
-    if not entries:
-        raise FileNotFoundError(f"No sheet {sheet} has been published in {out.root}")
-    layout = entries[0]
-    headers = layout.header_line.split(layout.separator)
-    reader = out.spark.read.schema(", ".join(f"`{header}` string" for header in headers)).options(
-        basePath=f"{out.root}/files", sep=layout.separator, multiLine=True, **CSV_DIALECT
-    )
-    files = [sheet_files(out, entry) for entry in entries]
-    rows = reader.csv([parts[0] for parts in files], header=layout.has_header)
-    later_parts = [path for parts in files for path in parts[1:]]
-    if later_parts:
-        rows = rows.unionByName(reader.csv(later_parts, header=False))
-    return rows.select(DAY, *headers)

@@ -21,6 +21,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.filesystem import Location
@@ -30,6 +31,9 @@ from daybook.schemas import DAY
 # The only part of a table that has no key.
 WHOLE = [()]
 
+_STRETCH_ROWS = 100_000
+_TASKS_PER_FOLDER = 8
+
 
 def _labels(parts: Iterable[Any]) -> set[str]:
     """Name parts, given as key values or tuples of them, as the index does."""
@@ -77,6 +81,19 @@ class Contents:
             rows = rows.where(f"concat_ws('/', release, {', '.join(entry['key'])}) IN ({owned})")
         return rows.selectExpr(schema.names)
 
+    def unused_table_folders(self) -> list[str]:
+        """Folders of replaced or unfinished runs, which a retention job may remove between runs."""
+        return [
+            folder
+            for table in Location(self.spark, f"{self.root}/tables").names()
+            for name in Location(self.spark, f"{self.root}/tables/{table}").names()
+            if (folder := f"{self.root}/tables/{table}/{name}") not in self._used_folders(table)
+        ]
+
+    def _used_folders(self, table: str) -> set[str]:
+        releases = self._tables[table]["releases"] if self.has(table) else ()
+        return {self._folder(table, release) for release in releases}
+
     def _entry(self, table: str) -> dict[str, Any]:
         if not self.has(table):
             raise FileNotFoundError(f"No table {table} has been published in {self.root}")
@@ -104,7 +121,8 @@ class Release(Contents):
     ) -> None:
         """Make ``rows`` the whole content of ``parts``, the values of ``key`` that the run covers.
 
-        A large table names ``folders``, the columns by which its files are partitioned.
+        A large table names ``folders``, the columns by which its files are partitioned. If there
+        are many, ``gather`` the rows first.
         """
         self.withdraw(table, parts)
         self.append(table, rows, parts, key, folders)
@@ -121,8 +139,7 @@ class Release(Contents):
         folders: Sequence[str] = (),
     ) -> None:
         """Add ``rows`` to ``parts``. A release writes to each table at most once."""
-        writer = _file_sized(rows, folders).write.partitionBy(*folders)
-        writer.parquet(self._folder(table, self.id))
+        rows.write.partitionBy(*folders).parquet(self._folder(table, self.id))
         entry = self._tables.setdefault(table, {"releases": {}})
         entry.update(key=list(key), schema=rows.schema.jsonValue())
         entry["releases"][self.id] = sorted(_labels(parts))
@@ -138,12 +155,15 @@ class Release(Contents):
         Location(self.spark, f"{self.root}/index/{self.number:010d}.json").create(json.dumps(index))
 
 
-def _file_sized(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Gather each folder's rows, in file order. Rebalancing splits a large folder over tasks."""
-    if not folders:
-        return rows
-    position = ["row_pos"] if "row_pos" in rows.columns else []
-    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *position)
+def gather(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring each folder's rows together, in file order, so that it gets few files.
+
+    Long stretches of positions are dealt out in turn, which spreads a large folder over several
+    tasks and leaves a small one whole. Rebalancing splits whatever is still too large.
+    """
+    turn = F.expr(f"pmod(row_pos div {_STRETCH_ROWS}, {_TASKS_PER_FOLDER})")
+    dealt = rows.withColumn("_turn", turn).hint("rebalance", *folders, "_turn").drop("_turn")
+    return dealt.sortWithinPartitions(*folders, "row_pos")
 
 
 class OutputFolder:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from daybook.frames import business_days, collect_bounded, on_days, pin
 from daybook.functions.dates import posting_date
 from daybook.functions.logic import money_total, total
+from daybook.operators.copies import later_copies, with_line_hash
 from daybook.operators.numbering import ORDER_KEY, number_lines
 from daybook.rules import DEFAULT_RULES, Rules
-from daybook.schemas import DAY, ORDERS
+from daybook.schemas import DAY
 from daybook.sinks.folder import OutputFolder, Release
 from daybook.streaming.runner import publish_batches
 from daybook.workspace import materialize
@@ -69,19 +70,17 @@ def pass_first_deliveries(orders: DataFrame, out: OutputFolder) -> None:
     of its own posting months.
     """
     month = F.coalesce(F.date_format(posting_date("pdate"), "yyyy-MM"), F.lit("unreadable"))
-    fields = F.struct(*ORDERS.fields).alias("fields")
+    line, by_month = [DAY, "row_pos"], ["posting_month"]
 
     def publish(batch: DataFrame, release: Release) -> None:
         posted_in = batch.select("pdate").distinct().select(month).distinct()
         months = [row[0] for row in collect_bounded(posted_in, "posting months")]
-        # The hash leads the key only to make sorting by it cheap.
-        key = [F.xxhash64(*ORDERS.fields).alias("hash"), fields]
-        firsts = batch.groupBy(key).agg(F.min(F.struct(DAY, "row_pos")).alias("first"))
+        compared = batch = with_line_hash(batch)
         if release.has(FIRST_DELIVERIES):
-            passed = release.read(FIRST_DELIVERIES, months).select(key)
-            firsts = firsts.join(passed, ["hash", "fields"], "left_anti")
-        rows = firsts.select("first.*", "fields.*").withColumn("posting_month", month)
-        release.append(FIRST_DELIVERIES, rows, months, ["posting_month"], ["posting_month"])
+            compared = batch.unionByName(release.read(FIRST_DELIVERIES, months).drop(*by_month))
+        copies = materialize(later_copies(compared).select(line), "copies")
+        firsts = batch.join(copies, line, "left_anti").withColumn("posting_month", month)
+        release.append(FIRST_DELIVERIES, firsts, months, key=by_month, folders=by_month)
 
     publish_batches(orders, out, FIRST_DELIVERIES, publish)
 
