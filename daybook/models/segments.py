@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.concurrency import concurrently
 from daybook.workspace import materialize
 
 # A spread below this is floating-point noise in a constant trait.
@@ -27,7 +30,7 @@ def account_habits(orders: DataFrame) -> DataFrame:
     )
 
 
-def cluster_accounts(orders: DataFrame, segments: int = 6, attempts: int = 2) -> DataFrame:
+def cluster_accounts(orders: DataFrame, segments: int = 6, attempts: int = 3) -> DataFrame:
     """Add a ``segment`` to each account's habits by k-means on the standardised traits.
 
     K-means can settle in a poor local optimum, so the best of several ``attempts`` is kept.
@@ -45,7 +48,9 @@ def cluster_accounts(orders: DataFrame, segments: int = 6, attempts: int = 2) ->
         for trait, (mean, spread) in zip(traits, moments)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(standardised)))
-    fits = [KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points) for seed in range(attempts)]
+    # Unlike the block solver, the row solver copes with fewer different points than segments.
+    estimators = [KMeans(k=segments, seed=seed, tol=0.01, solver="row") for seed in range(attempts)]
+    fits = concurrently(orders.sparkSession, *(partial(one.fit, points) for one in estimators))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
