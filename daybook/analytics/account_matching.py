@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.items import without_leading_zeros
+from daybook.functions.logic import first_label
 from daybook.operators.accounts import account_targets, lookup_account
 from daybook.operators.joins import join_lookup
 from daybook.rules import DEFAULT_RULES, Rules
@@ -73,19 +74,19 @@ def suggest_mappings(
     by_evidence = (
         join_lookup(keyed.where(F.col("mapped").isNull()), offers, ["score", "key"], "inner")
         .groupBy("account", "name", "line_count", "score")
-        .agg(F.min("match").alias("match"), (F.min("lowest") != F.max("highest")).alias("ambiguous"))
+        .agg(F.min("match").alias("match"), F.expr("min(lowest) != max(highest) AS ambiguous"))
     )
     best = by_evidence.groupBy("account", "name", "line_count").agg(
         F.max(F.struct("score", "match", "ambiguous")).alias("best")
     )
-    names = F.create_map([F.lit(value) for name, score in EVIDENCE.items() for value in (score, name)])
+    evidence = first_label({name: F.col("best.score") == score for name, score in EVIDENCE.items()})
     return best.select(
         F.col("account").alias("billto"),
         F.col("name").alias("billtoname"),
         F.col("best.match.target").alias("ssacct"),
         F.col("best.match.account").alias("matched_billto"),
         F.col("best.match.name").alias("matched_name"),
-        names[F.col("best.score")].alias("evidence"),
+        evidence.alias("evidence"),
         "best.score", "best.ambiguous", "line_count",
     )
 
@@ -130,7 +131,11 @@ def _likeness_keys() -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.greatest(F.length(name) - width, F.lit(0))),
             lambda at: key(
-                "similar_name_and_place", located, place, F.left(name, at), F.substr(name, at + width + 1)
+                "similar_name_and_place",
+                located,
+                place,
+                F.left(name, at),
+                F.substr(name, at + width + 1),
             ),
         )
 

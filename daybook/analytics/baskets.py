@@ -1,25 +1,21 @@
 """The titles most often ordered together, exactly, however large an order is.
 
 Pairs are counted directly only in small orders, where a line has a bounded number of partners.
-Large orders are never expanded into pairs. They become one bitmap per title, and two titles share
-as many of them as their bitmaps have bits in common. A partner that appears in large orders alone
-is searched for only where it could still enter a title's list.
+Large orders are never expanded into pairs; ``large_orders`` accounts for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.logic import total
+from daybook.analytics.large_orders import LargeOrders
+from daybook.analytics.partners import PAIR, Ranking, both_ways, spread_for_fan_out
 from daybook.operators.numbering import ORDER_KEY
-from daybook.operators.running import hot_group_blocks, range_blocks, with_preceding
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.workspace import materialize
 
 SMALL_ORDER_TITLES = 256
-_SKETCH_WORDS = 4
-_PAIR = ["isbn", "other_isbn"]
 
 
 def companion_titles(
@@ -31,23 +27,22 @@ def companion_titles(
 ) -> DataFrame:
     """Each title's ``top`` partners by ``shared_orders``, with their lift.
 
-    ``small_order_titles`` chooses between two methods and never affects the result.
+    ``small_order_titles`` chooses between the two methods and never affects the result.
     """
-    bought = (F.col("qty") > 0) & (F.col("ext") > 0) & ~F.col("isbn").isin(*rules.placeholder_isbns)
-    lines = orders.where(bought).select(*ORDER_KEY, "isbn").dropna().distinct()
+    bought = orders.where("qty > 0 AND ext > 0").select(*ORDER_KEY, "isbn").dropna()
+    lines = bought.where(~F.col("isbn").isin(*rules.placeholder_isbns)).distinct()
     lines = materialize(lines, "basket-lines")
     sizes = materialize(lines.groupBy(ORDER_KEY).agg(F.count("*").alias("size")), "basket-sizes")
     is_large = F.col("size") > small_order_titles
     order_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
 
+    ranking = Ranking(top, min_shared)
     if large_count:
-        large = _number_by_size(sizes.where(is_large))
+        large = sizes.where(is_large)
         pairs = _count_pairs(lines.join(large, ORDER_KEY, "left_anti"))
-        members = lines.join(large, ORDER_KEY).select("isbn", "order_no", "size")
-        search = _LargeOrders(members, large_count, top, min_shared, small_order_titles)
-        best = search.best_partners(pairs)
+        best = LargeOrders(lines, large, ranking, small_order_titles).best_partners(pairs)
     else:
-        best = _best(_both_ways(_count_pairs(lines)), top, min_shared)
+        best = ranking.best(both_ways(_count_pairs(lines)))
 
     popularity = materialize(lines.groupBy("isbn").count(), "title-orders")
     by_chance = F.col("own").cast("double") * F.col("other")
@@ -63,141 +58,13 @@ def companion_titles(
 
 def _count_pairs(small_order_lines: DataFrame) -> DataFrame:
     """``shared_orders`` of each pair of titles, listed once, among orders of bounded size."""
-    baskets = _for_fan_out(small_order_lines, *ORDER_KEY).groupBy(ORDER_KEY)
     later_titles = F.slice("titles", F.col("place") + 2, F.size("titles"))
     return (
-        baskets.agg(F.sort_array(F.collect_list("isbn")).alias("titles"))
+        spread_for_fan_out(small_order_lines, *ORDER_KEY)
+        .groupBy(ORDER_KEY)
+        .agg(F.sort_array(F.collect_list("isbn")).alias("titles"))
         .select("titles", F.posexplode("titles").alias("place", "isbn"))
         .select("isbn", F.explode(later_titles).alias("other_isbn"))
-        .groupBy(_PAIR)
+        .groupBy(PAIR)
         .agg(F.count("*").alias("shared_orders"))
     )
-
-
-def _for_fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of tasks: sized by their input they would be too few for what they emit."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other_isbn").alias("isbn"), F.col("isbn").alias("other_isbn"))
-    return pairs.select(F.inline(F.array(F.struct(_PAIR), reverse)), "shared_orders")
-
-
-def _best(pairs: DataFrame, top: int, min_shared: int) -> DataFrame:
-    """Spark applies the limit before the shuffle too, so a popular title fills no task."""
-    partners = Window.partitionBy("isbn").orderBy(F.desc("shared_orders"), "other_isbn")
-    return (
-        pairs.where(F.col("shared_orders") >= min_shared)
-        .withColumn("pair_rank", F.row_number().over(partners))
-        .where(F.col("pair_rank") <= top)
-    )
-
-
-def _number_by_size(orders: DataFrame) -> DataFrame:
-    """Add ``order_no``, from 0 for the smallest order, without gaps."""
-    order = ["size", *ORDER_KEY]
-    ranged, blocks = range_blocks(orders.withColumn("all", F.lit(True)), order)
-    numbered = with_preceding(ranged, ["all"], order, blocks, order_no=(F.sum, F.lit(1)))
-    return materialize(numbered.fillna(0, ["order_no"]), "large-orders")
-
-
-class _LargeOrders:
-    """Which large orders each title is in, kept in full as bitmaps and folded into a sketch.
-
-    The sketch has a fixed size and bounds from above how many orders two titles share (the bitmap
-    filter of Sandes, Teodoro and Melo, 2020). While it has a bit for every order it is exact.
-    """
-
-    def __init__(self, members: DataFrame, count: int, top: int, min_shared: int, chunk_titles: int):
-        self.top, self.min_shared, self.chunk_titles = top, min_shared, chunk_titles
-        self.sketch_is_exact = count <= 64 * _SKETCH_WORDS
-        self.members = materialize(members, "large-members")
-        bits = F.expr("bit_or(shiftleft(1L, int(order_no % 64))) AS bits")
-        self.bitmaps = self.members.groupBy("isbn", F.expr("order_no div 64 AS word")).agg(bits)
-        folds = [f"bit_xor(if(word % {_SKETCH_WORDS} = {at}, bits, 0))" for at in range(_SKETCH_WORDS)]
-        titles = self.bitmaps.groupBy("isbn").agg(
-            F.expr("sum(bit_count(bits)) AS orders"),
-            F.expr(f"array({', '.join(folds)}) AS sketch"),
-            F.expr("bit_xor(xxhash64(word, bits)) AS digest"),
-        )
-        self.titles = materialize(titles, "large-titles")
-        self.others = self.titles.toDF(*(f"other_{column}" for column in self.titles.columns))
-        differing = " + ".join(f"bit_count(sketch[{at}] ^ other_sketch[{at}])" for at in range(_SKETCH_WORDS))
-        self.at_most = F.expr(f"least(orders, other_orders, (orders + other_orders - ({differing})) div 2)")
-
-    def best_partners(self, small_pairs: DataFrame) -> DataFrame:
-        """Start from the pairs in small orders and some good guesses, then let all others try."""
-        known = self._best_of(_both_ways(self._add_shared(small_pairs)), self._guesses())
-        known = materialize(known, "known-partners")
-        return self._best_of(known, self._challengers(known))
-
-    def _best_of(self, counted: DataFrame, candidates: DataFrame) -> DataFrame:
-        leaders = _best(counted, self.top, self.min_shared).drop("pair_rank")
-        more = self._add_shared(candidates.select(*_PAIR, F.lit(0).alias("shared_orders")))
-        pairs = leaders.unionByName(more).groupBy(_PAIR).agg(F.max("shared_orders").alias("shared_orders"))
-        return _best(pairs, self.top, self.min_shared)
-
-    def _add_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add the large orders that each pair shares, if need be by walking the rarer bitmap."""
-        pairs = pairs.join(self.titles, "isbn", "left").join(self.others, "other_isbn", "left")
-        in_large_orders = F.expr("orders IS NOT NULL AND other_orders IS NOT NULL")
-        if self.sketch_is_exact:
-            shared = F.col("shared_orders") + F.when(in_large_orders, self.at_most).otherwise(0)
-            return pairs.select(*_PAIR, shared.alias("shared_orders"))
-        by_rarity = F.when(in_large_orders, F.expr("orders <= other_orders"))
-        isbn, other = F.col("isbn"), F.col("other_isbn")
-        bitmaps = materialize(self.bitmaps, "bitmaps")
-        return (
-            pairs.withColumn("rare", F.when(by_rarity, isbn).when(~by_rarity, other))
-            .withColumn("common", F.when(by_rarity, other).otherwise(isbn))
-            .join(bitmaps.toDF("rare", "word", "rare_bits"), "rare", "left")
-            .join(bitmaps.toDF("common", "word", "common_bits"), ["common", "word"], "left")
-            .groupBy(_PAIR)
-            .agg((F.max("shared_orders") + total(F.expr("bit_count(rare_bits & common_bits)"))).alias("shared_orders"))
-        )
-
-    def _partners(self) -> DataFrame:
-        """The members worth trying. Titles in the very same orders tie, so only the first can win."""
-        twins = Window.partitionBy("other_digest", "other_sketch").orderBy("other_isbn")
-        first = self.others.withColumn("twin", F.row_number().over(twins)).where(F.col("twin") <= self.top + 1)
-        return self.members.withColumnRenamed("isbn", "other_isbn").join(first, "other_isbn")
-
-    def _guesses(self) -> DataFrame:
-        """Likely partners from the start of each title's smallest order, to set the bar high."""
-        by_code = F.row_number().over(Window.partitionBy("order_no").orderBy("other_isbn"))
-        starts = self._partners().withColumn("place", by_code).where(F.col("place") <= self.chunk_titles)
-        smallest = self.members.groupBy("isbn").agg(F.min("order_no").alias("order_no"))
-        probes = self.titles.where(F.col("orders") >= self.min_shared).join(smallest, "isbn")
-        pairs = _for_fan_out(probes, "isbn").join(materialize(starts, "order-starts"), "order_no")
-        hoped = pairs.where("isbn != other_isbn").select(*_PAIR, self.at_most.alias("shared_orders"))
-        return _best(hoped, self.top, self.min_shared)
-
-    def _challengers(self, known: DataFrame) -> DataFrame:
-        """Every pair that could displace a title's last partner on large orders alone."""
-        chunks, chunk = F.ceil(F.col("size") / self.chunk_titles), ["order_no", "chunk"]
-        probes = self._probes(known).withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        partners = self._partners().withColumn("chunk", F.pmod(F.xxhash64("other_isbn"), chunks))
-        loses_tie = (self.at_most == F.col("needed")) & F.expr("(other_isbn >= last_partner) IS TRUE")
-        return (
-            _for_fan_out(probes.drop("size"), *chunk)
-            .join(partners, chunk)
-            .where((self.at_most >= F.col("needed")) & ~loses_tie & F.expr("isbn != other_isbn"))
-            .select(_PAIR)
-            .distinct()
-        )
-
-    def _probes(self, known: DataFrame) -> DataFrame:
-        """The large orders in which each title must look for new partners.
-
-        A newcomer has to share at least as many orders as the last partner on the list. If it
-        needs k of a title's n large orders, it is in one of any n - k + 1, so the smallest do.
-        """
-        last_place = known.where(F.col("pair_rank") == self.top).selectExpr(
-            "isbn", "shared_orders AS needed", "other_isbn AS last_partner"
-        )
-        undecided = self.titles.join(last_place, "isbn", "left").fillna(self.min_shared, ["needed"])
-        members = self.members.join(undecided.where("orders >= needed"), "isbn")
-        blocks = hot_group_blocks(self.members, ["isbn"], ["order_no"])
-        ranked = with_preceding(members, ["isbn"], ["order_no"], blocks, smaller=(F.sum, F.lit(1)))
-        return ranked.where("zeroifnull(smaller) <= orders - needed")

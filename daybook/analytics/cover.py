@@ -74,15 +74,16 @@ def stock_cover(
         F.max(F.when(F.col("ips_qty") > 0, F.col(DAY))).alias("last_sold"),
     )
     recent, stock, zero = F.col("recent_units"), F.col("ingoh"), F.lit(0)
-    needed = F.expr(f"(greatest(recent_units, 0) * {target_days} + {recent_days - 1}) div {recent_days}")
+    needed = F.ceil(F.greatest(recent, zero).cast("decimal(20,0)") * target_days / recent_days)
+    lasts = F.greatest(stock, zero) * float(recent_days) / recent
     return (
         lowest_stock(on_hand)
         .join(sold, "isbn", "left")
         .fillna(0, ["recent_units"])
         .select(
             "isbn", stock, recent,
-            F.when(recent > 0, F.greatest(stock, zero) * float(recent_days) / recent).alias("cover_days"),
-            F.greatest(needed - stock, zero).alias("transfer_qty"),
+            F.when(recent > 0, lasts).alias("cover_days"),
+            F.greatest(needed.cast("bigint") - stock, zero).alias("transfer_qty"),
             "last_sold",
         )
     )

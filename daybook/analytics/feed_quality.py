@@ -76,11 +76,12 @@ def uncatalogued_items(
     )
     code = F.col("item_code")
     counts = [F.count_if(F.col("source") == source).alias(source) for source in sources]
+    catalogued = items.select(F.trim("itemno").alias("item_code")).distinct()
     return (
         mentions.where(code.isNotNull() & ~code.isin(*rules.placeholder_isbns))
         .groupBy(code)
         .agg(*counts, *_first_and_last_seen())
-        .join(items.select(F.trim("itemno").alias("item_code")).distinct(), "item_code", "left_anti")
+        .join(catalogued, "item_code", "left_anti")
         .withColumn("check_digit_ok", has_valid_check_digit(code))
     )
 

@@ -66,9 +66,8 @@ def unexplained_stock_changes(stock: DataFrame, movements: DataFrame) -> DataFra
         .agg(F.sum("qty").alias("closing_qty"))
         .withColumn("digits", without_leading_zeros("isbn"))
     )
-    moved = movements.groupBy(F.col("whs").alias("san"), ean_digits("ean").alias("digits"), DAY).agg(
-        F.sum("qty").alias("moved")
-    )
+    site, digits = F.col("whs").alias("san"), ean_digits("ean").alias("digits")
+    moved = movements.groupBy(site, digits, DAY).agg(F.sum("qty").alias("moved"))
     timeline = Window.partitionBy("san", "digits").orderBy(DAY)
     listings = Window.partitionBy("san", "digits", "isbn").orderBy(DAY)
     return (

@@ -20,7 +20,9 @@ def suggest_corrections(unknown: DataFrame, items: DataFrame) -> DataFrame:
         "wrong_digit": F.when(mistyped, _with_one_digit_replaced()),
         "swapped_digits": F.when(mistyped, _with_neighbours_swapped()),
     }
-    attempts = [F.struct(F.lit(slip).alias("slip"), codes.alias("codes")) for slip, codes in slips.items()]
+    attempts = [
+        F.struct(F.lit(slip).alias("slip"), codes.alias("codes")) for slip, codes in slips.items()
+    ]
     line_count = F.expr("order_lines + movement_lines + stock_lines AS line_count")
     candidates = (
         unknown.select("item_code", line_count, F.inline(F.array(attempts)))
@@ -40,8 +42,11 @@ def _bare(code: str) -> Column:
 
 
 def _with_one_digit_replaced() -> Column:
-    return F.expr("transform(sequence(0, 129), n -> overlay(item_code, string(n % 10), int(n div 10) + 1))")
+    """Each of the 13 places with each of the 10 digits."""
+    replaced = "overlay(item_code, string(n % 10), int(n div 10) + 1)"
+    return F.expr(f"transform(sequence(0, 129), n -> {replaced})")
 
 
 def _with_neighbours_swapped() -> Column:
-    return F.expr("transform(sequence(1, 12), n -> overlay(item_code, reverse(substr(item_code, n, 2)), n))")
+    swapped = "overlay(item_code, reverse(substr(item_code, n, 2)), n)"
+    return F.expr(f"transform(sequence(1, 12), n -> {swapped})")

@@ -119,6 +119,23 @@ def export_differences(lines: DataFrame) -> DataFrame:
     )
 
 
+def posting_changes(posted: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """What must be booked to get from the lines already posted to those of a redelivery.
+
+    Both hold classified lines with their ``customer``, for the same days. They are compared by
+    customer, item, warehouse and class, because a redelivery renumbers the orders.
+    """
+    key = [DAY, "doc_type", "customer", "isbn", "whs"]
+    reversed_lines = posted.selectExpr(*key, "-qty AS qty", "-ext AS ext")
+    return (
+        redelivered.select(*key, "qty", "ext")
+        .unionByName(reversed_lines)
+        .groupBy(key)
+        .agg(total("qty").alias("qty_change"), money_total("ext").alias("ext_change"))
+        .where("qty_change != 0 OR ext_change != 0")
+    )
+
+
 def upload_problems(lines: DataFrame, items: DataFrame) -> DataFrame:
     """One row per staged line and ``problem`` that would stop it at the accounting import.
 

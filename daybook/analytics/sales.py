@@ -12,7 +12,7 @@ from daybook.functions.dates import month_start, week_start
 from daybook.functions.logic import first_label, money_total, total
 from daybook.operators.joins import join_lookup
 from daybook.operators.order_lines import is_class
-from daybook.operators.running import hot_group_blocks, range_blocks, with_preceding
+from daybook.operators.running import first_rows, hot_group_blocks, range_blocks, with_preceding
 from daybook.rules import CREDIT, REVIEW_COPY, SALE
 from daybook.schemas import DAY, TOTAL
 from daybook.workspace import materialize
@@ -33,7 +33,8 @@ def title_sales_by_month(lines: DataFrame, items: DataFrame) -> DataFrame:
     titles = items.groupBy(F.trim("itemno").alias("code")).agg(F.max("item_desc").alias("title"))
     sold = F.col("sold_units")
     return figures.join(titles, F.trim("isbn") == F.col("code"), "left").select(
-        "month_start", "isbn", "title", "sold_units", "returned_units", "review_units", "net_amount",
+        "month_start", "isbn", "title", "sold_units", "returned_units", "review_units",
+        "net_amount",
         F.when(sold > 0, F.col("returned_units") / sold).alias("return_rate"),
     )
 
@@ -77,8 +78,7 @@ def top_titles_by_week(lines: DataFrame, top: int = 10) -> DataFrame:
         .where("units > 0"),
         "weekly-units",
     )
-    rank = F.row_number().over(Window.partitionBy(chart).orderBy(F.desc("units"), "isbn"))
-    best = weekly.withColumn("sales_rank", rank).where(F.col("sales_rank") <= top)
+    best = first_rows(weekly, chart, [F.desc("units"), "isbn"], top, "sales_rank")
 
     standing = F.struct(*chart, (-F.col("units")).alias("deficit"), "isbn")
     week_before = weekly.withColumn("week_start", F.date_add("week_start", 7))
@@ -153,8 +153,9 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
     better = (F.col("so_far") - F.col("sales_amount")) * 100
     classes = {"A": better < overall * a_percent, "B": better < overall * b_percent}
+    share = F.try_divide(F.col("so_far").cast("double"), F.lit(float(overall)))
     return ranked.select(
         "isbn", "sales_amount", "sales_rank",
-        F.try_divide(F.col("so_far").cast("double"), F.lit(float(overall))).alias("cumulative_share"),
+        share.alias("cumulative_share"),
         first_label(classes, "C").alias("abc_class"),
     )

@@ -54,7 +54,8 @@ def order_value_quantiles(
     orders: DataFrame, percentiles: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
     """Percentiles of order value per month and overall, at most ``rank_error`` off in rank."""
-    values = orders.dropna(subset="ordnum").groupBy(ORDER_KEY).agg(money_total("ext").alias("value"))
+    identified = orders.dropna(subset="ordnum")
+    values = identified.groupBy(ORDER_KEY).agg(money_total("ext").alias("value"))
     shares = [percent / 100 for percent in percentiles]
     estimates = (
         values.withColumn("period", _month_and_whole_history(month_label()))
@@ -76,7 +77,7 @@ def frequent_items(movements: DataFrame, share: float = 0.005, slack: float = 0.
     """
     counters = math.ceil(3.5 / (slack / 2))
     most_that_qualify = math.ceil(1 / (share - slack))
-    sketch = F.call_function("approx_top_k", F.col("ean"), F.lit(most_that_qualify), F.lit(counters))
+    sketch = F.expr(f"approx_top_k(ean, {most_that_qualify}, {counters})")
     return (
         movements.groupBy(month_start(DAY).alias("month_start"))
         .agg(F.count("*").alias("month_lines"), sketch.alias("items"))

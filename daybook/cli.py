@@ -108,7 +108,8 @@ class Commands:
 
     def files(self) -> bool:
         """List the published sheets with their row counts and folders."""
-        for file in sorted(collect_bounded(published.read_manifest(self._out, self._days), "files")):
+        manifest = published.read_manifest(self._out, self._days)
+        for file in sorted(collect_bounded(manifest, "files")):
             print(file[DAY], file.sheet, file.row_count, f"{self._out.root}/{file.path}", sep="\t")
         return True
 
@@ -140,8 +141,8 @@ class Commands:
 
     def _report(self, *checks: str) -> bool:
         """Print the findings of the job's checks; true if none is an error."""
-        found = on_days(self._out.read(FINDINGS), self._days).where(F.col("check_name").isin(*checks))
-        findings = sorted(collect_bounded(found, "findings"))
+        found = self._out.read(FINDINGS).where(F.col("check_name").isin(*checks))
+        findings = sorted(collect_bounded(on_days(found, self._days), "findings"))
         for finding in findings:
             print(finding[DAY], finding.severity, finding.subject, finding.message, sep="\t")
         return all(finding.severity != ERROR for finding in findings)
@@ -182,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--out", required=True, help="output folder")
             command.add_argument("--settings", type=Path, help="JSON file of lookups and rules")
             if method not in (Commands.catch_up, Commands.unused):
-                command.add_argument("--days", type=parse_days, help="DAY or FIRST..LAST; default all")
+                command.add_argument("--days", type=parse_days, help="DAY or FIRST..LAST; else all")
     return parser
 
 

@@ -47,7 +47,7 @@ def join_fields(fields: Sequence[str], separator: str) -> Column:
 
 
 def upload_text(value: str, data_type: str) -> str:
-    """SQL for a value as upload text: ``-5``, ``12.5``, ``100.0``, ``3/9/2025``. Null stays null."""
+    """SQL for a value as upload text, such as ``-5``, ``12.5``, ``100.0`` or ``3/9/2025``."""
     if data_type == "date":
         return f"date_format({value}, 'M/d/yyyy')"
     if data_type.startswith("decimal"):

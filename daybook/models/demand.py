@@ -20,7 +20,11 @@ from daybook.schemas import DAY
 from daybook.workspace import materialize
 
 # Each signal: what is counted, and the half-life in days with which older days fade.
-_SIGNALS = {"recent_lines": ("lines", 7), "usual_lines": ("lines", 28), "usual_units": ("units", 28)}
+_SIGNALS = {
+    "recent_lines": ("lines", 7),
+    "usual_lines": ("lines", 28),
+    "usual_units": ("units", 28),
+}
 _EVEN_BLEND = LinearModel(dict.fromkeys(_SIGNALS, 1 / len(_SIGNALS)))
 _VOLUME_WEEKS = 8
 
@@ -44,7 +48,8 @@ def forecast_demand(orders: DataFrame, cutoff: date | None = None, horizon: int
     earlier = _title_history(known, cutoff - timedelta(days=horizon), horizon)
     examples = _as_shares(earlier.withColumn("label", F.col("actual_units")), volume, "label")
     # Sales vary about in proportion to their level; this keeps best sellers from deciding alone.
-    blend = fit_least_squares(examples.withColumn("weight", 1 / (1 + _EVEN_BLEND.value())), _EVEN_BLEND)
+    weight = 1 / (1 + _EVEN_BLEND.value())
+    blend = fit_least_squares(examples.withColumn("weight", weight), _EVEN_BLEND)
 
     # Absolute error is least at the median, which for lumpy sales lies about half a line lower.
     forecast = F.round(F.greatest(blend.value() - line_size / 2, F.lit(0.0)), 3)
@@ -85,6 +90,5 @@ def _as_shares(titles: DataFrame, volume: float, *more_columns: str) -> DataFram
     """Scale each signal so that it adds up to ``volume`` over all titles."""
     columns = [*_SIGNALS, *more_columns]
     sums = titles.agg(*map(F.sum, columns)).first()
-    return titles.withColumns(
-        {name: F.col(name) * (volume / overall if overall else 0.0) for name, overall in zip(columns, sums)}
-    )
+    factors = {name: volume / overall if overall else 0.0 for name, overall in zip(columns, sums)}
+    return titles.withColumns({name: F.col(name) * factor for name, factor in factors.items()})

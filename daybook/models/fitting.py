@@ -39,7 +39,8 @@ def held_out_cutoff(rows: DataFrame, days: int) -> date:
 
 def fit_logistic(examples: DataFrame, prior: LinearModel) -> LinearModel:
     """Fit the features of ``prior`` to a boolean ``label``; without both outcomes, keep it."""
-    examples = materialize(examples.select(*prior.weights, F.col("label").cast("double")), "examples")
+    examples = examples.select(*prior.weights, F.col("label").cast("double"))
+    examples = materialize(examples, "examples")
     if examples.select("label").distinct().count() < 2:
         return prior
     return _fit(LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4), examples, prior)
@@ -49,7 +50,7 @@ def fit_least_squares(examples: DataFrame, prior: LinearModel) -> LinearModel:
     """Fit the features of ``prior`` to ``label`` by ``weight``; with too few examples, keep it."""
     if examples.where("label > 0").count() <= 10 * len(prior.weights):
         return prior
-    estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
+    estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
     return _fit(estimator, examples, prior)
 
 
@@ -57,6 +58,7 @@ def _fit(
     estimator: LogisticRegression | LinearRegression, examples: DataFrame, prior: LinearModel
 ) -> LinearModel:
     features = list(prior.weights)
-    fitted = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    fitted = estimator.fit(assembler.transform(examples))
     weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
     return LinearModel(dict(zip(features, weights)), round(fitted.intercept, _DECIMALS))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.concurrency import concurrently
 from daybook.workspace import materialize
 
 # A spread below this is floating-point noise in a constant trait.
@@ -30,14 +27,14 @@ def account_habits(orders: DataFrame) -> DataFrame:
     )
 
 
-def cluster_accounts(orders: DataFrame, segments: int = 6, attempts: int = 3) -> DataFrame:
+def cluster_accounts(orders: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Add a ``segment`` to each account's habits by k-means on the standardised traits.
 
-    K-means can settle in a poor local optimum, so the best of several ``attempts`` is kept.
     Segments are numbered from the fewest lines per account to the most.
     """
     habits = materialize(account_habits(orders), "account-habits")
-    traits = [F.log1p("line_count"), F.log1p("mean_units"), F.col("return_share"), F.col("free_share")]
+    sizes = [F.log1p("line_count"), F.log1p("mean_units")]
+    traits = [*sizes, F.col("return_share"), F.col("free_share")]
     accounts, *moments = habits.agg(
         F.count("*"), *(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)
     ).first()
@@ -49,9 +46,8 @@ def cluster_accounts(orders: DataFrame, segments: int = 6, attempts: int = 3) ->
     ]
     points = habits.withColumn("features", array_to_vector(F.array(standardised)))
     # Unlike the block solver, the row solver copes with fewer different points than segments.
-    estimators = [KMeans(k=segments, seed=seed, tol=0.01, solver="row") for seed in range(attempts)]
-    fits = concurrently(orders.sparkSession, *(partial(one.fit, points) for one in estimators))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*habits.columns, F.get(numbers, "prediction").alias("segment"))
+    segment = F.get(numbers, "prediction").alias("segment")
+    return model.transform(points).select(*habits.columns, segment)

@@ -36,7 +36,7 @@ def score_shortfall_risk(
     """
     cutoff = cutoff or held_out_cutoff(orders, horizon)
     demand = daily_demand(classify_lines(orders, rules))
-    periods = materialize(_item_periods(demand, lowest_stock(on_hand), cutoff, horizon), "item-periods")
+    periods = materialize(_item_periods(demand, lowest_stock(on_hand), cutoff, horizon), "periods")
     model = fit_logistic(periods.where("periods_back > 0"), _PRIOR)
     return periods.where("periods_back = 0").select(
         "isbn", "ingoh", "earlier_short_days",

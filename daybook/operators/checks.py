@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.frames import union_all
 from daybook.functions.logic import first_label, total
 from daybook.operators.reports import REPORTS
+from daybook.operators.running import first_rows
 from daybook.schemas import DAY, FEEDS
 
 ERROR = "error"
@@ -86,11 +87,8 @@ def feed_dates(files: DataFrame, lines: DataFrame, sample: int = DATE_SAMPLE_LIN
         "file_id", "row_pos", stale.alias("stale")
     )
     whole = marked.groupBy("file_id").agg(F.count_if("stale").alias("file_mismatches"))
-    # Spark applies the limit before the shuffle too, so a long file is not gathered in one task.
-    place = F.row_number().over(Window.partitionBy("file_id").orderBy("row_pos"))
     opening = (
-        marked.withColumn("place", place)
-        .where(F.col("place") <= sample)
+        first_rows(marked, ["file_id"], ["row_pos"], sample)
         .groupBy("file_id")
         .agg(F.count("*").alias("sample_lines"), F.count_if("stale").alias("sample_mismatches"))
     )

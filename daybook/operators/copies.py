@@ -15,7 +15,7 @@ def with_line_hash(orders: DataFrame) -> DataFrame:
 
 
 def later_copies(hashed: DataFrame) -> DataFrame:
-    """The lines that repeat an earlier one, with ``copy_no`` and the ``original``'s day and position.
+    """The lines that repeat an earlier one, with ``copy_no`` and where the ``original`` stands.
 
     The hash only narrows the feed down to the few lines that may have a copy, which spares a
     shuffle of all fields. Those lines are then compared field by field.

@@ -10,7 +10,8 @@ from daybook.rules import DAMAGE, DEFAULT_RULES, ING, IPS, Rules
 from daybook.schemas import DAY
 
 INVENTORY_COLUMNS = (
-    "row_pos", DAY, "whs", "ean", "acttype", "linenum", "fromloc", "toloc", "qty", "qtyreq", "ponum",
+    "row_pos", DAY, "whs", "ean", "acttype", "linenum", "fromloc", "toloc", "qty", "qtyreq",
+    "ponum",
 )
 TRANSFER_COLUMNS = ("row_pos", DAY, "linenum", "ean", "fromloc", "toloc", "qty", "ponum", "qtyreq")
 

@@ -68,10 +68,15 @@ def _markers(
         .groupBy(*order_key, *labels)
         .agg(F.count("*").alias("lines"), F.min("row_pos").alias("row_pos"))
     )
-    pieces = with_preceding(pieces, order_key, ["row_pos"], blocks[:-1], before=(F.sum, F.col("lines")))
+    # A piece stands for a whole block, so only the coarser blocks, if any, need cutting here.
+    lines_before = (F.sum, F.col("lines"))
+    pieces = with_preceding(pieces, order_key, ["row_pos"], blocks[:-1], before=lines_before)
     pieces = materialize(pieces, "order-pieces").withColumn("order", F.struct(order_key))
     starts = pieces.where("before IS NULL").select(*within, "order", "row_pos")
     ranks = with_preceding(starts, within, ["row_pos"], blocks, earlier=(F.sum, F.lit(1)))
     return pieces.join(ranks.select("order", "earlier"), "order").selectExpr(
-        *order_key, *labels, "zeroifnull(before) AS _lines_before", "zeroifnull(earlier) + 1 AS _rank"
+        *order_key,
+        *labels,
+        "zeroifnull(before) AS _lines_before",
+        "zeroifnull(earlier) + 1 AS _rank",
     )

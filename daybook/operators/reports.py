@@ -27,7 +27,8 @@ REPORTS = {
     "INV_ADJ_OH_IPS": _STOCK_ADJUSTMENT,
     "INV_ADJ_OH_ING": _STOCK_ADJUSTMENT,
     "INV_RR": {
-        "REASONCODE": "acttype", "WHS": "whs", "ISBN": "item_number", "TITLE": "title", "QTY": "qty",
+        "REASONCODE": "acttype", "WHS": "whs", "ISBN": "item_number", "TITLE": "title",
+        "QTY": "qty",
     },
     "INV_TI": {
         "WHS": "whs", "EAN": "item_number", "TITLE": "title", "QTY": "qty", "ACTTYPE": "acttype",

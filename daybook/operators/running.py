@@ -29,6 +29,21 @@ def max_group_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def first_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    place: str = "place",
+) -> DataFrame:
+    """Each group's first ``count`` rows, numbered in the column ``place``.
+
+    This needs no blocks: Spark applies the limit to every partition before the shuffle.
+    """
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(keys).orderBy(order)))
+    return numbered.where(F.col(place) <= count)
+
+
 def hot_group_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_pos",)
 ) -> list[Column]:
@@ -120,12 +135,9 @@ def _over_earlier_rows(
     aggregates: Mapping[str, Aggregate],
 ) -> DataFrame:
     # A hash as first sort key settles most comparisons without a look at the rows. Partitioning
-    # by it stops Spark from reusing an earlier partitioning by fewer keys, which would undo the cut.
+    # by it stops Spark from reusing an earlier partitioning by fewer keys, which undoes the cut.
     group = Window.partitionBy("_group", *keys).orderBy(*order)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("_group", F.xxhash64(*keys))
-        .repartition("_group")
-        .withColumns({name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
-        .drop("_group")
-    )
+    hashed = rows.withColumn("_group", F.xxhash64(*keys)).repartition("_group")
+    totals = {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
+    return hashed.withColumns(totals).drop("_group")

@@ -126,7 +126,8 @@ def list_sheet_rows(bundles: Iterable[Bundle]) -> DataFrame:
 
     keys, order = [DAY, "sheet"], ["major", "minor"]
     sources = sheet_lines(filled_sheets(bundles), row_text)
-    rows, blocks = union_all(lines.select(*keys, *order, "row_pos", "line") for lines in sources), []
+    rows = union_all(lines.select(*keys, *order, "row_pos", "line") for lines in sources)
+    blocks = []
     if hot_group_blocks(rows, keys):
         rows, blocks = range_blocks(rows, [*keys, *order])
     return with_preceding(rows, keys, order, blocks, before=(F.sum, F.lit(1))).selectExpr(

@@ -56,7 +56,8 @@ def store_order_history(
     orders: DataFrame, out: OutputFolder, days: Days = None, origin: str = "history"
 ) -> None:
     """Replace ``days``, by default those of ``orders``, in the stored order history."""
-    rows = on_days(orders, days).select(F.lit(origin).alias("origin"), "row_pos", DAY, *ORDERS.fields)
+    columns = [F.lit(origin).alias("origin"), "row_pos", DAY, *ORDERS.fields]
+    rows = on_days(orders, days).select(columns)
     days = business_days(orders) if days is None else days
     with out.release() as release:
         release.replace(ORDER_HISTORY, gather(rows, DAY), days, folders=[DAY])

@@ -55,7 +55,8 @@ def flag_findings(
     counts = manifest.where(F.col("sheet").isin(*REPORTS)).select(
         DAY, F.col("sheet").alias("report_name"), "row_count"
     )
-    return checks.report_flag_findings(checks.report_flag_status(checked_days, flagged or (), counts))
+    statuses = checks.report_flag_status(checked_days, flagged or (), counts)
+    return checks.report_flag_findings(statuses)
 
 
 def publish_reports(

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.analytics import account_links, feed_quality, postings
 from daybook.analytics.account_matching import suggest_mappings
 from daybook.analytics.item_corrections import suggest_corrections
+from daybook.frames import business_days, on_days
+from daybook.operators.accounts import remap_accounts
 from daybook.operators.order_lines import classify_lines, stage_lines
+from daybook.schemas import ORDERS
+from daybook.sources.feeds import parse_lines, well_formed
+from daybook.sources.landing import TableLanding, days_of
 from daybook.sources.tables import read_feeds, read_table
 from daybook.workspace import materialize
 
@@ -40,9 +45,21 @@ def nightly_rerun_differences(spark: SparkSession, folder: str) -> DataFrame:
     return postings.export_differences(classify_lines(_orders(spark, folder)))
 
 
+def redelivery_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The net bookings that bring each loaded day in line with its newly landed order file."""
+    loaded, landing = _orders(spark, folder), TableLanding.from_tables(spark, folder)
+    files = landing.chosen(ORDERS, days=business_days(loaded))
+    landed = well_formed(parse_lines(landing.lines_of(files), ORDERS))
+    posted, redelivered = (
+        remap_accounts(classify_lines(orders), _crossref(spark, folder))
+        for orders in (on_days(loaded, days_of(files)), landed)
+    )
+    return postings.posting_changes(posted, redelivered)
+
+
 def check_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Staged lines that would stop at the accounting import, and why."""
-    lines = materialize(stage_lines(_orders(spark, folder), _crossref(spark, folder)), "order-lines")
+    lines = materialize(stage_lines(_orders(spark, folder), _crossref(spark, folder)), "lines")
     return postings.upload_problems(lines, read_table(spark, folder, "item_master"))
 
 

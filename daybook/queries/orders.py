@@ -82,7 +82,9 @@ def review_copy_export(spark: SparkSession, folder: str) -> DataFrame:
 def credit_bundle_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven-sheet credit bundle; its manifest."""
     _, manifest = _export(spark, folder, CREDIT, documents.nightly_credit_bundle)
-    return manifest.select(DAY, "sheet", "sheet_position", "header_line", "column_count", "row_count")
+    return manifest.select(
+        DAY, "sheet", "sheet_position", "header_line", "column_count", "row_count"
+    )
 
 
 def nightly_accounting_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,12 +19,14 @@ from daybook.sources.tables import read_feeds, read_table
 from daybook.workspace import materialize
 
 _ADJUSTMENT_COLUMNS = (
-    "report_name", DAY, "row_pos", "acttype AS reasoncode", "whs", "item_number AS ean", "title", "qty",
+    "report_name", DAY, "row_pos", "acttype AS reasoncode", "whs", "item_number AS ean", "title",
+    "qty",
 )
 
 
 def _movement_reports(spark: SparkSession, folder: str, *names: str) -> DataFrame:
-    movements, items = (read_table(spark, folder, name) for name in ("movement_feed", "item_master"))
+    movements = read_table(spark, folder, "movement_feed")
+    items = read_table(spark, folder, "item_master")
     rows = reports.movement_report_rows(stage_movements(movements), items, names)
     rows = materialize(rows, "reports")
     publish([reports.report_bundle(rows, name) for name in names], movements)

@@ -78,9 +78,10 @@ def _control_totals(lines: Sequence[DataFrame]) -> dict[tuple[date, str], tuple[
 def _write_files(release: Release, lines: Sequence[DataFrame], entries: Sequence[Row]) -> None:
     if not entries:
         return
+    headed = [file for file in entries if file.has_header]
     headers = local_frame(
         release.spark,
-        [(file[DAY], file.sheet, None, None, file.header_line) for file in entries if file.has_header],
+        [(file[DAY], file.sheet, None, None, file.header_line) for file in headed],
         f"{DAY} date, sheet string, major bigint, minor bigint, line string",
     )
     ordered = _spread(union_all([headers, *lines]), entries).sortWithinPartitions(_LINE_ORDER)

@@ -13,6 +13,7 @@ time may write to a folder.
 
 from __future__ import annotations
 
+import fnmatch
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -45,7 +46,7 @@ class Contents:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        names = [name for name in Location(spark, f"{root}/index").names() if name.endswith(".json")]
+        names = fnmatch.filter(Location(spark, f"{root}/index").names(), "*.json")
         newest = Location(spark, f"{root}/index/{names[-1]}").read_text() if names else "{}"
         index = json.loads(newest)
         self.number: int = index.get("number", 0)

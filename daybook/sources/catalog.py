@@ -40,13 +40,18 @@ def catalog_files(files: DataFrame) -> DataFrame:
     feed = first_label(
         {feed: name.rlike(rf"(?is)\A{pattern}\z") for feed, (pattern, _) in FILE_NAMES.items()}
     )
-    stamp = F.when(feed == ORDERS.name, _full_stamp(name)).when(feed.isNotNull(), _short_stamp(name))
+    is_orders, is_feed = feed == ORDERS.name, feed.isNotNull()
+    stamp = F.when(is_orders, _full_stamp(name)).when(is_feed, _short_stamp(name))
     dated = files.withColumn(DAY, F.date_sub(stamp, 1))
     has_day = F.col(DAY).isNotNull()
     rivals = Window.partitionBy(DAY, "feed")
     rank = F.when(has_day, F.row_number().over(rivals.orderBy(F.desc("modified_at"), "file_id")))
     return dated.withColumn("feed", F.when(has_day, feed)).withColumns(
-        {"deliveries": F.count(DAY).over(rivals), "delivery_rank": rank, "chosen": rank.eqNullSafe(1)}
+        {
+            "deliveries": F.count(DAY).over(rivals),
+            "delivery_rank": rank,
+            "chosen": rank.eqNullSafe(1),
+        }
     )
 
 

@@ -80,7 +80,8 @@ def _is_invalid(feed: Feed, field: str) -> str:
     text, kind = _text(feed, field), feed.type_of(field)
     if kind not in _NUMBER_PATTERNS:
         return f"{text} = ''"
-    no_number = f"{text} NOT RLIKE r'{_NUMBER_PATTERNS[kind]}' OR try_cast({text} AS {kind}) IS NULL"
+    pattern = _NUMBER_PATTERNS[kind]
+    no_number = f"{text} NOT RLIKE r'{pattern}' OR try_cast({text} AS {kind}) IS NULL"
     return f"{text} != '' AND ({no_number})" if kind == AMOUNT else no_number
 
 

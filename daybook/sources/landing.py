@@ -98,7 +98,8 @@ class FolderLanding(Landing):
         paths = {file.file_id: f"{file.folder}/{file.file_name}" for file in files}
         ids = [(Location(spark, path).uri(), file_id) for file_id, path in paths.items()]
         lines = _numbered_lines(spark, list(paths.values()))
-        lines = lines.join(F.broadcast(local_frame(spark, ids, "uri string, file_id bigint")), "uri")
+        file_ids = local_frame(spark, ids, "uri string, file_id bigint")
+        lines = lines.join(F.broadcast(file_ids), "uri")
         row_pos = F.col("file_id") * LINES_PER_FILE + F.col("line_no")
         return lines.select(row_pos.alias("row_pos"), "file_id", "raw_line")
 

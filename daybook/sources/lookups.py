@@ -65,4 +65,6 @@ def read_lookup(spark: SparkSession, name: str, source: Source) -> DataFrame:
     missing = set(schema.names) - {column.lower() for column in rows.columns}
     if missing:
         raise ValueError(f"The source of {name} lacks the columns {', '.join(sorted(missing))}")
-    return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema]).toDF(
+        *schema.names
+    )

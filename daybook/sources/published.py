@@ -44,10 +44,10 @@ def read_sheet(out: OutputFolder, sheet: str, days: Sequence[date] | None = None
 
 
 def verify_files(out: OutputFolder, days: Sequence[date] | None = None) -> DataFrame:
-    """Recount each published sheet (``rows_found``) and tell whether its manifest row ``agrees``."""
+    """Recount each published sheet (``rows_found``) and tell whether the manifest ``agrees``."""
     manifest = read_manifest(out, days)
     entries = collect_bounded(manifest, "files")
-    present = [entry for entry in entries if Location(out.spark, f"{out.root}/{entry.path}").exists()]
+    present = [file for file in entries if Location(out.spark, f"{out.root}/{file.path}").exists()]
     counts = [manifest.selectExpr(DAY, "sheet", "row_count", "-bigint(has_header) AS records")]
     for separator in {entry.separator for entry in present}:
         folders = [f"{out.root}/{entry.path}" for entry in present if entry.separator == separator]
@@ -79,4 +79,5 @@ def unused_folders(out: OutputFolder) -> list[str]:
 def _reader(out: OutputFolder, columns: Sequence[str], separator: str) -> DataFrameReader:
     fields = ", ".join(f"`{column}` string" for column in columns)
     reader = out.spark.read.schema(f"{fields}, release string, {DAY} date, sheet string")
-    return reader.options(basePath=f"{out.root}/files", sep=separator, multiLine=True, **CSV_DIALECT)
+    dialect = {"sep": separator, "multiLine": True, **CSV_DIALECT}
+    return reader.options(basePath=f"{out.root}/files", **dialect)

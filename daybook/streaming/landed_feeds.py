@@ -48,7 +48,9 @@ def run_as_files_land(
     publish_batches(arrivals, out, LANDED_FILES, publish)
 
 
-def run_new_files(folder: str, lookups: Lookups, out: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
+def run_new_files(
+    folder: str, lookups: Lookups, out: OutputFolder, rules: Rules = DEFAULT_RULES
+) -> None:
     """Process what has landed in ``folder`` since the last call, then stop.
 
     Spark's file source overlooks empty files and files rewritten in place, and both decide a day's
@@ -69,4 +71,5 @@ def _note_new_files(listing: DataFrame, journal: str) -> None:
     files = sorted(collect_bounded(fresh, "landed files"))
     if files or not begun:
         rows = [(file_id, *file) for file_id, file in enumerate(files, start=noted.count() + 1)]
-        local_frame(spark, rows, LISTING_SCHEMA).hint("rebalance").write.parquet(journal, mode="append")
+        # One file, so that a stop cannot leave gaps among the ids.
+        local_frame(spark, rows, LISTING_SCHEMA).coalesce(1).write.parquet(journal, mode="append")

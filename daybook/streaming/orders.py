@@ -21,7 +21,9 @@ FIRST_DELIVERIES = "first_deliveries"
 POSTING_DAY_TOTALS = "posting_day_totals"
 
 
-def number_arriving_lines(orders: DataFrame, out: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
+def number_arriving_lines(
+    orders: DataFrame, out: OutputFolder, rules: Rules = DEFAULT_RULES
+) -> None:
     """Append a stream's lines, which must come in file order, to ``numbered_lines``.
 
     The numbers are those of a single run over the whole file. The table itself is the state:
@@ -41,7 +43,9 @@ def number_arriving_lines(orders: DataFrame, out: OutputFolder, rules: Rules = D
     publish_batches(orders, out, NUMBERED_LINES, publish)
 
 
-def continue_numbering(orders: DataFrame, earlier: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def continue_numbering(
+    orders: DataFrame, earlier: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Number lines that follow the ``earlier``, already numbered lines of their files."""
     order = F.struct(ORDER_KEY).alias("order")
     known = earlier.groupBy(order).agg(
@@ -54,10 +58,10 @@ def continue_numbering(orders: DataFrame, earlier: DataFrame, rules: Rules = DEF
     return (
         number_lines(marked, rules, within=(DAY, "is_new"))
         .join(F.broadcast(pin(counts, "business days")), DAY, "left")
-        .select(
+        .selectExpr(
             *orders.columns,
-            (F.col("line_num") + F.zeroifnull("lines_before")).alias("line_num"),
-            F.coalesce("known_id", F.col("order_id") + F.zeroifnull("orders_before")).alias("order_id"),
+            "line_num + zeroifnull(lines_before) AS line_num",
+            "coalesce(known_id, order_id + zeroifnull(orders_before)) AS order_id",
         )
     )
 
@@ -102,7 +106,9 @@ def totals_by_posting_day(orders: DataFrame, close_after_days: int = 7) -> DataF
     )
 
 
-def keep_posting_day_totals(orders: DataFrame, out: OutputFolder, close_after_days: int = 7) -> None:
+def keep_posting_day_totals(
+    orders: DataFrame, out: OutputFolder, close_after_days: int = 7
+) -> None:
     """Keep ``posting_day_totals`` current.
 
     There is no watermark, since no line may be lost for coming late; the state is one row per

@@ -110,8 +110,7 @@ def keep_current_stock(stock: DataFrame, out: OutputFolder) -> None:
             rows = rows.unionByName(release.read(CURRENT_STOCK).select(rows.columns))
         newest = rows.groupBy(POSITION).agg(F.max(F.struct(DAY, "row_pos", "qty")).alias("newest"))
         is_latest = F.col(f"newest.{DAY}").cast("string") == latest
-        release.overwrite(
-            CURRENT_STOCK, newest.select(*POSITION, "newest.*", is_latest.alias("in_latest_snapshot"))
-        )
+        current = newest.select(*POSITION, "newest.*", is_latest.alias("in_latest_snapshot"))
+        release.overwrite(CURRENT_STOCK, current)
 
     publish_batches(stock.select(*POSITION, DAY, "row_pos", "qty"), out, CURRENT_STOCK, publish)

@@ -22,7 +22,9 @@ DEFAULTS = {
         "isbn": "101", "qty": 1, "ext": 6, "price": 10, "discount": 40, "ingwhs": "XX",
         "pdate": "3/11/2025",
     },
-    MOVEMENTS.name: {"filedate": "20250312", "whs": "631760X", "ean": 101, "qty": 1, "acttype": "TC"},
+    MOVEMENTS.name: {
+        "filedate": "20250312", "whs": "631760X", "ean": 101, "qty": 1, "acttype": "TC",
+    },
     STOCK.name: {"fdate": "20250312", "san": "631760X", "isbn": "101", "invcode": "QH", "qty": 1},
 }
 
@@ -50,11 +52,9 @@ def feed_frame(spark, feed, records):
 
 def feed_text(feed, records):
     """The content of a delivered file."""
-    lines = (
-        feed.separator.join("" if value is None else str(value) for value in field_values(feed, record))
-        for record in records
-    )
-    return "".join(f"{line}\n" for line in lines)
+    rows = (field_values(feed, record) for record in records)
+    fields = (["" if value is None else str(value) for value in row] for row in rows)
+    return "".join(feed.separator.join(line) + "\n" for line in fields)
 
 
 def deliver(landing, feed, business_day, content, hour=2):

@@ -9,7 +9,7 @@ from daybook.sources.catalog import expected_file_name
 from tests.helpers import day, feed_frame, feed_text, table
 
 DAYS = [day(offset) for offset in (0, 0, 0, 1, 2, 7, 8, 25, 40)]
-ITEMS = ["101", "101", "101", "102", "0102", "103", "9780000000002", "9780000000020", " 101", "101 "]
+ITEMS = ["101"] * 3 + ["102", "0102", "103", "9780000000002", "9780000000020", " 101", "101 "]
 ACCOUNTS = ["C1", "C1", "C1", "C2", "C3", "C4", "c1", "C1 ", "000808073", "000799074", "é", None]
 
 CHOICES = {
@@ -55,8 +55,12 @@ LOOKUPS = {
         ("101".ljust(24), "Alpha"), ("101", "Alpha, again"), (" 102", None), (None, "No code"),
         ("9780000000002", 'The "Quoted" One'),
     ],
-    "on_hand": [("101", 4), ("101", 4), ("101", 9), ("102", -1), ("0102", 0), ("103", None), (None, 3)],
-    "report_flags": [("INV_RR ", "X "), ("ADJ_S_R", "X"), ("INV_TI", "x"), ("OTHER", "X"), (None, "X")],
+    "on_hand": [
+        ("101", 4), ("101", 4), ("101", 9), ("102", -1), ("0102", 0), ("103", None), (None, 3),
+    ],
+    "report_flags": [
+        ("INV_RR ", "X "), ("ADJ_S_R", "X"), ("INV_TI", "x"), ("OTHER", "X"), (None, "X"),
+    ],
 }
 
 
@@ -73,7 +77,7 @@ def odd_records(feed, count, seed=0):
 def write_odd_tables(spark, folder):
     frames = {name: table(spark, name, rows) for name, rows in LOOKUPS.items()}
     files, lines = [], []
-    for name, feed in {"order_feed": ORDERS, "movement_feed": MOVEMENTS, "stock_feed": STOCK}.items():
+    for name, feed in (("order_feed", ORDERS), ("movement_feed", MOVEMENTS), ("stock_feed", STOCK)):
         frames[name] = feed_frame(spark, feed, odd_records(feed, 900))
         for offset in (0, 0, 1, 3):
             file_id = len(files) + 1
@@ -84,6 +88,7 @@ def write_odd_tables(spark, folder):
             content = text.encode("cp1252" if offset == 0 else "utf-8") + b"cut" * (offset == 3)
             lines += [(file_id, line) for line in content.split(b"\n")]
     frames["feed_files"] = table(spark, "feed_files", files)
-    frames["feed_lines"] = table(spark, "feed_lines", [(3 * at, *line) for at, line in enumerate(lines)])
+    spaced = [(3 * position, *line) for position, line in enumerate(lines)]
+    frames["feed_lines"] = table(spark, "feed_lines", spaced)
     for name, frame in frames.items():
         frame.write.parquet(f"{folder}/{name}.parquet")

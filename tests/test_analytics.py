@@ -34,7 +34,8 @@ BASKETS = {
 def test_companions_in_large_orders(spark, baskets):
     baskets = [[f"T{title:02}" for title in basket] for basket in baskets]
     partners = defaultdict(list)
-    for (title, other), count in Counter(pair for titles in baskets for pair in permutations(titles, 2)).items():
+    shared = Counter(pair for titles in baskets for pair in permutations(titles, 2))
+    for (title, other), count in shared.items():
         if count >= 2:
             partners[title].append((-count, other))
     expected = [
@@ -42,7 +43,11 @@ def test_companions_in_large_orders(spark, baskets):
         for title, found in partners.items()
         for rank, (count, other) in enumerate(sorted(found)[:5], start=1)
     ]
-    lines = [{"ordnum": str(at), "isbn": title} for at, titles in enumerate(baskets) for title in titles]
+    lines = [
+        {"ordnum": str(number), "isbn": title}
+        for number, titles in enumerate(baskets)
+        for title in titles
+    ]
     result = companion_titles(feed_frame(spark, ORDERS, lines + lines[:9]), small_order_titles=4)
     assert rows_of(result.drop("lift")) == bag(expected)
 
@@ -53,7 +58,8 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     ring = [(f"r{at}", f"r{(at + 1) % 9}") for at in range(9)]
     odd = [("s0", "s"), ("alone", "alone"), ("p0", None)]
     components = defaultdict(set)
-    for node, component in connected_components(local_frame(spark, path + star + ring + odd, "a string, b string")).collect():
+    graph = local_frame(spark, path + star + ring + odd, "a string, b string")
+    for node, component in connected_components(graph).collect():
         components[component].add(node)
     expected = [{node for link in links for node in link} for links in (ring, star, path)]
     assert sorted(components.values(), key=len) == expected
@@ -62,12 +68,13 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
 def test_chains_of_any_length(spark):
     chain = [(f"a{at}", f"a{at + 1}") for at in range(200)]
     ring = [(f"r{at}", f"r{(at + 1) % 4}") for at in range(4)]
-    others = [("in", "r0"), ("self", "self"), ("to_self", "self"), ("void", None), ("to_void", "void")]
+    others = [("in", "r0"), ("self", "self"), ("to_self", "self")]
+    others += [("void", None), ("to_void", "void"), (None, "a0"), ("a0", None)]
     expected = [(account, "resolved", "a200", 200 - at) for at, (account, _) in enumerate(chain)]
     expected += [(account, "cycle", None, None) for account in ("r0", "r1", "r2", "r3", "in")]
     expected += [("self", "resolved", "self", 0), ("to_self", "resolved", "self", 1)]
     expected += [("void", "blank", None, None), ("to_void", "blank", None, None)]
-    crossref = table(spark, "account_crossref", [*chain, *ring, *others, (None, "a0"), ("a0", None)])
+    crossref = table(spark, "account_crossref", chain + ring + others)
     assert rows_of(resolve_chains(crossref)) == bag(expected)
 
 
@@ -89,7 +96,8 @@ def test_account_suggestions(spark):
         ("U7", None, None),
         ("0042", "Elsewhere", "West"),
     ]
-    orders = feed_frame(spark, ORDERS, [dict(zip(("billto", "billtoname", "st_name"), row)) for row in accounts])
+    lines = [dict(zip(("billto", "billtoname", "st_name"), account)) for account in accounts]
+    orders = feed_frame(spark, ORDERS, lines)
     crossref = [(f"M{number}", f"L{number}") for number in range(1, 6)] + [("42 ", "L42")]
     suggested = suggest_mappings(orders, table(spark, "account_crossref", crossref))
     assert rows_of(suggested, "billto", "ssacct", "evidence", "ambiguous") == bag(
@@ -111,10 +119,12 @@ def test_upload_amounts_are_rounded_only_once(spark):
         {"ordnum": "half", "qty": -1, "price": "0.01", "discount": 50},
     ]
     totals = control_totals(feed_frame(spark, ORDERS, lines))
-    assert rows_of(totals, "order_id", "upload_amount") == bag([(6300, 0), (6301, 0), (6302, Decimal("-0.01"))])
+    amounts = dict(totals.select("order_id", "upload_amount").collect())
+    assert amounts == {6300: 0, 6301: 0, 6302: Decimal("-0.01")}
 
 
 def test_dated_stock_is_matched_by_day(spark):
-    demand = local_frame(spark, [(day(0), "1", 5), (day(1), "1", 5)], "business_date date, isbn string, ips_qty bigint")
-    on_hand = local_frame(spark, [(day(0), "1", 2), (day(1), "1", 5)], "business_date date, isbn string, ingoh bigint")
+    key = "business_date date, isbn string"
+    demand = local_frame(spark, [(day(0), "1", 5), (day(1), "1", 5)], f"{key}, ips_qty bigint")
+    on_hand = local_frame(spark, [(day(0), "1", 2), (day(1), "1", 5)], f"{key}, ingoh bigint")
     assert rows_of(shortfalls(demand, on_hand)) == bag([(day(0), "1", -3)])

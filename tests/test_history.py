@@ -25,7 +25,8 @@ def test_ledger_merged_out_of_order_and_twice(spark, out):
     for offsets in ([20], [0], [0, 10], [20]):
         history.merge_line_ledger(orders, out, [day(offset) for offset in offsets])
     ledger = history.read_line_ledger(out)
-    assert rows_of(ledger, "linekey", "row_pos", "isbn", "first_seen", "deliveries", "corrected") == bag(
+    columns = ["linekey", "row_pos", "isbn", "first_seen", "deliveries", "corrected"]
+    assert rows_of(ledger, *columns) == bag(
         [
             ("fixed", 7, None, day(0), 3, True),
             ("resent", 6, "101", day(0), 2, False),
@@ -38,7 +39,8 @@ def test_a_day_offered_before_its_rows_came_can_still_be_merged(spark, out):
     lines = [{DAY: day(0), "linekey": "early"}, {DAY: day(1), "linekey": "late"}]
     history.merge_line_ledger(feed_frame(spark, ORDERS, lines[:1]), out, [day(0), day(1)])
     history.merge_line_ledger(feed_frame(spark, ORDERS, lines), out, [day(0), day(1)])
-    assert rows_of(history.read_line_ledger(out), "linekey", "deliveries") == bag([("early", 1), ("late", 1)])
+    ledger = history.read_line_ledger(out)
+    assert rows_of(ledger, "linekey", "deliveries") == bag([("early", 1), ("late", 1)])
 
 
 def test_stock_history_merged_day_by_day(spark, out):

@@ -28,10 +28,11 @@ def statuses(out):
 
 
 def posted(out):
-    return dict(read_manifest(out).where("sheet = 'Order_Details'").select(DAY, "qty_total").collect())
+    details = read_manifest(out).where("sheet = 'Order_Details'")
+    return dict(details.select(DAY, "qty_total").collect())
 
 
-def test_failed_days_publish_nothing_and_a_stopped_rerun_changes_nothing(spark, tmp_path, out, monkeypatch):
+def test_failed_days_and_stopped_runs_publish_nothing(spark, tmp_path, out, monkeypatch):
     landing = tmp_path / "in"
 
     def run(days=None):
@@ -97,7 +98,8 @@ def test_a_rerun_refuses_a_day_that_lacks_a_feed_and_keeps_its_outputs(spark, ou
     rerun_days(*feeds(1, (0, 1)), Lookups(), out)
     rerun_days(*feeds(0, (0,)), Lookups(), out)
     assert posted(out) == {day(0): 0, day(1): 1}
-    assert rows_of(out.read(FINDINGS), DAY, "message") == bag([(day(1), "The stock feed is missing")])
+    findings = out.read(FINDINGS)
+    assert rows_of(findings, DAY, "message") == bag([(day(1), "The stock feed is missing")])
 
 
 @pytest.mark.parametrize(
@@ -116,7 +118,8 @@ def test_report_flags(spark, out, flags, written, findings):
         item_master=table(spark, "item_master", [("101", "Alpha")]),
         report_flags=table(spark, "report_flags", [(name, "X") for name in flags]),
     )
-    publish_reports(feed_frame(spark, ORDERS, [{}]), feed_frame(spark, MOVEMENTS, counts), lookups, out)
+    orders, movements = feed_frame(spark, ORDERS, [{}]), feed_frame(spark, MOVEMENTS, counts)
+    publish_reports(orders, movements, lookups, out)
     assert sorted(published_text(out, day())) == written
     assert rows_of(out.read(FINDINGS), "severity", "subject") == bag(findings)
 
@@ -124,12 +127,15 @@ def test_report_flags(spark, out, flags, written, findings):
 def test_command_line(spark, tmp_path, out, capsys):
     deliver_day(tmp_path / "in", day(0))
     table(spark, "account_crossref", [("C2", "LEDGER")]).write.parquet(str(tmp_path / "crossref"))
-    values = {"lookups": {"account_crossref": str(tmp_path / "crossref")}, "rules": {"first_order_id": 1}}
+    lookups = {"account_crossref": str(tmp_path / "crossref")}
+    values = {"lookups": lookups, "rules": {"first_order_id": 1}}
     (tmp_path / "settings.json").write_text(json.dumps(values))
     options = ["--out", out.root, "--settings", str(tmp_path / "settings.json")]
 
-    assert cli.main(["nightly", str(tmp_path / "in"), "--days", f"{day(0)}..{day(1)}", *options]) == 1
+    both_days = ["--days", f"{day(0)}..{day(1)}"]
+    assert cli.main(["nightly", str(tmp_path / "in"), *both_days, *options]) == 1
     assert "2025-03-12\terror\torders\tThe orders feed is missing" in capsys.readouterr().out
-    assert [cli.main([command, *options]) for command in ("uploads", "verify", "files")] == [0, 0, 0]
+    for command in ("uploads", "verify", "files"):
+        assert cli.main([command, *options]) == 0
     assert "2025-03-11\tOrders\t1\t" in capsys.readouterr().out
     assert published_text(out, day(0))["Orders"].splitlines()[1].startswith("1,AI,LEDGER,")

@@ -17,8 +17,6 @@ from daybook.schemas import DAY, ORDERS
 from daybook.sources.tables import read_table
 from tests.helpers import assert_matches_sql, day, duckdb_over, feed_frame, table
 
-LATEST = "(SELECT max(business_date) FROM order_feed)"
-
 
 @pytest.fixture(scope="module")
 def folder(data_dir):
@@ -30,9 +28,14 @@ def orders(spark, folder):
     return read_table(spark, folder, "order_feed")
 
 
+def assert_facts(frame, folder, statement):
+    assert_matches_sql(frame, duckdb_over(folder), sql_statement(statement))
+
+
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    rank_sum = scores.rank()[outcomes].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def in_last_days(orders, days):
@@ -40,7 +43,8 @@ def in_last_days(orders, days):
 
 
 def with_larger_late_orders(orders, days):
-    return orders.withColumn("qty", F.col("qty") * F.when(in_last_days(orders, days), 9).otherwise(1))
+    factor = F.when(in_last_days(orders, days), 9).otherwise(1)
+    return orders.withColumn("qty", F.col("qty") * factor)
 
 
 def assert_same_scores(one, other, key, score):
@@ -50,16 +54,10 @@ def assert_same_scores(one, other, key, score):
 
 def test_demand_forecast(spark, folder, orders):
     forecast = sales.forecast_title_demand(spark, folder)
-    assert_matches_sql(
-        forecast.drop("forecast_units"),
-        duckdb_over(folder),
-        f"""SELECT isbn, coalesce(sum(qty) FILTER (age BETWEEN 14 AND 27), 0) AS baseline_units,
-                   coalesce(sum(qty) FILTER (age < 14), 0) AS actual_units
-        FROM (SELECT *, {LATEST} - business_date AS age FROM order_feed)
-        WHERE qty > 0 AND ext > 0 AND isbn IS NOT NULL GROUP BY isbn HAVING max(age) >= 14""",
-    )
+    assert_facts(forecast.drop("forecast_units"), folder, "title_sales_around_cutoff")
     result = forecast.toPandas()
-    errors = result[["forecast_units", "baseline_units"]].sub(result.actual_units, axis=0).abs().sum()
+    guesses = result[["forecast_units", "baseline_units"]]
+    errors = guesses.sub(result.actual_units, axis=0).abs().sum()
     assert (result.forecast_units >= 0).all()
     assert errors.forecast_units <= 0.95 * errors.baseline_units
     altered = forecast_demand(with_larger_late_orders(orders, 14))
@@ -68,16 +66,7 @@ def test_demand_forecast(spark, folder, orders):
 
 def test_shortfall_risk(spark, folder, orders):
     scored = sales.predict_shortfall_risk(spark, folder)
-    assert_matches_sql(
-        scored.drop("risk"),
-        duckdb_over(folder),
-        f"""SELECT isbn, ingoh,
-                   count(DISTINCT business_date) FILTER (business_date <= {LATEST} - 7)
-                       AS earlier_short_days,
-                   count(*) FILTER (business_date > {LATEST} - 7) > 0 AS went_short
-        FROM ({sql_statement("lowest_on_hand")})
-        LEFT JOIN ({sql_statement("stock_shortfall_export")}) USING (isbn) GROUP BY isbn, ingoh""",
-    )
+    assert_facts(scored.drop("risk"), folder, "shortfall_outcomes")
     result = scored.toPandas()
     assert result.risk.between(0, 1).all()
     assert area_under_curve(result.risk, result.went_short) >= 0.75
@@ -88,16 +77,7 @@ def test_shortfall_risk(spark, folder, orders):
 
 def test_return_risk(spark, folder, orders):
     scored = sales.predict_return_risk(spark, folder)
-    assert_matches_sql(
-        scored.drop("risk"),
-        duckdb_over(folder),
-        f"""SELECT row_pos, business_date, billto, isbn,
-                   EXISTS (SELECT * FROM order_feed r
-                           WHERE r.ext < 0 AND r.billto = s.billto AND r.isbn = s.isbn
-                             AND r.business_date - s.business_date BETWEEN 1 AND 28) AS returned
-        FROM order_feed s
-        WHERE qty > 0 AND ext > 0 AND billto || isbn IS NOT NULL AND business_date > {LATEST} - 35""",
-    )
+    assert_facts(scored.drop("risk"), folder, "return_outcomes")
     closed = scored.where(~in_last_days(orders, 28)).toPandas()
     assert scored.where("risk IS NULL OR risk NOT BETWEEN 0 AND 1").isEmpty()
     assert area_under_curve(closed.risk, closed.returned) >= 0.70
@@ -107,16 +87,10 @@ def test_return_risk(spark, folder, orders):
 
 def test_segments(spark, folder):
     segmented = sales.segment_accounts(spark, folder)
-    assert_matches_sql(
-        segmented.drop("segment"),
-        duckdb_over(folder),
-        """SELECT billto, count(*) AS line_count, avg(abs(qty)) AS mean_units,
-                  count(*) FILTER (ext < 0) / count(*) AS return_share,
-                  count(*) FILTER (ext = 0) / count(*) AS free_share
-        FROM order_feed WHERE billto IS NOT NULL GROUP BY billto""",
-    )
+    assert_facts(segmented.drop("segment"), folder, "account_habits")
     result = segmented.toPandas()
-    points = np.c_[np.log1p(result[["line_count", "mean_units"]]), result[["return_share", "free_share"]]]
+    sizes = np.log1p(result[["line_count", "mean_units"]])
+    points = np.c_[sizes, result[["return_share", "free_share"]]]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(6))
     means = np.array([points[result.segment == segment].mean(axis=0) for segment in range(6)])
@@ -128,11 +102,12 @@ def test_segments(spark, folder):
 def test_a_history_too_short_to_learn_from_still_gives_scores(spark):
     lines = [{"qty": 4}, {"billto": None}, {"isbn": None}, {DAY: day(1), "discount": None}]
     orders = feed_frame(spark, ORDERS, lines)
-    on_hand = table(spark, "on_hand", [("101", 1), ("never sold", 50), (None, 1), ("unknown", None)])
+    on_hand = table(spark, "on_hand", [("101", 1), ("never sold", 50), (None, 1), ("lost", None)])
 
     (forecast,) = forecast_demand(orders, cutoff=day(1)).collect()
     assert forecast.actual_units == 0 and forecast.forecast_units > 0
-    risks = dict(score_shortfall_risk(orders, on_hand, cutoff=day(0)).select("isbn", "risk").collect())
+    scored = score_shortfall_risk(orders, on_hand, cutoff=day(0))
+    risks = dict(scored.select("isbn", "risk").collect())
     assert len(risks) == 2 and 0 <= risks["never sold"] < risks["101"] <= 1
     (sale,) = score_return_risk(orders, cutoff=day(0)).collect()
     assert 0 < sale.risk < 1

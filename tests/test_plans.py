@@ -3,7 +3,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from daybook.analytics.cover import unfilled_lines
 from daybook.operators.accounts import remap_accounts
@@ -40,8 +39,14 @@ def skewed(spark):
     key = "if(id % 10 > 0, '0', string(id))"
     with settings(spark, AS_IF_LARGE):
         yield spark.range(20_000, numPartitions=8).selectExpr(
-            "id AS row_pos", "DATE'2025-03-11' AS business_date", f"{key} AS billto", f"{key} AS isbn",
-            "string(id) AS shipto", "string(id) AS ordnum", "1L AS qty", "'SL' AS doc_type",
+            "id AS row_pos",
+            "DATE'2025-03-11' AS business_date",
+            f"{key} AS billto",
+            f"{key} AS isbn",
+            "string(id) AS shipto",
+            "string(id) AS ordnum",
+            "1L AS qty",
+            "'SL' AS doc_type",
             "'ING' AS whs",
         )
 
@@ -59,7 +64,8 @@ def test_demand_is_summed_before_its_only_shuffle(spark, folder):
 
 
 def test_staging_shuffles_the_lines_once(spark, folder):
-    orders, crossref = (read_table(spark, folder, name) for name in ("order_feed", "account_crossref"))
+    orders = read_table(spark, folder, "order_feed")
+    crossref = read_table(spark, folder, "account_crossref")
     plan = final_plan(stage_lines(orders, crossref))
     lines_side = plan.split("BroadcastQueryStage")[0]
     assert lines_side.count("Exchange ") == 1 and "order_feed" in lines_side
@@ -71,7 +77,7 @@ def test_a_hot_account_is_split_when_the_lookup_is_too_large_to_broadcast(spark,
 
 
 def test_a_hot_title_is_split_in_a_join_that_feeds_a_window(spark, skewed):
-    on_hand = spark.range(2000).select(F.col("id").cast("string").alias("isbn"), F.lit(5).alias("ingoh"))
+    on_hand = spark.range(2000).selectExpr("string(id) AS isbn", "5 AS ingoh")
     assert "skew=true" in final_plan(unfilled_lines(skewed, on_hand))
 
 

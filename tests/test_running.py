@@ -47,9 +47,11 @@ def test_totals_equal_a_loop_and_no_task_gets_a_whole_group(spark, small_tasks,
         expected.append((position, sum(earlier) if earlier else None, max(earlier, default=None)))
         seen[key].append(value)
 
-    rows = local_frame(spark, chance.sample(records, COUNT), "key string, row_pos bigint, value bigint")
+    chance.shuffle(records)
+    rows = local_frame(spark, records, "key string, row_pos bigint, value bigint")
     blocks, value = hot_group_blocks(rows, ["key"]), F.col("value")
-    result = with_preceding(rows, ["key"], ["row_pos"], blocks, sum=(F.sum, value), max=(F.max, value))
+    totals = {"sum": (F.sum, value), "max": (F.max, value)}
+    result = with_preceding(rows, ["key"], ["row_pos"], blocks, **totals)
     assert rows_of(result, "row_pos", "sum", "max") == bag(expected)
 
     sizes = rows_of(rows, "key", *blocks)
@@ -60,7 +62,8 @@ def test_totals_equal_a_loop_and_no_task_gets_a_whole_group(spark, small_tasks,
 
 
 def test_small_groups_are_not_cut(spark):
-    assert hot_group_blocks(local_frame(spark, order_lines(range(50)), ORDER_SCHEMA), ["ordnum"]) == []
+    lines = local_frame(spark, order_lines(range(50)), ORDER_SCHEMA)
+    assert hot_group_blocks(lines, ["ordnum"]) == []
 
 
 def test_all_groups_are_cut_when_too_many_are_large_to_list(spark, small_tasks):

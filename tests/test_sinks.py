@@ -29,7 +29,8 @@ def publish(out, rows, days, **options):
 
 def test_a_rerun_replaces_its_own_days_even_with_nothing(out):
     with out.release() as release:
-        store(release, [(day(offset), offset, "old") for offset in range(3)], [day(0), day(1), day(2)])
+        days = [day(0), day(1), day(2)]
+        store(release, [(each, position, "old") for position, each in enumerate(days)], days)
     with out.release() as release:
         store(release, [(day(1), 1, "new")], [day(1), day(2)])
     assert rows_of(out.read("notes")) == bag([(day(0), 0, "old"), (day(1), 1, "new")])
@@ -66,15 +67,17 @@ def test_a_large_sheet_is_split_in_order_and_reads_back(out, small_tasks):
     rows = [(day(), position, notes[position % len(notes)]) for position in range(400)]
     manifest = publish(out, rows[::-1], [day(0), day(1)])
 
-    assert rows_of(manifest, DAY, "row_count", "qty_total") == bag([(day(0), 400, 79800), (day(1), 0, 0)])
+    totals = rows_of(manifest, DAY, "row_count", "qty_total")
+    assert totals == bag([(day(0), 400, 79800), (day(1), 0, 0)])
     assert len(published.sheet_files(out, manifest.first())) > 1
     written = list(csv.reader(io.StringIO(published_text(out, day(0))["Notes"])))
-    assert written == [["POS", "NOTE"], *([str(position), note or ""] for _, position, note in rows)]
+    assert written == [["POS", "NOTE"], *([str(at), note or ""] for _, at, note in rows)]
     assert published_text(out, day(1)) == {"Notes": "POS,NOTE\n"}
     assert rows_of(published.read_sheet(out, "Notes")) == bag(
         (business_day, str(position), note) for business_day, position, note in rows
     )
-    assert rows_of(published.verify_files(out), "rows_found", "agrees") == bag([(400, True), (0, True)])
+    verified = published.verify_files(out)
+    assert rows_of(verified, "rows_found", "agrees") == bag([(400, True), (0, True)])
 
 
 def test_an_emptied_headerless_file_is_still_delivered(out):
@@ -89,4 +92,5 @@ def test_verification_notices_a_truncated_file(out):
     manifest = publish(out, [(day(), 1, "a"), (day(), 2, "b")], [day()])
     (part,) = published.sheet_files(out, manifest.first())
     Path(part.removeprefix("file:")).write_text("POS,NOTE\n1,a\n")
-    assert rows_of(published.verify_files(out), "row_count", "rows_found", "agrees") == bag([(2, 1, False)])
+    verified = published.verify_files(out)
+    assert rows_of(verified, "row_count", "rows_found", "agrees") == bag([(2, 1, False)])

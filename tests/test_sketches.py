@@ -6,21 +6,21 @@ from collections import Counter
 from daybook.analytics import sketches
 from daybook.plans.history import store_reach_summaries
 from daybook.queries import sales
+from daybook.queries.statements import sql_statement
 from daybook.schemas import DAY, ORDERS
 from tests.helpers import bag, day, duckdb_over, feed_frame, rows_of
 
-PERIODS = "unnest([strftime(business_date, '%Y-%m'), 'all']) AS period"
+
+def exact_rows(folder, statement):
+    return duckdb_over(folder).execute(sql_statement(statement)).fetchall()
 
 
 def test_title_reach(spark, data_dir):
     folder = data_dir / "sf0.01"
-    exact = duckdb_over(folder).execute(
-        f"""SELECT isbn, period, count(*), count(DISTINCT shipto)
-        FROM (SELECT *, {PERIODS} FROM order_feed WHERE qty > 0 AND isbn || shipto IS NOT NULL)
-        GROUP BY isbn, period"""
-    )
-    truth = {row[:3]: row[3] for row in exact.fetchall()}
-    estimates = {row[:3]: row.reach for row in sales.approx_title_reach(spark, str(folder)).collect()}
+    exact = exact_rows(folder, "exact_title_reach")
+    truth = {row[:3]: row[3] for row in exact}
+    estimated = sales.approx_title_reach(spark, str(folder))
+    estimates = {row[:3]: row.reach for row in estimated.collect()}
     assert estimates.keys() == truth.keys()
     assert all(abs(estimates[key] - reach) <= max(1, 0.05 * reach) for key, reach in truth.items())
 
@@ -48,15 +48,11 @@ def test_stored_months_combine_without_the_feed(spark, out):
 
 def test_order_value_quantiles(spark, data_dir):
     folder = data_dir / "sf0.1"
-    exact = duckdb_over(folder).execute(
-        f"""SELECT period, list(value ORDER BY value)
-        FROM (SELECT {PERIODS}, coalesce(sum(ext), 0) AS value FROM order_feed
-              WHERE ordnum IS NOT NULL GROUP BY business_date, ordnum)
-        GROUP BY period"""
-    )
-    ordered = dict(exact.fetchall())
+    exact = exact_rows(folder, "sorted_order_values")
+    ordered = dict(exact)
     estimates = sales.approx_order_value_quantiles(spark, str(folder)).collect()
-    assert bag(row[:2] for row in estimates) == bag((period, len(values)) for period, values in ordered.items())
+    sizes = [(period, len(values)) for period, values in ordered.items()]
+    assert bag(row[:2] for row in estimates) == bag(sizes)
     for period, count, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
             low, high = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
@@ -68,7 +64,8 @@ def assert_frequent_items(estimates, counts):
     for (month, _), count in counts.items():
         totals[month] += count
     reported = {(row.month_start, row.ean): row for row in estimates.collect()}
-    assert {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]} <= set(reported)
+    frequent = {key for key, count in counts.items() if count >= 0.005 * totals[key[0]]}
+    assert frequent <= set(reported)
     for key, row in reported.items():
         assert row.month_lines == totals[row.month_start]
         assert counts[key] >= 0.004 * row.month_lines
@@ -77,14 +74,13 @@ def assert_frequent_items(estimates, counts):
 
 def test_frequent_titles(spark, data_dir):
     folder = data_dir / "sf0.01"
-    months = "SELECT CAST(date_trunc('month', business_date) AS DATE), ean FROM movement_feed"
-    counts = Counter(duckdb_over(folder).execute(months).fetchall())
+    counts = Counter({row[:2]: row[2] for row in exact_rows(folder, "monthly_item_counts")})
     assert_frequent_items(sales.approx_frequent_titles(spark, str(folder)), counts)
 
 
 def test_frequent_items_among_more_items_than_the_sketch_has_counters(spark):
     movements = spark.range(200_000, numPartitions=3).selectExpr(
         "DATE'2025-03-01' AS business_date",
-        "CASE WHEN id < 1000 THEN -1 WHEN id < 1799 THEN -2 WHEN id % 3 = 0 THEN 0 ELSE id END AS ean",
+        "if(id < 1000, -1, if(id < 1799, -2, if(id % 3 = 0, 0, id))) AS ean",
     )
     assert_frequent_items(sketches.frequent_items(movements), rows_of(movements))

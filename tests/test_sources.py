@@ -14,7 +14,8 @@ from tests.helpers import bag, day, deliver, feed_text, published_text, rows_of,
 
 
 def test_file_names_carry_the_following_day():
-    names = [expected_file_name(feed, date(2025, 3, 11)) for feed in ("orders", "movements", "stock")]
+    feeds = ("orders", "movements", "stock")
+    names = [expected_file_name(feed, date(2025, 3, 11)) for feed in feeds]
     assert names == ["TransactionFile20250312.txt", "0312????.CDT", "0312????.CDP"]
     with pytest.raises(ValueError, match="Unknown feed"):
         expected_file_name("invoices", date(2025, 3, 11))
@@ -42,7 +43,7 @@ def test_catalog(spark):
 
 def test_archive_keeps_bytes_and_order_across_splits(spark, tmp_path, out):
     # Made-up lines with blanks, repeats and bytes that are not UTF-8.
-    lines = [b"" if number % 7 == 0 else b"%d \xe9\x81" % (number // 2) for number in range(1, 3000)]
+    lines = [b"%d \xe9\x81" % (number // 2) if number % 7 else b"" for number in range(1, 3000)]
     deliver(tmp_path / "in [1]", STOCK, day(), b"\r\n".join(lines) + b"\r\n")
     deliver(tmp_path / "in [1]", ORDERS, day(), [{}], hour=1)
     deliver(tmp_path / "in [1]", ORDERS, day(), b"", hour=5)
@@ -74,9 +75,10 @@ def test_numbers_are_read_strictly_and_bad_lines_set_aside(spark, tmp_path, out)
 
     assert rows_of(intake.read_feed(landing, ORDERS, out), "qty", "ext") == bag(sound.values())
     assert rows_of(out.read("rejected_orders"), "raw_line", "reason") == bag(
-        (template.format(*values).rstrip("\n").encode(), reason) for values, reason in rejected.items()
+        (template.format(*values).rstrip("\n").encode(), reason)
+        for values, reason in rejected.items()
     )
-    with pytest.raises(MalformedFeedError, match=f"bad_qty in file 1 at position {LINES_PER_FILE + 4}"):
+    with pytest.raises(MalformedFeedError, match=f"bad_qty .* position {LINES_PER_FILE + 4}"):
         intake.read_feed(landing, ORDERS, out, strict=True)
 
 

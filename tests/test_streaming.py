@@ -50,7 +50,8 @@ def test_numbering(spark, out, feed_in_batches):
 def test_numbering_continues_within_a_large_day(spark, small_tasks):
     lines = feed_frame(spark, ORDERS, odd_records(ORDERS, 300)).select("row_pos", DAY, "ordnum")
     whole = number_lines(lines)
-    continued = orders.continue_numbering(lines.where("row_pos >= -250"), whole.where("row_pos < -250"))
+    later, earlier = lines.where("row_pos >= -250"), whole.where("row_pos < -250")
+    continued = orders.continue_numbering(later, earlier)
     assert rows_of(continued) == rows_of(whole.where("row_pos >= -250"))
 
 
@@ -88,8 +89,9 @@ def test_transfers(spark, out, feed_in_batches):
 
 def test_shortfall_alerts(spark, out, feed_in_batches, small_tasks):
     on_hand = {"101": 60, "102": 0, "103": 3}
+    items = ["101"] * 3 + ["102"] + ["101"] * 3 + ["103"] + ["101"] * 3 + ["104"]
     records = [
-        {"row_pos": at, DAY: day(at % 7 // 6), "isbn": "101" if at % 4 else f"10{2 + at % 3}", "qty": qty}
+        {"row_pos": at, DAY: day(at % 7 // 6), "isbn": items[at % len(items)], "qty": qty}
         for at, qty in enumerate([2, 3, -1, 4, 1] * 20 + [-5] * 20)
     ]
     demand, triggers = Counter(), {}
@@ -98,10 +100,12 @@ def test_shortfall_alerts(spark, out, feed_in_batches, small_tasks):
         demand[key] += line["qty"]
         if demand[key] > on_hand[line["isbn"]]:
             triggers.setdefault(key, (on_hand[line["isbn"]], line["row_pos"], demand[key]))
-    expected = [(*key, *alert, demand[key], demand[key] > alert[0]) for key, alert in triggers.items()]
+    expected = [
+        (*key, *alert, demand[key], demand[key] > alert[0]) for key, alert in triggers.items()
+    ]
 
     levels = table(spark, "on_hand", [*on_hand.items(), ("101", 500), ("104", None)])
-    feed_in_batches(lambda stream: stock.raise_shortfall_alerts(stream, levels, out), ORDERS, records)
+    feed_in_batches(lambda lines: stock.raise_shortfall_alerts(lines, levels, out), ORDERS, records)
     assert {alert[-1] for alert in expected} == {True, False}
     assert rows_of(stock.read_shortfall_alerts(out)) == bag(expected)
 

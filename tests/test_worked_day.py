@@ -60,7 +60,10 @@ TRANSFERS = [
     ",101,IX,,6,IPS_TRANS_031225,6",
 ]
 SHARED_OUTPUTS = {
-    "Credit_Debit_Notes": ["CRDUNIQ,ORDNUMBER,CUSTOMER,PONUMBER,ORDDATE", "6303,CI,ACCT2,,3/11/2025"],
+    "Credit_Debit_Notes": [
+        "CRDUNIQ,ORDNUMBER,CUSTOMER,PONUMBER,ORDDATE",
+        "6303,CI,ACCT2,,3/11/2025",
+    ],
     "RV_Header": [
         ORDER_HEADER,
         "6304,DI,C2,,3/11/2025,DI,TRANSFILEREV_031125,FALSE",
