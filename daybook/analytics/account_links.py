@@ -37,7 +37,8 @@ def resolve_chains(crossref: DataFrame) -> DataFrame:
         still_open = walks.where("status IS NULL").count()
         if still_open in (0, open_before):
             break
-        open_before, onward = still_open, walks.toDF("via", "reached_on", "hops_on", "status_on")
+        open_before = still_open
+        onward = walks.selectExpr("account AS via", "struct(reached, hops, status) AS next")
         for _ in range(_JUMPS_PER_PASS):
             walks = _jump(walks, onward)
     resolved = F.col("status") == RESOLVED
@@ -50,13 +51,13 @@ def resolve_chains(crossref: DataFrame) -> DataFrame:
 
 
 def _jump(walks: DataFrame, onward: DataFrame) -> DataFrame:
-    goes_on = F.col("status").isNull() & (F.col("reached") == F.col("via"))
-    stopped = F.coalesce("status", F.lit(RESOLVED))
-    return walks.join(onward, goes_on, "left").select(
+    """Extend each open walk by the walk that starts where it ends. Unmapped accounts close it."""
+    heading = walks.withColumn("via", F.when(F.col("status").isNull(), F.col("reached")))
+    return join_lookup(heading, onward, "via", spread_by="account").selectExpr(
         "account",
-        F.coalesce("reached_on", "reached").alias("reached"),
-        (F.col("hops") + F.zeroifnull("hops_on")).alias("hops"),
-        F.when(F.col("via").isNull(), stopped).otherwise(F.col("status_on")).alias("status"),
+        "coalesce(next.reached, reached) AS reached",
+        "hops + zeroifnull(next.hops) AS hops",
+        f"if(next IS NULL, coalesce(status, '{RESOLVED}'), next.status) AS status",
     )
 
 
@@ -89,4 +90,5 @@ def group_families(
         F.count("*").alias("family_size"),
         money_total("billed").alias("family_amount"),
     )
-    return join_lookup(accounts, families, "component", "inner").drop("component", "billed")
+    members = join_lookup(accounts, families, "component", "inner", spread_by="account")
+    return members.drop("component", "billed")

@@ -71,8 +71,9 @@ def suggest_mappings(
             F.max("target").alias("highest"),
         )
     )
+    unmapped = keyed.where("mapped IS NULL")
     by_evidence = (
-        join_lookup(keyed.where(F.col("mapped").isNull()), offers, ["score", "key"], "inner")
+        join_lookup(unmapped, offers, ["score", "key"], "inner", spread_by="account")
         .groupBy("account", "name", "line_count", "score")
         .agg(F.min("match").alias("match"), F.expr("min(lowest) != max(highest) AS ambiguous"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.large_orders import LargeOrders
 from daybook.analytics.partners import PAIR, Ranking, both_ways, spread_for_fan_out
+from daybook.operators.joins import join_lookup
 from daybook.operators.numbering import ORDER_KEY
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.workspace import materialize
@@ -39,20 +40,18 @@ def companion_titles(
     ranking = Ranking(top, min_shared)
     if large_count:
         large = sizes.where(is_large)
-        pairs = _count_pairs(lines.join(large, ORDER_KEY, "left_anti"))
+        pairs = _count_pairs(join_lookup(lines, large, ORDER_KEY, "left_anti", spread_by="isbn"))
         best = LargeOrders(lines, large, ranking, small_order_titles).best_partners(pairs)
     else:
         best = ranking.best(both_ways(_count_pairs(lines)))
 
     popularity = materialize(lines.groupBy("isbn").count(), "title-orders")
     by_chance = F.col("own").cast("double") * F.col("other")
-    return (
-        best.join(popularity.toDF("isbn", "own"), "isbn")
-        .join(popularity.toDF("other_isbn", "other"), "other_isbn")
-        .select(
-            "isbn", "pair_rank", "other_isbn", "shared_orders",
-            (F.col("shared_orders") * float(order_count) / by_chance).alias("lift"),
-        )
+    best = materialize(best, "best-partners").join(popularity.toDF("isbn", "own"), "isbn")
+    partners = popularity.toDF("other_isbn", "other")
+    return join_lookup(best, partners, "other_isbn", spread_by="isbn").select(
+        "isbn", "pair_rank", "other_isbn", "shared_orders",
+        (F.col("shared_orders") * float(order_count) / by_chance).alias("lift"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.partners import PAIR, Ranking, both_ways, spread_for_fan_out
 from daybook.functions.logic import total
+from daybook.operators.joins import join_lookup
 from daybook.operators.numbering import ORDER_KEY
 from daybook.operators.running import first_rows, hot_group_blocks, range_blocks, with_preceding
 from daybook.workspace import materialize
@@ -32,8 +33,8 @@ class LargeOrders:
         self._ranking, self._chunk_titles = ranking, chunk_titles
         numbered = _number_by_size(large)
         self._bound_is_exact = numbered.count() <= 64 * _FOLDED_WORDS
-        members = lines.join(numbered, ORDER_KEY).select("isbn", "order_no", "size")
-        self._members = materialize(members, "large-members")
+        members = join_lookup(lines, numbered, ORDER_KEY, "inner", spread_by="isbn")
+        self._members = materialize(members.select("isbn", "order_no", "size"), "large-members")
         self._bitmaps = materialize(_bitmaps(self._members), "bitmaps")
         self._titles = materialize(_folded(self._bitmaps), "large-titles")
         self._others = self._titles.toDF(*(f"other_{column}" for column in self._titles.columns))

@@ -156,10 +156,10 @@ def upload_problems(lines: DataFrame, items: DataFrame) -> DataFrame:
         "reused_order_number": f"first_used < {DAY}",
         "unreadable_date": "posted_on IS NULL",
     }
-    catalogue = items.select(F.trim("itemno").alias("code")).distinct()
-    details = join_lookup(lines, catalogue, F.rtrim("isbn") == F.col("code"))
+    catalogue = items.selectExpr("trim(itemno) AS code", "true AS known").distinct()
+    details = join_lookup(lines.withColumn("code", F.rtrim("isbn")), catalogue, "code")
     return failing(join_lookup(headers, first_use, number), header_tests).unionByName(
-        failing(details, {"unknown_item": "code IS NULL", "blank_price": "price IS NULL"})
+        failing(details, {"unknown_item": "known IS NULL", "blank_price": "price IS NULL"})
     )
 
 
@@ -192,7 +192,8 @@ def audit_account_mappings(
         "blanked": target.isNull(),
         "chained": (target != account) & F.col("goes_on"),
     }
-    return accounts.join(join_lookup(mappings, onward, "target"), "account", "left").select(
+    mappings = join_lookup(mappings, onward, "target", spread_by="account")
+    return accounts.join(mappings, "account", "left").select(
         account,
         F.when(targets.isNull(), account).otherwise(target).alias("customer"),
         first_label(statuses, "mapped").alias("status"),

@@ -89,7 +89,7 @@ def top_titles_by_week(lines: DataFrame, top: int = 10) -> DataFrame:
         .agg(F.collect_list("standing").alias("charted"))
     )
     previous = (
-        join_lookup(week_before, charted, chart, "inner")
+        join_lookup(week_before, charted, chart, "inner", spread_by="isbn")
         .select("standing", F.explode("charted").alias("own"))
         .where("standing <= own")
         .groupBy("own")

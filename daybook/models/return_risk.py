@@ -47,11 +47,12 @@ def _described_sales(lines: DataFrame, after: date, window: int) -> DataFrame:
     """The sales after a day, with features as of that day and their outcome as ``label``."""
     pair, later = ["billto", "isbn"], lines.where(F.col(DAY) > after)
     return_days = later.where("ext < 0").groupBy(pair).agg(F.collect_set(DAY).alias("return_days"))
-    sales = join_lookup(later.where("qty > 0 AND ext > 0"), return_days, pair)
+    sold = later.where("qty > 0 AND ext > 0")
+    sales = join_lookup(sold, return_days, pair)
     rates = _return_rates(lines.where(F.col(DAY) <= after), pair)
     for field in pair:
         own = rates.where(F.col("field") == field).select("value", "rate")
-        sales = sales.join(own.toDF(field, f"{field}_rate"), field, "left")
+        sales = join_lookup(sales, own.toDF(field, f"{field}_rate"), field, like=sold)
     came_back = F.exists("return_days", lambda day: F.datediff(day, DAY).between(1, window))
     discount = F.least(F.greatest("discount", F.lit(0)), F.lit(100)).cast("double")
     return sales.fillna(0.0, ["billto_rate", "isbn_rate"]).withColumns(

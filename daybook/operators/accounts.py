@@ -37,11 +37,9 @@ def remap_accounts(
     own = F.col("lookup_account")
     if crossref is None:
         return orders.withColumns({"customer": own, "crossref": F.lit(None).cast("string")})
-    account = F.col("account")
-    mapped = account.isNotNull()
-    customer = F.when(mapped, F.col("target")).otherwise(own)
-    return (
-        join_lookup(orders, account_targets(crossref), own == account)
-        .withColumns({"customer": customer, "crossref": F.when(mapped, REMAPPED)})
-        .drop("account", "target")
+    targets = account_targets(crossref).select(
+        F.col("account").alias("lookup_account"), "target", F.lit(REMAPPED).alias("crossref")
     )
+    customer = F.when(F.col("crossref").isNull(), own).otherwise(F.col("target"))
+    mapped = join_lookup(orders, targets, "lookup_account")
+    return mapped.withColumn("customer", customer).drop("target")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import join_lookup
 from daybook.operators.running import hot_group_blocks, with_preceding
 from daybook.schemas import DAY, ORDERS
 from daybook.workspace import materialize
@@ -21,7 +22,7 @@ def later_copies(hashed: DataFrame) -> DataFrame:
     shuffle of all fields. Those lines are then compared field by field.
     """
     shared = hashed.groupBy("line_hash").count().where("count > 1").select("line_hash")
-    suspects = hashed.join(materialize(shared, "shared-hashes"), "line_hash", "left_semi")
+    suspects = join_lookup(hashed, materialize(shared, "shared-hashes"), "line_hash", "left_semi")
     suspects = materialize(suspects, "suspects")
     order = [DAY, "row_pos"]
     ranked = with_preceding(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import join_lookup
 from daybook.workspace import materialize
 
 
@@ -19,16 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merged = _merge_into_neighbours(edges, seed=len(merges))
         merges.append(merged)
-        edges = _simple_edges(
-            edges.join(merged.toDF("low", "low_component"), "low")
-            .join(merged.toDF("high", "high_component"), "high")
-            .select("low_component", "high_component")
-        )
+        for end, other_end in (("low", "high"), ("high", "low")):
+            renamed = merged.toDF(end, f"{end}_component")
+            edges = join_lookup(edges, renamed, end, "inner", spread_by=other_end)
+        edges = _simple_edges(edges.select("low_component", "high_component"))
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        later = labels.toDF("component", "final")
+        labels = join_lookup(merged, later, "component", spread_by="node")
+        labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -51,5 +51,5 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min("choice")["node"].alias("choice"))
     )
     choices = materialize(choices, "choices")
-    merged = choices.join(choices.toDF("choice", "component"), "choice")
+    merged = join_lookup(choices, choices.toDF("choice", "component"), "choice", spread_by="node")
     return materialize(merged.select("node", "component"), "merged")

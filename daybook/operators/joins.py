@@ -1,18 +1,50 @@
-"""Joins from feed rows, where one key may be very frequent, to tables that grow with the feeds."""
+"""Joins from rows in which one key may be very frequent to tables that grow with the feeds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybook.operators.skew import find_hot_groups
+
+# Parts are hashed to tasks, so they are made several times smaller than a task's share.
+_PARTS_PER_SHARE = 4
+_NEGLIGIBLE_BYTES = 64 * 1024
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    spread_by: str = "row_pos",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a lookup that was just grouped by the join key.
+    """An inner or left join (also semi or anti) in which no task gets all rows of a hot key.
 
-    No broadcast is forced: Spark broadcasts the lookup while its size is under
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, adaptive execution splits the
-    partitions of hot keys, but only if both sides come straight from a shuffle. A grouped lookup
-    would reuse its partitioning and lose that protection, so it is rebalanced first.
+    A lookup under ``spark.sql.autoBroadcastJoinThreshold`` is left to Spark to broadcast. Beyond
+    that, the rows of hot keys are salted by ``spread_by`` and only those keys' lookup rows are
+    repeated. If ``rows`` is costly, ``like`` names a cheaper frame with the same keys to count.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    counted = rows if like is None else like
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_small = _bytes(lookup) <= limit or _bytes(counted) <= max(limit, _NEGLIGIBLE_BYTES)
+    hot = None if is_small else find_hot_groups(counted, keys)
+    if hot is None:
+        return rows.join(lookup, keys, how)
+    # Hot keys are recognised by their hash, which depends on their type.
+    lookup = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _PARTS_PER_SHARE * min(hot.largest // hot.share + 1, tasks)
+    salts = F.when(hot.is_listed, parts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _bytes(table: DataFrame) -> int:
+    """The size by which the planner decides whether to broadcast."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

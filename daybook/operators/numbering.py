@@ -21,7 +21,10 @@ ORDER_KEY = [DAY, "ordnum"]
 
 
 def number_lines(
-    orders: DataFrame, rules: Rules = DEFAULT_RULES, within: Sequence[str] = (DAY,)
+    orders: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    within: Sequence[str] = (DAY,),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``line_num`` and ``order_id``.
 
@@ -31,8 +34,10 @@ def number_lines(
 
     The lines are shuffled once and come out gathered by day. A day too large for one task is cut
     into blocks, and in each block every order is led by a marker row that says where it stands.
+    If ``orders`` is costly, ``like`` names a cheaper frame of the same lines to work that out from.
     """
-    blocks = hot_group_blocks(orders, within)
+    positions = orders if like is None else like
+    blocks = hot_group_blocks(positions, within)
     labels = {f"_part{level}": block for level, block in enumerate(blocks)}
     task = [*within, *labels]
     order = Window.partitionBy(*task, "ordnum").orderBy(F.asc_nulls_first("row_pos"))
@@ -40,7 +45,7 @@ def number_lines(
     in_order = {"_line": F.row_number().over(order), "_start": F.min("row_pos").over(order)}
     rank = F.dense_rank().over(Window.partitionBy(*task).orderBy("_start"))
     if blocks:
-        markers = _markers(rows, within, list(labels), blocks)
+        markers = _markers(positions.withColumns(labels), within, list(labels), blocks)
         rows = rows.unionByName(markers, allowMissingColumns=True)
         in_order["_line"] += F.zeroifnull(F.first("_lines_before").over(order) - 1)
         in_order["_rank"] = F.first("_rank").over(order)
@@ -48,7 +53,7 @@ def number_lines(
     return (
         rows.repartition(*task)
         .withColumns(in_order)
-        .where("_start IS NOT NULL")
+        .where("row_pos IS NOT NULL")
         .withColumn("_rank", rank)
         .selectExpr(
             *orders.columns,

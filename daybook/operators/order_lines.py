@@ -108,7 +108,7 @@ def stage_lines(
     """
     return (
         orders.transform(remap_accounts, crossref, rules)
-        .transform(number_lines, rules)
+        .transform(number_lines, rules, like=orders)
         .transform(classify_lines, rules)
         .transform(with_posting_fields, rules)
         .selectExpr(*STAGED_COLUMNS)

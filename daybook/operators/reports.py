@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.frames import union_all
 from daybook.functions.items import ean_digits, padded_item_number
 from daybook.functions.logic import any_of
+from daybook.operators.joins import join_lookup
 from daybook.operators.order_lines import is_adjustment
 from daybook.operators.sheets import Bundle, Sheet
 from daybook.rules import DEFAULT_RULES, ING, IPS, Rules
@@ -60,42 +61,73 @@ def _movement_filters(rules: Rules) -> dict[str, Column]:
     }
 
 
+def _titles(items: DataFrame, code: Column) -> DataFrame:
+    return items.select(code.alias("code"), F.col("item_desc").alias("title"))
+
+
 def with_titles(inventory: DataFrame, items: DataFrame) -> DataFrame:
     """Add the catalogue ``title``. Unknown items stay, and repeated catalogue rows multiply."""
-    titles = items.select(F.trim("itemno").alias("code"), F.col("item_desc").alias("title"))
-    return inventory.join(titles, ean_digits("ean") == F.col("code"), "left").drop("code")
+    coded = inventory.withColumn("code", ean_digits("ean"))
+    return join_lookup(coded, _titles(items, F.trim("itemno")), "code").drop("code")
+
+
+def _listed_movements(inventory: DataFrame, names: Collection[str], rules: Rules) -> DataFrame:
+    """Each movement once for every named report that lists it."""
+    filters = {name: test for name, test in _movement_filters(rules).items() if name in names}
+    listed_in = F.array([F.when(test, name) for name, test in filters.items()])
+    return (
+        inventory.where(any_of(filters.values()))
+        .withColumn("report_name", F.explode(listed_in.cast("array<string>")))
+        .where("report_name IS NOT NULL")
+    )
+
+
+def _listed_adjustments(orders: DataFrame, rules: Rules) -> DataFrame:
+    adjustments = orders.where(is_adjustment(rules)).drop("title")
+    return adjustments.withColumns(
+        {"report_name": F.lit(ORDER_ADJUSTMENTS), "code": F.rtrim("isbn")}
+    )
 
 
 def movement_report_rows(
     inventory: DataFrame, items: DataFrame, names: Collection[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Rows of the named movement reports, from one scan and one join."""
-    filters = {name: test for name, test in _movement_filters(rules).items() if name in names}
-    listed_in = F.array([F.when(test, name) for name, test in filters.items()])
-    rows = with_titles(inventory.where(any_of(filters.values())), items).select(
-        F.explode(listed_in.cast("array<string>")).alias("report_name"),
+    return with_titles(_listed_movements(inventory, names, rules), items).select(
+        "report_name", DAY, "row_pos", "acttype", "whs", "title", "qty",
         padded_item_number(ean_digits("ean")).alias("item_number"),
-        DAY, "row_pos", "acttype", "whs", "title", "qty",
     )
-    return rows.where(F.col("report_name").isNotNull())
 
 
 def adjustment_report_rows(
     orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The adjustment lines of catalogued items, as they came in the feed."""
-    titles = items.select(F.rtrim("itemno").alias("code"), "item_desc")
+    titles = _titles(items, F.rtrim("itemno"))
+    return join_lookup(_listed_adjustments(orders, rules), titles, "code", "inner").select(
+        "report_name", DAY, "row_pos", "title", "ordnum", "otype", "ponumber", "otypesra", "billto",
+        "billtoname", "qty", "price", "discount",
+        padded_item_number("isbn").alias("item_number"),
+        F.round("ext", 2).cast("decimal(19,2)").alias("ext"),
+    )
+
+
+def report_row_counts(
+    inventory: DataFrame, orders: DataFrame, items: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each report's ``row_count`` per day, from counts per item and without building its rows."""
+
+    def counted(listed: DataFrame, item_code: Column, how: str) -> DataFrame:
+        lines = listed.groupBy(DAY, "report_name", "code").agg(F.count("*").alias("lines"))
+        titles = _titles(items, item_code).groupBy("code").agg(F.count("*").alias("titles"))
+        return lines.join(titles, "code", how)
+
+    movements = _listed_movements(inventory, REPORTS, rules).withColumn("code", ean_digits("ean"))
     return (
-        orders.where(is_adjustment(rules))
-        .join(titles, F.rtrim("isbn") == F.col("code"))
-        .select(
-            F.lit(ORDER_ADJUSTMENTS).alias("report_name"),
-            padded_item_number("isbn").alias("item_number"),
-            F.col("item_desc").alias("title"),
-            F.round("ext", 2).cast("decimal(19,2)").alias("ext"),
-            DAY, "row_pos", "ordnum", "otype", "ponumber", "otypesra", "billto", "billtoname",
-            "qty", "price", "discount",
-        )
+        counted(movements, F.trim("itemno"), "left")
+        .unionByName(counted(_listed_adjustments(orders, rules), F.rtrim("itemno"), "inner"))
+        .groupBy(DAY, "report_name")
+        .agg(F.expr("sum(lines * coalesce(titles, 1)) AS row_count"))
     )
 
 

@@ -1,8 +1,8 @@
 """Running totals over groups of any size.
 
-A window function sorts each group in one task, and here one day, order or title may hold a third
-of all rows. Such a group is cut into blocks of consecutive positions. Each block is summed, the
-sums are accumulated across blocks, and every block then starts from the total carried into it.
+A window function sorts each group in one task. Here a large group is cut into blocks of
+consecutive positions instead. Each block is summed, the sums are accumulated across blocks, and
+every block then starts from the total carried into it.
 """
 
 from __future__ import annotations
@@ -12,23 +12,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import find_hot_groups
 from daybook.workspace import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.daybook.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 1 << 17
-
-# Block sums are narrow, so a task may accumulate 2**5 times more of them than it sorts rows.
-_EXTRA_SUMMARY_BITS = 5
-_MAX_LISTED_GROUPS = 1000
+# One task accumulates the sums of at most 2**22 blocks.
+_LEVEL_BITS = 22
 
 Aggregate = Callable[[str], Column]
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
 def first_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -54,26 +46,15 @@ def hot_group_blocks(
     the number of blocks per task is bounded too. Rows of small groups get null labels, and the
     list is empty when no group is large.
     """
-    limit = max_group_rows(rows)
     *leading, position = order
-    group = F.xxhash64(*keys)
-    span = F.max(position).cast("decimal(20,0)") - F.min(position)
-    hot = (
-        rows.groupBy(group.alias("group"))
-        .agg(F.count("*").alias("size"), span.alias("span"))
-        .where(f"size > {limit}")
-        .orderBy(F.desc("span"))
-        .take(_MAX_LISTED_GROUPS + 1)
-    )
-    if not hot:
+    hot = find_hot_groups(rows, keys, position)
+    if hot is None:
         return []
-    listed = len(hot) <= _MAX_LISTED_GROUPS
-    is_hot = group.isin([row.group for row in hot]) if listed else F.lit(True)
-    span_bits = int(hot[0].span).bit_length()
-    block_bits = limit.bit_length() - 1
-    shifts = range(block_bits, max(span_bits, block_bits + 1), block_bits + _EXTRA_SUMMARY_BITS)
+    # Blocks are hashed to tasks, so they are made several times smaller than a task's share.
+    block_bits = max(hot.share.bit_length() - 3, 0)
+    shifts = range(block_bits, max(hot.span.bit_length(), block_bits + 1), _LEVEL_BITS)
     labels = [*map(F.col, leading), *(F.shiftright(position, bits) for bits in reversed(shifts))]
-    return [F.when(is_hot, label) for label in labels]
+    return [F.when(hot.is_listed, label) for label in labels] if hot.complete else labels
 
 
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, list[Column]]:

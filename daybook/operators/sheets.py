@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from daybook.frames import union_all
 from daybook.functions.text import upload_text
-from daybook.operators.running import hot_group_blocks, range_blocks, with_preceding
+from daybook.operators.running import range_blocks, with_preceding
+from daybook.operators.skew import find_hot_groups
 from daybook.schemas import DAY
 
 # Sort orders of a sheet, as two integer expressions.
@@ -128,7 +129,7 @@ def list_sheet_rows(bundles: Iterable[Bundle]) -> DataFrame:
     sources = sheet_lines(filled_sheets(bundles), row_text)
     rows = union_all(lines.select(*keys, *order, "row_pos", "line") for lines in sources)
     blocks = []
-    if hot_group_blocks(rows, keys):
+    if find_hot_groups(rows, keys):
         rows, blocks = range_blocks(rows, [*keys, *order])
     return with_preceding(rows, keys, order, blocks, before=(F.sum, F.lit(1))).selectExpr(
         *keys, "zeroifnull(before) + 1 AS sheet_row", "row_pos", "line AS row_text"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.frames import business_days, day_frame
 from daybook.operators import reports
@@ -92,7 +91,6 @@ def check_report_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and report, whether the flag and the data agree."""
     names = ("order_feed", "movement_feed", "item_master", "report_flags")
     orders, movements, items, flags = (read_table(spark, folder, name) for name in names)
-    rows = reports.report_rows(stage_movements(movements), orders, items)
-    counts = rows.groupBy(DAY, "report_name").agg(F.count("*").alias("row_count"))
+    counts = reports.report_row_counts(stage_movements(movements), orders, items)
     days = day_frame(spark, business_days(orders, movements))
     return report_flag_status(days, read_flags(flags), counts)

@@ -20,8 +20,8 @@ from daybook.concurrency import concurrently
 from daybook.filesystem import Location
 from daybook.frames import collect_bounded, local_frame, union_all
 from daybook.functions.text import join_fields
-from daybook.operators.running import max_group_rows
 from daybook.operators.sheets import Bundle, Sheet, filled_sheets, sheet_lines
+from daybook.operators.skew import fair_share
 from daybook.schemas import DAY
 from daybook.sinks.folder import Release
 
@@ -125,6 +125,6 @@ def _spread(lines: DataFrame, entries: Sequence[Row]) -> DataFrame:
         rows_by_day[entry[DAY]] += entry.row_count
     cores = lines.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, rows_by_day.total() // _ROWS_PER_TASK)
-    if max(rows_by_day.values()) <= max_group_rows(lines):
+    if max(rows_by_day.values()) <= fair_share(lines.sparkSession, rows_by_day.total()):
         return lines.repartition(tasks, DAY)
     return lines.repartitionByRange(tasks, *_LINE_ORDER)

@@ -32,7 +32,7 @@ from daybook.schemas import DAY
 # The only part of a table that has no key.
 WHOLE = [()]
 
-_STRETCH_ROWS = 100_000
+_STRETCH_ROWS = 32_768
 _TASKS_PER_FOLDER = 8
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import union_all
+from daybook.frames import pin, union_all
 from daybook.functions.encoding import decode_cp1252, decode_utf8, is_utf8
 from daybook.functions.text import scrub, split_fields
 from daybook.schemas import AMOUNT, DAY, INTEGER, Feed
-from daybook.workspace import materialize
 
 _NUMBER_PATTERNS = {INTEGER: r"\A[+-]?[0-9]+\z", AMOUNT: r"\A[+-]?[0-9]+(\.[0-9]+)?\z"}
 
@@ -93,7 +92,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     raw = F.col("raw_line")
     legacy_files = lines.where(~is_utf8(raw)).select("file_id", F.lit(True).alias("legacy"))
-    marked = lines.join(materialize(legacy_files.distinct(), "legacy-files"), "file_id", "left")
+    marked = lines.join(F.broadcast(pin(legacy_files.distinct(), "files")), "file_id", "left")
     legacy = F.col("legacy")
     return marked.select(
         *lines.columns,

@@ -9,6 +9,7 @@ from daybook.frames import business_days, collect_bounded, on_days, pin
 from daybook.functions.dates import posting_date
 from daybook.functions.logic import money_total, total
 from daybook.operators.copies import later_copies, with_line_hash
+from daybook.operators.joins import join_lookup
 from daybook.operators.numbering import ORDER_KEY, number_lines
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY
@@ -53,7 +54,7 @@ def continue_numbering(
     )
     known = materialize(known, "known-orders")
     counts = known.groupBy(f"order.{DAY}").agg(F.count("*").alias("orders_before"))
-    marked = orders.select("*", order).join(known, "order", "left")
+    marked = join_lookup(orders.select("*", order), known, "order")
     marked = marked.withColumn("is_new", F.col("known_id").isNull())
     return (
         number_lines(marked, rules, within=(DAY, "is_new"))
@@ -82,7 +83,7 @@ def pass_first_deliveries(orders: DataFrame, out: OutputFolder) -> None:
         compared = batch = with_line_hash(batch)
         if release.has(FIRST_DELIVERIES):
             compared = batch.unionByName(release.read(FIRST_DELIVERIES, months).drop(*by_month))
-        copies = materialize(later_copies(compared).select(line), "copies")
+        copies = later_copies(compared).select(line)
         firsts = batch.join(copies, line, "left_anti").withColumn("posting_month", month)
         release.append(FIRST_DELIVERIES, firsts, months, key=by_month, folders=by_month)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import business_days, latest_day, on_days, union_all
+from daybook.operators.joins import join_lookup
 from daybook.operators.movements import TRANSFER_COLUMNS, stage_movements, transfers
 from daybook.operators.order_lines import classify_lines
 from daybook.operators.running import hot_group_blocks, with_preceding
@@ -54,7 +55,7 @@ def raise_shortfall_alerts(
 
     def publish(batch: DataFrame, release: Release) -> None:
         days = business_days(batch)
-        steps = [batch.join(stock, "isbn")]
+        steps = [join_lookup(batch, stock, "isbn", "inner")]
         if release.has(RUNNING_DEMAND):
             steps.append(on_days(release.read(RUNNING_DEMAND, days), days))
         blocks = hot_group_blocks(batch, _ITEM_DAY)

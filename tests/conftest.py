@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from daybook.operators.running import MAX_GROUP_ROWS_SETTING
+from daybook.operators.skew import MAX_GROUP_ROWS_SETTING
 from daybook.session import build_session
 from daybook.sinks.folder import OutputFolder
 from tests.helpers import settings

@@ -3,23 +3,22 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.analytics.cover import unfilled_lines
+from daybook.frames import local_frame
 from daybook.operators.accounts import remap_accounts
+from daybook.operators.joins import join_lookup
+from daybook.operators.numbering import number_lines
 from daybook.operators.order_lines import stage_lines
 from daybook.operators.stock import locked_stock
 from daybook.queries.warehouse import warehouse_demand
 from daybook.sources.tables import read_table
 from daybook.workspace import shared_folder
-from tests.helpers import settings
+from tests.helpers import rows_of, settings
 
-# Shrinks Spark's size limits so that small test data behaves like data too large to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+# As on data far too large to broadcast, and with no help from adaptive execution.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
 def final_plan(frame):
@@ -38,7 +37,7 @@ def skewed(spark):
     """Sales lines of which most share one account and title."""
     key = "if(id % 10 > 0, '0', string(id))"
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(20_000, numPartitions=8).selectExpr(
+        yield spark.range(100_000, numPartitions=8).selectExpr(
             "id AS row_pos",
             "DATE'2025-03-11' AS business_date",
             f"{key} AS billto",
@@ -71,14 +70,31 @@ def test_staging_shuffles_the_lines_once(spark, folder):
     assert lines_side.count("Exchange ") == 1 and "order_feed" in lines_side
 
 
-def test_a_hot_account_is_split_when_the_lookup_is_too_large_to_broadcast(spark, skewed):
+def largest_task(frame):
+    return max(rows_of(frame, F.spark_partition_id()).values())
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(spark, skewed, small_tasks, how):
+    rows = spark.range(300).selectExpr("id AS row_pos", "nullif(greatest(id % 99, 60), 61) AS key")
+    rows = rows.union(rows.selectExpr("-row_pos", "nullif(key, 60)"))
+    tags = [(60, "a"), (60, "b"), (70, "c"), (None, "d")]
+    lookup = local_frame(spark, tags, "key int, tag string")
+    assert rows_of(join_lookup(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_hot_account_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, skewed):
     crossref = spark.range(2000).selectExpr("string(id) AS billto", "'L' AS ssacct")
-    assert "skew=true" in final_plan(remap_accounts(skewed, crossref))
+    assert largest_task(remap_accounts(skewed, crossref).where("customer = 'L'")) < 30_000
 
 
-def test_a_hot_title_is_split_in_a_join_that_feeds_a_window(spark, skewed):
+def test_a_hot_title_is_spread_in_its_running_total(spark, skewed):
     on_hand = spark.range(2000).selectExpr("string(id) AS isbn", "5 AS ingoh")
-    assert "skew=true" in final_plan(unfilled_lines(skewed, on_hand))
+    assert largest_task(unfilled_lines(skewed, on_hand)) < 30_000
+
+
+def test_a_single_large_day_is_spread_when_it_is_numbered(skewed):
+    assert largest_task(number_lines(skewed)) < 30_000
 
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():

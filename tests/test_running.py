@@ -15,7 +15,7 @@ from tests.helpers import bag, day, rows_of
 COUNT = 600
 POSITIONS = {
     "dense": list(range(COUNT)),
-    "two_distant_runs": [*range(-300, 0), *range(10**6, 10**6 + 300)],
+    "two_distant_runs": [*range(-300, 0), *range(10**9, 10**9 + 300)],
     "whole_range": [-(2**63), *(step * 2**54 for step in range(-299, 299)), 2**63 - 1],
 }
 ORDER_SCHEMA = "row_pos bigint, business_date date, ordnum string"
@@ -56,9 +56,11 @@ def test_totals_equal_a_loop_and_no_task_gets_a_whole_group(spark, small_tasks,
 
     sizes = rows_of(rows, "key", *blocks)
     assert max(sizes.values()) <= 16
-    for _ in blocks:
-        sizes = Counter(block[:-1] for block in sizes)
-        assert max(sizes.values()) <= 16 * 32 + 1
+    for level in range(1, len(blocks) + 1):
+        labels_by_task = defaultdict(list)
+        for block in sizes:
+            labels_by_task[block[:level]].append(block[level] or 0)
+        assert all(max(labels) - min(labels) <= 2**22 for labels in labels_by_task.values())
 
 
 def test_small_groups_are_not_cut(spark):
