@@ -1,12 +1,13 @@
 """Run the daily jobs from the command line or a scheduler.
 
-The exit status is 1 if the job leaves an error finding on one of its days.
+The exit status is 1 if the job fails or leaves an error finding on one of its days.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import cached_property
@@ -28,6 +29,7 @@ from daybook.session import build_session
 from daybook.sinks.findings import FINDINGS
 from daybook.sinks.folder import OutputFolder
 from daybook.sources import published
+from daybook.sources.feeds import MalformedFeedError
 from daybook.sources.landing import FolderLanding
 from daybook.sources.lookups import Lookups
 from daybook.sources.tables import read_feeds, read_table
@@ -161,7 +163,7 @@ _COMMANDS: dict[str | None, tuple[Callable[[Commands], bool], ...]] = {
 }
 
 
-def parse_days(text: str) -> list[date]:
+def day_range(text: str) -> list[date]:
     """Read ``2025-03-11`` or, with both ends included, ``2025-03-01..2025-03-11``."""
     start, _, end = text.partition("..")
     first, last = date.fromisoformat(start), date.fromisoformat(end or start)
@@ -183,10 +185,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--out", required=True, help="output folder")
             command.add_argument("--settings", type=Path, help="JSON file of lookups and rules")
             if method not in (Commands.catch_up, Commands.unused):
-                command.add_argument("--days", type=parse_days, help="DAY or FIRST..LAST; else all")
+                command.add_argument("--days", type=day_range, help="DAY or FIRST..LAST; else all")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
-    return 0 if arguments.run(Commands(build_session(), arguments)) else 1
+    try:
+        return 0 if arguments.run(Commands(build_session(), arguments)) else 1
+    except (FileNotFoundError, MalformedFeedError) as problem:
+        print(f"daybook: {problem}", file=sys.stderr)
+        return 1

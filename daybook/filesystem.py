@@ -45,6 +45,8 @@ class Location:
     def walk(self) -> Iterator[FileEntry]:
         """Every file below the folder, zero-byte ones too, with its modification time in UTC."""
         folder = str(self)
+        if not self.exists():
+            raise FileNotFoundError(f"There is no folder {folder}")
         for status in self._fs.listStatus(self._path):
             name = status.getPath().getName()
             if status.isDirectory():

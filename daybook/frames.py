@@ -52,6 +52,11 @@ def business_days(*frames: DataFrame) -> list[date]:
     return sorted(row[DAY] for row in collect_bounded(days, "business days"))
 
 
+def days_of(control: DataFrame) -> list[date]:
+    """The same for a control table, which needs no Spark job once it is pinned."""
+    return sorted({row[DAY] for row in collect_bounded(control.select(DAY), "control rows")})
+
+
 def day_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     return local_frame(spark, [(day,) for day in days], f"{DAY} date")
 

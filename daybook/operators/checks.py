@@ -95,20 +95,20 @@ def feed_dates(files: DataFrame, lines: DataFrame, sample: int = DATE_SAMPLE_LIN
     counts = ["sample_lines", "sample_mismatches", "file_mismatches"]
     checked = files.join(opening.join(whole, "file_id"), "file_id", "left").fillna(0, counts)
     warning = (F.col("sample_mismatches") > 0).alias("warning")
-    return checked.select(DAY, "feed", "file_id", *counts, warning)
+    return checked.select(DAY, "feed", "file_id", "file_name", *counts, warning)
 
 
 def feed_date_findings(dates: DataFrame) -> DataFrame:
     message = F.format_string(
-        "%d of the first %d lines of file %d carry another date than the run date",
-        "sample_mismatches", "sample_lines", "file_id",
+        "%d of the first %d lines of %s carry another date than the run date",
+        "sample_mismatches", "sample_lines", "file_name",
     )
     return _findings(dates.where("warning"), WARNING, "feed", message)
 
 
-def malformed_findings(malformed: DataFrame) -> DataFrame:
-    by_reason = malformed.groupBy(DAY, "feed", "file_id", "reason").count()
-    message = F.format_string("%d lines of file %d are malformed: %s", "count", "file_id", "reason")
+def malformed_findings(rejected: DataFrame, files: DataFrame) -> DataFrame:
+    by_reason = rejected.groupBy("file_id", "reason").count().join(files, "file_id")
+    message = F.format_string("Malformed lines in %s: %d with %s", "file_name", "count", "reason")
     return _findings(by_reason, ERROR, "feed", message)
 
 

@@ -19,6 +19,8 @@ from daybook.workspace import materialize
 
 ORDER_KEY = [DAY, "ordnum"]
 
+_MARKER = "struct<orders_before: bigint, lines_before: bigint>"
+
 
 def number_lines(
     orders: DataFrame,
@@ -39,34 +41,37 @@ def number_lines(
     positions = orders if like is None else like
     blocks = hot_group_blocks(positions, within)
     labels = {f"_part{level}": block for level, block in enumerate(blocks)}
-    task = [*within, *labels]
-    order = Window.partitionBy(*task, "ordnum").orderBy(F.asc_nulls_first("row_pos"))
-    rows = orders.withColumns(labels)
-    in_order = {"_line": F.row_number().over(order), "_start": F.min("row_pos").over(order)}
-    rank = F.dense_rank().over(Window.partitionBy(*task).orderBy("_start"))
+    rows = orders.withColumns({**labels, "_marker": F.lit(None).cast(_MARKER)})
     if blocks:
         markers = _markers(positions.withColumns(labels), within, list(labels), blocks)
         rows = rows.unionByName(markers, allowMissingColumns=True)
-        in_order["_line"] += F.zeroifnull(F.first("_lines_before").over(order) - 1)
-        in_order["_rank"] = F.first("_rank").over(order)
-        rank = F.coalesce("_rank", rank)
+    return _rank_within_tasks(rows, [*within, *labels]).selectExpr(
+        *orders.columns,
+        "coalesce(_marker.lines_before + _place - 1, _place) AS line_num",
+        f"coalesce(_marker.orders_before, _rank - 1) + {rules.first_order_id} AS order_id",
+    )
+
+
+def _rank_within_tasks(rows: DataFrame, task: Sequence[str]) -> DataFrame:
+    """Rank lines and orders within a whole day or a block, and hand each marker to its lines."""
+    order = Window.partitionBy(*task, "ordnum").orderBy(F.asc_nulls_first("row_pos"))
+    in_order = {
+        "_place": F.row_number().over(order),
+        "_start": F.min("row_pos").over(order),
+        "_marker": F.first("_marker").over(order),
+    }
     return (
         rows.repartition(*task)
         .withColumns(in_order)
         .where("row_pos IS NOT NULL")
-        .withColumn("_rank", rank)
-        .selectExpr(
-            *orders.columns,
-            "bigint(_line) AS line_num",
-            f"bigint(_rank) + {rules.first_order_id - 1} AS order_id",
-        )
+        .withColumn("_rank", F.dense_rank().over(Window.partitionBy(*task).orderBy("_start")))
     )
 
 
 def _markers(
     rows: DataFrame, within: Sequence[str], labels: Sequence[str], blocks: Sequence[Column]
 ) -> DataFrame:
-    """Per order and block of a large day: the order's rank and its lines in earlier blocks."""
+    """Per order and block of a large day: the orders before it and its lines in earlier blocks."""
     order_key = [*within, "ordnum"]
     pieces = (
         rows.dropna(subset=labels)
@@ -79,9 +84,6 @@ def _markers(
     pieces = materialize(pieces, "order-pieces").withColumn("order", F.struct(order_key))
     starts = pieces.where("before IS NULL").select(*within, "order", "row_pos")
     ranks = with_preceding(starts, within, ["row_pos"], blocks, earlier=(F.sum, F.lit(1)))
-    return pieces.join(ranks.select("order", "earlier"), "order").selectExpr(
-        *order_key,
-        *labels,
-        "zeroifnull(before) AS _lines_before",
-        "zeroifnull(earlier) + 1 AS _rank",
-    )
+    marker = f"CAST(struct(zeroifnull(earlier), zeroifnull(before)) AS {_MARKER}) AS _marker"
+    placed = pieces.join(ranks.select("order", "earlier"), "order")
+    return placed.selectExpr(*order_key, *labels, marker)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.sketches import reach_summaries
 from daybook.concurrency import concurrently
-from daybook.frames import business_days, collect_bounded, on_days
+from daybook.frames import business_days, collect_bounded, days_of, on_days
 from daybook.functions.dates import week_start
 from daybook.operators.stock import POSITION, daily_positions, with_snapshot_numbers
 from daybook.plans.intake import read_feed
 from daybook.schemas import DAY, ORDERS
 from daybook.sinks.folder import OutputFolder, Release, gather
-from daybook.sources.landing import Landing, days_of
+from daybook.sources.landing import Landing
 from daybook.sources.lookups import Lookups
 
 ORDER_HISTORY = "order_history"

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import day_frame, on_days, pin
+from daybook.frames import day_frame, days_of, on_days, pin
 from daybook.functions.logic import first_label
 from daybook.operators import checks
 from daybook.operators.sheets import Bundle, Sheet
@@ -17,7 +17,7 @@ from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder, Release, gather
 from daybook.sources.feeds import malformed, parse_lines, refuse_any, scrub_lines, well_formed
-from daybook.sources.landing import Landing, days_of
+from daybook.sources.landing import Landing
 from daybook.workspace import materialize
 
 ARCHIVE = "archive"

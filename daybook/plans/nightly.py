@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.concurrency import concurrently
-from daybook.frames import day_frame, local_frame, on_days, pin
+from daybook.frames import day_frame, days_of, local_frame, on_days, pin
 from daybook.operators import checks, documents
 from daybook.operators.movements import stage_movements
 from daybook.operators.numbering import number_lines
@@ -26,7 +27,7 @@ from daybook.sinks.files import MANIFEST, publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder, Release, gather
 from daybook.sources.feeds import malformed, parse_lines, well_formed
-from daybook.sources.landing import Landing, days_of
+from daybook.sources.landing import Landing
 from daybook.sources.lookups import Lookups
 from daybook.workspace import materialize
 
@@ -60,54 +61,67 @@ def run_days(
     release: Release, landing: Landing, lookups: Lookups, days: Sequence[date], rules: Rules
 ) -> None:
     """Do the nightly work for ``days`` within an open release."""
-    spark = release.spark
+    received, flagged = concurrently(
+        release.spark,
+        partial(_receive, release, landing, days),
+        partial(read_flags, lookups.report_flags),
+    )
+    sound = [day for day in days if received.statuses[day] == PUBLISHED]
+    feeds = [on_days(rows, sound) for rows in received.feeds]
+    bundles = _transform(release, *feeds, lookups, flagged, days, rules)
+    release.withdraw(MANIFEST, [(bundle.name, day) for bundle in bundles for day in days])
+
+    statuses = local_frame(release.spark, received.statuses.items(), f"{DAY} date, status string")
+    manifest, _, _ = concurrently(
+        release.spark,
+        partial(publish_bundles, release, bundles, sound),
+        partial(release.replace, QUARANTINE, gather(received.rejected, DAY), days, folders=[DAY]),
+        partial(release.replace, DAY_STATUS, statuses, days),
+    )
+    findings = {**received.findings, "report_flags": flag_findings(manifest, flagged, sound)}
+    record_findings(release, findings, days)
+
+
+class _Received(NamedTuple):
+    """The three typed feeds, their malformed lines, each day's verdict and the checks' findings."""
+
+    feeds: list[DataFrame]
+    rejected: DataFrame
+    statuses: dict[date, str]
+    findings: dict[str, DataFrame]
+
+
+def _receive(release: Release, landing: Landing, days: Sequence[date]) -> _Received:
+    """Archive the chosen files, then parse and check the archived copy."""
     archived = archive_lines(release, landing, days)
 
+    def parse(feed: Feed) -> DataFrame:
+        return materialize(parse_lines(archived, feed), feed.name)
+
     def check_arrival() -> DataFrame:
         deliveries = record_deliveries(release, landing, archived, days)
-        return pin(checks.required_feeds(day_frame(spark, days), deliveries), "feeds")
+        return pin(checks.required_feeds(day_frame(release.spark, days), deliveries), "feeds")
 
     def check_dates() -> DataFrame:
         files = landing.chosen(MOVEMENTS, STOCK, days=days)
         return pin(checks.feed_dates(files, archived.where(F.col("feed") != ORDERS.name)), "feeds")
 
-    def parse(feed: Feed) -> DataFrame:
-        return materialize(parse_lines(archived, feed), feed.name)
-
-    *parsed, required, dates, flagged = concurrently(
-        spark,
-        *(partial(parse, feed) for feed in FEEDS),
-        check_arrival,
-        check_dates,
-        partial(read_flags, lookups.report_flags),
+    *parsed, required, dates = concurrently(
+        release.spark, *(partial(parse, feed) for feed in FEEDS), check_arrival, check_dates
     )
     rejected = malformed(*parsed)
-    rejections = pin(checks.malformed_findings(rejected), "findings")
+    rejections = pin(checks.malformed_findings(rejected, landing.catalog), "findings")
     statuses = {
         **dict.fromkeys(days, PUBLISHED),
         **dict.fromkeys(days_of(rejections), MALFORMED),
         **dict.fromkeys(days_of(required.where("NOT day_ready")), INCOMPLETE),
     }
-    sound = [day for day in days if statuses[day] == PUBLISHED]
-
-    feeds = [on_days(well_formed(lines), sound) for lines in parsed]
-    bundles = _transform(release, *feeds, lookups, flagged, days, rules)
-    release.withdraw(MANIFEST, [(bundle.name, day) for bundle in bundles for day in days])
-    manifest = publish_bundles(release, bundles, sound)
-
     findings = {
         "required_feeds": checks.required_feed_findings(required),
         "feed_dates": checks.feed_date_findings(dates),
         "malformed_lines": rejections,
-        "report_flags": flag_findings(manifest, flagged, sound),
     }
-    status_rows = local_frame(spark, statuses.items(), f"{DAY} date, status string")
-    concurrently(
-        spark,
-        partial(record_findings, release, findings, days),
-        partial(release.replace, QUARANTINE, gather(rejected, DAY), days, folders=[DAY]),
-        partial(release.replace, DAY_STATUS, status_rows, days),
-    )
+    return _Received([well_formed(lines) for lines in parsed], rejected, statuses, findings)
 
 
 def _transform(

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.frames import collect_bounded, day_frame, on_days, pin
+from daybook.frames import collect_bounded, day_frame, days_of, on_days, pin
 from daybook.functions.logic import first_label
 from daybook.operators import checks, documents
 from daybook.operators.movements import stage_movements
@@ -20,7 +20,7 @@ from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder
 from daybook.sources.feeds import malformed, parse_lines, refuse_any, well_formed
-from daybook.sources.landing import FolderLanding, days_of
+from daybook.sources.landing import FolderLanding
 from daybook.sources.lookups import Lookups
 from daybook.workspace import materialize
 

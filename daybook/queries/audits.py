@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.analytics import account_links, feed_quality, postings
 from daybook.analytics.account_matching import suggest_mappings
 from daybook.analytics.item_corrections import suggest_corrections
-from daybook.frames import business_days, on_days
+from daybook.frames import business_days, days_of, on_days
 from daybook.operators.accounts import remap_accounts
 from daybook.operators.order_lines import classify_lines, stage_lines
 from daybook.schemas import ORDERS
 from daybook.sources.feeds import parse_lines, well_formed
-from daybook.sources.landing import TableLanding, days_of
+from daybook.sources.landing import TableLanding
 from daybook.sources.tables import read_feeds, read_table
 from daybook.workspace import materialize
 

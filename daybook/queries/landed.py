@@ -69,7 +69,7 @@ def check_required_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def check_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each movement and stock file carries its run date."""
     landing = TableLanding.from_tables(spark, folder)
-    return intake.check_feeds_current(landing, scratch_output(spark))
+    return intake.check_feeds_current(landing, scratch_output(spark)).drop("file_name")
 
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:

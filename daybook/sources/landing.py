@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.filesystem import Location
-from daybook.frames import collect_bounded, local_frame, on_days, pin
+from daybook.frames import collect_bounded, days_of, local_frame, on_days, pin
 from daybook.schemas import DAY, LINES_SCHEMA, LISTING_SCHEMA, Feed
 from daybook.sources.catalog import catalog_files
 from daybook.sources.tables import read_table
@@ -62,11 +62,6 @@ class Landing(ABC):
     def _read(self, files: Sequence[Row]) -> DataFrame: ...
 
 
-def days_of(files: DataFrame) -> list[date]:
-    """The business days of some catalog rows, in order."""
-    return sorted({file[DAY] for file in collect_bounded(files.select(DAY), "landed files")})
-
-
 @dataclass(frozen=True)
 class TableLanding(Landing):
     """A landing area whose lines were already loaded into a table."""

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.filesystem import Location
-from daybook.frames import collect_bounded, local_frame, pin
+from daybook.frames import collect_bounded, days_of, local_frame, pin
 from daybook.plans.nightly import run_days
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import LISTING_SCHEMA
 from daybook.sinks.folder import OutputFolder, Release
-from daybook.sources.landing import FolderLanding, Landing, days_of
+from daybook.sources.landing import FolderLanding, Landing
 from daybook.sources.lookups import Lookups
 from daybook.streaming.runner import publish_batches, read_stream
 

@@ -139,3 +139,8 @@ def test_command_line(spark, tmp_path, out, capsys):
         assert cli.main([command, *options]) == 0
     assert "2025-03-11\tOrders\t1\t" in capsys.readouterr().out
     assert published_text(out, day(0))["Orders"].splitlines()[1].startswith("1,AI,LEDGER,")
+
+
+def test_a_missing_landing_folder_is_reported_plainly(tmp_path, out, capsys):
+    assert cli.main(["nightly", str(tmp_path / "nowhere"), "--out", out.root]) == 1
+    assert "There is no folder" in capsys.readouterr().err

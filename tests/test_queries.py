@@ -1,11 +1,13 @@
 """Each query against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from inspect import getmembers, isfunction
 from pathlib import Path
 
 import pytest
 
 from daybook import queries
+from daybook.operators.skew import MAX_GROUP_ROWS_SETTING
 from daybook.queries import audits, landed, orders, reports, runs, sales, warehouse
 from daybook.queries.statements import sql_statement
 from tests.helpers import assert_matches_sql, duckdb_over
@@ -21,13 +23,6 @@ QUERIES = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(spark, folder)
-    return folder
-
-
 def check(spark, name, folder):
     result = QUERIES[name](spark, str(folder))
     assert_matches_sql(result, duckdb_over(folder), sql_statement(name))
@@ -35,11 +30,27 @@ def check(spark, name, folder):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, tmp_path_factory):
+    """The selected checks, run a few at a time because each mostly waits for very small jobs.
+
+    On the odd tables every group of more than 16 rows is treated as hot.
+    """
+    strained, odd_folder = spark.newSession(), tmp_path_factory.mktemp("odd")
+    strained.conf.set(MAX_GROUP_ROWS_SETTING, "16")
+    write_odd_tables(spark, odd_folder)
+    setups = {"sample": (spark, data_dir / "sf0.001"), "odd": (strained, odd_folder)}
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in selected:
+        name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+        session, folder = setups[tables]
+        started[name, tables] = pool.submit(check, session, name, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.001")
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables_with_hot_groups_split(spark, odd_folder, small_tasks, name):
-    check(spark, name, odd_folder)
+def test_query_matches_its_statement(checks, name, tables):
+    checks[name, tables].result()
