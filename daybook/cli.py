@@ -23,8 +23,9 @@ from daybook.plans.nightly import run_nightly
 from daybook.plans.reporting import publish_reports
 from daybook.plans.rerun import rerun_days, rerun_folder
 from daybook.plans.uploads import export_staged_lines
+from daybook.queries.registry import all_queries
 from daybook.rules import Rules
-from daybook.schemas import DAY
+from daybook.schemas import DAY, MOVEMENTS, ORDERS, STOCK
 from daybook.session import build_session
 from daybook.sinks.findings import FINDINGS
 from daybook.sinks.folder import OutputFolder
@@ -33,7 +34,19 @@ from daybook.sources.feeds import MalformedFeedError
 from daybook.sources.landing import FolderLanding
 from daybook.sources.lookups import Lookups
 from daybook.sources.tables import read_feeds, read_table
+from daybook.streaming import orders, stock
 from daybook.streaming.landed_feeds import run_new_files
+from daybook.streaming.runner import read_stream
+
+# Each streamed table and the feed that it follows.
+_STREAMED_FEEDS = {
+    orders.NUMBERED_LINES: ORDERS,
+    orders.FIRST_DELIVERIES: ORDERS,
+    orders.POSTING_DAY_TOTALS: ORDERS,
+    stock.SHORTFALL_ALERTS: ORDERS,
+    stock.TRANSFERS: MOVEMENTS,
+    stock.CURRENT_STOCK: STOCK,
+}
 
 
 class Commands:
@@ -45,6 +58,7 @@ class Commands:
         self._rules = Rules.from_settings(self._settings.get("rules", {}))
         self._out = OutputFolder(spark, arguments.out)
         self._days = getattr(arguments, "days", None)
+        self._name = getattr(arguments, "name", None)
 
     def nightly(self) -> bool:
         """Run landed days: archive, check, stage, and publish uploads, extracts and reports."""
@@ -64,7 +78,7 @@ class Commands:
         )
         for step in steps:
             step(self._landing, self._out, self._days)
-        return self._report("required_feeds", "feed_dates")
+        return self._report("required_feeds", "feed_dates", "malformed_lines")
 
     def load_orders(self) -> bool:
         """Replace the delivered days in the stored order history."""
@@ -103,6 +117,33 @@ class Commands:
         history.merge_stock_history(self._table("stock_feed"), self._out, self._days)
         return True
 
+    def query(self) -> bool:
+        """Run an audit, analysis or model and store its result as a table of that name."""
+        with self._out.release() as release:
+            release.overwrite(self._name, all_queries()[self._name](self._spark, self._source))
+        self._out.read(self._name).show()
+        return True
+
+    def stream(self) -> bool:
+        """Bring a streamed table up to date with the feed files that have arrived."""
+        rows = read_stream(self._spark, self._source, _STREAMED_FEEDS[self._name].table_schema)
+        match self._name:
+            case orders.NUMBERED_LINES:
+                orders.number_arriving_lines(rows, self._out, self._rules)
+            case orders.FIRST_DELIVERIES:
+                orders.pass_first_deliveries(rows, self._out)
+            case orders.POSTING_DAY_TOTALS:
+                orders.keep_posting_day_totals(rows, self._out)
+            case stock.SHORTFALL_ALERTS:
+                if self._lookups.on_hand is None:
+                    raise SystemExit(f"{self._name} needs the on_hand lookup in --settings")
+                stock.raise_shortfall_alerts(rows, self._lookups.on_hand, self._out, self._rules)
+            case stock.TRANSFERS:
+                stock.export_arriving_transfers(rows, self._out, self._rules)
+            case stock.CURRENT_STOCK:
+                stock.keep_current_stock(rows, self._out)
+        return True
+
     def uploads(self) -> bool:
         """Publish the nightly sales and credit bundles from the stored order lines."""
         export_staged_lines(self._out, self._days)
@@ -157,8 +198,9 @@ _COMMANDS: dict[str | None, tuple[Callable[[Commands], bool], ...]] = {
         Commands.rerun_files,
     ),
     "folder of loaded feeds": (
-        Commands.rerun, Commands.stage, Commands.reports, Commands.merge_history,
+        Commands.rerun, Commands.stage, Commands.reports, Commands.merge_history, Commands.query,
     ),
+    "folder in which Parquet files of one feed arrive": (Commands.stream,),
     None: (Commands.uploads, Commands.files, Commands.verify, Commands.unused),
 }
 
@@ -175,16 +217,20 @@ def day_range(text: str) -> list[date]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    names = {Commands.query: sorted(all_queries()), Commands.stream: sorted(_STREAMED_FEEDS)}
     for source, methods in _COMMANDS.items():
         for method in methods:
             name = method.__name__.replace("_", "-")
             command = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
             command.set_defaults(run=method)
+            if method in names:
+                listed = ", ".join(names[method])
+                command.add_argument("name", choices=names[method], metavar="name", help=listed)
             if source:
                 command.add_argument("source", help=source)
             command.add_argument("--out", required=True, help="output folder")
             command.add_argument("--settings", type=Path, help="JSON file of lookups and rules")
-            if method not in (Commands.catch_up, Commands.unused):
+            if method not in (Commands.catch_up, Commands.unused, *names):
                 command.add_argument("--days", type=day_range, help="DAY or FIRST..LAST; else all")
     return parser
 

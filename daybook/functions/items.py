@@ -20,7 +20,7 @@ def ean_digits(ean: str) -> Column:
 
 def without_leading_zeros(code: Column | str) -> Column:
     """A text code in the form that compares with ``ean_digits``."""
-    return F.ltrim(code, F.lit("0"))
+    return F.regexp_replace(code, "^0+", "")
 
 
 def has_valid_check_digit(code: Column) -> Column:

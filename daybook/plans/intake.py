@@ -60,14 +60,19 @@ def run_intake(landing: Landing, out: OutputFolder, days: Days = None) -> DataFr
 
 
 def quarantine_deliveries(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
-    """Keep the malformed lines of every delivery, superseded or not, to show the distributor."""
+    """Keep the malformed lines of every delivery, superseded or not, to show the distributor.
+
+    Those of a chosen file also raise an error finding.
+    """
     files = on_days(landing.catalog, days).where("feed IS NOT NULL")
     lines, days = landing.lines_of(files), days_of(files)
     with out.release() as release:
         rejected = malformed(*(parse_lines(lines, feed) for feed in FEEDS))
         release.replace(QUARANTINE, gather(rejected, DAY), days, folders=[DAY])
-    chosen = F.broadcast(files.select("file_id", "chosen"))
-    return out.read(QUARANTINE, days).join(chosen, "file_id")
+        kept = release.read(QUARANTINE, days)
+        findings = checks.malformed_findings(kept, files.where("chosen"))
+        record_findings(release, {"malformed_lines": findings}, days)
+    return kept.join(F.broadcast(files.select("file_id", "chosen")), "file_id")
 
 
 def read_feed(

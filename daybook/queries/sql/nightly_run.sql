@@ -1,4 +1,6 @@
--- uses: order_feed, movement_feed, stock_feed, check_required_feeds, quarantine_feed_lines, output_rows, publish_flagged_reports
+-- uses: read_order_files AS order_feed, read_movement_files AS movement_feed
+-- uses: read_stock_files AS stock_feed
+-- uses: check_required_feeds, quarantine_feed_lines, output_rows, publish_flagged_reports
 WITH statuses AS (
     SELECT DISTINCT business_date,
            CASE WHEN NOT day_ready THEN 'incomplete'

@@ -1,4 +1,5 @@
--- uses: stage_order_lines, transfer_export, stock_shortfall_export, locked_stock_extract, in_process_stock_extract
+-- uses: stage_order_lines, transfer_export, stock_shortfall_export
+-- uses: locked_stock_extract, in_process_stock_extract
 -- One row per data row of a rerun's outputs; nightly is false where the nightly export omits it.
 WITH lines AS (
     SELECT *, doc_type <> 'SL' OR (otype IS NOT NULL AND discount IS NOT NULL) AS nightly

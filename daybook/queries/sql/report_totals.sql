@@ -1,4 +1,5 @@
--- uses: cycle_count_reports, on_hand_adjustment_reports, rr_activity_report, ti_activity_report, order_adjustment_report
+-- uses: cycle_count_reports, on_hand_adjustment_reports, rr_activity_report
+-- uses: ti_activity_report, order_adjustment_report
 -- Rows and copies of every report on every day on which it has rows.
 SELECT business_date, report_name, count(*) AS row_count, CAST(sum(qty) AS BIGINT) AS qty_total
 FROM (SELECT business_date, report_name, qty FROM cycle_count_reports

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent / "sql"
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def sql_statement(name: str) -> str:
     """The complete statement in ``sql/<name>.sql``, over views named after the tables.
 
-    A file whose first line is ``-- uses: a, b`` may select from the statements ``a`` and ``b``.
+    A file with the line ``-- uses: a, b`` may select from the statements ``a`` and ``b``. With
+    ``a AS t``, statement ``a`` also stands in for table ``t`` in whatever is listed after it.
     """
     bodies: dict[str, str] = {}
     _gather(name, bodies)
@@ -21,7 +23,10 @@ def sql_statement(name: str) -> str:
 
 def _gather(name: str, bodies: dict[str, str]) -> None:
     body = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    if body.startswith(_USES):
-        for used in body.splitlines()[0].removeprefix(_USES).split(","):
-            _gather(used.strip(), bodies)
+    for listed in _USES.findall(body):
+        for entry in listed.split(", "):
+            used, _, alias = entry.partition(" AS ")
+            _gather(used, bodies)
+            if alias:
+                bodies[alias] = f"SELECT * FROM {used}"
     bodies.setdefault(name, body)

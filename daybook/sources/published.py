@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.filesystem import Location
@@ -22,7 +23,7 @@ def read_manifest(out: OutputFolder, days: Sequence[date] | None = None) -> Data
 
 def sheet_files(out: OutputFolder, entry: Row) -> list[str]:
     """The part files of one manifest row, in order."""
-    folder = f"{out.root}/{entry.path}"
+    folder = _folder(out, entry)
     parts = [name for name in Location(out.spark, folder).names() if name.startswith("part-")]
     return [f"{folder}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
 
@@ -32,34 +33,34 @@ def read_sheet(out: OutputFolder, sheet: str, days: Sequence[date] | None = None
     entries = collect_bounded(read_manifest(out, days).where(F.col("sheet") == sheet), "files")
     if not entries:
         raise FileNotFoundError(f"No sheet {sheet} has been published in {out.root}")
-    layout = entries[0]
-    headers = layout.header_line.split(layout.separator)
-    reader = _reader(out, headers, layout.separator)
-    files = [sheet_files(out, entry) for entry in entries]
-    rows = reader.csv([parts[0] for parts in files], header=layout.has_header)
+    layout, files = entries[0], [sheet_files(out, entry) for entry in entries]
+    rows = _read(out, layout, [parts[0] for parts in files], layout.has_header)
     later_parts = [path for parts in files for path in parts[1:]]
     if later_parts:
-        rows = rows.unionByName(reader.csv(later_parts, header=False))
-    return rows.select(DAY, *headers)
+        rows = rows.unionByName(_read(out, layout, later_parts))
+    return rows.select(DAY, *_headers(layout))
 
 
 def verify_files(out: OutputFolder, days: Sequence[date] | None = None) -> DataFrame:
     """Recount each published sheet (``rows_found``) and tell whether the manifest ``agrees``."""
     manifest = read_manifest(out, days)
-    entries = collect_bounded(manifest, "files")
-    present = [file for file in entries if Location(out.spark, f"{out.root}/{file.path}").exists()]
-    counts = [manifest.selectExpr(DAY, "sheet", "row_count", "-bigint(has_header) AS records")]
-    for separator in {entry.separator for entry in present}:
-        folders = [f"{out.root}/{entry.path}" for entry in present if entry.separator == separator]
-        records = _reader(out, ["first_field"], separator).csv(folders)
-        counts.append(records.selectExpr(DAY, "sheet", "1L AS records"))
+    # Counting records needs no column names, so one scan serves all sheets of a format.
+    by_format: dict[tuple[str, bool], list[Row]] = defaultdict(list)
+    for entry in collect_bounded(manifest, "files"):
+        if Location(out.spark, _folder(out, entry)).exists():
+            by_format[entry.separator, _is_plain_text(entry)].append(entry)
+    records = [
+        _read(out, entries[0], [_folder(out, entry) for entry in entries])
+        for entries in by_format.values()
+    ]
+    headers = manifest.selectExpr(DAY, "sheet", "row_count", "-bigint(has_header) AS rows")
     return (
-        union_all(counts)
+        union_all([headers, *(rows.selectExpr(DAY, "sheet", "1L AS rows") for rows in records)])
         .groupBy(DAY, "sheet")
-        .agg(F.max("row_count").alias("row_count"), F.sum("records").alias("records"))
+        .agg(F.max("row_count").alias("row_count"), F.sum("rows").alias("rows"))
         .selectExpr(
-            DAY, "sheet", "row_count", "greatest(records, 0) AS rows_found",
-            "records = row_count AS agrees",
+            DAY, "sheet", "row_count", "greatest(rows, 0) AS rows_found",
+            "rows = row_count AS agrees",
         )
     )
 
@@ -76,8 +77,23 @@ def unused_folders(out: OutputFolder) -> list[str]:
     return files + contents.unused_table_folders()
 
 
-def _reader(out: OutputFolder, columns: Sequence[str], separator: str) -> DataFrameReader:
-    fields = ", ".join(f"`{column}` string" for column in columns)
+def _folder(out: OutputFolder, entry: Row) -> str:
+    return f"{out.root}/{entry.path}"
+
+
+def _headers(entry: Row) -> list[str]:
+    return entry.header_line.split(entry.separator)
+
+
+def _is_plain_text(entry: Row) -> bool:
+    return entry.column_count == 1
+
+
+def _read(out: OutputFolder, layout: Row, paths: list[str], skip_header: bool = False) -> DataFrame:
+    fields = ", ".join(f"`{header}` string" for header in _headers(layout))
     reader = out.spark.read.schema(f"{fields}, release string, {DAY} date, sheet string")
-    dialect = {"sep": separator, "multiLine": True, **CSV_DIALECT}
-    return reader.options(basePath=f"{out.root}/files", **dialect)
+    reader = reader.option("basePath", f"{out.root}/files")
+    if _is_plain_text(layout) and not skip_header:
+        return reader.text(paths)
+    dialect = {"sep": layout.separator, "header": skip_header, "multiLine": True, **CSV_DIALECT}
+    return reader.options(**dialect).csv(paths)

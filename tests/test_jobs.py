@@ -141,6 +141,15 @@ def test_command_line(spark, tmp_path, out, capsys):
     assert published_text(out, day(0))["Orders"].splitlines()[1].startswith("1,AI,LEDGER,")
 
 
+def test_queries_and_streams_from_the_command_line(spark, tmp_path, out):
+    feed = str(tmp_path / "tables" / "order_feed.parquet")
+    feed_frame(spark, ORDERS, [{"qty": 2}, {"qty": 3}]).write.parquet(feed)
+    assert cli.main(["query", "warehouse_demand", str(tmp_path / "tables"), "--out", out.root]) == 0
+    assert cli.main(["stream", "numbered_lines", feed, "--out", out.root]) == 0
+    assert rows_of(out.read("warehouse_demand")) == bag([(day(), "101", 5)])
+    assert rows_of(out.read("numbered_lines"), "qty", "line_num") == bag([(2, 1), (3, 2)])
+
+
 def test_a_missing_landing_folder_is_reported_plainly(tmp_path, out, capsys):
     assert cli.main(["nightly", str(tmp_path / "nowhere"), "--out", out.root]) == 1
     assert "There is no folder" in capsys.readouterr().err

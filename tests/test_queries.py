@@ -1,25 +1,19 @@
 """Each query against its independent statement in SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
-from inspect import getmembers, isfunction
 from pathlib import Path
 
 import pytest
 
 from daybook import queries
 from daybook.operators.skew import MAX_GROUP_ROWS_SETTING
-from daybook.queries import audits, landed, orders, reports, runs, sales, warehouse
+from daybook.queries.registry import all_queries
 from daybook.queries.statements import sql_statement
 from tests.helpers import assert_matches_sql, duckdb_over
 from tests.odd_tables import write_odd_tables
 
 STATED = {path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql")}
-QUERIES = {
-    name: function
-    for module in (warehouse, orders, landed, reports, audits, sales, runs)
-    for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__ and name in STATED
-}
+QUERIES = {name: query for name, query in all_queries().items() if name in STATED}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 

@@ -10,6 +10,7 @@ from daybook.sources.catalog import catalog_files, expected_file_name
 from daybook.sources.feeds import MalformedFeedError
 from daybook.sources.landing import LINES_PER_FILE, FolderLanding
 from daybook.sources.lookups import read_lookup
+from daybook.sources.published import verify_files
 from tests.helpers import bag, day, deliver, feed_text, published_text, rows_of, settings, table
 
 
@@ -97,6 +98,16 @@ def test_one_bad_line_makes_the_whole_scrubbed_file_cp1252(spark, tmp_path, out)
     deliver(tmp_path / "in", ORDERS, day(), b'caf\xc3\xa9, "x"\n\n\x93it\'s\x94\t\x81\n')
     intake.write_scrubbed_orders(FolderLanding.from_folder(spark, tmp_path / "in"), out)
     assert published_text(out, day()) == {intake.SCRUBBED_FILE: "cafÃ© x\n\n“its”\t�\n"}
+    assert rows_of(verify_files(out), "rows_found", "agrees") == bag([(3, True)])
+
+
+def test_all_bad_lines_are_quarantined_but_only_chosen_files_raise_errors(spark, tmp_path, out):
+    deliver(tmp_path / "in", MOVEMENTS, day(), [{"ean": "x"}], hour=1)
+    deliver(tmp_path / "in", MOVEMENTS, day(), [{}, {"whs": None}], hour=2)
+    kept = intake.quarantine_deliveries(FolderLanding.from_folder(spark, tmp_path / "in"), out)
+    assert rows_of(kept, "reason", "chosen") == bag([("bad_ean", False), ("blank_whs", True)])
+    (finding,) = out.read("findings").collect()
+    assert finding.message == "Malformed lines in 03120001.CDT: 1 with blank_whs"
 
 
 def test_lookups_come_from_any_source_with_declared_types(spark, tmp_path):
