@@ -71,6 +71,8 @@ def suggest_mappings(
             F.max("target").alias("highest"),
         )
     )
+    # The planner cannot tell how many keys a name gives, and would broadcast on a low guess.
+    offers = materialize(offers, "offers")
     unmapped = keyed.where("mapped IS NULL")
     by_evidence = (
         join_lookup(unmapped, offers, ["score", "key"], "inner", spread_by="account")

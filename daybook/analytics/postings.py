@@ -97,25 +97,16 @@ def export_differences(lines: DataFrame) -> DataFrame:
     A sale of unknown type or discount is ``lost``; a free return would be ``posted_twice`` if
     review copies were not taken out first.
     """
-    otype = F.col("otype")
-    nightly_tests = {
-        CREDIT: otype == RETURN,
-        SALE: otype.isNotNull() & (F.col("discount") != FREE_DISCOUNT),
-    }
-    nightly = F.col("nightly_class")
-    effect = first_label(
-        {
-            "lost": is_class(SALE) & (nightly == "none"),
-            "posted_twice": is_class(REVIEW_COPY) & (nightly == CREDIT),
-        }
-    )
-    return (
-        lines.withColumn("nightly_class", first_label(nightly_tests, "none"))
-        .where(effect.isNotNull())
-        .select(
-            "row_pos", DAY, F.col("doc_type").alias("rerun_class"), nightly, effect.alias("effect"),
-            "isbn", "qty", "ext",
-        )
+    otype, discount = F.col("otype"), F.col("discount")
+    lost = (otype.isNull() | discount.isNull()) & is_class(SALE)
+    free_return = (discount == FREE_DISCOUNT) & (otype == RETURN)
+    is_free = is_class(REVIEW_COPY)
+    return lines.where(lost | free_return).select(
+        "row_pos", DAY,
+        F.col("doc_type").alias("rerun_class"),
+        F.when(is_free, CREDIT).otherwise("none").alias("nightly_class"),
+        F.when(is_free, "posted_twice").otherwise("lost").alias("effect"),
+        "isbn", "qty", "ext",
     )
 
 

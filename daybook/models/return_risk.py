@@ -20,7 +20,13 @@ _HELD_OUT_SALES_DAYS = 7
 _SMOOTHING_SALES = 20
 
 # Used as it stands only while the history is too short to learn from.
-_PRIOR = LinearModel({"billto_rate": 1.0, "isbn_rate": 1.0, "line_size": 0.0, "terms": 0.0}, -2.0)
+_PRIOR = LinearModel(
+    {
+        "billto_rate": 0.5, "billto_returns": 0.5, "isbn_rate": 0.5, "isbn_returns": 0.5,
+        "line_size": 0.0, "terms": 0.0,
+    },
+    intercept=-3.0,
+)
 
 
 def score_return_risk(orders: DataFrame, cutoff: date | None = None, window: int = 28) -> DataFrame:
@@ -49,29 +55,36 @@ def _described_sales(lines: DataFrame, after: date, window: int) -> DataFrame:
     return_days = later.where("ext < 0").groupBy(pair).agg(F.collect_set(DAY).alias("return_days"))
     sold = later.where("qty > 0 AND ext > 0")
     sales = join_lookup(sold, return_days, pair)
-    rates = _return_rates(lines.where(F.col(DAY) <= after), pair)
+    records = _return_records(lines.where(F.col(DAY) <= after), pair, after, window)
     for field in pair:
-        own = rates.where(F.col("field") == field).select("value", "rate")
-        sales = join_lookup(sales, own.toDF(field, f"{field}_rate"), field, like=sold)
+        own = records.where(F.col("field") == field).select("value", "rate", "returns")
+        features = [f"{field}_rate", f"{field}_returns"]
+        sales = join_lookup(sales, own.toDF(field, *features), field, like=sold).fillna(0, features)
     came_back = F.exists("return_days", lambda day: F.datediff(day, DAY).between(1, window))
     discount = F.least(F.greatest("discount", F.lit(0)), F.lit(100)).cast("double")
-    return sales.fillna(0.0, ["billto_rate", "isbn_rate"]).withColumns(
+    return sales.withColumns(
         {"label": came_back.eqNullSafe(True), "line_size": F.ln("qty"), "terms": discount / 100}
     )
 
 
-def _return_rates(lines: DataFrame, fields: list[str]) -> DataFrame:
-    """Per field and value, the log of its returns per sale relative to the average."""
+def _return_records(lines: DataFrame, fields: list[str], until: date, window: int) -> DataFrame:
+    """Per field and value, the logs of its relative return ``rate`` and its ``returns`` per window.
+
+    Both matter: a busy account soon returns a popular title even at a low rate.
+    """
     counts = materialize(
-        lines.unpivot(["qty", "ext"], fields, "field", "value")
+        lines.unpivot([DAY, "qty", "ext"], fields, "field", "value")
         .groupBy("field", "value")
         .agg(
             F.count_if(F.expr("qty > 0 AND ext > 0")).alias("sales"),
             F.count_if(F.expr("ext < 0")).alias("returns"),
+            F.max(F.datediff(F.lit(until), DAY) + 1).alias("days"),
         ),
         "return-counts",
     )
-    sales, returns = counts.agg(total("sales"), total("returns")).first()
-    average = (returns + 1) / (sales + 1)
+    sales, returns, days = counts.agg(total("sales"), total("returns"), F.max("days")).first()
+    average, windows = (returns + 1) / (sales + 1), (days or 1) / window
     relative = (F.col("returns") / average + _SMOOTHING_SALES) / (F.col("sales") + _SMOOTHING_SALES)
-    return counts.select("field", "value", F.ln(relative).alias("rate"))
+    return counts.withColumns(
+        {"rate": F.ln(relative), "returns": F.log1p(F.col("returns") / windows)}
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ class Sheet:
     """One output file per day, described by SQL expressions over ``rows``.
 
     The sheet shows the rows that meet ``where``. ``fields`` maps each header, in order, to its
-    value, and ``quantity`` is what the manifest sums as a control total. A sheet without ``rows``
-    is always empty.
+    value, and ``quantity`` is what the manifest sums as a control total. If ``rows`` is costly,
+    ``like`` names a cheaper frame of the same rows to take the totals from. A sheet without
+    ``rows`` is always empty.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Sheet:
     quantity: str = "0"
     separator: str = ","
     has_header: bool = True
+    like: DataFrame | None = None
 
     @property
     def header_line(self) -> str:
@@ -70,40 +72,56 @@ def filled_sheets(bundles: Iterable[Bundle]) -> list[Sheet]:
     return [sheet for bundle in bundles for sheet in bundle.sheets if sheet.rows is not None]
 
 
-def sheet_lines(sheets: Iterable[Sheet], render: Callable[[Sheet], Column]) -> list[DataFrame]:
-    """Each source's rows, once per sheet that shows them, so a source is scanned only once.
+def sheet_lines(
+    sheets: Sequence[Sheet], render: Callable[[Sheet], Column], *keep: str
+) -> DataFrame:
+    """Every sheet row as a rendered ``line``, with its day, ``sheet`` and two sort keys."""
 
-    Adds ``sheet``, the sort keys ``major`` and ``minor``, ``quantity`` and the rendered ``line``.
-    """
-    by_source: dict[int, list[Sheet]] = defaultdict(list)
-    for sheet in sheets:
-        by_source[id(sheet.rows)].append(sheet)
-    return [_fan_out(same_source, render) for same_source in by_source.values()]
-
-
-def _fan_out(sheets: Sequence[Sheet], render: Callable[[Sheet], Column]) -> DataFrame:
-    def per_sheet(value: Callable[[Sheet], str]) -> Column:
-        cases = " ".join(f"WHEN '{sheet.name}' THEN bigint({value(sheet)})" for sheet in sheets)
-        return F.expr(f"CASE sheet {cases} END")
-
-    shown_in = ", ".join(f"if({sheet.where}, '{sheet.name}', NULL)" for sheet in sheets)
-    lines = [F.when(F.expr(f"sheet = '{sheet.name}'"), render(sheet)) for sheet in sheets]
-    return (
-        sheets[0]
-        .rows.where(" OR ".join(f"({sheet.where})" for sheet in sheets))
-        .selectExpr("*", f"explode(array({shown_in})) AS sheet")
-        .where("sheet IS NOT NULL")
-        .withColumns(
-            {
-                "major": per_sheet(lambda sheet: sheet.order[0]),
-                "minor": per_sheet(lambda sheet: sheet.order[1]),
-                "quantity": per_sheet(lambda sheet: sheet.quantity),
-                "line": F.coalesce(*lines),
-            }
+    def lines(same_source: Sequence[Sheet]) -> DataFrame:
+        texts = [F.when(F.expr(f"sheet = '{each.name}'"), render(each)) for each in same_source]
+        return _once_per_sheet(same_source).select(
+            DAY, "sheet", *keep,
+            _per_sheet(same_source, lambda sheet: sheet.order[0]).alias("major"),
+            _per_sheet(same_source, lambda sheet: sheet.order[1]).alias("minor"),
+            F.coalesce(*texts).alias("line"),
         )
+
+    return union_all(map(lines, _by_source(sheets)))
+
+
+def sheet_totals(sheets: Sequence[Sheet]) -> DataFrame:
+    """``row_count`` and ``qty_total`` of each sheet on each day on which it has rows."""
+    counted = [sheet if sheet.like is None else replace(sheet, rows=sheet.like) for sheet in sheets]
+    quantities = union_all(
+        _once_per_sheet(same_source).select(
+            DAY, "sheet", _per_sheet(same_source, lambda sheet: sheet.quantity).alias("quantity")
+        )
+        for same_source in _by_source(counted)
+    )
+    return quantities.groupBy(DAY, "sheet").agg(
+        F.count("*").alias("row_count"), F.sum("quantity").alias("qty_total")
     )
 
 
+def _by_source(sheets: Iterable[Sheet]) -> list[list[Sheet]]:
+    groups: dict[int, list[Sheet]] = defaultdict(list)
+    for sheet in sheets:
+        groups[id(sheet.rows)].append(sheet)
+    return list(groups.values())
+
+
+def _once_per_sheet(sheets: Sequence[Sheet]) -> DataFrame:
+    """Repeat each row of a shared source for the sheets that show it, so one scan serves all."""
+    shown = sheets[0].rows.where(" OR ".join(f"({sheet.where})" for sheet in sheets))
+    names = ", ".join(f"if({sheet.where}, '{sheet.name}', NULL)" for sheet in sheets)
+    return shown.selectExpr("*", f"explode(array({names})) AS sheet").where("sheet IS NOT NULL")
+
+
+def _per_sheet(sheets: Sequence[Sheet], number: Callable[[Sheet], str]) -> Column:
+    cases = " ".join(f"WHEN '{sheet.name}' THEN bigint({number(sheet)})" for sheet in sheets)
+    return F.expr(f"CASE sheet {cases} END")
+
+
 def stack_sheets(bundle: Bundle) -> DataFrame:
     """A bundle as one text table; in each row the other sheets' columns are null."""
 
@@ -126,9 +144,7 @@ def list_sheet_rows(bundles: Iterable[Bundle]) -> DataFrame:
         return F.expr(f"array_join(array({', '.join(sheet.cells())}), '|', '')")
 
     keys, order = [DAY, "sheet"], ["major", "minor"]
-    sources = sheet_lines(filled_sheets(bundles), row_text)
-    rows = union_all(lines.select(*keys, *order, "row_pos", "line") for lines in sources)
-    blocks = []
+    rows, blocks = sheet_lines(filled_sheets(bundles), row_text, "row_pos"), []
     if find_hot_groups(rows, keys):
         rows, blocks = range_blocks(rows, [*keys, *order])
     return with_preceding(rows, keys, order, blocks, before=(F.sum, F.lit(1))).selectExpr(

@@ -23,6 +23,7 @@ from daybook.workspace import materialize
 ARCHIVE = "archive"
 DELIVERIES = "deliveries"
 QUARANTINE = "quarantine"
+# Spelled as the tools that read this file expect it.
 SCRUBBED_FILE = "IPS_DALY.txt"
 
 Days = Sequence[date] | None

@@ -150,7 +150,7 @@ def _transform(
         partial(release.replace, INVENTORY, gather(inventory, DAY), days, folders=[DAY]),
     )
     return [
-        documents.numbered_feed(numbered),
+        documents.numbered_feed(numbered, orders),
         *nightly_upload_bundles(lines),
         *warehouse_bundles(lines, inventory, stock, lookups.on_hand, rules),
         *reports,

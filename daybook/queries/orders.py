@@ -37,7 +37,7 @@ def number_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the numbered feed; each line's number within its order and its order's daily id."""
     orders = read_table(spark, folder, "order_feed")
     numbered = number_lines(orders)
-    publish([documents.numbered_feed(numbered)], orders)
+    publish([documents.numbered_feed(numbered, orders)], orders)
     return numbered.select("row_pos", DAY, "ordnum", "line_num", "order_id")
 
 

@@ -14,7 +14,7 @@ from daybook.schemas import DAY
 from daybook.sinks.folder import OutputFolder
 from daybook.sources.lookups import Lookups
 from daybook.sources.published import verify_files
-from daybook.sources.tables import read_feeds, read_table
+from daybook.sources.tables import read_table
 from daybook.workspace import materialize
 
 _ADJUSTMENT_COLUMNS = (
@@ -33,8 +33,9 @@ def _movement_reports(spark: SparkSession, folder: str, *names: str) -> DataFram
 
 
 def _publish_flagged(spark: SparkSession, folder: str, out: OutputFolder) -> DataFrame:
-    orders, movements, _ = read_feeds(spark, folder)
-    return publish_reports(orders, movements, Lookups.from_tables(spark, folder), out)
+    feeds = (read_table(spark, folder, name) for name in ("order_feed", "movement_feed"))
+    lookups = Lookups.from_tables(spark, folder, "item_master", "report_flags")
+    return publish_reports(*feeds, lookups, out)
 
 
 def cycle_count_reports(spark: SparkSession, folder: str) -> DataFrame:

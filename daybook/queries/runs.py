@@ -26,7 +26,7 @@ def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def manual_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every loaded day that has all three feeds; one row per day and output."""
-    lookups = Lookups.from_tables(spark, folder)
+    lookups = Lookups.from_tables(spark, folder, "account_crossref", "on_hand")
     manifest = rerun_days(*read_feeds(spark, folder), lookups, scratch_output(spark))
     name = F.col("sheet").alias("output_name")
     return manifest.select(DAY, name, "column_count", "row_count", "qty_total")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from daybook.concurrency import concurrently
 from daybook.filesystem import Location
-from daybook.frames import collect_bounded, local_frame, union_all
+from daybook.frames import collect_bounded, local_frame
 from daybook.functions.text import join_fields
-from daybook.operators.sheets import Bundle, Sheet, filled_sheets, sheet_lines
+from daybook.operators.sheets import Bundle, Sheet, filled_sheets, sheet_lines, sheet_totals
 from daybook.operators.skew import fair_share
 from daybook.schemas import DAY
 from daybook.sinks.folder import Release
@@ -49,14 +49,13 @@ def publish_bundles(release: Release, bundles: Sequence[Bundle], days: Sequence[
     The sheets of all bundles and days go out in a single write. Their rows must lie within
     ``days``.
     """
-    sources = sheet_lines(filled_sheets(bundles), _line)
-    lines = [source.selectExpr(*_LINE_ORDER, "quantity") for source in sources]
-    entries = list(_manifest_entries(release, bundles, days, _control_totals(lines)))
+    sheets = filled_sheets(bundles)
+    entries = list(_manifest_entries(release, bundles, days, _control_totals(sheets)))
     manifest = local_frame(release.spark, entries, MANIFEST_SCHEMA)
     parts = [(bundle.name, day) for bundle in bundles for day in days]
     concurrently(
         release.spark,
-        lambda: _write_files(release, lines, entries),
+        lambda: _write_files(release, sheets, entries),
         lambda: release.replace(MANIFEST, manifest, parts, key=("bundle", DAY)),
     )
     return manifest
@@ -68,23 +67,23 @@ def _line(sheet: Sheet) -> Column:
     return F.expr(cells[0]) if len(cells) == 1 else join_fields(cells, sheet.separator)
 
 
-def _control_totals(lines: Sequence[DataFrame]) -> dict[tuple[date, str], tuple[int, int]]:
-    if not lines:
-        return {}
-    totals = union_all(lines).groupBy(_FILE).agg(F.count("*"), F.sum("quantity"))
-    return {(day, sheet): (rows, qty) for day, sheet, rows, qty in collect_bounded(totals, "files")}
+def _control_totals(sheets: Sequence[Sheet]) -> dict[tuple[date, str], tuple[int, int]]:
+    totals = collect_bounded(sheet_totals(sheets), "files") if sheets else []
+    return {(day, sheet): (rows, qty) for day, sheet, rows, qty in totals}
 
 
-def _write_files(release: Release, lines: Sequence[DataFrame], entries: Sequence[Row]) -> None:
+def _write_files(release: Release, sheets: Sequence[Sheet], entries: Sequence[Row]) -> None:
     if not entries:
         return
     headed = [file for file in entries if file.has_header]
-    headers = local_frame(
+    lines = local_frame(
         release.spark,
         [(file[DAY], file.sheet, None, None, file.header_line) for file in headed],
         f"{DAY} date, sheet string, major bigint, minor bigint, line string",
     )
-    ordered = _spread(union_all([headers, *lines]), entries).sortWithinPartitions(_LINE_ORDER)
+    if sheets:
+        lines = lines.unionByName(sheet_lines(sheets, _line))
+    ordered = _spread(lines, entries).sortWithinPartitions(_LINE_ORDER)
     writer = ordered.select(*_FILE, "line").write.options(**_NO_CHECKSUM_FILES).partitionBy(_FILE)
     writer.text(f"{release.root}/files/release={release.id}")
     for file in entries:

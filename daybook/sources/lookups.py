@@ -29,8 +29,9 @@ class Lookups:
     report_flags: DataFrame | None = None
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> Lookups:
-        return cls(**{name: read_table(spark, folder, name) for name in LOOKUP_SCHEMAS})
+    def from_tables(cls, spark: SparkSession, folder: str, *names: str) -> Lookups:
+        """The named lookups, or all four, from a folder of Parquet tables."""
+        return cls(**{name: read_table(spark, folder, name) for name in names or LOOKUP_SCHEMAS})
 
     @classmethod
     def from_sources(cls, spark: SparkSession, sources: Mapping[str, Source]) -> Lookups:

@@ -85,6 +85,13 @@ def test_return_risk(spark, folder, orders):
     assert_same_scores(scored, score_return_risk(without_late_returns), "row_pos", "risk")
 
 
+def test_return_risk_on_enough_sales_to_judge_it(spark, data_dir):
+    orders = read_table(spark, data_dir / "sf0.1", "order_feed")
+    closed = score_return_risk(orders).where(~in_last_days(orders, 28)).toPandas()
+    assert closed.returned.sum() >= 1000
+    assert area_under_curve(closed.risk, closed.returned) >= 0.78
+
+
 def test_segments(spark, folder):
     segmented = sales.segment_accounts(spark, folder)
     assert_facts(segmented.drop("segment"), folder, "account_habits")
