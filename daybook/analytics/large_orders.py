@@ -80,9 +80,9 @@ class LargeOrders:
         starts = first_rows(self._partners(), ["order_no"], ["other_isbn"], self._chunk_titles)
         smallest = self._members.groupBy("isbn").agg(F.min("order_no").alias("order_no"))
         probes = self._titles.where(F.col("orders") >= self._ranking.min_shared)
+        probes = spread_for_fan_out(probes.join(smallest, "isbn"), "isbn")
         return self._ranking.best(
-            spread_for_fan_out(probes.join(smallest, "isbn"), "isbn")
-            .join(materialize(starts, "order-starts"), "order_no")
+            join_lookup(probes, materialize(starts, "starts"), "order_no", "inner", "isbn")
             .where("isbn != other_isbn")
             .select(*PAIR, _shared_at_most().alias("shared_orders"))
         )

@@ -30,7 +30,7 @@ def first_rows(
 ) -> DataFrame:
     """Each group's first ``count`` rows, numbered in the column ``place``.
 
-    This needs no blocks: Spark applies the limit to every partition before the shuffle.
+    This needs no blocks: Spark applies a limit of up to 1,000 to each partition before the shuffle.
     """
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(keys).orderBy(order)))
     return numbered.where(F.col(place) <= count)

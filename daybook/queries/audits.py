@@ -26,22 +26,34 @@ def _crossref(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every received line went, with control totals per day."""
+    """Where every received line went, with control totals per day.
+
+    A day's rows add up to its whole feed, which shows that nothing went missing on the way.
+    """
     return postings.reconcile_order_feed(_orders(spark, folder))
 
 
 def headerless_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Upload details that go out without a header row."""
+    """Upload details that go out without a header row.
+
+    The import cannot attach such details to a customer, so someone has to enter them by hand.
+    """
     return postings.documents_without_header(_orders(spark, folder))
 
 
 def document_control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the distributor's amount against the one the ledger will compute."""
+    """Per document, the distributor's amount against the one the ledger will compute.
+
+    Only quantity, price and discount are uploaded, so the two can drift apart unnoticed.
+    """
     return postings.control_totals(_orders(spark, folder))
 
 
 def nightly_rerun_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that the nightly export and a rerun would post differently."""
+    """Lines that the nightly export and a rerun would post differently.
+
+    Look at these before redoing a day by hand.
+    """
     return postings.export_differences(classify_lines(_orders(spark, folder)))
 
 
@@ -64,7 +76,10 @@ def check_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Item codes in any feed that the catalogue lacks."""
+    """Item codes in any feed that the catalogue lacks.
+
+    They have no title in the reports and must be set up or corrected before they can be posted.
+    """
     items = read_table(spark, folder, "item_master")
     return feed_quality.uncatalogued_items(*read_feeds(spark, folder), items)
 
@@ -76,37 +91,58 @@ def suggest_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines that were sent again and would be posted again."""
+    """Order lines that were sent again and would be posted again.
+
+    No daily rule removes repeats, so each of these is a candidate for a reversal.
+    """
     return feed_quality.repeated_lines(_orders(spark, folder))
 
 
 def posting_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day, how late lines arrive after their posting date."""
+    """Per day, how late lines arrive after their posting date.
+
+    This tells how long a period must stay open before its figures are final.
+    """
     return feed_quality.posting_delays(_orders(spark, folder))
 
 
 def feed_volume_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and feed, whether the volume looks missing, cut short or doubled."""
+    """Per day and feed, whether the volume looks missing, cut short or doubled.
+
+    A file can pass every format check and still be half a day, or the same day twice.
+    """
     return feed_quality.volume_outliers(*read_feeds(spark, folder))
 
 
 def unrecognised_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Activity, return and stock codes that no rule names."""
+    """Activity, return and stock codes that no rule names.
+
+    Such rows fall through to the defaults, so a misspelt return code is posted as a sale.
+    """
     return feed_quality.unlisted_codes(*read_feeds(spark, folder))
 
 
 def account_remap_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per account, how soundly it is mapped and how much is posted that way."""
+    """Per account, how soundly it is mapped and how much is posted that way.
+
+    Sorted by amount, this is the work list for whoever keeps the cross-reference.
+    """
     return postings.audit_account_mappings(_orders(spark, folder), _crossref(spark, folder))
 
 
 def resolve_account_chains(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each mapping ends if it is followed all the way."""
+    """Where each mapping ends if it is followed all the way.
+
+    The daily remap takes one hop, so a longer chain posts to an outdated account.
+    """
     return account_links.resolve_chains(_crossref(spark, folder))
 
 
 def account_families(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's family of linked accounts, with its size and turnover."""
+    """Each account's family of linked accounts, with its size and turnover.
+
+    One business often orders, receives and pays under several numbers.
+    """
     return account_links.group_families(_orders(spark, folder), _crossref(spark, folder))
 
 

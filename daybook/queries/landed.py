@@ -73,5 +73,8 @@ def check_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each redelivered file differs from the one it supersedes."""
+    """How far each redelivered file differs from the one it supersedes.
+
+    A day whose file changed has to be posted again.
+    """
     return compare_redeliveries(TableLanding.from_tables(spark, folder))

@@ -32,7 +32,10 @@ def monthly_title_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales and credits per ledger customer, with subtotals by country and month."""
+    """Sales and credits per ledger customer, with subtotals by country and month.
+
+    The levels match those at which the ledger is tied out at month end.
+    """
     crossref = read_table(spark, folder, "account_crossref")
     return sales.customer_totals(remap_accounts(_lines(spark, folder), crossref))
 
@@ -43,17 +46,26 @@ def weekly_top_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def returns_to_last_sale(spark: SparkSession, folder: str) -> DataFrame:
-    """Each credit line with the sale it most likely undoes."""
+    """Each credit line with the sale it most likely undoes.
+
+    A return without a sale, or credited at a smaller discount than it was bought at, needs a look.
+    """
     return sales.match_returns_to_sales(_lines(spark, folder))
 
 
 def title_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """All titles classed A, B or C by their share of sales."""
+    """All titles classed A, B or C by their share of sales.
+
+    The class sets how often the warehouse counts a title.
+    """
     return sales.abc_classes(_lines(spark, folder))
 
 
 def titles_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Each title's five most frequent companions on an order."""
+    """Each title's five most frequent companions on an order.
+
+    Keeping companions in one warehouse avoids split shipments.
+    """
     return companion_titles(_orders(spark, folder))
 
 
@@ -69,7 +81,10 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's fastest-moving items, with estimated counts."""
+    """Each month's fastest-moving items, with estimated counts.
+
+    These earn the shelves nearest the dock.
+    """
     return sketches.frequent_items(read_table(spark, folder, "movement_feed"))
 
 
@@ -79,15 +94,24 @@ def forecast_title_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_shortfall_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stocked item's risk of a shortfall in the last week, beside what happened."""
+    """Each stocked item's risk of a shortfall in the last week, beside what happened.
+
+    On current data, the scores say what to transfer before it runs out.
+    """
     return score_shortfall_risk(_orders(spark, folder), read_table(spark, folder, "on_hand"))
 
 
 def predict_return_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recent sale's risk of a return, beside what has happened so far."""
+    """Each recent sale's risk of a return, beside what has happened so far.
+
+    Weighted by amount, the scores size the reserve for credit notes.
+    """
     return score_return_risk(_orders(spark, folder))
 
 
 def segment_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's ordering habits and its segment."""
+    """Each account's ordering habits and its segment.
+
+    Discounts and free copies can then be agreed per segment.
+    """
     return cluster_accounts(_orders(spark, folder))

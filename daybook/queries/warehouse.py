@@ -75,13 +75,19 @@ def warehouse_flow_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_movement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes between snapshots that the movements do not explain."""
+    """Changes between snapshots that the movements do not explain.
+
+    Each row is shrinkage, a miscount or a movement that was never reported.
+    """
     stock = read_table(spark, folder, "stock_feed")
     return inventory.unexplained_stock_changes(stock, read_table(spark, folder, "movement_feed"))
 
 
 def locked_stock_aging(spark: SparkSession, folder: str) -> DataFrame:
-    """How long the stock now locked or in process has been so."""
+    """How long the stock now locked or in process has been so.
+
+    Such copies cannot be sold, so old holds are worth chasing.
+    """
     return inventory.held_stock_ages(read_table(spark, folder, "stock_feed"))
 
 
@@ -97,7 +103,10 @@ def shortfall_transfer_cover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def allocate_on_hand_to_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order lines that the ING stock does not fill."""
+    """The order lines that the ING stock does not fill.
+
+    These are the customers behind each shortfall.
+    """
     lines = classify_lines(read_table(spark, folder, "order_feed"))
     return cover.unfilled_lines(lines, read_table(spark, folder, "on_hand"))
 

@@ -110,14 +110,17 @@ def totals_by_posting_day(orders: DataFrame, close_after_days: int = 7) -> DataF
 def keep_posting_day_totals(
     orders: DataFrame, out: OutputFolder, close_after_days: int = 7
 ) -> None:
-    """Keep ``posting_day_totals`` current.
+    """Add each batch's totals to ``posting_day_totals``, which has one row per calendar day.
 
-    There is no watermark, since no line may be lost for coming late; the state is one row per
-    calendar day.
+    There is no watermark, since no line may be lost for coming late.
     """
 
-    def publish(totals: DataFrame, release: Release) -> None:
+    def publish(batch: DataFrame, release: Release) -> None:
+        totals = totals_by_posting_day(batch, close_after_days)
+        if release.has(POSTING_DAY_TOTALS):
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes[1:]]
+            both = totals.unionByName(release.read(POSTING_DAY_TOTALS))
+            totals = both.groupBy("posted_on").agg(*sums)
         release.overwrite(POSTING_DAY_TOTALS, totals)
 
-    totals = totals_by_posting_day(orders, close_after_days)
-    publish_batches(totals, out, POSTING_DAY_TOTALS, publish, output_mode="complete")
+    publish_batches(orders.select(DAY, "pdate", "qty", "ext"), out, POSTING_DAY_TOTALS, publish)

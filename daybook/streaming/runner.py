@@ -27,11 +27,7 @@ def drain(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
 
 
 def publish_batches(
-    stream: DataFrame,
-    out: OutputFolder,
-    name: str,
-    publish: Callable[[DataFrame, Release], None],
-    output_mode: str = "append",
+    stream: DataFrame, out: OutputFolder, name: str, publish: Callable[[DataFrame, Release], None]
 ) -> None:
     """Call ``publish`` for each new batch, within a release of its own.
 
@@ -41,12 +37,9 @@ def publish_batches(
     note = f"last_batch/{name}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= out.contents().notes.get(note, -1):
-            # Stateful operators upstream commit their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with out.release() as release:
-            publish(batch, release)
-            release.notes[note] = batch_id
-
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(process), out, name)
+        if batch_id > out.contents().notes.get(note, -1):
+            with out.release() as release:
+                publish(batch, release)
+                release.notes[note] = batch_id
+
+    drain(stream.writeStream.foreachBatch(process), out, name)
