@@ -165,9 +165,9 @@ class Commands:
         return not files
 
     def unused(self) -> bool:
-        """List the folders of replaced or unfinished runs."""
-        for folder in published.unused_folders(self._out):
-            print(folder)
+        """List what replaced or unfinished runs have left behind."""
+        for path in published.unused_paths(self._out):
+            print(path)
         return True
 
     @cached_property

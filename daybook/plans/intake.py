@@ -84,7 +84,8 @@ def read_feed(
     With ``strict``, a malformed line then raises ``MalformedFeedError``.
     """
     files, table = landing.chosen(feed, days=days), f"rejected_{feed.name}"
-    parsed, days = parse_lines(landing.lines_of(files), feed), days_of(files)
+    parsed = materialize(parse_lines(landing.lines_of(files), feed), feed.name)
+    days = days_of(files)
     with out.release() as release:
         release.replace(table, malformed(parsed), days)
     if strict:

@@ -32,7 +32,7 @@ from daybook.schemas import DAY
 # The only part of a table that has no key.
 WHOLE = [()]
 
-_STRETCH_ROWS = 32_768
+_STRETCH_ROWS = 16_384
 _TASKS_PER_FOLDER = 8
 
 
@@ -49,6 +49,7 @@ class Contents:
         names = fnmatch.filter(Location(spark, f"{root}/index").names(), "*.json")
         newest = Location(spark, f"{root}/index/{names[-1]}").read_text() if names else "{}"
         index = json.loads(newest)
+        self._older_indexes = [f"{root}/index/{name}" for name in names[:-1]]
         self.number: int = index.get("number", 0)
         self.notes: dict[str, Any] = index.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = index.get("tables", {})
@@ -82,18 +83,19 @@ class Contents:
             rows = rows.where(f"concat_ws('/', release, {', '.join(entry['key'])}) IN ({owned})")
         return rows.selectExpr(schema.names)
 
-    def unused_table_folders(self) -> list[str]:
-        """Folders of replaced or unfinished runs, which a retention job may remove between runs."""
-        return [
-            folder
+    def unused_paths(self) -> list[str]:
+        """Table folders of replaced or unfinished runs, and all index files but the newest."""
+        used = {
+            self._folder(table, release)
+            for table, entry in self._tables.items()
+            for release in entry["releases"]
+        }
+        written = [
+            f"{self.root}/tables/{table}/{name}"
             for table in Location(self.spark, f"{self.root}/tables").names()
             for name in Location(self.spark, f"{self.root}/tables/{table}").names()
-            if (folder := f"{self.root}/tables/{table}/{name}") not in self._used_folders(table)
         ]
-
-    def _used_folders(self, table: str) -> set[str]:
-        releases = self._tables[table]["releases"] if self.has(table) else ()
-        return {self._folder(table, release) for release in releases}
+        return [folder for folder in written if folder not in used] + self._older_indexes
 
     def _entry(self, table: str) -> dict[str, Any]:
         if not self.has(table):

@@ -65,8 +65,8 @@ def verify_files(out: OutputFolder, days: Sequence[date] | None = None) -> DataF
     )
 
 
-def unused_folders(out: OutputFolder) -> list[str]:
-    """Table and file folders that nothing current points to. The jobs never remove them."""
+def unused_paths(out: OutputFolder) -> list[str]:
+    """What nothing current points to, for a retention job to remove between runs."""
     contents = out.contents()
     used = set()
     if contents.has(MANIFEST):
@@ -74,7 +74,7 @@ def unused_folders(out: OutputFolder) -> list[str]:
         used = {row[0] for row in collect_bounded(releases, "releases")}
     written = Location(out.spark, f"{out.root}/files").names()
     files = [f"{out.root}/files/{name}" for name in written if name not in used]
-    return files + contents.unused_table_folders()
+    return files + contents.unused_paths()
 
 
 def _folder(out: OutputFolder, entry: Row) -> str:

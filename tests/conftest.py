@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.driver.memory": "4g",
             # The tests' jobs are too short to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -47,7 +47,7 @@ def test_a_stopped_run_shows_nothing_and_its_folder_is_listed_as_unused(out):
         store(stopped, [(day(), 2, "half done")], [day()])
         raise RuntimeError("stopped")
     assert rows_of(out.read("notes"), "note") == bag([("kept",)])
-    assert published.unused_folders(out) == [f"{out.root}/tables/notes/release={stopped.id}"]
+    assert published.unused_paths(out) == [f"{out.root}/tables/notes/release={stopped.id}"]
 
 
 def test_the_slower_of_two_overlapping_runs_is_refused(spark, out):
@@ -85,7 +85,8 @@ def test_an_emptied_headerless_file_is_still_delivered(out):
     manifest = publish(out, [], [day()], has_header=False)
     assert len(published.sheet_files(out, manifest.first())) == 1
     assert published_text(out, day()) == {"Notes": ""}
-    assert len(published.unused_folders(out)) == 2
+    unused = [path.removeprefix(out.root).split("/")[1] for path in published.unused_paths(out)]
+    assert unused == ["files", "tables", "index"]
 
 
 def test_verification_notices_a_truncated_file(out):
