@@ -134,7 +134,7 @@ def volume_outliers(
     low: float = 0.5,
     high: float = 1.5,
 ) -> DataFrame:
-    """Judge each feed's daily row count against the median of that weekday in earlier weeks."""
+    """Compare each feed's daily row count with the median of that weekday in earlier weeks."""
     volumes = pin(daily_volumes(orders, movements, stock), "business days")
     calendar = volumes.select(F.explode(F.sequence(F.min(DAY), F.max(DAY))).alias(DAY))
     same_weekday = Window.partitionBy("feed", F.weekday(DAY)).orderBy(DAY).rowsBetween(-weeks, -1)

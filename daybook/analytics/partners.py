@@ -26,6 +26,7 @@ class Ranking:
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair from the side of either title."""
     reverse = F.struct(F.col("other_isbn").alias("isbn"), F.col("isbn").alias("other_isbn"))
     return pairs.select(F.inline(F.array(F.struct(PAIR), reverse)), "shared_orders")
 

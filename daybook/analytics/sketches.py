@@ -46,6 +46,7 @@ def combined_reach(summaries: DataFrame, *by: str) -> DataFrame:
 
 
 def reach_by_period(summaries: DataFrame) -> DataFrame:
+    """Each title's reach in every month and over all months."""
     periods = summaries.withColumn("period", _month_and_whole_history(F.col("month")))
     return combined_reach(periods, "period")
 

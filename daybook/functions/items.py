@@ -10,6 +10,7 @@ ITEM_NUMBER_WIDTH = 24
 
 
 def padded_item_number(code: Column | str) -> Column:
+    """A code cut or padded with spaces to the catalogue's width."""
     return F.rpad(code, ITEM_NUMBER_WIDTH, " ")
 
 

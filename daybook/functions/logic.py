@@ -40,4 +40,5 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 
 def money_total(value: Column | str, where: Column | None = None) -> Column:
+    """As ``total``, with the one decimal type in which all amounts are reported."""
     return total(value, where).cast(TOTAL)

@@ -21,6 +21,8 @@ _DECIMALS = 6
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A weight per feature column, and an intercept."""
+
     weights: Mapping[str, float]
     intercept: float = 0.0
 

@@ -14,6 +14,7 @@ _NO_SPREAD = 1e-12
 
 
 def account_habits(orders: DataFrame) -> DataFrame:
+    """Per account: its lines, their mean size, and the shares that are returns or free."""
     lines, ext = F.count("*"), F.col("ext")
     return (
         orders.dropna(subset="billto")

@@ -51,6 +51,7 @@ def daily_volumes(orders: DataFrame, movements: DataFrame, stock: DataFrame) ->
 
 
 def expected_feeds(days: DataFrame) -> DataFrame:
+    """One row per day and feed."""
     return days.select(DAY, F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
 
 
@@ -71,6 +72,7 @@ def required_feeds(days: DataFrame, received: DataFrame) -> DataFrame:
 
 
 def required_feed_findings(required: DataFrame) -> DataFrame:
+    """An error for each missing or empty feed."""
     message = F.format_string("The %s feed is %s", "feed", "status")
     return _findings(required.where("status != 'ok'"), ERROR, "feed", message)
 
@@ -99,6 +101,7 @@ def feed_dates(files: DataFrame, lines: DataFrame, sample: int = DATE_SAMPLE_LIN
 
 
 def feed_date_findings(dates: DataFrame) -> DataFrame:
+    """A warning for each file that starts with stale lines."""
     message = F.format_string(
         "%d of the first %d lines of %s carry another date than the run date",
         "sample_mismatches", "sample_lines", "file_name",
@@ -107,6 +110,7 @@ def feed_date_findings(dates: DataFrame) -> DataFrame:
 
 
 def malformed_findings(rejected: DataFrame, files: DataFrame) -> DataFrame:
+    """An error for each reason for which lines of one of ``files`` were rejected."""
     by_reason = rejected.groupBy("file_id", "reason").count().join(files, "file_id")
     message = F.format_string("Malformed lines in %s: %d with %s", "file_name", "count", "reason")
     return _findings(by_reason, ERROR, "feed", message)
@@ -138,6 +142,7 @@ def report_flag_status(days: DataFrame, flagged: Collection[str], counts: DataFr
 
 
 def report_flag_findings(statuses: DataFrame) -> DataFrame:
+    """Errors for flags that the data belies, and warnings for unknown names."""
     status = F.col("status")
     message = first_label(
         {

@@ -81,6 +81,7 @@ def _header_and_detail(
 
 
 def sales_bundle(lines: DataFrame) -> Bundle:
+    """Sales orders from staged lines, in file order."""
     return _sales_bundle(lines, f"doc_type = '{SALE}'", FILE_ORDER)
 
 
@@ -96,12 +97,14 @@ def _sales_bundle(lines: DataFrame, where: str, order: tuple[str, str]) -> Bundl
 
 
 def review_bundle(lines: DataFrame) -> Bundle:
+    """Orders for the free copies among staged lines, in file order."""
     where = f"doc_type = '{REVIEW_COPY}'"
     layouts = {"RV_Header": ORDER_HEADER, "RV_Detail": REVIEW_DETAIL}
     return Bundle("RV_UPLOAD", _header_and_detail(lines, where, FILE_ORDER, **layouts))
 
 
 def credit_bundle(lines: DataFrame) -> Bundle:
+    """Credit notes from staged lines, in file order."""
     where = f"doc_type = '{CREDIT}'"
     layouts = {"Credit_Debit_Notes": CREDIT_HEADER, "Credit_Debit_Detail": CREDIT_DETAIL}
     return Bundle("CR_UPLOAD", _header_and_detail(lines, where, FILE_ORDER, **layouts))

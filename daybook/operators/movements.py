@@ -22,10 +22,12 @@ def has_source() -> Column:
 
 
 def is_exported(rules: Rules = DEFAULT_RULES) -> Column:
+    """True for a movement out of a selling warehouse."""
     return F.col("fromloc").startswith(rules.exported_location_prefix)
 
 
 def drop_ignored_activity(movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Remove the activities that the ledger does not track; a null activity stays."""
     activity = F.col("acttype")
     return movements.where(activity.isNull() | ~activity.isin(*rules.ignored_activities))
 

@@ -22,6 +22,7 @@ FREE_DISCOUNT = 100
 
 
 def is_adjustment(rules: Rules = DEFAULT_RULES) -> Column:
+    """True for the subtypes that are reported instead of posted."""
     return starts_with_any(F.col("otypesra"), rules.adjustment_prefixes)
 
 

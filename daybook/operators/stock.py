@@ -53,10 +53,12 @@ def at_main_site(stock: DataFrame, states: tuple[str, ...], rules: Rules) -> Dat
 
 
 def locked_stock(stock: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The first eight fields of the main site's locked stock lines, unsummed."""
     return at_main_site(stock, (rules.locked_state,), rules).select("row_pos", DAY, *LOCKED_FIELDS)
 
 
 def in_process_stock(stock: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All fields of the main site's in-process stock lines, unsummed."""
     rows = at_main_site(stock, (rules.in_process_state,), rules)
     return rows.select("row_pos", DAY, *STOCK.fields)
 

@@ -107,6 +107,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def read_line_ledger(out: OutputFolder) -> DataFrame:
+    """One row per ``linekey``; ``corrected`` says that its deliveries differed in quantity."""
     return out.read(LINE_LEDGER).select(
         "linekey", *_LINE_VERSION, "first_seen", "last_seen", "deliveries", "corrected"
     )
@@ -154,6 +155,7 @@ def _stretches(pieces: DataFrame) -> DataFrame:
 
 
 def read_stock_history(out: OutputFolder) -> DataFrame:
+    """One row per stretch; ``valid_to`` is the first snapshot after it, or null while it lasts."""
     return out.read(STOCK_HISTORY).select(
         *POSITION, "valid_from", "valid_to", "qty", "snapshot_count"
     )

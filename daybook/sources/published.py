@@ -18,6 +18,7 @@ from daybook.sinks.folder import OutputFolder
 
 
 def read_manifest(out: OutputFolder, days: Sequence[date] | None = None) -> DataFrame:
+    """One row per published day and sheet, with its layout, control totals and folder."""
     return on_days(out.read(MANIFEST), days)
 
 

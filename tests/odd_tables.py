@@ -85,7 +85,8 @@ def write_odd_tables(spark, folder):
             files.append((file_id, f"in/{file_id}", file_name, datetime.combine(day(4), time())))
             text = feed_text(feed, odd_records(feed, 40, seed=file_id))
             # Deliberately corrupted: another encoding on the first day, a cut-off line on the last.
-            content = text.encode("cp1252" if offset == 0 else "utf-8") + b"cut" * (offset == 3)
+            content = text.encode("cp1252" if offset == 0 else "utf-8", "replace")
+            content += b"cut" if offset == 3 else b""
             lines += [(file_id, line) for line in content.split(b"\n")]
     frames["feed_files"] = table(spark, "feed_files", files)
     spaced = [(3 * position, *line) for position, line in enumerate(lines)]
