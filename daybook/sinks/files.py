@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -83,9 +85,10 @@ def _write_files(release: Release, sheets: Sequence[Sheet], entries: Sequence[Ro
     )
     if sheets:
         lines = lines.unionByName(sheet_lines(sheets, _line))
-    ordered = _spread(lines, entries).sortWithinPartitions(_LINE_ORDER)
-    writer = ordered.select(*_FILE, "line").write.options(**_NO_CHECKSUM_FILES).partitionBy(_FILE)
-    writer.text(f"{release.root}/files/release={release.id}")
+    with _spread(lines, entries) as spread:
+        ordered = spread.sortWithinPartitions(_LINE_ORDER).select(*_FILE, "line")
+        writer = ordered.write.options(**_NO_CHECKSUM_FILES).partitionBy(_FILE)
+        writer.text(f"{release.root}/files/release={release.id}")
     for file in entries:
         if not file.has_header and not file.row_count:
             Location(release.spark, f"{release.root}/{file.path}/part-00000-empty.txt").create()
@@ -117,7 +120,8 @@ def _manifest_entries(
                     )
 
 
-def _spread(lines: DataFrame, entries: Sequence[Row]) -> DataFrame:
+@contextmanager
+def _spread(lines: DataFrame, entries: Sequence[Row]) -> Iterator[DataFrame]:
     """Give each task whole days if all days are small, else consecutive ranges of lines."""
     rows_by_day: Counter[date] = Counter()
     for entry in entries:
@@ -125,5 +129,10 @@ def _spread(lines: DataFrame, entries: Sequence[Row]) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, rows_by_day.total() // _ROWS_PER_TASK)
     if max(rows_by_day.values()) <= fair_share(lines.sparkSession, rows_by_day.total()):
-        return lines.repartition(tasks, DAY)
-    return lines.repartitionByRange(tasks, *_LINE_ORDER)
+        yield lines.repartition(tasks, DAY)
+        return
+    try:
+        # Choosing the ranges takes a pass of its own; keeping its lines saves rendering them twice.
+        yield lines.persist(StorageLevel.DISK_ONLY).repartitionByRange(tasks, *_LINE_ORDER)
+    finally:
+        lines.unpersist()
