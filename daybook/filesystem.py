@@ -62,12 +62,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = b"") -> None:
         """Make a small new file that readers see whole or not at all."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

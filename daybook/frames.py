@@ -46,6 +46,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def business_days(*frames: DataFrame) -> list[date]:
     """The days on which any of the frames has rows, in order."""
     days = union_all(frame.select(DAY) for frame in frames).distinct()

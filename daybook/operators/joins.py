@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import find_hot_groups
+from daybook.frames import unused_name
+from daybook.operators.skew import HotGroups, find_hot_groups
 
 # Parts are hashed to tasks, so they are made several times smaller than a task's share.
 _PARTS_PER_SHARE = 4
@@ -19,7 +20,7 @@ def join_lookup(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    spread_by: str = "row_pos",
+    spread_by: Column | str = "row_pos",
     like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join (also semi or anti) in which no task gets all rows of a hot key.
@@ -38,11 +39,20 @@ def join_lookup(
     # Hot keys are recognised by their hash, which depends on their type.
     lookup = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = _PARTS_PER_SHARE * min(hot.largest // hot.share + 1, tasks)
-    salts = F.when(hot.is_listed, parts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salts, salt = salt_count(hot, tasks), unused_name("_salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def salt_count(hot: HotGroups, tasks: int) -> Column:
+    """Into how many parts a row's key is split. If hot keys are too many to list, all keys are."""
+
+    def parts(size: int) -> int:
+        return _PARTS_PER_SHARE * min(size // hot.share + 1, tasks)
+
+    others = 1 if hot.complete else parts(hot.largest_unlisted)
+    return F.when(hot.is_listed, parts(hot.largest)).otherwise(others)
 
 
 def _bytes(table: DataFrame) -> int:

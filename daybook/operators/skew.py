@@ -31,13 +31,15 @@ class HotGroups:
     """Groups of more than ``share`` rows.
 
     ``is_listed`` is true on the rows of the largest ones, which are all of them if ``complete``.
-    ``span`` bounds the difference between two positions in such a group.
+    No other group has more rows than ``largest_unlisted``. ``span`` bounds the difference between
+    two positions in a hot group.
     """
 
     is_listed: Column
     complete: bool
     share: int
     largest: int
+    largest_unlisted: int
     span: int
 
 
@@ -68,5 +70,6 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], position: str = "0") -
         complete=complete,
         share=share,
         largest=hot[0].size,
+        largest_unlisted=share if complete else hot[-1].size,
         span=int(max(counted.span for counted in hot) if complete else overall.span),
     )
