@@ -66,6 +66,16 @@ def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFr
     return materialize(ranged, "ranges"), [F.col("range_no")]
 
 
+def with_sum_before(
+    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Range-sort the whole table and add the sum of ``value`` over all earlier rows, from 0."""
+    ranged, blocks = range_blocks(rows, order)
+    whole = ranged.withColumn("_whole", F.lit(True))
+    summed = with_preceding(whole, ["_whole"], order, blocks, **{name: (F.sum, value)})
+    return summed.fillna(0, [name]).drop("_whole", "range_no")
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
