@@ -1,4 +1,4 @@
-"""Logistic regression from positive and unlabelled examples (Kiryo et al., NeurIPS 2017)."""
+"""A linear classifier from positive and unlabelled examples (Kiryo et al., NeurIPS 2017)."""
 
 from __future__ import annotations
 
@@ -41,23 +41,23 @@ def fit_non_negative_pu(
     A model that learns the positives by heart drives this difference below zero; whenever it does,
     the step raises the difference again instead of lowering the risk.
 
-    Features are evidence for the positive class, so no weight may be negative.
+    The loss is the sigmoid of the margin, which is bounded, so that sampling noise in the
+    difference cannot be exploited without limit. Features are evidence for the positive class, so
+    no weight may be negative.
     """
     positive = prior * is_positive / is_positive.sum()
     negative = is_unlabelled / is_unlabelled.sum() - positive
     parameters = np.append(np.zeros(features.shape[1]), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, steps + 1):
-        margins = features.times(parameters[:-1]) + parameters[-1]
-        if negative @ np.logaddexp(0, margins) >= 0:
-            slopes = negative * sigmoid(margins) - positive * sigmoid(-margins)
-        else:
-            slopes = -negative * sigmoid(margins)
+        scores = sigmoid(features.times(parameters[:-1]) + parameters[-1])
+        direction = negative - positive if negative @ scores >= 0 else -negative
+        slopes = direction * scores * (1 - scores)
         gradient = np.append(features.transposed().times(slopes) + penalty, slopes.sum())
         # Adam, with a step size that falls to zero.
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
-        parameters -= 0.3 * (1 - step / steps) * direction
+        move = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
+        parameters -= 0.3 * (1 - step / steps) * move
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])

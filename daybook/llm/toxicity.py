@@ -1,7 +1,7 @@
 """A toxicity classifier learned from confirmed toxic documents and unlabelled text.
 
 Moderation yields confirmed cases but no trustworthy list of harmless ones, so no document is ever
-used as a negative example. Spark picks the cue words and counts them; numpy fits the weights.
+used as a negative example. Spark picks the cues and counts them; numpy fits the weights.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.frames import unused_name
 from daybook.llm.batches import (
     from_lists,
     map_batches,
@@ -31,15 +32,19 @@ THRESHOLD = 0.5
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LONGEST_CUE = 64
+# Besides whole words, their starts of these lengths can be cues, which covers inflected forms.
+_STEM_LENGTHS = (4, 5, 6)
 # One use of a cue in so many words gives half of its weight.
-_HALF_WEIGHT_WORDS = 1000
+_HALF_WEIGHT_WORDS = 300
 # Standard deviations by which a cue must be commoner in confirmed cases than in unlabelled text.
-_MIN_SURPRISE = 2.0
+_MIN_SURPRISE = 3.0
+# What a unit of weight costs, in confirmed cases missed.
+_WEIGHT_COST = 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cue words with their weights. A text without any cue scores ``sigmoid(bias)``."""
+    """Words and stems (``idiot*``) with weights. A text without any cue scores ``sigmoid(bias)``."""
 
     cues: tuple[str, ...]
     weights: tuple[float, ...]
@@ -58,7 +63,7 @@ def fit_toxicity(
 
     ``prior`` is the share of toxic documents in ``docs``. The fit uses the whole texts of at most
     ``max_confirmed`` and ``max_unlabelled`` documents, chosen by a hash of their ids, and at most
-    ``max_cues`` words; these bounds also bound what is fetched for numpy.
+    ``max_cues`` cues; these bounds also bound what is fetched for numpy.
 
     Null ids are not learned from, and a repeated id counts once. If there is no confirmed document
     or the prior is 0 or 1, nothing can be learned: with a warning, every text scores the prior.
@@ -77,7 +82,7 @@ def fit_toxicity(
         return [{"positive": batch["is_positive"], "unlabelled": batch["is_unlabelled"], **lists}]
 
     examples = map_batches(
-        sample.select("is_positive", "is_unlabelled", _evidence(cues).alias("evidence")),
+        _with_evidence(sample, cues, "evidence").drop("text"),
         describe,
         "positive boolean, unlabelled boolean, columns array<long>, values array<double>",
     ).toArrow()
@@ -88,7 +93,7 @@ def fit_toxicity(
         examples["positive"].to_numpy(),
         examples["unlabelled"].to_numpy(),
         prior,
-        penalty=0.2 * prior / positives,
+        penalty=_WEIGHT_COST * prior / positives,
     )
     used = np.flatnonzero(weights)
     return ToxicityModel(tuple(cues[at] for at in used), tuple(weights[used].tolist()), bias)
@@ -106,8 +111,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return pa.array(sigmoid(margins))
 
     ship_library(docs.sparkSession)
-    scores = F.arrow_udf(score, "double")(_evidence(model.cues))
-    scored = with_fields(docs, F.struct(scores.alias("score")))
+    evidence = unused_name("evidence", docs)
+    scores = F.struct(F.arrow_udf(score, "double")(evidence).alias("score"))
+    scored = with_fields(_with_evidence(docs, model.cues, evidence), scores).drop(evidence)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -141,9 +147,18 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_of()), F.lit(_WORD), 0)
 
 
+def _with_stems(words: Column) -> Column:
+    def forms(word: Column) -> Column:
+        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
+        return F.array(word, *stems)
+
+    return F.array_compact(F.flatten(F.transform(words, forms)))
+
+
 def _choose_cues(sample: DataFrame, positives: int, unlabelled: int, count: int) -> tuple[str, ...]:
-    """The words that confirmed cases hold most surprisingly often, by a test of two proportions."""
-    uses = sample.withColumn("word", F.explode(F.array_distinct(_words())))
+    """The cues that confirmed cases hold most surprisingly often, by a test of two proportions."""
+    forms = F.array_distinct(_with_stems(F.array_distinct(_words())))
+    uses = sample.withColumn("word", F.explode(forms))
     angle, other_angle = (
         F.asin(F.sqrt(F.count_if(role) / total))
         for role, total in (("is_positive", positives), ("is_unlabelled", unlabelled))
@@ -154,14 +169,17 @@ def _choose_cues(sample: DataFrame, positives: int, unlabelled: int, count: int)
     return tuple(row.word for row in chosen)
 
 
-def _evidence(cues: tuple[str, ...]) -> Column:
-    """A text's number of words and the cues among them, so that the text stays in the JVM."""
+def _with_evidence(docs: DataFrame, cues: tuple[str, ...], name: str) -> DataFrame:
+    """Add each text's number of words and the cues in it, so that the text stays in the JVM."""
+    shortest = min(_STEM_LENGTHS)
+    openings = sorted({cue[:shortest] for cue in cues})
 
     def describe(words: Column) -> Column:
-        found = F.filter(words, lambda word: word.isin(*cues))
+        suspects = F.filter(words, lambda word: word.substr(1, shortest).isin(openings))
+        found = F.filter(_with_stems(suspects), lambda form: form.isin(*cues))
         return F.struct(F.size(words).alias("length"), found.alias("found"))
 
-    return let(_words(), describe)
+    return docs.withColumn(name, F.explode(F.array(let(_words(), describe))))
 
 
 def _features(evidence: pa.StructArray, cues: tuple[str, ...]) -> SparseRows:
