@@ -20,7 +20,7 @@ from daybook.workspace import materialize
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's JSON file and the id that ends a document; see ``Encoder`` for the flag.
+    """A tokenizer's JSON file and the id that ends a document; see ``WordEncoder`` for the flag.
 
     ``folder`` is any path or URI that Spark can read. It defaults to the local folder that the
     environment variable TOKENIZER_DIR names. Executors need no copy of the file.

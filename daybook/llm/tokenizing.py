@@ -3,60 +3,94 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daybook.llm.batches import offsets_of, ranges, split_words
+from daybook.llm.batches import bounded_runs, offsets_of, ranges, split_words
 
-# A worker remembers so many words, which takes under 100 MB.
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 64
+# A worker remembers words of so many bytes in all, which is about a million words.
+_REMEMBERED_BYTES = 12 << 20
+_BYTES_PER_CALL = 2048
+# A rare word of one token, which marks the ends of words that are encoded in one call.
+_SEPARATOR = " ~ "
 
+# The ids of some texts end to end, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-class Encoder:
-    """Encodes texts without special tokens.
 
-    ``word_by_word`` encodes each distinct word only once, which is several times faster. It gives
-    the same ids if the tokenizer drops white space, as word-end BPE and WordPiece do, but not for
-    byte-level BPE, whose tokens begin with a space.
-    """
+class Encoder:
+    """Encodes texts without adding special tokens."""
 
-    def __init__(self, definition: str, word_by_word: bool):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = word_by_word
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        if not self._word_by_word:
-            lists = [self._ids(text) for text in texts.to_pylist()]
-            return np.fromiter(chain(*lists), np.int32), np.fromiter(map(len, lists), np.int64)
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        return self._encode_each(texts.to_pylist())
+
+    def _encode_each(self, texts: list[str]) -> Encoded:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        lists = [np.array(encoding.ids, np.int32) for encoding in encodings]
+        return np.concatenate(lists), np.fromiter(map(len, lists), np.int64)
+
+
+class WordEncoder(Encoder):
+    """Encodes each distinct word only once, which is several times faster.
+
+    The ids are the same if the tokenizer drops white space, as word-end BPE and WordPiece do, but
+    not for byte-level BPE, whose tokens begin with a space.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._separator, _ = self._encode_each([_SEPARATOR])
+        self._words = pa.array([], pa.string())
+        self._ids, self._sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def encode(self, texts: pa.Array) -> Encoded:
         words = split_words(texts)
-        packed = [self._known.get(word) or self._learn(word) for word in words.distinct.to_pylist()]
-        # Frequent words are met early, so the latest are the ones to forget.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        sizes = np.fromiter(map(len, packed), np.int64) // 4
-        places = ranges(offsets_of(sizes)[words.codes], sizes[words.codes])
-        ids = np.frombuffer(b"".join(packed), np.int32)[places]
-        return ids, np.diff(offsets_of(sizes[words.codes])[offsets_of(words.counts)])
+        entries = self._entries(words.distinct.cast(pa.string()))
+        starts = offsets_of(self._sizes)[entries][words.codes]
+        sizes = self._sizes[entries][words.codes]
+        ids = self._ids[ranges(starts, sizes)]
+        self._forget_latest()
+        return ids, np.diff(offsets_of(sizes)[offsets_of(words.counts)])
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each word is remembered, after learning those that were not."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        spelt = new.to_numpy(zero_copy_only=False).tolist()
+        runs = bounded_runs(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+        learned = [(self._ids, self._sizes), *(self._encode_together(spelt[run]) for run in runs)]
+        self._ids, self._sizes = map(np.concatenate, zip(*learned))
+        self._words = pa.concat_arrays([self._words, new])
+        return entries
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_together(self, words: list[str]) -> Encoded:
+        """One call costs half as much as one per word, unless a word holds the separator."""
+        ids, _ = self._encode_each([_SEPARATOR.join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, self._separator, kind="sort"))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _learn(self, word: str) -> bytes:
-        packed = np.array(self._ids(word), np.int32).tobytes()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self._known[word] = packed
-        return packed
+    def _forget_latest(self) -> None:
+        """Frequent words are met early, so the earliest are the ones to keep."""
+        ends = pc.binary_length(self._words).to_numpy().cumsum()
+        kept = np.searchsorted(ends, _REMEMBERED_BYTES, "right")
+        self._words, self._sizes = self._words[:kept], self._sizes[:kept]
+        self._ids = self._ids[: self._sizes.sum()]
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str, word_by_word: bool) -> Encoder:
     """One encoder per Python worker, kept from task to task."""
-    return Encoder(definition, word_by_word)
+    return WordEncoder(definition) if word_by_word else Encoder(definition)
