@@ -62,8 +62,12 @@ def map_batches(
 def over_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column with one value per ``text``, which ``function`` computes slice by slice."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_slices(texts):
+                yield function(texts[rows])
+                # Workers outlive their tasks, and Arrow would keep its peak for them.
+                pa.default_memory_pool().release_unused()
 
     ship_library(docs.sparkSession)
     return F.arrow_udf(apply, returns)(text_of())
