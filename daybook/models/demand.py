@@ -1,19 +1,19 @@
 """How many copies of each title will sell in the coming days.
 
 The forecast is the title's share of all sales times the expected volume. The share is a learned
-blend of its recent and its long-run shares. The volume is the median of recent weeks, so that one
-seasonal peak or doubled day is not projected forward.
+blend of its recent and its long-run shares. The volume is a median of all weeks, in which recent
+ones weigh more, so that one seasonal peak or doubled day is not projected forward.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from statistics import median
+from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import collect_bounded
+from daybook.frames import collect_bounded, pin
 from daybook.functions.logic import total
 from daybook.models.fitting import LinearModel, fit_least_squares, held_out_cutoff
 from daybook.schemas import DAY
@@ -26,12 +26,15 @@ _SIGNALS = {
     "usual_units": ("units", 28),
 }
 _EVEN_BLEND = LinearModel(dict.fromkeys(_SIGNALS, 1 / len(_SIGNALS)))
-_VOLUME_WEEKS = 8
+# Old weeks count less towards the volume, and old periods less in the fit, by this half-life.
+_MEMORY_DAYS = 56
 
 
 def forecast_demand(orders: DataFrame, cutoff: date | None = None, horizon: int = 14) -> DataFrame:
     """Forecast the ``horizon`` days after ``cutoff`` from the rows up to it.
 
+    The blend is fitted on every earlier period of that length.
+
     By default the latest days are held out, and ``actual_units`` shows how the forecast did
     against ``baseline_units``, the period before. Pass the latest day to forecast the future.
     """
@@ -45,15 +48,16 @@ def forecast_demand(orders: DataFrame, cutoff: date | None = None, horizon: int
     known = daily.where(F.col(DAY) <= cutoff)
     volume, line_size = _expected_volume(known, cutoff, horizon)
 
-    earlier = _title_history(known, cutoff - timedelta(days=horizon), horizon)
-    examples = _as_shares(earlier.withColumn("label", F.col("actual_units")), volume, "label")
+    periods = _as_shares(_title_periods(daily, cutoff, horizon), volume)
+    recency = F.pow(0.5, F.col("periods_back") * horizon / _MEMORY_DAYS)
     # Sales vary about in proportion to their level; this keeps best sellers from deciding alone.
-    weight = 1 / (1 + _EVEN_BLEND.value())
-    blend = fit_least_squares(examples.withColumn("weight", weight), _EVEN_BLEND)
+    weight = recency / (1 + _EVEN_BLEND.value())
+    examples = periods.where("periods_back > 0").withColumn("weight", weight)
+    blend = fit_least_squares(examples, _EVEN_BLEND)
 
     # Absolute error is least at the median, which for lumpy sales lies about half a line lower.
     forecast = F.round(F.greatest(blend.value() - line_size / 2, F.lit(0.0)), 3)
-    return _as_shares(_title_history(daily, cutoff, horizon), volume).select(
+    return periods.where("periods_back = 0").select(
         "isbn", "baseline_units", "actual_units", forecast.alias("forecast_units")
     )
 
@@ -64,31 +68,51 @@ def _expected_volume(known: DataFrame, cutoff: date, horizon: int) -> tuple[floa
     if not days:
         return 0.0, 0.0
     by_age = {(cutoff - day).days: units for day, units, _ in days}
-    units = [by_age.get(age, 0) for age in range(min(max(by_age) + 1, 7 * _VOLUME_WEEKS))]
-    weeks = [units[start : start + 7] for start in range(0, len(units) - 6, 7)] or [units]
-    per_day = median(sum(week) / len(week) for week in weeks)
-    return per_day * horizon, sum(by_age.values()) / sum(lines for _, _, lines in days)
-
+    units = [by_age.get(age, 0) for age in range(max(by_age) + 1)]
+    weeks = {age: units[age : age + 7] for age in range(0, max(len(units) - 6, 1), 7)}
+    levels, weights = zip(
+        *sorted((sum(week) / len(week), 0.5 ** (age / _MEMORY_DAYS)) for age, week in weeks.items())
+    )
+    middle = sum(reached < sum(weights) / 2 for reached in accumulate(weights))
+    return levels[middle] * horizon, sum(by_age.values()) / sum(lines for _, _, lines in days)
 
-def _title_history(daily: DataFrame, origin: date, horizon: int) -> DataFrame:
-    """Per title sold by ``origin``: its signals then, and its sales just before and just after."""
-    age = F.datediff(F.lit(origin), DAY)
 
-    def faded(measure: str, half_life: int) -> Column:
-        return total(F.col(measure) * F.pow(0.5, age / half_life), age >= 0)
+def _title_periods(daily: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Per title and period since its first sale: its signals then, and its sales before and after.
 
-    titles = daily.groupBy("isbn").agg(
-        *(faded(*signal).alias(name) for name, signal in _SIGNALS.items()),
-        total("units", age.between(0, horizon - 1)).alias("baseline_units"),
-        total("units", age.between(-horizon, -1)).alias("actual_units"),
-        F.bool_or(age >= 0).alias("sold_before"),
+    A row stands at the end of the period that lies ``periods_back`` before the cutoff.
+    """
+    age, period, origin = F.datediff(F.lit(cutoff), DAY), F.col("period"), F.col("periods_back")
+    within = (
+        F.sum(F.col(measure) * F.pow(0.5, F.pmod(age, horizon) / half_life)).alias(name)
+        for name, (measure, half_life) in _SIGNALS.items()
+    )
+    gap = (period - origin) * horizon
+    faded = (
+        total(F.col(name) * F.pow(0.5, gap / half_life), period >= origin).alias(name)
+        for name, (_, half_life) in _SIGNALS.items()
+    )
+    # A title has one row per day at most, and both aggregations share this one shuffle.
+    titles = (
+        daily.where(age >= -horizon)
+        .repartition("isbn")
+        .groupBy("isbn", F.floor(age / horizon).alias("period"))
+        .agg(F.sum("units").alias("units"), *within)
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), period + 1)))
+        .groupBy("isbn", "periods_back")
+        .agg(
+            *faded,
+            total("units", period == origin).alias("baseline_units"),
+            total("units", period == origin - 1).alias("actual_units"),
+            F.bool_or(period >= origin).alias("sold_before"),
+        )
     )
-    return materialize(titles.where("sold_before"), "title-history")
+    return materialize(titles.where("sold_before"), "title-periods")
 
 
-def _as_shares(titles: DataFrame, volume: float, *more_columns: str) -> DataFrame:
-    """Scale each signal so that it adds up to ``volume`` over all titles."""
-    columns = [*_SIGNALS, *more_columns]
-    sums = titles.agg(*map(F.sum, columns)).first()
-    factors = {name: volume / overall if overall else 0.0 for name, overall in zip(columns, sums)}
-    return titles.withColumns({name: F.col(name) * factor for name, factor in factors.items()})
+def _as_shares(periods: DataFrame, volume: float) -> DataFrame:
+    """Scale each signal, and the outcome as ``label``, to add up to ``volume`` in every period."""
+    columns, labelled = [*_SIGNALS, "label"], periods.withColumn("label", F.col("actual_units"))
+    sums = labelled.groupBy("periods_back").agg(*(F.sum(n).alias(f"all_{n}") for n in columns))
+    shares = {n: F.zeroifnull(F.try_divide(F.col(n) * volume, f"all_{n}")) for n in columns}
+    return labelled.join(F.broadcast(pin(sums, "periods")), "periods_back").withColumns(shares)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -19,6 +20,10 @@ from daybook.workspace import materialize
 _DECIMALS = 6
 
 
+class UnfittedModelWarning(UserWarning):
+    """The scores come from preset weights, not from the data."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A weight per feature column, and an intercept."""
@@ -40,22 +45,37 @@ def held_out_cutoff(rows: DataFrame, days: int) -> date:
 
 
 def fit_logistic(examples: DataFrame, prior: LinearModel) -> LinearModel:
-    """Fit the features of ``prior`` to a boolean ``label``; without both outcomes, keep it."""
+    """Fit the features of ``prior`` to a boolean ``label``.
+
+    Without both outcomes no fit exists; ``prior`` is then kept, with a warning.
+    """
     examples = examples.select(*prior.weights, F.col("label").cast("double"))
     examples = materialize(examples, "examples")
     if examples.select("label").distinct().count() < 2:
-        return prior
+        return _unfitted(prior, "the history does not show both outcomes")
     return _fit(LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4), examples, prior)
 
 
 def fit_least_squares(examples: DataFrame, prior: LinearModel) -> LinearModel:
-    """Fit the features of ``prior`` to ``label`` by ``weight``; with too few examples, keep it."""
-    if examples.where("label > 0").count() <= 10 * len(prior.weights):
-        return prior
+    """Fit the features of ``prior`` to ``label`` by ``weight``.
+
+    The ridge penalty gives a fit for even one example. With none, ``prior`` stays, with a warning.
+    """
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if not lowest and not highest:
+        return _unfitted(prior, "there is no outcome but zero to learn from")
+    # The one-pass solver refuses labels that are all alike.
+    solver = "l-bfgs" if lowest == highest else "normal"
     estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
+    estimator.setSolver(solver)
     return _fit(estimator, examples, prior)
 
 
+def _unfitted(prior: LinearModel, reason: str) -> LinearModel:
+    warnings.warn(f"Using preset weights, because {reason}", UnfittedModelWarning, stacklevel=4)
+    return prior
+
+
 def _fit(
     estimator: LogisticRegression | LinearRegression, examples: DataFrame, prior: LinearModel
 ) -> LinearModel:

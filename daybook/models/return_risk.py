@@ -13,7 +13,6 @@ from daybook.operators.joins import join_lookup
 from daybook.schemas import DAY
 from daybook.workspace import materialize
 
-_TRAINING_DAYS = 7
 _HELD_OUT_SALES_DAYS = 7
 
 # An account or title is taken to have had this many sales at the average rate besides its own.
@@ -29,17 +28,20 @@ _PRIOR = LinearModel(
 )
 
 
-def score_return_risk(orders: DataFrame, cutoff: date | None = None, window: int = 28) -> DataFrame:
+def score_return_risk(
+    orders: DataFrame, cutoff: date | None = None, window: int = 28, training_days: int = 7
+) -> DataFrame:
     """Score the sales after ``cutoff`` from their own fields and the rows up to it.
 
-    The model learns from the latest week of sales whose ``window`` had closed by the cutoff, each
-    described by what was known before that week. ``returned`` shows what has happened so far.
+    ``training_days`` bounds the examples: they are the sales of the latest so many days whose
+    ``window`` had closed by the cutoff. Their features count the whole history before those days.
+    ``returned`` shows what has happened so far.
     """
     cutoff = cutoff or held_out_cutoff(orders, window + _HELD_OUT_SALES_DAYS)
     lines = orders.dropna(subset=["billto", "isbn"])
     known = lines.where(F.col(DAY) <= cutoff)
     training_end = cutoff - timedelta(days=window)
-    training_start = training_end - timedelta(days=_TRAINING_DAYS)
+    training_start = training_end - timedelta(days=training_days)
     examples = _described_sales(known, training_start, window).where(F.col(DAY) <= training_end)
     model = fit_logistic(examples, _PRIOR)
     return _described_sales(lines, cutoff, window).select(

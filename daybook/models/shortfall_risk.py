@@ -15,7 +15,6 @@ from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY
 from daybook.workspace import materialize
 
-_TRAINING_PERIODS = 3
 _HALF_LIFE_DAYS = 21
 
 # Used as it stands only while the history is too short to learn from.
@@ -28,15 +27,20 @@ def score_shortfall_risk(
     cutoff: date | None = None,
     horizon: int = 7,
     rules: Rules = DEFAULT_RULES,
+    training_periods: int = 3,
 ) -> DataFrame:
-    """Score the ``horizon`` days after ``cutoff``, learning from the periods that end by then.
+    """Score the ``horizon`` days after ``cutoff``.
+
+    ``training_periods`` bounds the examples: one per item for each of the latest so many periods
+    that end by the cutoff. Their features count the whole history before each period.
 
     By default the latest days are held out and ``went_short`` shows what happened. Pass the
     latest day to score the future.
     """
     cutoff = cutoff or held_out_cutoff(orders, horizon)
     demand = daily_demand(classify_lines(orders, rules))
-    periods = materialize(_item_periods(demand, lowest_stock(on_hand), cutoff, horizon), "periods")
+    periods = _item_periods(demand, lowest_stock(on_hand), cutoff, horizon, training_periods)
+    periods = materialize(periods, "periods")
     model = fit_logistic(periods.where("periods_back > 0"), _PRIOR)
     return periods.where("periods_back = 0").select(
         "isbn", "ingoh", "earlier_short_days",
@@ -45,7 +49,9 @@ def score_shortfall_risk(
     )
 
 
-def _item_periods(demand: DataFrame, stock: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+def _item_periods(
+    demand: DataFrame, stock: DataFrame, cutoff: date, horizon: int, periods: int
+) -> DataFrame:
     """Per item and period, what was known at its start and whether a shortfall followed."""
     age = F.datediff(F.lit(cutoff), DAY) - F.col("periods_back") * horizon
     is_past, is_short = age >= 0, F.col("ips_qty") > F.col("ingoh")
@@ -54,7 +60,7 @@ def _item_periods(demand: DataFrame, stock: DataFrame, cutoff: date, horizon: in
     units = total(weight * F.greatest("ips_qty", F.lit(0)), is_past)
     return (
         stock.join(demand, "isbn", "left")
-        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_PERIODS))))
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(periods))))
         .groupBy("isbn", "ingoh", "periods_back")
         .agg(
             F.count_if(is_past & is_short).alias("earlier_short_days"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.frames import latest_day
 from daybook.models.demand import forecast_demand
+from daybook.models.fitting import UnfittedModelWarning
 from daybook.models.return_risk import score_return_risk
 from daybook.models.segments import cluster_accounts
 from daybook.models.shortfall_risk import score_shortfall_risk
@@ -106,16 +107,28 @@ def test_segments(spark, folder):
     assert distances[np.arange(len(points)), result.segment].sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.filterwarnings("error::daybook.models.fitting.UnfittedModelWarning")
+def test_a_few_old_examples_are_enough_for_a_fit(spark):
+    sales = [{DAY: day(7 * n), "isbn": isbn, "qty": 20 - n} for n in range(18) for isbn in "ab"]
+    orders = feed_frame(spark, ORDERS, [*sales, {DAY: day(10), "isbn": "a", "qty": -1, "ext": -6}])
+    on_hand = table(spark, "on_hand", [("a", 15)])
+    assert forecast_demand(orders, day(120)).count() == 2
+    assert score_return_risk(orders, day(120), training_days=100).isEmpty()
+    assert score_shortfall_risk(orders, on_hand, day(120), training_periods=16).count() == 1
+
+
 def test_a_history_too_short_to_learn_from_still_gives_scores(spark):
     lines = [{"qty": 4}, {"billto": None}, {"isbn": None}, {DAY: day(1), "discount": None}]
     orders = feed_frame(spark, ORDERS, lines)
     on_hand = table(spark, "on_hand", [("101", 1), ("never sold", 50), (None, 1), ("lost", None)])
 
-    (forecast,) = forecast_demand(orders, cutoff=day(1)).collect()
+    with pytest.warns(UnfittedModelWarning):
+        (forecast,) = forecast_demand(orders, cutoff=day(1)).collect()
     assert forecast.actual_units == 0 and forecast.forecast_units > 0
     scored = score_shortfall_risk(orders, on_hand, cutoff=day(0))
     risks = dict(scored.select("isbn", "risk").collect())
     assert len(risks) == 2 and 0 <= risks["never sold"] < risks["101"] <= 1
-    (sale,) = score_return_risk(orders, cutoff=day(0)).collect()
+    with pytest.warns(UnfittedModelWarning):
+        (sale,) = score_return_risk(orders, cutoff=day(0)).collect()
     assert 0 < sale.risk < 1
     assert [account.segment for account in cluster_accounts(orders).collect()] == [0]
