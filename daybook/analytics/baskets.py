@@ -33,19 +33,22 @@ def companion_titles(
     bought = orders.where("qty > 0 AND ext > 0").select(*ORDER_KEY, "isbn").dropna()
     lines = bought.where(~F.col("isbn").isin(*rules.placeholder_isbns)).distinct()
     lines = materialize(lines, "basket-lines")
-    sizes = materialize(lines.groupBy(ORDER_KEY).agg(F.count("*").alias("size")), "basket-sizes")
-    is_large = F.col("size") > small_order_titles
-    order_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    order_count = lines.select(ORDER_KEY).distinct().count()
+    # A title with too few orders can have no partner, so it need not make its orders larger.
+    popularity = lines.groupBy("isbn").count().where(F.col("count") >= min_shared)
+    popularity = materialize(popularity, "title-orders")
+    lines = join_lookup(lines, popularity.drop("count"), "isbn", "left_semi", spread_by="ordnum")
+    lines = materialize(lines, "pairable-lines")
+    sizes = lines.groupBy(ORDER_KEY).agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > small_order_titles), "large-baskets")
 
     ranking = Ranking(top, min_shared)
-    if large_count:
-        large = sizes.where(is_large)
+    if not large.isEmpty():
         pairs = _count_pairs(join_lookup(lines, large, ORDER_KEY, "left_anti", spread_by="isbn"))
         best = LargeOrders(lines, large, ranking, small_order_titles).best_partners(pairs)
     else:
         best = ranking.best(both_ways(_count_pairs(lines)))
 
-    popularity = materialize(lines.groupBy("isbn").count(), "title-orders")
     by_chance = F.col("own").cast("double") * F.col("other")
     best = materialize(best, "best-partners").join(popularity.toDF("isbn", "own"), "isbn")
     partners = popularity.toDF("other_isbn", "other")

@@ -7,12 +7,14 @@ for every order. The search has three steps:
 
 1. Complete the counts of the pairs that small orders brought together, and of a few good guesses.
    That gives each title a list, whose last place sets the bar for any other partner.
-2. Look for partners that could clear the bar, in as few of the title's orders as suffice.
+2. Look for partners that could clear the bar, in as few of either title's orders as suffice.
 3. Count those exactly and merge them into the list.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from daybook.analytics.partners import PAIR, Ranking, both_ways, spread_for_fan_
 from daybook.functions.logic import total
 from daybook.operators.joins import join_lookup
 from daybook.operators.numbering import ORDER_KEY
-from daybook.operators.running import first_rows, hot_group_blocks, range_blocks, with_preceding
+from daybook.operators.running import first_rows, hot_group_blocks, with_preceding, with_sum_before
 from daybook.workspace import materialize
 
 _FOLDED_WORDS = 4
@@ -34,7 +36,8 @@ class LargeOrders:
         numbered = _number_by_size(large)
         self._bound_is_exact = numbered.count() <= 64 * _FOLDED_WORDS
         members = join_lookup(lines, numbered, ORDER_KEY, "inner", spread_by="isbn")
-        self._members = materialize(members.select("isbn", "order_no", "size"), "large-members")
+        members = materialize(members.select("isbn", "order_no"), "large-members")
+        self._members = materialize(_with_orders_left(members), "counted-members")
         self._bitmaps = materialize(_bitmaps(self._members), "bitmaps")
         self._titles = materialize(_folded(self._bitmaps), "large-titles")
         self._others = self._titles.toDF(*(f"other_{column}" for column in self._titles.columns))
@@ -53,31 +56,37 @@ class LargeOrders:
 
     def _add_shared(self, pairs: DataFrame) -> DataFrame:
         """Add the large orders that each pair shares, if need be by walking the rarer bitmap."""
-        pairs = pairs.join(self._titles, "isbn", "left").join(self._others, "other_isbn", "left")
+        bare = materialize(pairs, "pairs")
+        pairs = join_lookup(bare, self._titles, "isbn", spread_by="other_isbn")
+        pairs = join_lookup(pairs, self._others, "other_isbn", spread_by="isbn", like=bare)
         own_is_rarer = F.col("orders") <= F.col("other_orders")
         if self._bound_is_exact:
             in_large = F.when(own_is_rarer.isNotNull(), _shared_at_most()).otherwise(0)
             return pairs.select(*PAIR, (F.col("shared_orders") + in_large).alias("shared_orders"))
         isbn, other = F.col("isbn"), F.col("other_isbn")
         in_large = total(F.expr("bit_count(rare_bits & common_bits)"))
-        return (
-            pairs.withColumn("rare", F.when(own_is_rarer, isbn).when(~own_is_rarer, other))
-            .withColumn("common", F.when(own_is_rarer, other).otherwise(isbn))
-            .join(self._bitmaps.toDF("rare", "word", "rare_bits"), "rare", "left")
-            .join(self._bitmaps.toDF("common", "word", "common_bits"), ["common", "word"], "left")
-            .groupBy(PAIR)
-            .agg((F.max("shared_orders") + in_large).alias("shared_orders"))
-        )
-
+        rare = F.when(own_is_rarer, isbn).when(~own_is_rarer, other).alias("rare")
+        common = F.when(own_is_rarer, other).otherwise(isbn).alias("common")
+        pairs = materialize(pairs.select(*PAIR, "shared_orders", rare, common), "pairs")
+        rare_words = self._bitmaps.toDF("rare", "word", "rare_bits")
+        common_words = self._bitmaps.toDF("common", "word", "common_bits")
+        words = join_lookup(pairs, rare_words, "rare", spread_by=F.struct(PAIR))
+        words = join_lookup(words, common_words, ["common", "word"], spread_by=F.struct(PAIR))
+        return words.groupBy(PAIR).agg((F.max("shared_orders") + in_large).alias("shared_orders"))
+
+    @cached_property
     def _partners(self) -> DataFrame:
         """The members worth trying: titles in the very same orders tie, so the first few do."""
         twins = ["other_digest", "other_folded"]
         first = first_rows(self._others, twins, ["other_isbn"], self._ranking.top + 1, "twin")
-        return self._members.withColumnRenamed("isbn", "other_isbn").join(first, "other_isbn")
+        members = self._members.withColumnsRenamed({"isbn": "other_isbn", "left": "other_left"})
+        first = materialize(first.drop("twin", "other_digest"), "first-twins")
+        partners = join_lookup(members, first, "other_isbn", "inner", spread_by="order_no")
+        return materialize(partners, "partners")
 
     def _guesses(self) -> DataFrame:
         """Likely partners from the start of each title's smallest order, to set the bar high."""
-        starts = first_rows(self._partners(), ["order_no"], ["other_isbn"], self._chunk_titles)
+        starts = first_rows(self._partners, ["order_no"], ["other_isbn"], self._chunk_titles)
         smallest = self._members.groupBy("isbn").agg(F.min("order_no").alias("order_no"))
         probes = self._titles.where(F.col("orders") >= self._ranking.min_shared)
         probes = spread_for_fan_out(probes.join(smallest, "isbn"), "isbn")
@@ -88,14 +97,22 @@ class LargeOrders:
         )
 
     def _challengers(self, known: DataFrame) -> DataFrame:
-        """Every pair that could displace a title's last partner. Orders are searched in chunks."""
-        chunks, chunk = F.ceil(F.col("size") / self._chunk_titles), ["order_no", "chunk"]
-        every_chunk = F.explode(F.sequence(F.lit(0), chunks - 1))
-        probes = self._probes(known).withColumn("chunk", every_chunk).drop("size")
-        partners = self._partners().withColumn("chunk", F.pmod(F.xxhash64("other_isbn"), chunks))
+        """Every pair that could displace a title's last partner.
+
+        Two titles that share k orders both have k orders ``left`` at the first of them. An order's
+        titles are cut into chunks by how many they have left, and a probe skips the chunks that
+        have too few.
+        """
+        chunk, order = ["order_no", "chunk"], ["order_no", "other_left", "other_isbn"]
+        ranked = with_sum_before(self._partners, order, F.lit(1), "n")
+        partners = ranked.withColumn("chunk", F.expr(f"n div {self._chunk_titles}"))
+        partners = materialize(partners.drop("n"), "partner-chunks")
+        chunks = partners.groupBy(chunk).agg(F.max("other_left").alias("most_left"))
+        probes = spread_for_fan_out(self._probes(known), "isbn", "order_no")
+        probes = join_lookup(probes, materialize(chunks, "chunks"), "order_no", "inner", "isbn")
         loses_ties = F.expr("int((other_isbn >= last_partner) IS TRUE)")
         return (
-            spread_for_fan_out(probes, *chunk)
+            spread_for_fan_out(probes.where("most_left >= needed"), *chunk)
             .join(partners, chunk)
             .where(_shared_at_most() >= F.col("needed") + loses_ties)
             .where("isbn != other_isbn")
@@ -106,29 +123,30 @@ class LargeOrders:
     def _probes(self, known: DataFrame) -> DataFrame:
         """The large orders in which each title must look for new partners.
 
-        A newcomer has to share at least as many orders as the last partner on the list. If it
-        needs k of a title's n large orders, it is in one of any n - k + 1, so the smallest do.
+        A newcomer has to share at least as many orders as the last partner on the list.
         """
         last_place = known.where(F.col("pair_rank") == self._ranking.top).selectExpr(
             "isbn", "shared_orders AS needed", "other_isbn AS last_partner"
         )
-        bars = self._titles.join(last_place, "isbn", "left")
+        bars = self._titles.drop("digest").join(last_place, "isbn", "left")
         undecided = bars.fillna(self._ranking.min_shared, ["needed"]).where("orders >= needed")
-        return with_preceding(
-            self._members.join(undecided, "isbn"),
-            ["isbn"],
-            ["order_no"],
-            hot_group_blocks(self._members, ["isbn"], ["order_no"]),
-            smaller=(F.sum, F.lit(1)),
-        ).where("zeroifnull(smaller) <= orders - needed")
+        undecided = materialize(undecided, "undecided-titles")
+        probes = join_lookup(self._members, undecided, "isbn", "inner", spread_by="order_no")
+        return probes.where("left >= needed")
 
 
 def _number_by_size(orders: DataFrame) -> DataFrame:
     """Add ``order_no``, from 0 for the smallest order, without gaps."""
-    order = ["size", *ORDER_KEY]
-    ranged, blocks = range_blocks(orders.withColumn("large", F.lit(True)), order)
-    numbered = with_preceding(ranged, ["large"], order, blocks, order_no=(F.sum, F.lit(1)))
-    return materialize(numbered.fillna(0, ["order_no"]), "large-orders")
+    numbered = with_sum_before(orders, ["size", *ORDER_KEY], F.lit(1), "order_no")
+    return materialize(numbered, "large-orders")
+
+
+def _with_orders_left(members: DataFrame) -> DataFrame:
+    """Add ``left``: how many of the title's large orders there are from this one upwards."""
+    members = members.withColumn("from_last", -F.col("order_no"))
+    blocks = hot_group_blocks(members, ["isbn"], ["from_last"])
+    counted = with_preceding(members, ["isbn"], ["from_last"], blocks, larger=(F.sum, F.lit(1)))
+    return counted.selectExpr("isbn", "order_no", "zeroifnull(larger) + 1 AS left")
 
 
 def _bitmaps(members: DataFrame) -> DataFrame:
