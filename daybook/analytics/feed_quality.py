@@ -98,13 +98,14 @@ def repeated_lines(orders: DataFrame) -> DataFrame:
 def posting_delays(orders: DataFrame, percentiles: Sequence[int] = (95, 99)) -> DataFrame:
     """Per day, how many days after their posting date the lines came, with exact percentiles.
 
-    Lines are first counted by date text, so each spelling is read once and the percentiles come
-    from a short histogram.
+    Lines are counted by date text, so that each spelling is read once, and then by delay, so that
+    the percentiles come from a histogram that no amount of junk text can lengthen.
     """
     histogram = (
         orders.groupBy(DAY, date_text("pdate").alias("text"))
         .count()
-        .withColumn("delay", F.datediff(DAY, posting_date("text")))
+        .groupBy(DAY, F.datediff(DAY, posting_date("text")).alias("delay"))
+        .agg(F.sum("count").alias("count"))
     )
     delay, day = F.col("delay"), Window.partitionBy(DAY)
     readable = F.sum(F.when(delay.isNotNull(), F.col("count")))
