@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def suggest_corrections(unknown: DataFrame, items: DataFrame) -> DataFrame:
+def suggest_corrections(unknown: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per uncatalogued ``item_code`` and catalogue item one ``slip`` away from it.
 
     A code that differs only in hyphens, spaces or leading zeros is a matter of ``spelling``. If
     its check digit fails, a ``wrong_digit`` or two ``swapped_digits`` are tried as well; a code
     that passes is taken to be a new title. Candidates are generated and looked up, so the two
     lists are never crossed.
+
+    ``suggestion_rank`` 1 names the item to take. An item comes first if the code was ordered under
+    its title (``title_agrees``), then if only the spelling differs. The code ``is_ambiguous`` if
+    that leaves several in front; they are ranked by code, and someone has to choose.
     """
     mistyped = F.col("item_code").rlike(r"\A[0-9]{13}\z") & ~F.col("check_digit_ok")
     slips = {
@@ -32,8 +36,23 @@ def suggest_corrections(unknown: DataFrame, items: DataFrame) -> DataFrame:
     catalogue = items.groupBy(F.trim("itemno").alias("suggested_code")).agg(
         F.max("item_desc").alias("title")
     )
-    return candidates.join(catalogue, _bare("candidate") == _bare("suggested_code")).select(
-        "item_code", "suggested_code", "title", "slip", "line_count"
+    ordered_as = orders.selectExpr("trim(isbn) AS item_code", "lower(trim(title)) AS plain_title")
+    ordered_as = ordered_as.distinct().withColumn("title_agrees", F.lit(True))
+    code = Window.partitionBy("item_code")
+    evidence = [F.desc("title_agrees"), F.col("slip") != "spelling"]
+    return (
+        candidates.join(catalogue, _bare("candidate") == _bare("suggested_code"))
+        .withColumn("plain_title", F.lower(F.trim("title")))
+        .join(ordered_as, ["item_code", "plain_title"], "left")
+        .fillna(False, ["title_agrees"])
+        .withColumn("leads", F.rank().over(code.orderBy(evidence)) == 1)
+        .select(
+            "item_code",
+            F.row_number().over(code.orderBy(*evidence, "suggested_code")).alias("suggestion_rank"),
+            "suggested_code", "title", "slip", "title_agrees",
+            (F.count_if("leads").over(code) > 1).alias("is_ambiguous"),
+            "line_count",
+        )
     )
 
 

@@ -27,16 +27,23 @@ def _month_and_whole_history(month: Column) -> Column:
     return F.explode(F.array(month, F.lit(WHOLE_HISTORY)))
 
 
-def reach_summaries(orders: DataFrame) -> DataFrame:
-    """Per month and title, the line count and a HyperLogLog sketch of the addresses shipped to."""
+def daily_reach(orders: DataFrame) -> DataFrame:
+    """Per day and title, the line count and a HyperLogLog sketch of the addresses shipped to."""
     shipped = orders.where("qty > 0").dropna(subset=["isbn", "shipto"])
     # Hashed first, because the sketch would skip an empty text.
     addresses = F.hll_sketch_agg(F.xxhash64("shipto"), _REACH_PRECISION)
-    return shipped.groupBy(month_label(), "isbn").agg(
+    return shipped.groupBy(DAY, "isbn").agg(
         F.count("*").alias("line_count"), addresses.alias("addresses")
     )
 
 
+def monthly_reach(daily: DataFrame) -> DataFrame:
+    """The same per ``month``, from the daily summaries."""
+    return daily.groupBy(month_label(), "isbn").agg(
+        F.sum("line_count").alias("line_count"), F.hll_union_agg("addresses").alias("addresses")
+    )
+
+
 def combined_reach(summaries: DataFrame, *by: str) -> DataFrame:
     """Each title's estimated number of addresses over whichever months ``summaries`` holds."""
     return summaries.groupBy("isbn", *by).agg(

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from daybook.frames import collect_bounded, on_days
 from daybook.operators.checks import ERROR
 from daybook.plans import history, intake, staging
+from daybook.plans.archive import restore_days
+from daybook.plans.loading import import_feeds, load_feeds
 from daybook.plans.nightly import run_nightly
-from daybook.plans.reporting import publish_reports
+from daybook.plans.reporting import publish_reports, republish_reports
 from daybook.plans.rerun import rerun_days, rerun_folder
 from daybook.plans.uploads import export_staged_lines
 from daybook.queries.registry import all_queries
@@ -31,12 +33,15 @@ from daybook.sinks.findings import FINDINGS
 from daybook.sinks.folder import OutputFolder
 from daybook.sources import published
 from daybook.sources.feeds import MalformedFeedError
-from daybook.sources.landing import FolderLanding
+from daybook.sources.landing import FolderLanding, Landing
 from daybook.sources.lookups import Lookups
-from daybook.sources.tables import read_feeds, read_table
+from daybook.sources.tables import Inputs, read_feeds, read_table
 from daybook.streaming import orders, stock
 from daybook.streaming.landed_feeds import run_new_files
-from daybook.streaming.runner import read_stream
+from daybook.streaming.runner import CheckpointMismatchError, read_stream
+
+# Problems that are reported in one line, without a traceback.
+_EXPECTED_PROBLEMS = FileNotFoundError, FileExistsError, MalformedFeedError, CheckpointMismatchError
 
 # Each streamed table and the feed that it follows.
 _STREAMED_FEEDS = {
@@ -59,6 +64,7 @@ class Commands:
         self._out = OutputFolder(spark, arguments.out)
         self._days = getattr(arguments, "days", None)
         self._name = getattr(arguments, "name", None)
+        self._cutoff = getattr(arguments, "cutoff", None)
 
     def nightly(self) -> bool:
         """Run landed days: archive, check, stage, and publish uploads, extracts and reports."""
@@ -80,6 +86,24 @@ class Commands:
             step(self._landing, self._out, self._days)
         return self._report("required_feeds", "feed_dates", "malformed_lines")
 
+    def load(self) -> bool:
+        """Archive and check landed files and store the sound days' feeds, but publish nothing."""
+        load_feeds(self._landing, self._out, self._days)
+        return self._report("required_feeds", "feed_dates", "malformed_lines")
+
+    def import_feeds(self) -> bool:
+        """Take over feeds that were loaded elsewhere into the stored feed tables."""
+        import_feeds(read_feeds(self._spark, self._source), self._out, self._days)
+        return True
+
+    def restore(self) -> bool:
+        """Write archived days to --out as folders of feed files, fit for rerun-files."""
+        restored = restore_days(OutputFolder(self._spark, self._source), self._out.root, self._days)
+        lacking = sorted(collect_bounded(restored.where("status != 'ok'"), "feeds"))
+        for feed in lacking:
+            print(feed[DAY], ERROR, feed.feed, f"The archived feed is {feed.status}", sep="\t")
+        return not lacking
+
     def load_orders(self) -> bool:
         """Replace the delivered days in the stored order history."""
         history.load_landed_orders(self._landing, self._out, self._days)
@@ -106,21 +130,26 @@ class Commands:
         return True
 
     def reports(self) -> bool:
-        """Publish the flagged reports."""
-        feeds = self._table("order_feed"), self._table("movement_feed")
-        publish_reports(*feeds, self._lookups, self._out, self._days, self._rules)
+        """Publish the flagged reports, from the tables of nightly runs if the source has them."""
+        stored, rest = OutputFolder(self._spark, self._source), (self._out, self._days, self._rules)
+        if stored.contents().has(staging.NUMBERED_ORDERS):
+            republish_reports(stored, self._lookups, *rest)
+        else:
+            feeds = self._table("order_feed"), self._table("movement_feed")
+            publish_reports(*feeds, self._lookups, *rest)
         return self._report("report_flags")
 
     def merge_history(self) -> bool:
-        """Merge new days into the order line ledger and the stock history."""
+        """Merge days into the order line ledger and the stock history."""
         history.merge_line_ledger(self._table("order_feed"), self._out, self._days)
         history.merge_stock_history(self._table("stock_feed"), self._out, self._days)
-        return True
+        return self._report("changed_snapshots")
 
     def query(self) -> bool:
         """Run an audit, analysis or model and store its result as a table of that name."""
+        inputs = Inputs(self._source, self._rules, self._lookups.present(), self._cutoff)
         with self._out.release() as release:
-            release.overwrite(self._name, all_queries()[self._name](self._spark, self._source))
+            release.overwrite(self._name, all_queries()[self._name](self._spark, inputs))
         self._out.read(self._name).show()
         return True
 
@@ -157,13 +186,26 @@ class Commands:
         return True
 
     def verify(self) -> bool:
-        """Recount the published sheets and list those that differ from their manifest."""
+        """Read the published sheets back and list those that differ from their manifest."""
         differing = published.verify_files(self._out, self._days).where("NOT agrees")
         files = sorted(collect_bounded(differing, "files"))
         for file in files:
-            print(file[DAY], file.sheet, f"{file.rows_found} of {file.row_count} rows", sep="\t")
+            print(
+                file[DAY], file.sheet, f"{file.rows_found} of {file.row_count} rows",
+                f"quantity {file.qty_found} of {file.qty_total}",
+                f"{file.misshapen_rows} misshapen",
+                "header right" if file.header_ok else "header wrong", sep="\t",
+            )
         return not files
 
+    def compact(self) -> bool:
+        """Gather what streams have appended, and fold merged days into the order line ledger."""
+        with self._out.release() as release:
+            release.compact()
+        if release.has(history.LINE_VERSIONS):
+            history.compact_line_ledger(self._out)
+        return True
+
     def unused(self) -> bool:
         """List what replaced or unfinished runs have left behind."""
         for path in published.unused_paths(self._out):
@@ -171,8 +213,8 @@ class Commands:
         return True
 
     @cached_property
-    def _landing(self) -> FolderLanding:
-        return FolderLanding.from_folder(self._spark, self._source)
+    def _landing(self) -> Landing:
+        return FolderLanding.from_folder(self._spark, self._source).for_run(self._out, self._days)
 
     @cached_property
     def _lookups(self) -> Lookups:
@@ -194,14 +236,16 @@ class Commands:
 # The commands, by what they read.
 _COMMANDS: dict[str | None, tuple[Callable[[Commands], bool], ...]] = {
     "folder of delivered files": (
-        Commands.nightly, Commands.catch_up, Commands.intake, Commands.load_orders,
+        Commands.nightly, Commands.catch_up, Commands.intake, Commands.load, Commands.load_orders,
         Commands.rerun_files,
     ),
-    "folder of loaded feeds": (
+    "output folder of nightly runs, or folder of Parquet feeds": (
         Commands.rerun, Commands.stage, Commands.reports, Commands.merge_history, Commands.query,
+        Commands.import_feeds,
     ),
+    "output folder that holds the archive": (Commands.restore,),
     "folder in which Parquet files of one feed arrive": (Commands.stream,),
-    None: (Commands.uploads, Commands.files, Commands.verify, Commands.unused),
+    None: (Commands.uploads, Commands.files, Commands.verify, Commands.compact, Commands.unused),
 }
 
 
@@ -230,7 +274,10 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("source", help=source)
             command.add_argument("--out", required=True, help="output folder")
             command.add_argument("--settings", type=Path, help="JSON file of lookups and rules")
-            if method not in (Commands.catch_up, Commands.unused, *names):
+            if method is Commands.query:
+                meaning = "the last day that a model learns from"
+                command.add_argument("--cutoff", type=date.fromisoformat, help=meaning)
+            if method not in (Commands.catch_up, Commands.compact, Commands.unused, *names):
                 command.add_argument("--days", type=day_range, help="DAY or FIRST..LAST; else all")
     return parser
 
@@ -239,6 +286,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return 0 if arguments.run(Commands(build_session(), arguments)) else 1
-    except (FileNotFoundError, MalformedFeedError) as problem:
+    except _EXPECTED_PROBLEMS as problem:
         print(f"daybook: {problem}", file=sys.stderr)
         return 1

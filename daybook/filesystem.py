@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from contextlib import closing
 from datetime import datetime, timedelta
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options. On a mounted share Hadoop would put a hidden checksum file beside each file.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _EPOCH = datetime(1970, 1, 1)
 
 
 class FileEntry(NamedTuple):
     folder: str
-    name: str
+    file_name: str
     modified_at: datetime
 
 
+def literal_path(path: str) -> str:
+    """Escape what Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed by a path or URI that Spark can read."""
 
@@ -42,36 +56,39 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def walk(self) -> Iterator[FileEntry]:
-        """Every file below the folder, zero-byte ones too, with its modification time in UTC."""
-        folder = str(self)
-        if not self.exists():
-            raise FileNotFoundError(f"There is no folder {folder}")
-        for status in self._fs.listStatus(self._path):
-            name = status.getPath().getName()
-            if status.isDirectory():
-                yield from Location(self._spark, f"{folder}/{name}").walk()
-            else:
-                age = timedelta(milliseconds=status.getModificationTime())
-                yield FileEntry(folder, name, _EPOCH + age)
+    def files(self, pattern: str = "*") -> Iterator[FileEntry]:
+        """The files below the folder whose names match, empty ones too, with their time in UTC.
+
+        Spark lists the tree, in parallel if it is large, and skips hidden and unfinished files.
+        """
+        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+        listing = self._spark.read.load(literal_path(str(self)), "binaryFile", **options)
+        hadoop_path = self._spark._jvm.org.apache.hadoop.fs.Path
+        for path in map(unquote, listing.inputFiles()):
+            milliseconds = self._fs.getFileStatus(hadoop_path(path)).getModificationTime()
+            yield FileEntry(*path.rsplit("/", 1), _EPOCH + timedelta(milliseconds=milliseconds))
+
+    def head(self, size: int) -> bytes:
+        """The file's first bytes."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create(self, content: str | bytes = b"") -> None:
         """Make a small new file that readers see whole or not at all."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+        draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
-        finally:
-            stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Give a newly written file its final place, which must be free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application exits."""

@@ -15,6 +15,9 @@ from daybook.schemas import DAY
 
 MAX_CONTROL_ROWS = 500_000
 
+# The days that a job is asked for; None stands for all.
+Days = Sequence[date] | None
+
 
 def collect_bounded(rows: DataFrame, what: str, bound: int = MAX_CONTROL_ROWS) -> list[Row]:
     """Fetch a control table, refusing one that is too large to be one."""

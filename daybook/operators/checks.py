@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.frames import union_all
+from daybook.frames import local_frame, union_all
 from daybook.functions.logic import first_label, total
-from daybook.operators.reports import REPORTS
+from daybook.operators.reports import REPORTS, Flags
 from daybook.operators.running import first_rows
 from daybook.schemas import DAY, FEEDS
 
@@ -18,6 +19,8 @@ WARNING = "warning"
 
 DATE_SAMPLE_LINES = 10
 
+FINDING_SCHEMA = f"{DAY} date, severity string, subject string, message string"
+
 # What each lookup is joined on and what it supplies.
 LOOKUP_KEYS_AND_VALUES = {
     "account_crossref": ("billto", "ssacct"),
@@ -116,15 +119,15 @@ def malformed_findings(rejected: DataFrame, files: DataFrame) -> DataFrame:
     return _findings(by_reason, ERROR, "feed", message)
 
 
-def report_flag_status(days: DataFrame, flagged: Collection[str], counts: DataFrame) -> DataFrame:
+def report_flag_status(days: Sequence[date], flags: Flags, counts: DataFrame) -> DataFrame:
     """Compare the flagged names with ``counts``, each report's ``row_count`` per day.
 
     It is an error if a flagged report is empty or if nothing is flagged at all; the latter shows
     as a row with an empty name.
     """
-    names = sorted({*REPORTS, *(flagged or [""])})
-    name = F.col("report_name")
-    is_flagged, has_rows = name.isin(*flagged), F.col("row_count") > 0
+    name, listed = F.col("report_name"), [*REPORTS] if flags.any_flagged else [*REPORTS, ""]
+    names = local_frame(counts.sparkSession, zip(listed), "report_name string")
+    is_flagged, has_rows = name.isin(flags.reports), F.col("row_count") > 0
     statuses = {
         "none_flagged": name == "",
         "unknown": ~name.isin(*REPORTS),
@@ -133,7 +136,8 @@ def report_flag_status(days: DataFrame, flagged: Collection[str], counts: DataFr
         "unflagged_rows": has_rows,
     }
     return (
-        days.select(DAY, F.explode(F.lit(names)).alias("report_name"))
+        names.union(flags.names.where(~name.isin(*REPORTS)))
+        .select(F.explode(F.lit(list(days)).cast("array<date>")).alias(DAY), name)
         .join(counts, [DAY, "report_name"], "left")
         .fillna(0, ["row_count"])
         .withColumn("status", first_label(statuses, "unflagged_empty"))

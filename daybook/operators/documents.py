@@ -144,11 +144,10 @@ def in_process_extract(in_process: DataFrame) -> Bundle:
     return Bundle.of(Sheet("INPRO.TXT", fields, in_process, quantity="qty"))
 
 
-def numbered_feed(numbered: DataFrame, orders: DataFrame) -> Bundle:
-    """All lines of ``orders`` with their two numbers appended."""
+def numbered_feed(numbered: DataFrame) -> Bundle:
+    """All order lines with their two numbers appended."""
     fields = _same_name((*ORDERS.fields, "line_num", "order_id"))
-    sheet = Sheet(NUMBERED_FEED, fields, numbered, separator="\t", has_header=False, like=orders)
-    return Bundle.of(sheet)
+    return Bundle.of(Sheet(NUMBERED_FEED, fields, numbered, separator="\t", has_header=False))
 
 
 def _same_name(headers: tuple[str, ...]) -> dict[str, str]:

@@ -107,10 +107,15 @@ def stage_lines(
     Remapping neither adds nor drops lines, so it can come first and leave the numbering's
     partitions as they are for the write.
     """
-    return (
-        orders.transform(remap_accounts, crossref, rules)
-        .transform(number_lines, rules, like=orders)
-        .transform(classify_lines, rules)
-        .transform(with_posting_fields, rules)
-        .selectExpr(*STAGED_COLUMNS)
-    )
+    return _posted(number_lines(remap_accounts(orders, crossref, rules), rules, like=orders), rules)
+
+
+def stage_numbered_lines(
+    numbered: DataFrame, crossref: DataFrame | None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The same from lines that ``number_lines`` has already numbered."""
+    return _posted(remap_accounts(numbered, crossref, rules), rules)
+
+
+def _posted(lines: DataFrame, rules: Rules) -> DataFrame:
+    return with_posting_fields(classify_lines(lines, rules), rules).selectExpr(*STAGED_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,8 +152,20 @@ def report_bundle(rows: DataFrame, name: str) -> Bundle:
     return Bundle.of(Sheet(name, REPORTS[name], own_rows, quantity="qty"), skip_empty_days=True)
 
 
-def flagged_names(report_flags: DataFrame) -> DataFrame:
-    """Each ``report_name`` that the control table selects, once, whether it is known or not."""
+class Flags(NamedTuple):
+    """Each flagged ``report_name`` once, known or not; the known ones; and whether there is any."""
+
+    names: DataFrame
+    reports: list[str]
+    any_flagged: bool
+
+
+def read_flags(report_flags: DataFrame | None) -> Flags | None:
+    """What the control table selects, or None if there is no control table."""
+    if report_flags is None:
+        return None
     name = F.trim(F.substring("reportname", 1, REPORT_NAME_LENGTH))
     flagged = report_flags.where((F.rtrim("data_flag") == SELECTED_FLAG) & (name != ""))
-    return flagged.select(name.alias("report_name")).distinct()
+    known = F.collect_set(F.when(name.isin(*REPORTS), name))
+    reports, count = flagged.agg(known, F.count("*")).first()
+    return Flags(flagged.select(name.alias("report_name")).distinct(), reports, count > 0)

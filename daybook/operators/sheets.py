@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,7 @@ class Sheet:
     """One output file per day, described by SQL expressions over ``rows``.
 
     The sheet shows the rows that meet ``where``. ``fields`` maps each header, in order, to its
-    value, and ``quantity`` is what the manifest sums as a control total. If ``rows`` is costly,
-    ``like`` names a cheaper frame of the same rows to take the totals from. A sheet without
+    value, and ``quantity`` is what the manifest sums as a control total. A sheet without
     ``rows`` is always empty.
     """
 
@@ -42,12 +41,17 @@ class Sheet:
     quantity: str = "0"
     separator: str = ","
     has_header: bool = True
-    like: DataFrame | None = None
 
     @property
     def header_line(self) -> str:
         return self.separator.join(self.fields)
 
+    @property
+    def quantity_column(self) -> int | None:
+        """The place, from 0, of the field that shows ``quantity``."""
+        values = list(self.fields.values())
+        return values.index(self.quantity) if self.quantity in values else None
+
     def cells(self) -> list[str]:
         """SQL for the text of each field."""
         types = dict(self.rows.dtypes)
@@ -91,12 +95,11 @@ def sheet_lines(
 
 def sheet_totals(sheets: Sequence[Sheet]) -> DataFrame:
     """``row_count`` and ``qty_total`` of each sheet on each day on which it has rows."""
-    counted = [sheet if sheet.like is None else replace(sheet, rows=sheet.like) for sheet in sheets]
     quantities = union_all(
         _once_per_sheet(same_source).select(
             DAY, "sheet", _per_sheet(same_source, lambda sheet: sheet.quantity).alias("quantity")
         )
-        for same_source in _by_source(counted)
+        for same_source in _by_source(sheets)
     )
     return quantities.groupBy(DAY, "sheet").agg(
         F.count("*").alias("row_count"), F.sum("quantity").alias("qty_total")

@@ -43,9 +43,10 @@ def shortfalls(demand: DataFrame, on_hand: DataFrame) -> DataFrame:
 
 
 def lowest_stock(on_hand: DataFrame) -> DataFrame:
-    """One ``ingoh`` per item: the cautious reading of an item listed more than once."""
+    """One ``ingoh`` per item: the lowest that it is listed with, on its latest day if dated."""
     known = on_hand.dropna(subset=["isbn", "ingoh"])
-    return known.groupBy("isbn").agg(F.min("ingoh").alias("ingoh"))
+    lowest = f"max_by(ingoh, struct({DAY}, ~ingoh))" if DAY in on_hand.columns else "min(ingoh)"
+    return known.groupBy("isbn").agg(F.expr(f"{lowest} AS ingoh"))
 
 
 def at_main_site(stock: DataFrame, states: tuple[str, ...], rules: Rules) -> DataFrame:

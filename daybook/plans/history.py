@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.analytics.sketches import reach_summaries
+from daybook.analytics.sketches import daily_reach, monthly_reach
 from daybook.concurrency import concurrently
-from daybook.frames import business_days, collect_bounded, days_of, on_days
-from daybook.functions.dates import week_start
+from daybook.frames import Days, business_days, collect_bounded, days_of, local_frame, on_days
+from daybook.operators.checks import ERROR, FINDING_SCHEMA
 from daybook.operators.stock import POSITION, daily_positions, with_snapshot_numbers
 from daybook.plans.intake import read_feed
 from daybook.schemas import DAY, ORDERS
-from daybook.sinks.folder import OutputFolder, Release, gather
+from daybook.sinks.findings import record_findings
+from daybook.sinks.folder import Contents, OutputFolder, Release, gather
 from daybook.sources.landing import Landing
 from daybook.sources.lookups import Lookups
+from daybook.workspace import scratch_scope
 
 ORDER_HISTORY = "order_history"
+LINE_VERSIONS = "line_versions"
 LINE_LEDGER = "line_ledger"
 STOCK_HISTORY = "stock_history"
+DAILY_REACH = "daily_reach"
 REACH_SUMMARIES = "reach_summaries"
 
-Days = Sequence[date] | None
-
 _LINE_VERSION = ["row_pos", "ordnum", "billto", "isbn", "qty", "ext"]
 
 
@@ -41,15 +43,8 @@ def backfill(
     days = business_days(rows)
     size = max(math.ceil(len(days) / batches), 1)
     for start in range(0, max(len(days), 1), size):
-        merge(rows, out, days[start : start + size])
-
-
-def _claim_new_days(release: Release, table: str, rows: DataFrame, days: Days) -> list[date]:
-    """The days with rows that ``table`` lacks. They count as merged once the release commits."""
-    merged = set(release.notes.get(table, []))
-    new_days = [day for day in business_days(on_days(rows, days)) if day.isoformat() not in merged]
-    release.notes[table] = sorted(merged | {day.isoformat() for day in new_days})
-    return new_days
+        with scratch_scope(out.spark):
+            merge(rows, out, days[start : start + size])
 
 
 def store_order_history(
@@ -65,51 +60,66 @@ def store_order_history(
 
 def load_landed_orders(landing: Landing, out: OutputFolder, days: Days = None) -> None:
     """Replace each delivered day of the order history whole, even if no sound line came."""
-    delivered = days_of(landing.chosen(ORDERS, days=days))
-    store_order_history(read_feed(landing, ORDERS, out, delivered), out, delivered, "landed")
+    landing = landing.for_run(out, days)
+    delivered = days_of(landing.chosen(ORDERS))
+    store_order_history(read_feed(landing, ORDERS, out), out, delivered, "landed")
 
 
 def merge_line_ledger(orders: DataFrame, out: OutputFolder, days: Days = None) -> None:
-    """Merge whole days, in any order, into the table of each ``linekey``'s latest version.
+    """Merge whole days, in any order, into the ledger of each ``linekey``'s latest version.
 
-    The table is partitioned by the week in which a line was first seen. Corrections follow their
-    originals closely, so a daily merge rewrites a few recent weeks and not the whole history.
+    A merge stores its days' own versions and reads nothing of the history. A day that comes again
+    replaces its earlier versions, so a changed day takes effect and an equal one changes nothing.
     """
+    orders = on_days(orders, days)
+    days = business_days(orders)
+    lines = orders.dropna(subset="linekey").selectExpr(
+        DAY, "linekey", *_LINE_VERSION, f"{DAY} AS first_seen", f"{DAY} AS last_seen",
+        "1L AS deliveries", "false AS corrected",
+    )
     with out.release() as release:
-        days = _claim_new_days(release, LINE_LEDGER, orders, days)
-        versions = (
-            on_days(orders, days)
-            .dropna(subset="linekey")
-            .selectExpr(
-                "linekey", *_LINE_VERSION, f"{DAY} AS first_seen", f"{DAY} AS last_seen",
-                "1L AS deliveries", "false AS corrected",
-            )
-        )
-        weeks = {day - timedelta(days=day.weekday()) for day in days}
-        if release.has(LINE_LEDGER):
-            keys = versions.select("linekey").distinct()
-            known = release.read(LINE_LEDGER).join(keys, "linekey", "left_semi")
-            weeks |= {row.week for row in collect_bounded(known.select("week").distinct(), "weeks")}
-            versions = versions.unionByName(release.read(LINE_LEDGER, weeks).drop("week"))
-        merged = gather(_latest_versions(versions), "week")
-        release.replace(LINE_LEDGER, merged, list(weeks), key=["week"], folders=["week"])
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    merged = versions.groupBy("linekey").agg(
+        release.replace(LINE_VERSIONS, _latest_versions(lines, DAY), days)
+        if not set(map(str, days)).isdisjoint(release.notes.get(LINE_LEDGER, ())):
+            del release.notes[LINE_LEDGER]
+
+
+def compact_line_ledger(out: OutputFolder) -> None:
+    """Store the ledger as it stands, so that readers need only add the days merged since.
+
+    If one of these days comes again, readers go by the versions until the next compaction.
+    """
+    with out.release() as release:
+        release.overwrite(LINE_LEDGER, _ledger(release))
+        release.notes[LINE_LEDGER] = list(map(str, release.days(LINE_VERSIONS)))
+
+
+def read_line_ledger(out: OutputFolder) -> DataFrame:
+    """One row per ``linekey``; ``corrected`` says that its deliveries differed in quantity."""
+    return _ledger(out.contents())
+
+
+def _ledger(contents: Contents) -> DataFrame:
+    compacted = set(contents.notes.get(LINE_LEDGER, ()))
+    pending = [day for day in contents.days(LINE_VERSIONS) if str(day) not in compacted]
+    versions = contents.read(LINE_VERSIONS, pending).drop(DAY)
+    if not compacted:
+        return _latest_versions(versions)
+    ledger = contents.read(LINE_LEDGER)
+    touched = ledger.join(versions, "linekey", "left_semi")
+    untouched = ledger.join(versions, "linekey", "left_anti")
+    return untouched.unionByName(_latest_versions(touched.unionByName(versions)))
+
+
+def _latest_versions(versions: DataFrame, *within: str) -> DataFrame:
+    merged = versions.groupBy(*within, "linekey").agg(
         F.max(F.struct("last_seen", *_LINE_VERSION)).alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.sum("deliveries").alias("deliveries"),
         (F.bool_or("corrected") | (F.min("qty") != F.max("qty"))).alias("corrected"),
     )
-    week = week_start("first_seen").alias("week")
-    return merged.select("linekey", "latest.*", "first_seen", "deliveries", "corrected", week)
-
-
-def read_line_ledger(out: OutputFolder) -> DataFrame:
-    """One row per ``linekey``; ``corrected`` says that its deliveries differed in quantity."""
-    return out.read(LINE_LEDGER).select(
-        "linekey", *_LINE_VERSION, "first_seen", "last_seen", "deliveries", "corrected"
+    latest = (f"latest.{column}" for column in _LINE_VERSION)
+    return merged.select(
+        *within, "linekey", *latest, "first_seen", "latest.last_seen", "deliveries", "corrected"
     )
 
 
@@ -117,11 +127,12 @@ def merge_stock_history(stock: DataFrame, out: OutputFolder, days: Days = None)
     """Extend the table of unchanged stretches by later snapshots.
 
     Only stretches that are still open are read and rewritten; closed ones are never touched
-    again. A new day older than the latest merged one is refused.
+    again. So a new day older than the latest merged one is refused, and a merged day that comes
+    again with other stock gets an error finding: the history must then be built anew.
     """
     with out.release() as release:
         latest = max(release.notes.get(STOCK_HISTORY, []), default="")
-        days = _claim_new_days(release, STOCK_HISTORY, stock, days)
+        days = _claim_new_snapshots(release, on_days(stock, days))
         if days and days[0].isoformat() < latest:
             raise ValueError(f"Snapshot {days[0]} is older than {latest}, which is already merged")
         listed = daily_positions(on_days(stock, days).dropna(subset=POSITION))
@@ -138,6 +149,22 @@ def merge_stock_history(stock: DataFrame, out: OutputFolder, days: Days = None)
         release.append(STOCK_HISTORY, _stretches(pieces), ["open", "closed"], ["state"], ["state"])
 
 
+def _claim_new_snapshots(release: Release, stock: DataFrame) -> list[date]:
+    """The days that the history lacks. They count as merged once the release commits."""
+    checksum = F.sum(F.xxhash64(*POSITION, "qty").cast("decimal(38, 0)")).cast("string")
+    offered = dict(collect_bounded(stock.groupBy(DAY).agg(checksum), "business days"))
+    merged = release.notes.get(STOCK_HISTORY, {})
+    changed = [
+        (day, ERROR, STOCK_HISTORY, "The snapshot differs from the one that was merged")
+        for day, content in offered.items()
+        if merged.get(str(day), content) != content
+    ]
+    findings = {"changed_snapshots": local_frame(release.spark, changed, FINDING_SCHEMA)}
+    record_findings(release, findings, list(offered))
+    release.notes[STOCK_HISTORY] = {str(day): content for day, content in offered.items()} | merged
+    return sorted(day for day in offered if str(day) not in merged)
+
+
 def _stretches(pieces: DataFrame) -> DataFrame:
     """Join pieces of consecutive snapshots: along such a run, number minus rank is constant."""
     same_level = Window.partitionBy(*POSITION, "qty").orderBy("snapshot_no")
@@ -162,13 +189,17 @@ def read_stock_history(out: OutputFolder) -> DataFrame:
 
 
 def store_reach_summaries(orders: DataFrame, out: OutputFolder) -> DataFrame:
-    """Replace the summaries of the months in ``orders``, which must hold those months whole.
+    """Add or replace the days of ``orders`` in the monthly summaries; returns all stored months.
 
-    Returns all stored months.
+    A sketch cannot forget a day, so daily ones are kept and their months are merged anew.
     """
-    months = sorted({f"{day:%Y-%m}" for day in business_days(orders)})
+    days = business_days(orders)
+    months = {f"{day:%Y-%m}" for day in days}
     with out.release() as release:
-        release.replace(REACH_SUMMARIES, reach_summaries(orders), months, ["month"], ["month"])
+        release.replace(DAILY_REACH, daily_reach(orders), days)
+        in_months = [day for day in release.days(DAILY_REACH) if f"{day:%Y-%m}" in months]
+        monthly = monthly_reach(release.read(DAILY_REACH, in_months))
+        release.replace(REACH_SUMMARIES, monthly, list(months), ["month"], ["month"])
     return out.read(REACH_SUMMARIES)
 
 

@@ -2,62 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import day_frame, days_of, on_days, pin
-from daybook.functions.logic import first_label
+from daybook.frames import Days, collect_bounded, day_frame, days_of, pin
 from daybook.operators import checks
 from daybook.operators.sheets import Bundle, Sheet
+from daybook.plans.archive import archive_lines, current_files, record_deliveries
 from daybook.schemas import DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, Feed
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder, Release, gather
 from daybook.sources.feeds import malformed, parse_lines, refuse_any, scrub_lines, well_formed
 from daybook.sources.landing import Landing
-from daybook.workspace import materialize
+from daybook.workspace import materialize, scratch_scope
 
-ARCHIVE = "archive"
-DELIVERIES = "deliveries"
 QUARANTINE = "quarantine"
 # Spelled as the tools that read this file expect it.
 SCRUBBED_FILE = "IPS_DALY.txt"
 
-Days = Sequence[date] | None
 
+def run_intake(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
+    """Archive the latest delivery of each feed, for ``days`` or for every day that has one."""
+    landing = landing.for_run(out, days)
+    days = days_of(landing.chosen())
+    with out.release() as release:
+        files = current_files(release, landing, days)
+        return record_deliveries(release, files, archive_lines(release, landing, files), days)
 
-def archive_lines(release: Release, landing: Landing, days: Sequence[date]) -> DataFrame:
-    """Copy the chosen files' lines, byte for byte, to the archive and return them from there."""
-    lines = gather(landing.lines_of(landing.chosen(days=days)), DAY, "feed")
-    release.replace(ARCHIVE, lines, days, folders=[DAY, "feed"])
-    return release.read(ARCHIVE, days)
 
+def archive_backlog(landing: Landing, out: OutputFolder, runs: int) -> None:
+    """Archive a long backlog in several runs, oldest files first; a stop costs at most one run.
 
-def record_deliveries(
-    release: Release, landing: Landing, archived: DataFrame, days: Sequence[date]
-) -> DataFrame:
-    """Store which file stands behind each day's staged names, and its size in the archive."""
-    staged_name = first_label({feed.staged_name: F.col("feed") == feed.name for feed in FEEDS})
-    described = checks.with_file_sizes(landing.chosen(days=days), archived).select(
-        DAY, "feed", "file_id", "file_name",
-        F.date_format(DAY, "MMddyyyy").alias("day_folder"),
-        staged_name.alias("staged_name"),
-        (F.col("deliveries") - 1).alias("superseded"),
-        "line_count", "byte_count",
-    )
-    deliveries = pin(described, "deliveries")
-    release.replace(DELIVERIES, deliveries, days)
-    return deliveries
+    Each run sees only its own files, so those of earlier runs may be cleared away meanwhile.
+    """
+    files = landing.for_run(out).files
+    # As text, since Python would read these zoneless times in the local zone.
+    arrival = F.col("modified_at").cast("string")
+    times = sorted(row[0] for row in collect_bounded(files.select(arrival).distinct(), "files"))
+    size = max(math.ceil(len(times) / runs), 1)
+    for start in range(0, max(len(times), 1), size):
+        own = files.where(arrival.isin(times[start : start + size]))
+        with scratch_scope(out.spark):
+            run_intake(replace(landing, listing=own), out)
 
 
-def run_intake(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
-    """Archive the latest delivery of each feed, for ``days`` or for every day that has one."""
-    days = days_of(landing.chosen(days=days))
-    with out.release() as release:
-        return record_deliveries(release, landing, archive_lines(release, landing, days), days)
+def keep_rejected(release: Release, rejected: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace the quarantined lines of ``files``, and of no other file; returns them as stored."""
+    key = [DAY, "file_id"]
+    parts = [tuple(part) for part in collect_bounded(files.select(key), "landed files")]
+    release.replace(QUARANTINE, gather(rejected, DAY), parts, key, folders=[DAY])
+    return release.read(QUARANTINE, parts)
 
 
 def quarantine_deliveries(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
@@ -65,12 +63,12 @@ def quarantine_deliveries(landing: Landing, out: OutputFolder, days: Days = None
 
     Those of a chosen file also raise an error finding.
     """
-    files = on_days(landing.catalog, days).where("feed IS NOT NULL")
+    landing = landing.for_run(out, days)
+    files = landing.catalog.where("feed IS NOT NULL")
     lines, days = landing.lines_of(files), days_of(files)
     with out.release() as release:
         rejected = malformed(*(parse_lines(lines, feed) for feed in FEEDS))
-        release.replace(QUARANTINE, gather(rejected, DAY), days, folders=[DAY])
-        kept = release.read(QUARANTINE, days)
+        kept = keep_rejected(release, rejected, files)
         findings = checks.malformed_findings(kept, files.where("chosen"))
         record_findings(release, {"malformed_lines": findings}, days)
     return kept.join(F.broadcast(files.select("file_id", "chosen")), "file_id")
@@ -83,7 +81,8 @@ def read_feed(
 
     With ``strict``, a malformed line then raises ``MalformedFeedError``.
     """
-    files, table = landing.chosen(feed, days=days), f"rejected_{feed.name}"
+    landing = landing.for_run(out, days)
+    files, table = landing.chosen(feed), f"rejected_{feed.name}"
     parsed = materialize(parse_lines(landing.lines_of(files), feed), feed.name)
     days = days_of(files)
     with out.release() as release:
@@ -95,8 +94,9 @@ def read_feed(
 
 def check_feeds_arrived(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
     """Check that each day has all three feeds, with content; record an error where it has not."""
+    landing = landing.for_run(out, days)
     days = landing.days() if days is None else days
-    chosen = landing.chosen(days=days)
+    chosen = landing.chosen()
     sized = checks.with_file_sizes(chosen, landing.lines_of(chosen))
     received = sized.select(DAY, "feed", "file_id", "line_count")
     required = pin(checks.required_feeds(day_frame(out.spark, days), received), "feeds")
@@ -107,7 +107,8 @@ def check_feeds_arrived(landing: Landing, out: OutputFolder, days: Days = None)
 
 def check_feeds_current(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
     """Check the dates inside movement and stock files; record a warning for a stale one."""
-    files = landing.chosen(MOVEMENTS, STOCK, days=days)
+    landing = landing.for_run(out, days)
+    files = landing.chosen(MOVEMENTS, STOCK)
     dates = pin(checks.feed_dates(files, landing.lines_of(files)), "deliveries")
     with out.release() as release:
         record_findings(release, {"feed_dates": checks.feed_date_findings(dates)}, days_of(files))
@@ -116,7 +117,8 @@ def check_feeds_current(landing: Landing, out: OutputFolder, days: Days = None)
 
 def write_scrubbed_orders(landing: Landing, out: OutputFolder, days: Days = None) -> DataFrame:
     """Write a UTF-8 copy of each order file for tools that cannot cope with quotes or commas."""
-    files = landing.chosen(ORDERS, days=days)
+    landing = landing.for_run(out, days)
+    files = landing.chosen(ORDERS)
     scrubbed = materialize(scrub_lines(landing.lines_of(files)), "scrubbed")
     sheet = Sheet(SCRUBBED_FILE, {"line": "line_text"}, scrubbed, has_header=False)
     with out.release() as release:

@@ -5,37 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.concurrency import concurrently
-from daybook.frames import day_frame, days_of, local_frame, on_days, pin
-from daybook.operators import checks, documents
+from daybook.frames import local_frame, on_days
+from daybook.operators import documents
 from daybook.operators.movements import stage_movements
 from daybook.operators.numbering import number_lines
-from daybook.operators.order_lines import stage_lines
+from daybook.operators.order_lines import stage_numbered_lines
+from daybook.operators.reports import Flags, read_flags
 from daybook.operators.sheets import Bundle
-from daybook.plans.intake import QUARANTINE, archive_lines, record_deliveries
-from daybook.plans.reporting import flag_findings, read_flags, report_bundles
-from daybook.plans.staging import INVENTORY, ORDER_LINES
+from daybook.plans.loading import DAY_STATUS, PUBLISHED, receive, store_received
+from daybook.plans.reporting import flag_findings, report_bundles
+from daybook.plans.staging import INVENTORY, NUMBERED_ORDERS, ORDER_LINES
 from daybook.plans.uploads import nightly_upload_bundles, warehouse_bundles
 from daybook.rules import DEFAULT_RULES, Rules
-from daybook.schemas import DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, Feed
+from daybook.schemas import DAY
 from daybook.sinks.files import MANIFEST, publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder, Release, gather
-from daybook.sources.feeds import malformed, parse_lines, well_formed
 from daybook.sources.landing import Landing
 from daybook.sources.lookups import Lookups
-from daybook.workspace import materialize
-
-DAY_STATUS = "day_status"
-
-PUBLISHED = "published"
-INCOMPLETE = "incomplete"
-MALFORMED = "malformed"
 
 
 def run_nightly(
@@ -49,8 +41,10 @@ def run_nightly(
 
     Days are independent. One with a missing or empty feed fails as ``incomplete`` and one with a
     malformed line as ``malformed``; a failed day publishes nothing and loses what it had
-    published. Stale dates and empty flagged reports only raise findings.
+    published, but keeps its rows in the feed tables. Stale dates and empty flagged reports only
+    raise findings. A feed whose file has left the landing area is taken from the archive.
     """
+    landing = landing.for_run(out, days)
     days = landing.days() if days is None else days
     with out.release() as release:
         run_days(release, landing, lookups, days, rules)
@@ -61,67 +55,27 @@ def run_days(
     release: Release, landing: Landing, lookups: Lookups, days: Sequence[date], rules: Rules
 ) -> None:
     """Do the nightly work for ``days`` within an open release."""
-    received, flagged = concurrently(
+    received, flags = concurrently(
         release.spark,
-        partial(_receive, release, landing, days),
+        partial(receive, release, landing, days),
         partial(read_flags, lookups.report_flags),
     )
-    sound = [day for day in days if received.statuses[day] == PUBLISHED]
-    feeds = [on_days(rows, sound) for rows in received.feeds]
-    bundles = _transform(release, *feeds, lookups, flagged, days, rules)
-    release.withdraw(MANIFEST, [(bundle.name, day) for bundle in bundles for day in days])
+    sound = received.sound_days
 
-    statuses = local_frame(release.spark, received.statuses.items(), f"{DAY} date, status string")
-    manifest, _, _ = concurrently(
+    def publish() -> None:
+        bundles = _transform(release, *received.feeds, lookups, flags, days, rules)
+        release.withdraw(MANIFEST, [(bundle.name, day) for bundle in bundles for day in days])
+        unmet_flags = flag_findings(publish_bundles(release, bundles, sound), flags, sound)
+        record_findings(release, {**received.findings, "report_flags": unmet_flags}, days)
+
+    verdicts = [(day, received.failures.get(day, PUBLISHED)) for day in days]
+    statuses = local_frame(release.spark, verdicts, f"{DAY} date, status string")
+    concurrently(
         release.spark,
-        partial(publish_bundles, release, bundles, sound),
-        partial(release.replace, QUARANTINE, gather(received.rejected, DAY), days, folders=[DAY]),
+        publish,
+        partial(store_received, release, received),
         partial(release.replace, DAY_STATUS, statuses, days),
     )
-    findings = {**received.findings, "report_flags": flag_findings(manifest, flagged, sound)}
-    record_findings(release, findings, days)
-
-
-class _Received(NamedTuple):
-    """The three typed feeds, their malformed lines, each day's verdict and the checks' findings."""
-
-    feeds: list[DataFrame]
-    rejected: DataFrame
-    statuses: dict[date, str]
-    findings: dict[str, DataFrame]
-
-
-def _receive(release: Release, landing: Landing, days: Sequence[date]) -> _Received:
-    """Archive the chosen files, then parse and check the archived copy."""
-    archived = archive_lines(release, landing, days)
-
-    def parse(feed: Feed) -> DataFrame:
-        return materialize(parse_lines(archived, feed), feed.name)
-
-    def check_arrival() -> DataFrame:
-        deliveries = record_deliveries(release, landing, archived, days)
-        return pin(checks.required_feeds(day_frame(release.spark, days), deliveries), "feeds")
-
-    def check_dates() -> DataFrame:
-        files = landing.chosen(MOVEMENTS, STOCK, days=days)
-        return pin(checks.feed_dates(files, archived.where(F.col("feed") != ORDERS.name)), "feeds")
-
-    *parsed, required, dates = concurrently(
-        release.spark, *(partial(parse, feed) for feed in FEEDS), check_arrival, check_dates
-    )
-    rejected = malformed(*parsed)
-    rejections = pin(checks.malformed_findings(rejected, landing.catalog), "findings")
-    statuses = {
-        **dict.fromkeys(days, PUBLISHED),
-        **dict.fromkeys(days_of(rejections), MALFORMED),
-        **dict.fromkeys(days_of(required.where("NOT day_ready")), INCOMPLETE),
-    }
-    findings = {
-        "required_feeds": checks.required_feed_findings(required),
-        "feed_dates": checks.feed_date_findings(dates),
-        "malformed_lines": rejections,
-    }
-    return _Received([well_formed(lines) for lines in parsed], rejected, statuses, findings)
 
 
 def _transform(
@@ -130,31 +84,33 @@ def _transform(
     movements: DataFrame,
     stock: DataFrame,
     lookups: Lookups,
-    flagged: Sequence[str] | None,
+    flags: Flags | None,
     days: Sequence[date],
     rules: Rules,
 ) -> list[Bundle]:
     """Stage the feeds, which empties those of ``days`` that failed, and lay out the outputs."""
     inventory = stage_movements(movements, rules)
 
-    def stage_orders() -> DataFrame:
-        staged = stage_lines(orders, lookups.account_crossref, rules)
-        release.replace(ORDER_LINES, staged, days, folders=[DAY])
-        return release.read(ORDER_LINES, days)
+    def stored(table: str, rows: DataFrame) -> DataFrame:
+        release.replace(table, rows, days, folders=[DAY])
+        return release.read(table, days)
+
+    def uploads() -> list[Bundle]:
+        numbered = stored(NUMBERED_ORDERS, number_lines(orders, rules))
+        lines = stored(ORDER_LINES, stage_numbered_lines(numbered, lookups.account_crossref, rules))
+        return [
+            documents.numbered_feed(numbered),
+            *nightly_upload_bundles(lines),
+            *warehouse_bundles(lines, inventory, stock, lookups.on_hand, rules),
+        ]
 
-    lines, numbered, reports, _ = concurrently(
+    bundles, reports, _ = concurrently(
         release.spark,
-        stage_orders,
-        partial(number_lines, orders, rules),
-        partial(report_bundles, inventory, orders, lookups.item_master, flagged, rules),
+        uploads,
+        partial(report_bundles, inventory, orders, lookups.item_master, flags, rules),
         partial(release.replace, INVENTORY, gather(inventory, DAY), days, folders=[DAY]),
     )
-    return [
-        documents.numbered_feed(numbered, orders),
-        *nightly_upload_bundles(lines),
-        *warehouse_bundles(lines, inventory, stock, lookups.on_hand, rules),
-        *reports,
-    ]
+    return [*bundles, *reports]
 
 
 def run_summary(out: OutputFolder, days: Sequence[date] | None = None) -> DataFrame:

@@ -2,61 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import business_days, collect_bounded, day_frame, on_days
+from daybook.frames import Days, business_days, days_of, local_frame, on_days, union_all
 from daybook.operators import checks
 from daybook.operators.movements import stage_movements
-from daybook.operators.reports import REPORTS, flagged_names, report_bundle, report_rows
+from daybook.operators.reports import REPORTS, Flags, read_flags, report_bundle, report_rows
 from daybook.operators.sheets import Bundle
+from daybook.plans.loading import DAY_STATUS, PUBLISHED
+from daybook.plans.staging import INVENTORY, NUMBERED_ORDERS
 from daybook.rules import DEFAULT_RULES, Rules
-from daybook.schemas import DAY
+from daybook.schemas import AMOUNT, DAY
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
 from daybook.sinks.folder import OutputFolder
 from daybook.sources.lookups import Lookups
+from daybook.sources.published import read_manifest, read_sheet
 from daybook.workspace import materialize
 
-_MAX_FLAGGED_NAMES = 10_000
-
-
-def read_flags(report_flags: DataFrame | None) -> list[str] | None:
-    """The flagged names, or None if there is no control table."""
-    if report_flags is None:
-        return None
-    names = collect_bounded(flagged_names(report_flags), "flagged reports", _MAX_FLAGGED_NAMES)
-    return [row.report_name for row in names]
+# The columns of all reports together.
+_REPORT_SCHEMA = (
+    f"{DAY} date, report_name string, acttype string, whs string, item_number string, "
+    "title string, qty bigint, ordnum string, otype string, ponumber string, otypesra string, "
+    f"billto string, billtoname string, price {AMOUNT}, ext decimal(19,2), discount {AMOUNT}"
+)
 
 
 def report_bundles(
     inventory: DataFrame,
     orders: DataFrame,
     items: DataFrame | None,
-    flagged: Collection[str] | None,
+    flags: Flags | None,
     rules: Rules,
 ) -> list[Bundle]:
     """A bundle per known report. Those not to be run are empty, which withdraws older copies."""
-    names = [name for name in REPORTS if flagged is None or name in flagged]
+    names = [name for name in REPORTS if flags is None or name in flags.reports]
     if items is None or not names:
         return [Bundle(name) for name in REPORTS]
     rows = materialize(report_rows(inventory, orders, items, names, rules), "reports")
     return [report_bundle(rows, name) if name in names else Bundle(name) for name in REPORTS]
 
 
-def flag_findings(
-    manifest: DataFrame, flagged: Collection[str] | None, days: Sequence[date]
-) -> DataFrame:
+def flag_findings(manifest: DataFrame, flags: Flags | None, days: Sequence[date]) -> DataFrame:
     """Hold the flags against what was published. Without a control table nothing is amiss."""
-    checked_days = day_frame(manifest.sparkSession, [] if flagged is None else days)
+    if flags is None:
+        return local_frame(manifest.sparkSession, [], checks.FINDING_SCHEMA)
     counts = manifest.where(F.col("sheet").isin(*REPORTS)).select(
         DAY, F.col("sheet").alias("report_name"), "row_count"
     )
-    statuses = checks.report_flag_status(checked_days, flagged or (), counts)
-    return checks.report_flag_findings(statuses)
+    return checks.report_flag_findings(checks.report_flag_status(days, flags, counts))
 
 
 def publish_reports(
@@ -64,7 +62,7 @@ def publish_reports(
     movements: DataFrame,
     lookups: Lookups,
     out: OutputFolder,
-    days: Sequence[date] | None = None,
+    days: Days = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the flagged reports for ``days``, by default all days, and return their manifest.
@@ -74,10 +72,54 @@ def publish_reports(
     """
     orders, movements = on_days(orders, days), on_days(movements, days)
     days = business_days(orders, movements) if days is None else days
-    flagged = read_flags(lookups.report_flags)
-    inventory = stage_movements(movements, rules)
-    bundles = report_bundles(inventory, orders, lookups.item_master, flagged, rules)
+    return _publish(stage_movements(movements, rules), orders, lookups, out, days, days, rules)
+
+
+def republish_reports(
+    stored: OutputFolder,
+    lookups: Lookups,
+    out: OutputFolder,
+    days: Days = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The same from the inventory and numbered order lines that nightly runs left in ``stored``.
+
+    This is the job to run after the catalogue or the flags were mended. It reads no feed and
+    changes no stored table. Days that were never run are left alone, and failed ones get no report.
+    """
+    contents = stored.contents()
+    days = [day for day in contents.days(DAY_STATUS) if days is None or day in days]
+    sound = days_of(contents.read(DAY_STATUS, days).where(F.col("status") == PUBLISHED))
+    inventory, orders = (contents.read(table, sound) for table in (INVENTORY, NUMBERED_ORDERS))
+    return _publish(inventory, orders, lookups, out, days, sound, rules)
+
+
+def read_reports(out: OutputFolder, days: Days = None) -> DataFrame:
+    """The rows of all published reports, typed; a column that a report lacks is null."""
+    sheets = read_manifest(out, days).where(F.col("sheet").isin(*REPORTS)).select("sheet")
+    layout = local_frame(out.spark, [], _REPORT_SCHEMA)
+    types = dict(layout.dtypes)
+
+    def typed(name: str) -> DataFrame:
+        shown = REPORTS[name].items()
+        columns = (F.col(header).cast(types[column]).alias(column) for header, column in shown)
+        return read_sheet(out, name, days).select(DAY, F.lit(name).alias("report_name"), *columns)
+
+    return union_all([layout, *(typed(row.sheet) for row in sheets.distinct().collect())])
+
+
+def _publish(
+    inventory: DataFrame,
+    orders: DataFrame,
+    lookups: Lookups,
+    out: OutputFolder,
+    days: Sequence[date],
+    sound_days: Sequence[date],
+    rules: Rules,
+) -> DataFrame:
+    flags = read_flags(lookups.report_flags)
+    bundles = report_bundles(inventory, orders, lookups.item_master, flags, rules)
     with out.release() as release:
         manifest = publish_bundles(release, bundles, days)
-        record_findings(release, {"report_flags": flag_findings(manifest, flagged, days)}, days)
+        record_findings(release, {"report_flags": flag_findings(manifest, flags, sound_days)}, days)
     return manifest

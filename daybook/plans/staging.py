@@ -1,4 +1,4 @@
-"""Jobs that store the two tables from which all uploads and reports are made."""
+"""Jobs that store the tables from which all uploads and reports are made."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY
 from daybook.sinks.folder import OutputFolder, gather
 
+NUMBERED_ORDERS = "numbered_orders"
 ORDER_LINES = "order_lines"
 INVENTORY = "inventory"
 

@@ -15,6 +15,7 @@ from daybook.plans.staging import ORDER_LINES
 from daybook.rules import Rules
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.folder import OutputFolder
+from daybook.workspace import materialize
 
 
 def nightly_upload_bundles(lines: DataFrame) -> list[Bundle]:
@@ -32,7 +33,8 @@ def warehouse_bundles(
     if on_hand is None:
         shortfall = Bundle(documents.SHORTFALL_FILE)
     else:
-        shortfall = documents.shortfall_extract(shortfalls(daily_demand(lines), on_hand))
+        short = materialize(shortfalls(daily_demand(lines), on_hand), "shortfalls")
+        shortfall = documents.shortfall_extract(short)
     return [
         documents.review_bundle(lines),
         *documents.transfer_bundles(transfers(inventory, rules)),

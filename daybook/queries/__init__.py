@@ -1,5 +1,6 @@
 """Every job as one call, ``query(spark, folder) -> DataFrame``, over a folder of Parquet tables.
 
+The folder may also be the output folder of nightly runs, or ``Inputs`` with settings of its own.
 A query that publishes does so to a scratch output folder, which makes it a dry run of the job in
 ``daybook.plans``. Where SQL can state a query's result, that statement is in ``sql/``.
 """

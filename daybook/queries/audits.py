@@ -13,84 +13,86 @@ from daybook.operators.order_lines import classify_lines, stage_lines
 from daybook.schemas import ORDERS
 from daybook.sources.feeds import parse_lines, well_formed
 from daybook.sources.landing import TableLanding
-from daybook.sources.tables import read_feeds, read_table
+from daybook.sources.tables import Folder, read_feeds, read_table, rules_of
 from daybook.workspace import materialize
 
 
-def _orders(spark: SparkSession, folder: str) -> DataFrame:
+def _orders(spark: SparkSession, folder: Folder) -> DataFrame:
     return read_table(spark, folder, "order_feed")
 
 
-def _crossref(spark: SparkSession, folder: str) -> DataFrame:
+def _crossref(spark: SparkSession, folder: Folder) -> DataFrame:
     return read_table(spark, folder, "account_crossref")
 
 
-def order_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def order_feed_reconciliation(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where every received line went, with control totals per day.
 
     A day's rows add up to its whole feed, which shows that nothing went missing on the way.
     """
-    return postings.reconcile_order_feed(_orders(spark, folder))
+    return postings.reconcile_order_feed(_orders(spark, folder), rules_of(folder))
 
 
-def headerless_documents(spark: SparkSession, folder: str) -> DataFrame:
+def headerless_documents(spark: SparkSession, folder: Folder) -> DataFrame:
     """Upload details that go out without a header row.
 
     The import cannot attach such details to a customer, so someone has to enter them by hand.
     """
-    return postings.documents_without_header(_orders(spark, folder))
+    return postings.documents_without_header(_orders(spark, folder), rules_of(folder))
 
 
-def document_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+def document_control_totals(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per document, the distributor's amount against the one the ledger will compute.
 
     Only quantity, price and discount are uploaded, so the two can drift apart unnoticed.
     """
-    return postings.control_totals(_orders(spark, folder))
+    return postings.control_totals(_orders(spark, folder), rules_of(folder))
 
 
-def nightly_rerun_differences(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_rerun_differences(spark: SparkSession, folder: Folder) -> DataFrame:
     """Lines that the nightly export and a rerun would post differently.
 
     Look at these before redoing a day by hand.
     """
-    return postings.export_differences(classify_lines(_orders(spark, folder)))
+    return postings.export_differences(classify_lines(_orders(spark, folder), rules_of(folder)))
 
 
-def redelivery_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def redelivery_corrections(spark: SparkSession, folder: Folder) -> DataFrame:
     """The net bookings that bring each loaded day in line with its newly landed order file."""
     loaded, landing = _orders(spark, folder), TableLanding.from_tables(spark, folder)
     files = landing.chosen(ORDERS, days=business_days(loaded))
     landed = well_formed(parse_lines(landing.lines_of(files), ORDERS))
+    rules = rules_of(folder)
     posted, redelivered = (
-        remap_accounts(classify_lines(orders), _crossref(spark, folder))
+        remap_accounts(classify_lines(orders, rules), _crossref(spark, folder), rules)
         for orders in (on_days(loaded, days_of(files)), landed)
     )
     return postings.posting_changes(posted, redelivered)
 
 
-def check_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+def check_upload_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """Staged lines that would stop at the accounting import, and why."""
-    lines = materialize(stage_lines(_orders(spark, folder), _crossref(spark, folder)), "lines")
+    lines = stage_lines(_orders(spark, folder), _crossref(spark, folder), rules_of(folder))
+    lines = materialize(lines, "lines")
     return postings.upload_problems(lines, read_table(spark, folder, "item_master"))
 
 
-def unknown_items(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_items(spark: SparkSession, folder: Folder) -> DataFrame:
     """Item codes in any feed that the catalogue lacks.
 
     They have no title in the reports and must be set up or corrected before they can be posted.
     """
     items = read_table(spark, folder, "item_master")
-    return feed_quality.uncatalogued_items(*read_feeds(spark, folder), items)
+    return feed_quality.uncatalogued_items(*read_feeds(spark, folder), items, rules_of(folder))
 
 
-def suggest_item_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_item_corrections(spark: SparkSession, folder: Folder) -> DataFrame:
     """The catalogue items that unknown codes were probably meant to be."""
     items = read_table(spark, folder, "item_master")
-    return suggest_corrections(unknown_items(spark, folder), items)
+    return suggest_corrections(unknown_items(spark, folder), items, _orders(spark, folder))
 
 
-def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
+def double_posted_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """Order lines that were sent again and would be posted again.
 
     No daily rule removes repeats, so each of these is a candidate for a reversal.
@@ -98,7 +100,7 @@ def double_posted_lines(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.repeated_lines(_orders(spark, folder))
 
 
-def posting_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+def posting_delay_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per day, how late lines arrive after their posting date.
 
     This tells how long a period must stay open before its figures are final.
@@ -106,7 +108,7 @@ def posting_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.posting_delays(_orders(spark, folder))
 
 
-def feed_volume_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def feed_volume_outliers(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per day and feed, whether the volume looks missing, cut short or doubled.
 
     A file can pass every format check and still be half a day, or the same day twice.
@@ -114,23 +116,24 @@ def feed_volume_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality.volume_outliers(*read_feeds(spark, folder))
 
 
-def unrecognised_codes(spark: SparkSession, folder: str) -> DataFrame:
+def unrecognised_codes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Activity, return and stock codes that no rule names.
 
     Such rows fall through to the defaults, so a misspelt return code is posted as a sale.
     """
-    return feed_quality.unlisted_codes(*read_feeds(spark, folder))
+    return feed_quality.unlisted_codes(*read_feeds(spark, folder), rules=rules_of(folder))
 
 
-def account_remap_audit(spark: SparkSession, folder: str) -> DataFrame:
+def account_remap_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per account, how soundly it is mapped and how much is posted that way.
 
     Sorted by amount, this is the work list for whoever keeps the cross-reference.
     """
-    return postings.audit_account_mappings(_orders(spark, folder), _crossref(spark, folder))
+    orders, crossref = _orders(spark, folder), _crossref(spark, folder)
+    return postings.audit_account_mappings(orders, crossref, rules_of(folder))
 
 
-def resolve_account_chains(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_account_chains(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where each mapping ends if it is followed all the way.
 
     The daily remap takes one hop, so a longer chain posts to an outdated account.
@@ -138,14 +141,15 @@ def resolve_account_chains(spark: SparkSession, folder: str) -> DataFrame:
     return account_links.resolve_chains(_crossref(spark, folder))
 
 
-def account_families(spark: SparkSession, folder: str) -> DataFrame:
+def account_families(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each account's family of linked accounts, with its size and turnover.
 
     One business often orders, receives and pays under several numbers.
     """
-    return account_links.group_families(_orders(spark, folder), _crossref(spark, folder))
+    orders, crossref = _orders(spark, folder), _crossref(spark, folder)
+    return account_links.group_families(orders, crossref, rules_of(folder))
 
 
-def suggest_account_matches(spark: SparkSession, folder: str) -> DataFrame:
+def suggest_account_matches(spark: SparkSession, folder: Folder) -> DataFrame:
     """Proposed mappings for unmapped accounts that look like mapped ones."""
-    return suggest_mappings(_orders(spark, folder), _crossref(spark, folder))
+    return suggest_mappings(_orders(spark, folder), _crossref(spark, folder), rules_of(folder))

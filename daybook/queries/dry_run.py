@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.frames import business_days
 from daybook.operators.sheets import Bundle
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.folder import OutputFolder
@@ -20,4 +19,4 @@ def scratch_output(spark: SparkSession) -> OutputFolder:
 def publish(bundles: Sequence[Bundle], feed: DataFrame) -> DataFrame:
     """Write the bundles for every day of ``feed`` and return their manifest."""
     with scratch_output(feed.sparkSession).release() as release:
-        return publish_bundles(release, bundles, business_days(feed))
+        return publish_bundles(release, bundles, feed)

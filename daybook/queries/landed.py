@@ -6,42 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.analytics.feed_quality import compare_redeliveries
 from daybook.plans import intake
+from daybook.plans.archive import read_restored, restore_days
 from daybook.queries.dry_run import scratch_output
 from daybook.schemas import DAY, MOVEMENTS, ORDERS, STOCK
 from daybook.sources.catalog import catalog_files
 from daybook.sources.feeds import decode_lines
 from daybook.sources.landing import TableLanding
-from daybook.sources.tables import read_table
+from daybook.sources.tables import Folder, read_table
+from daybook.workspace import scratch_path
 
+_ARCHIVE_RUNS = 2
 
-def catalog_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def catalog_feed_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each file's feed and business day, and whether it is the delivery that counts."""
     catalog = catalog_files(read_table(spark, folder, "feed_files"))
     return catalog.select("file_id", "file_name", "feed", DAY, "chosen")
 
 
-def feed_intake(spark: SparkSession, folder: str) -> DataFrame:
+def feed_intake(spark: SparkSession, folder: Folder) -> DataFrame:
     """Archive the chosen deliveries; one row for each, with its staged name and size."""
     return intake.run_intake(TableLanding.from_tables(spark, folder), scratch_output(spark))
 
 
-def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
+def restore_archived_feeds(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Archive the landed files in several runs, then restore all days from the archive alone.
+
+    The result is each line of the restored files, in hexadecimal.
+    """
+    archive, target = scratch_output(spark), scratch_path(spark, "restored")
+    intake.archive_backlog(TableLanding.from_tables(spark, folder), archive, _ARCHIVE_RUNS)
+    lines = read_restored(target, restore_days(archive, target))
+    return lines.selectExpr("*", "hex(raw_line) AS line_hex").drop("raw_line")
+
+
+def read_order_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The well-formed lines of the chosen order files, typed."""
     return intake.read_feed(TableLanding.from_tables(spark, folder), ORDERS, scratch_output(spark))
 
 
-def read_movement_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_movement_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The well-formed lines of the chosen movement files, typed."""
     landing = TableLanding.from_tables(spark, folder)
     return intake.read_feed(landing, MOVEMENTS, scratch_output(spark))
 
 
-def read_stock_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_stock_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The well-formed lines of the chosen stock snapshots, typed."""
     return intake.read_feed(TableLanding.from_tables(spark, folder), STOCK, scratch_output(spark))
 
 
-def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_feed_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """The malformed lines of all deliveries, each with the first reason that applies."""
     landing = TableLanding.from_tables(spark, folder)
     return intake.quarantine_deliveries(landing, scratch_output(spark)).select(
@@ -49,30 +64,30 @@ def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repair_feed_encoding(spark: SparkSession, folder: str) -> DataFrame:
+def repair_feed_encoding(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every landed line as text, by its file's encoding and by replacing bad bytes."""
     return decode_lines(read_table(spark, folder, "feed_lines")).drop("raw_line")
 
 
-def scrub_order_files(spark: SparkSession, folder: str) -> DataFrame:
+def scrub_order_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The chosen order files' lines, decoded and without quotes, apostrophes or commas."""
     landing = TableLanding.from_tables(spark, folder)
     return intake.write_scrubbed_orders(landing, scratch_output(spark))
 
 
-def check_required_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def check_required_feeds(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each feed of each day arrived and has content."""
     landing = TableLanding.from_tables(spark, folder)
     return intake.check_feeds_arrived(landing, scratch_output(spark))
 
 
-def check_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
+def check_feed_dates(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each movement and stock file carries its run date."""
     landing = TableLanding.from_tables(spark, folder)
     return intake.check_feeds_current(landing, scratch_output(spark)).drop("file_name")
 
 
-def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+def redelivery_changes(spark: SparkSession, folder: Folder) -> DataFrame:
     """How far each redelivered file differs from the one it supersedes.
 
     A day whose file changed has to be posted again.

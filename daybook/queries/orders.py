@@ -16,70 +16,71 @@ from daybook.plans.uploads import export_staged_lines
 from daybook.queries.dry_run import publish, scratch_output
 from daybook.rules import CREDIT, REVIEW_COPY, SALE
 from daybook.schemas import DAY
-from daybook.sources.tables import read_table
+from daybook.sources.tables import Folder, read_table, rules_of
 from daybook.workspace import materialize
 
 
-def _orders_and_crossref(spark: SparkSession, folder: str) -> list[DataFrame]:
+def _orders_and_crossref(spark: SparkSession, folder: Folder) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in ("order_feed", "account_crossref")]
 
 
 def _export(
-    spark: SparkSession, folder: str, doc_type: str, lay_out: Callable[[DataFrame], Bundle]
+    spark: SparkSession, folder: Folder, doc_type: str, lay_out: Callable[[DataFrame], Bundle]
 ) -> tuple[Bundle, DataFrame]:
     """Stage the lines of one class and publish their bundle; returns it and its manifest."""
     orders, crossref = _orders_and_crossref(spark, folder)
-    bundle = lay_out(materialize(stage_lines(orders, crossref).where(is_class(doc_type)), "lines"))
+    lines = stage_lines(orders, crossref, rules_of(folder)).where(is_class(doc_type))
+    bundle = lay_out(materialize(lines, "lines"))
     return bundle, publish([bundle], orders)
 
 
-def number_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def number_order_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the numbered feed; each line's number within its order and its order's daily id."""
     orders = read_table(spark, folder, "order_feed")
-    numbered = number_lines(orders)
-    publish([documents.numbered_feed(numbered, orders)], orders)
+    numbered = materialize(number_lines(orders, rules_of(folder)), "numbered")
+    publish([documents.numbered_feed(numbered)], numbered)
     return numbered.select("row_pos", DAY, "ordnum", "line_num", "order_id")
 
 
-def classify_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def classify_order_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """The posted lines with their class and warehouse."""
-    return classify_lines(read_table(spark, folder, "order_feed")).select(
+    return classify_lines(read_table(spark, folder, "order_feed"), rules_of(folder)).select(
         "row_pos", DAY, "doc_type", "otype", "isbn", "qty", "ext", "price", "discount", "whs"
     )
 
 
-def remap_billing_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def remap_billing_accounts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ledger customer of every order line."""
-    remapped = remap_accounts(*_orders_and_crossref(spark, folder))
+    remapped = remap_accounts(*_orders_and_crossref(spark, folder), rules=rules_of(folder))
     return remapped.select("row_pos", "billto", "lookup_account", "customer", "crossref")
 
 
-def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stage_order_lines(spark: SparkSession, folder: Folder) -> DataFrame:
     """Store the staged order lines and read them back."""
     out = scratch_output(spark)
-    store_order_lines(*_orders_and_crossref(spark, folder), out)
+    store_order_lines(*_orders_and_crossref(spark, folder), out, rules=rules_of(folder))
     return out.read(ORDER_LINES)
 
 
-def sales_order_export(spark: SparkSession, folder: str) -> DataFrame:
+def sales_order_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the sales order bundle; the rows of its header and detail sheets."""
     bundle, _ = _export(spark, folder, SALE, documents.sales_bundle)
     return stack_sheets(bundle)
 
 
-def credit_note_export(spark: SparkSession, folder: str) -> DataFrame:
+def credit_note_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the credit note bundle; the rows of its header and detail sheets."""
     bundle, _ = _export(spark, folder, CREDIT, documents.credit_bundle)
     return stack_sheets(bundle)
 
 
-def review_copy_export(spark: SparkSession, folder: str) -> DataFrame:
+def review_copy_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the review copy bundle; the rows of its header and detail sheets."""
     bundle, _ = _export(spark, folder, REVIEW_COPY, documents.review_bundle)
     return stack_sheets(bundle)
 
 
-def credit_bundle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def credit_bundle_manifest(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the seven-sheet credit bundle; its manifest."""
     _, manifest = _export(spark, folder, CREDIT, documents.nightly_credit_bundle)
     return manifest.select(
@@ -87,8 +88,8 @@ def credit_bundle_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nightly_accounting_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_accounting_uploads(spark: SparkSession, folder: Folder) -> DataFrame:
     """Stage the order lines and export the stored table; every sheet row with its place."""
     out = scratch_output(spark)
-    store_order_lines(*_orders_and_crossref(spark, folder), out)
+    store_order_lines(*_orders_and_crossref(spark, folder), out, rules=rules_of(folder))
     return list_sheet_rows(export_staged_lines(out))

@@ -8,8 +8,9 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.queries import audits, landed, orders, reports, runs, sales, warehouse
+from daybook.sources.tables import Folder
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Folder], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.frames import business_days, day_frame
+from daybook.frames import business_days
 from daybook.operators import reports
 from daybook.operators.checks import report_flag_status
 from daybook.operators.movements import stage_movements
-from daybook.plans.reporting import publish_reports, read_flags
+from daybook.plans.nightly import run_nightly
+from daybook.plans.reporting import publish_reports, read_reports, republish_reports
 from daybook.queries.dry_run import publish, scratch_output
 from daybook.schemas import DAY
 from daybook.sinks.folder import OutputFolder
+from daybook.sources.landing import TableLanding
 from daybook.sources.lookups import Lookups
 from daybook.sources.published import verify_files
-from daybook.sources.tables import read_table
+from daybook.sources.tables import Folder, read_table, rules_of
 from daybook.workspace import materialize
 
 _ADJUSTMENT_COLUMNS = (
@@ -23,51 +25,52 @@ _ADJUSTMENT_COLUMNS = (
 )
 
 
-def _movement_reports(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+def _movement_reports(spark: SparkSession, folder: Folder, *names: str) -> DataFrame:
     movements = read_table(spark, folder, "movement_feed")
     items = read_table(spark, folder, "item_master")
-    rows = reports.movement_report_rows(stage_movements(movements), items, names)
+    inventory = stage_movements(movements, rules_of(folder))
+    rows = reports.movement_report_rows(inventory, items, names, rules_of(folder))
     rows = materialize(rows, "reports")
     publish([reports.report_bundle(rows, name) for name in names], movements)
     return rows
 
 
-def _publish_flagged(spark: SparkSession, folder: str, out: OutputFolder) -> DataFrame:
+def _publish_flagged(spark: SparkSession, folder: Folder, out: OutputFolder) -> DataFrame:
     feeds = (read_table(spark, folder, name) for name in ("order_feed", "movement_feed"))
     lookups = Lookups.from_tables(spark, folder, "item_master", "report_flags")
-    return publish_reports(*feeds, lookups, out)
+    return publish_reports(*feeds, lookups, out, rules=rules_of(folder))
 
 
-def cycle_count_reports(spark: SparkSession, folder: str) -> DataFrame:
+def cycle_count_reports(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the cycle count reports of the IPS and ING warehouses; their rows."""
     rows = _movement_reports(spark, folder, "INV_ADJ_CC_IPS", "INV_ADJ_CC_ING")
     return rows.selectExpr(*_ADJUSTMENT_COLUMNS)
 
 
-def on_hand_adjustment_reports(spark: SparkSession, folder: str) -> DataFrame:
+def on_hand_adjustment_reports(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the on-hand adjustment reports of the IPS and ING warehouses; their rows."""
     rows = _movement_reports(spark, folder, "INV_ADJ_OH_IPS", "INV_ADJ_OH_ING")
     return rows.selectExpr(*_ADJUSTMENT_COLUMNS)
 
 
-def rr_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+def rr_activity_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the report of RR movements in any warehouse; its rows."""
     return _movement_reports(spark, folder, "INV_RR").selectExpr(
         DAY, "row_pos", "acttype AS reasoncode", "whs", "item_number AS isbn", "title", "qty"
     )
 
 
-def ti_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+def ti_activity_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the report of TI movements in any warehouse; its rows."""
     return _movement_reports(spark, folder, "INV_TI").selectExpr(
         DAY, "row_pos", "whs", "item_number AS ean", "title", "qty", "acttype"
     )
 
 
-def order_adjustment_report(spark: SparkSession, folder: str) -> DataFrame:
+def order_adjustment_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the report of the adjustment lines that the uploads leave out; its rows."""
     orders, items = (read_table(spark, folder, name) for name in ("order_feed", "item_master"))
-    rows = materialize(reports.adjustment_report_rows(orders, items), "reports")
+    rows = materialize(reports.adjustment_report_rows(orders, items, rules_of(folder)), "reports")
     publish([reports.report_bundle(rows, reports.ORDER_ADJUSTMENTS)], orders)
     return rows.selectExpr(
         DAY, "row_pos", "item_number AS isbn", "title", "ordnum", "otype", "ponumber", "otypesra",
@@ -75,23 +78,35 @@ def order_adjustment_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def publish_flagged_reports(spark: SparkSession, folder: str) -> DataFrame:
+def publish_flagged_reports(spark: SparkSession, folder: Folder) -> DataFrame:
     """Publish the flagged reports; one row per day and report that has rows."""
     manifest = _publish_flagged(spark, folder, scratch_output(spark))
     return manifest.selectExpr(DAY, "sheet AS report_name", "header_line", "row_count", "qty_total")
 
 
-def verify_published_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the flagged reports, then recount each file against its manifest row."""
+def republish_stored_reports(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Run the landed days, then publish the flagged reports from the stored tables alone.
+
+    The result is every row of those reports, read back from their files.
+    """
+    stored, out = scratch_output(spark), scratch_output(spark)
+    run_nightly(TableLanding.from_tables(spark, folder), Lookups(), stored, rules=rules_of(folder))
+    lookups = Lookups.from_tables(spark, folder, "item_master", "report_flags")
+    republish_reports(stored, lookups, out, rules=rules_of(folder))
+    return read_reports(out).withColumnRenamed("item_number", "item")
+
+
+def verify_published_reports(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Publish the flagged reports, then check each file against its manifest row."""
     out = scratch_output(spark)
     _publish_flagged(spark, folder, out)
     return verify_files(out)
 
 
-def check_report_flags(spark: SparkSession, folder: str) -> DataFrame:
+def check_report_flags(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per day and report, whether the flag and the data agree."""
     names = ("order_feed", "movement_feed", "item_master", "report_flags")
     orders, movements, items, flags = (read_table(spark, folder, name) for name in names)
-    counts = reports.report_row_counts(stage_movements(movements), orders, items)
-    days = day_frame(spark, business_days(orders, movements))
-    return report_flag_status(days, read_flags(flags), counts)
+    inventory = stage_movements(movements, rules_of(folder))
+    counts = reports.report_row_counts(inventory, orders, items, rules_of(folder))
+    return report_flag_status(business_days(orders, movements), reports.read_flags(flags), counts)

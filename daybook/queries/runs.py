@@ -5,34 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.frames import union_all
 from daybook.operators.checks import lookup_key_profile
 from daybook.plans import history
+from daybook.plans.loading import import_feeds, load_feeds
 from daybook.plans.nightly import run_nightly
 from daybook.plans.rerun import rerun_days
 from daybook.queries.dry_run import scratch_output
-from daybook.schemas import DAY, LOOKUP_SCHEMAS
+from daybook.schemas import DAY, FEEDS, LINES_PER_FILE, LOOKUP_SCHEMAS, Feed
 from daybook.sources.landing import TableLanding
 from daybook.sources.lookups import Lookups
-from daybook.sources.tables import read_feeds, read_table
+from daybook.sources.tables import Folder, read_feeds, read_table, rules_of
 
 _BACKFILL_BATCHES = 2
 
 
-def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_run(spark: SparkSession, folder: Folder) -> DataFrame:
     """Run every landed day; one row per published output, or one that says why the day failed."""
     landing, lookups = TableLanding.from_tables(spark, folder), Lookups.from_tables(spark, folder)
-    return run_nightly(landing, lookups, scratch_output(spark))
+    return run_nightly(landing, lookups, scratch_output(spark), rules=rules_of(folder))
 
 
-def manual_rerun(spark: SparkSession, folder: str) -> DataFrame:
+def load_landed_feeds(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every line of the three stored feeds after the sound landed days have replaced their own."""
+    out = scratch_output(spark)
+    import_feeds(read_feeds(spark, folder), out)
+    load_feeds(TableLanding.from_tables(spark, folder), out)
+
+    def listed(feed: Feed) -> DataFrame:
+        fields = ", ".join(f"string({field})" for field in feed.fields)
+        return out.read(feed.table).selectExpr(
+            f"'{feed.name}' AS feed", DAY, f"pmod(row_pos, {LINES_PER_FILE}) AS line_no", "file_id",
+            f"array_join(array({fields}), '|', '') AS row_text",
+        )
+
+    return union_all(map(listed, FEEDS))
+
+
+def manual_rerun(spark: SparkSession, folder: Folder) -> DataFrame:
     """Rebuild every loaded day that has all three feeds; one row per day and output."""
     lookups = Lookups.from_tables(spark, folder, "account_crossref", "on_hand")
-    manifest = rerun_days(*read_feeds(spark, folder), lookups, scratch_output(spark))
+    out, rules = scratch_output(spark), rules_of(folder)
+    manifest = rerun_days(*read_feeds(spark, folder), lookups, out, rules=rules)
     name = F.col("sheet").alias("output_name")
     return manifest.select(DAY, name, "column_count", "row_count", "qty_total")
 
 
-def replace_redelivered_days(spark: SparkSession, folder: str) -> DataFrame:
+def replace_redelivered_days(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored order history after each landed order file has replaced its day."""
     out = scratch_output(spark)
     history.store_order_history(read_table(spark, folder, "order_feed"), out)
@@ -42,21 +61,22 @@ def replace_redelivered_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_order_line_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_order_line_ledger(spark: SparkSession, folder: Folder) -> DataFrame:
     """The latest version of every order line, after all days have been merged in."""
     out, orders = scratch_output(spark), read_table(spark, folder, "order_feed")
     history.backfill(history.merge_line_ledger, orders, out, _BACKFILL_BATCHES)
+    history.compact_line_ledger(out)
     return history.read_line_ledger(out)
 
 
-def stock_status_history(spark: SparkSession, folder: str) -> DataFrame:
+def stock_status_history(spark: SparkSession, folder: Folder) -> DataFrame:
     """One row per stretch of snapshots over which a stock position did not change."""
     out, stock = scratch_output(spark), read_table(spark, folder, "stock_feed")
     history.backfill(history.merge_stock_history, stock, out, _BACKFILL_BATCHES)
     return history.read_stock_history(out)
 
 
-def snapshot_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_lookup_tables(spark: SparkSession, folder: Folder) -> DataFrame:
     """Freeze the four lookups and count their null, repeated and conflicting keys."""
     sources = {name: f"{folder}/{name}.parquet" for name in LOOKUP_SCHEMAS}
     frozen = history.snapshot_lookups(Lookups.from_sources(spark, sources), scratch_output(spark))

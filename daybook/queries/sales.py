@@ -14,38 +14,39 @@ from daybook.operators.accounts import remap_accounts
 from daybook.operators.order_lines import classify_lines
 from daybook.plans.history import store_reach_summaries
 from daybook.queries.dry_run import scratch_output
-from daybook.sources.tables import read_table
+from daybook.sources.tables import Folder, inputs_of, read_table, rules_of
 
 
-def _orders(spark: SparkSession, folder: str) -> DataFrame:
+def _orders(spark: SparkSession, folder: Folder) -> DataFrame:
     return read_table(spark, folder, "order_feed")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return classify_lines(_orders(spark, folder))
+def _lines(spark: SparkSession, folder: Folder) -> DataFrame:
+    return classify_lines(_orders(spark, folder), rules_of(folder))
 
 
-def monthly_title_sales(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_title_sales(spark: SparkSession, folder: Folder) -> DataFrame:
     """Month-end figures per title."""
     items = read_table(spark, folder, "item_master")
     return sales.title_sales_by_month(_lines(spark, folder), items)
 
 
-def customer_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def customer_sales_rollup(spark: SparkSession, folder: Folder) -> DataFrame:
     """Sales and credits per ledger customer, with subtotals by country and month.
 
     The levels match those at which the ledger is tied out at month end.
     """
     crossref = read_table(spark, folder, "account_crossref")
-    return sales.customer_totals(remap_accounts(_lines(spark, folder), crossref))
+    remapped = remap_accounts(_lines(spark, folder), crossref, rules_of(folder))
+    return sales.customer_totals(remapped)
 
 
-def weekly_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_top_titles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each imprint's ten best sellers per week."""
     return sales.top_titles_by_week(_lines(spark, folder))
 
 
-def returns_to_last_sale(spark: SparkSession, folder: str) -> DataFrame:
+def returns_to_last_sale(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each credit line with the sale it most likely undoes.
 
     A return without a sale, or credited at a smaller discount than it was bought at, needs a look.
@@ -53,7 +54,7 @@ def returns_to_last_sale(spark: SparkSession, folder: str) -> DataFrame:
     return sales.match_returns_to_sales(_lines(spark, folder))
 
 
-def title_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+def title_abc_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """All titles classed A, B or C by their share of sales.
 
     The class sets how often the warehouse counts a title.
@@ -61,26 +62,26 @@ def title_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return sales.abc_classes(_lines(spark, folder))
 
 
-def titles_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+def titles_ordered_together(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each title's five most frequent companions on an order.
 
     Keeping companions in one warehouse avoids split shipments.
     """
-    return companion_titles(_orders(spark, folder))
+    return companion_titles(_orders(spark, folder), rules=rules_of(folder))
 
 
-def approx_title_reach(spark: SparkSession, folder: str) -> DataFrame:
+def approx_title_reach(spark: SparkSession, folder: Folder) -> DataFrame:
     """Store monthly sketches; from them, the addresses per title by month and overall."""
     summaries = store_reach_summaries(_orders(spark, folder), scratch_output(spark))
     return sketches.reach_by_period(summaries)
 
 
-def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Median and upper quantiles of order value, by month and overall."""
     return sketches.order_value_quantiles(_orders(spark, folder))
 
 
-def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_titles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each month's fastest-moving items, with estimated counts.
 
     These earn the shelves nearest the dock.
@@ -88,28 +89,29 @@ def approx_frequent_titles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.frequent_items(read_table(spark, folder, "movement_feed"))
 
 
-def forecast_title_demand(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_title_demand(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each title's forecast for the last two weeks, beside what it sold."""
-    return forecast_demand(_orders(spark, folder))
+    return forecast_demand(_orders(spark, folder), inputs_of(folder).cutoff)
 
 
-def predict_shortfall_risk(spark: SparkSession, folder: str) -> DataFrame:
+def predict_shortfall_risk(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each stocked item's risk of a shortfall in the last week, beside what happened.
 
     On current data, the scores say what to transfer before it runs out.
     """
-    return score_shortfall_risk(_orders(spark, folder), read_table(spark, folder, "on_hand"))
+    on_hand, cutoff = read_table(spark, folder, "on_hand"), inputs_of(folder).cutoff
+    return score_shortfall_risk(_orders(spark, folder), on_hand, cutoff, rules=rules_of(folder))
 
 
-def predict_return_risk(spark: SparkSession, folder: str) -> DataFrame:
+def predict_return_risk(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each recent sale's risk of a return, beside what has happened so far.
 
     Weighted by amount, the scores size the reserve for credit notes.
     """
-    return score_return_risk(_orders(spark, folder))
+    return score_return_risk(_orders(spark, folder), inputs_of(folder).cutoff)
 
 
-def segment_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def segment_accounts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each account's ordering habits and its segment.
 
     Discounts and free copies can then be agreed per segment.

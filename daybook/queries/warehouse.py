@@ -12,35 +12,35 @@ from daybook.operators.order_lines import classify_lines
 from daybook.operators.stock import daily_demand, in_process_stock, locked_stock, shortfalls
 from daybook.plans.staging import INVENTORY, store_inventory
 from daybook.queries.dry_run import publish, scratch_output
-from daybook.sources.tables import read_table
+from daybook.sources.tables import Folder, read_table, rules_of
 from daybook.workspace import materialize
 
 
-def _inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_movements(read_table(spark, folder, "movement_feed"))
+def _inventory(spark: SparkSession, folder: Folder) -> DataFrame:
+    return stage_movements(read_table(spark, folder, "movement_feed"), rules_of(folder))
 
 
-def stage_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+def stage_stock_movements(spark: SparkSession, folder: Folder) -> DataFrame:
     """Store the inventory table and read it back."""
     out = scratch_output(spark)
-    store_inventory(read_table(spark, folder, "movement_feed"), out)
+    store_inventory(read_table(spark, folder, "movement_feed"), out, rules=rules_of(folder))
     return out.read(INVENTORY)
 
 
-def transfer_export(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the transfer file and upload; the movements in them."""
     movements = read_table(spark, folder, "movement_feed")
-    exported = transfers(stage_movements(movements))
+    exported = transfers(stage_movements(movements, rules_of(folder)), rules_of(folder))
     publish(documents.transfer_bundles(exported), movements)
     return exported
 
 
-def warehouse_demand(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_demand(spark: SparkSession, folder: Folder) -> DataFrame:
     """Copies sold from the ING warehouse per day and item."""
-    return daily_demand(classify_lines(read_table(spark, folder, "order_feed")))
+    return daily_demand(classify_lines(read_table(spark, folder, "order_feed"), rules_of(folder)))
 
 
-def stock_shortfall_export(spark: SparkSession, folder: str) -> DataFrame:
+def stock_shortfall_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the shortfall file; the items that sold more in a day than ING has on hand."""
     short = shortfalls(warehouse_demand(spark, folder), read_table(spark, folder, "on_hand"))
     short = materialize(short, "shortfalls")
@@ -48,33 +48,33 @@ def stock_shortfall_export(spark: SparkSession, folder: str) -> DataFrame:
     return short
 
 
-def locked_stock_extract(spark: SparkSession, folder: str) -> DataFrame:
+def locked_stock_extract(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the main site's locked stock; the rows written."""
     stock = read_table(spark, folder, "stock_feed")
-    locked = locked_stock(stock)
+    locked = locked_stock(stock, rules_of(folder))
     publish([documents.locked_extract(locked)], stock)
     return locked
 
 
-def in_process_stock_extract(spark: SparkSession, folder: str) -> DataFrame:
+def in_process_stock_extract(spark: SparkSession, folder: Folder) -> DataFrame:
     """Write the main site's in-process stock; the rows written."""
     stock = read_table(spark, folder, "stock_feed")
-    in_process = in_process_stock(stock)
+    in_process = in_process_stock(stock, rules_of(folder))
     publish([documents.in_process_extract(in_process)], stock)
     return in_process
 
 
-def location_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def location_stock_ledger(spark: SparkSession, folder: Folder) -> DataFrame:
     """Daily copies in and out, and the running change, per location and item."""
     return inventory.location_ledger(_inventory(spark, folder))
 
 
-def warehouse_flow_summary(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_flow_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Weekly flows between locations."""
-    return inventory.weekly_flows(_inventory(spark, folder))
+    return inventory.weekly_flows(_inventory(spark, folder), rules_of(folder))
 
 
-def stock_movement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def stock_movement_reconciliation(spark: SparkSession, folder: Folder) -> DataFrame:
     """Changes between snapshots that the movements do not explain.
 
     Each row is shrinkage, a miscount or a movement that was never reported.
@@ -83,35 +83,37 @@ def stock_movement_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     return inventory.unexplained_stock_changes(stock, read_table(spark, folder, "movement_feed"))
 
 
-def locked_stock_aging(spark: SparkSession, folder: str) -> DataFrame:
+def locked_stock_aging(spark: SparkSession, folder: Folder) -> DataFrame:
     """How long the stock now locked or in process has been so.
 
     Such copies cannot be sold, so old holds are worth chasing.
     """
-    return inventory.held_stock_ages(read_table(spark, folder, "stock_feed"))
+    return inventory.held_stock_ages(read_table(spark, folder, "stock_feed"), rules_of(folder))
 
 
-def unusual_stock_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+def unusual_stock_adjustments(spark: SparkSession, folder: Folder) -> DataFrame:
     """Adjustments large enough, for their item, to call for a recount."""
-    return inventory.outsized_adjustments(read_table(spark, folder, "movement_feed"))
+    movements = read_table(spark, folder, "movement_feed")
+    return inventory.outsized_adjustments(movements, rules=rules_of(folder))
 
 
-def shortfall_transfer_cover(spark: SparkSession, folder: str) -> DataFrame:
+def shortfall_transfer_cover(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether transfers from IPS made each shortfall good within a week."""
     demand, on_hand = warehouse_demand(spark, folder), read_table(spark, folder, "on_hand")
-    return cover.transfer_cover(demand, on_hand, transfers(_inventory(spark, folder)))
+    exported = transfers(_inventory(spark, folder), rules_of(folder))
+    return cover.transfer_cover(demand, on_hand, exported)
 
 
-def allocate_on_hand_to_orders(spark: SparkSession, folder: str) -> DataFrame:
+def allocate_on_hand_to_orders(spark: SparkSession, folder: Folder) -> DataFrame:
     """The order lines that the ING stock does not fill.
 
     These are the customers behind each shortfall.
     """
-    lines = classify_lines(read_table(spark, folder, "order_feed"))
+    lines = classify_lines(read_table(spark, folder, "order_feed"), rules_of(folder))
     return cover.unfilled_lines(lines, read_table(spark, folder, "on_hand"))
 
 
-def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+def days_of_cover(spark: SparkSession, folder: Folder) -> DataFrame:
     """How long each item's ING stock lasts as of the latest day, and what to transfer."""
     as_of = latest_day(read_table(spark, folder, "order_feed"))
     on_hand = read_table(spark, folder, "on_hand")

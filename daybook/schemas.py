@@ -22,6 +22,7 @@ class Feed:
     """
 
     name: str
+    table: str
     separator: str
     extension: str
     staged_name: str
@@ -41,6 +42,7 @@ class Feed:
 
 ORDERS = Feed(
     name="orders",
+    table="order_feed",
     separator="\t",
     extension=".TXT",
     staged_name="IPS_DAILY_NO_LINE_NUM.TXT",
@@ -55,6 +57,7 @@ ORDERS = Feed(
 
 MOVEMENTS = Feed(
     name="movements",
+    table="movement_feed",
     separator=",",
     extension=".CDT",
     staged_name="IPS_INV.CDT",
@@ -68,6 +71,7 @@ MOVEMENTS = Feed(
 
 STOCK = Feed(
     name="stock",
+    table="stock_feed",
     separator=",",
     extension=".CDP",
     staged_name="LOCKED.CDP",
@@ -87,14 +91,17 @@ LOOKUP_SCHEMAS = {
     "on_hand": "isbn string, ingoh bigint",
     "report_flags": "reportname string, data_flag string",
 }
+# These may come with a ``business_date``, and then hold each day's own rows.
+DATED_LOOKUPS = ("on_hand",)
+
+# In a real file, a line's ``row_pos`` is the file's id times this, plus its line number.
+LINES_PER_FILE = 10**12
 
 LISTING_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp_ntz"
 LINES_SCHEMA = "row_pos bigint, file_id bigint, raw_line binary"
 
 TABLE_SCHEMAS = {
-    "order_feed": ORDERS.table_schema,
-    "movement_feed": MOVEMENTS.table_schema,
-    "stock_feed": STOCK.table_schema,
+    **{feed.table: feed.table_schema for feed in FEEDS},
     "feed_files": LISTING_SCHEMA,
     "feed_lines": LINES_SCHEMA,
     **LOOKUP_SCHEMAS,

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.concurrency import concurrently
-from daybook.filesystem import Location
+from daybook.filesystem import NO_CHECKSUM_FILES, Location
 from daybook.frames import collect_bounded, local_frame
 from daybook.functions.text import join_fields
 from daybook.operators.sheets import Bundle, Sheet, filled_sheets, sheet_lines, sheet_totals
@@ -31,28 +31,30 @@ MANIFEST = "manifest"
 MANIFEST_SCHEMA = (
     f"{DAY} date, bundle string, sheet string, sheet_position int, header_line string, "
     "column_count int, row_count bigint, qty_total bigint, separator string, has_header boolean, "
-    "path string"
+    "path string, qty_column int"
 )
 
-# On a mounted share Hadoop would put a hidden checksum file beside each of these many small files.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 _ROWS_PER_TASK = 2_000_000
 _FILE = [DAY, "sheet"]
 # A header has null sort keys, which puts it first; the text settles rows that tie.
 _LINE_ORDER = [*_FILE, "major", "minor", "line"]
 
 
-def publish_bundles(release: Release, bundles: Sequence[Bundle], days: Sequence[date]) -> DataFrame:
+def publish_bundles(
+    release: Release, bundles: Sequence[Bundle], days: Sequence[date] | DataFrame
+) -> DataFrame:
     """Write the bundles for ``days``, replacing earlier ones, and return their manifest.
 
     The sheets of all bundles and days go out in a single write. Their rows must lie within
-    ``days``.
+    ``days``. A feed stands for its days, which are then found in the job that takes the totals.
     """
     sheets = filled_sheets(bundles)
-    entries = list(_manifest_entries(release, bundles, days, _control_totals(sheets)))
+    if isinstance(days, DataFrame):
+        totals = _control_totals([*sheets, Sheet("", {}, days)])
+        days = sorted({day for day, _ in totals})
+    else:
+        totals = _control_totals(sheets)
+    entries = list(_manifest_entries(release, bundles, days, totals))
     manifest = local_frame(release.spark, entries, MANIFEST_SCHEMA)
     parts = [(bundle.name, day) for bundle in bundles for day in days]
     concurrently(
@@ -87,7 +89,7 @@ def _write_files(release: Release, sheets: Sequence[Sheet], entries: Sequence[Ro
         lines = lines.unionByName(sheet_lines(sheets, _line))
     with _spread(lines, entries) as spread:
         ordered = spread.sortWithinPartitions(_LINE_ORDER).select(*_FILE, "line")
-        writer = ordered.write.options(**_NO_CHECKSUM_FILES).partitionBy(_FILE)
+        writer = ordered.write.options(**NO_CHECKSUM_FILES).partitionBy(_FILE)
         writer.text(f"{release.root}/files/release={release.id}")
     for file in entries:
         if not file.has_header and not file.row_count:
@@ -117,6 +119,7 @@ def _manifest_entries(
                         separator=sheet.separator,
                         has_header=sheet.has_header,
                         path=f"files/release={release.id}/{DAY}={day}/sheet={sheet.name}",
+                        qty_column=sheet.quantity_column,
                     )
 
 

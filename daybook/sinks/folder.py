@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import fnmatch
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -142,9 +143,11 @@ class Release(Contents):
         folders: Sequence[str] = (),
     ) -> None:
         """Add ``rows`` to ``parts``. A release writes to each table at most once."""
+        if self.has(table) and self._entry(table)["key"] != list(key):
+            raise ValueError(f"{table} in {self.root} is stored by another key than {list(key)}")
         rows.write.partitionBy(*folders).parquet(self._folder(table, self.id))
         entry = self._tables.setdefault(table, {"releases": {}})
-        entry.update(key=list(key), schema=rows.schema.jsonValue())
+        entry.update(key=list(key), folders=list(folders), schema=rows.schema.jsonValue())
         entry["releases"][self.id] = sorted(_labels(parts))
 
     def withdraw(self, table: str, parts: Iterable[Any]) -> None:
@@ -153,6 +156,14 @@ class Release(Contents):
             kept = {name: sorted(set(labels) - gone) for name, labels in entry["releases"].items()}
             entry["releases"] = {name: labels for name, labels in kept.items() if labels}
 
+    def compact(self) -> None:
+        """Rewrite the tables that were appended to, so that each part is in one release again."""
+        for table, entry in list(self._tables.items()):
+            holders = Counter(label for labels in entry["releases"].values() for label in labels)
+            if scattered := [label for label, count in holders.items() if count > 1]:
+                rows = self.read(table, scattered).hint("rebalance", *entry["folders"])
+                self.replace(table, rows, scattered, entry["key"], entry["folders"])
+
     def commit(self) -> None:
         index = {"number": self.number, "notes": self.notes, "tables": self._tables}
         Location(self.spark, f"{self.root}/index/{self.number:010d}.json").create(json.dumps(index))

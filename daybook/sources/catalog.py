@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.frames import Days
 from daybook.functions.logic import first_label
 from daybook.schemas import DAY, MOVEMENTS, ORDERS, STOCK
 
@@ -29,6 +30,14 @@ def expected_file_name(feed: str, day: date) -> str:
     return (day + timedelta(days=1)).strftime(wildcard)
 
 
+def name_pattern(days: Days) -> str:
+    """A wildcard that matches at least the files of ``days``, and few others."""
+    if days is None:
+        return "*"
+    stamps = sorted({f"{day + timedelta(days=1):%m%d}" for day in days})
+    return "{" + ",".join(f"{stamp}*,*{stamp}.*" for stamp in stamps) + "}"
+
+
 def catalog_files(files: DataFrame) -> DataFrame:
     """Add ``feed``, ``business_date``, ``delivery_rank`` and ``chosen`` to a file listing.
 

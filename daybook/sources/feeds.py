@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import pin, union_all
 from daybook.functions.encoding import decode_cp1252, decode_utf8, is_utf8
 from daybook.functions.text import scrub, split_fields
-from daybook.schemas import AMOUNT, DAY, INTEGER, Feed
+from daybook.schemas import AMOUNT, DAY, INTEGER, LINES_PER_FILE, Feed
 
 _NUMBER_PATTERNS = {INTEGER: r"\A[+-]?[0-9]+\z", AMOUNT: r"\A[+-]?[0-9]+(\.[0-9]+)?\z"}
 
@@ -21,16 +23,18 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Type the fields of the feed's lines, and give each malformed line its ``reason``.
 
     Bad bytes become U+FFFD, nothing is trimmed, and only an empty field is null. Zero-length
-    lines are skipped.
+    lines are skipped, and so is the byte order mark that opens a real file.
     """
-    raw = F.col("raw_line")
+    has_mark = f"row_pos % {LINES_PER_FILE} = 1 AND row_pos div {LINES_PER_FILE} = file_id"
+    has_mark += f" AND startswith(raw_line, X'{BOM_UTF8.hex()}')"
+    raw = F.expr(f"if({has_mark}, substring(raw_line, {len(BOM_UTF8) + 1}), raw_line)")
     fields = split_fields(decode_utf8(raw), feed.separator)
     typed = [
         f"try_cast(nullif({_text(feed, field)}, '') AS {feed.type_of(field)}) AS {field}"
         for field in feed.fields
     ]
     return (
-        lines.where(f"feed = '{feed.name}' AND octet_length(raw_line) > 0")
+        lines.where((F.col("feed") == feed.name) & (F.octet_length(raw) > 0))
         # As a plain column the split would be inlined, and so repeated, in every later test.
         .withColumn("fields", F.explode(F.array(fields)))
         .selectExpr("*", f"{_rejection(feed)} AS reason")

@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
+from codecs import BOM_UTF8
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.filesystem import Location
-from daybook.frames import collect_bounded, days_of, local_frame, on_days, pin
-from daybook.schemas import DAY, LINES_SCHEMA, LISTING_SCHEMA, Feed
-from daybook.sources.catalog import catalog_files
-from daybook.sources.tables import read_table
+from daybook.filesystem import FileEntry, Location, literal_path
+from daybook.frames import Days, collect_bounded, days_of, local_frame, on_days, pin
+from daybook.schemas import DAY, LINES_PER_FILE, LINES_SCHEMA, LISTING_SCHEMA, Feed
+from daybook.sinks.folder import OutputFolder
+from daybook.sources.catalog import catalog_files, name_pattern
+from daybook.sources.tables import Folder, read_table
 from daybook.workspace import materialize
 
-# In a folder, a line's ``row_pos`` is its file's id times this, plus its line number.
-LINES_PER_FILE = 10**12
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Landing(ABC):
-    """``files`` has one row per file: ``file_id``, ``folder``, ``file_name``, ``modified_at``."""
+    """``scope`` limits the area to the files of some days. ``listing`` stands in for its own."""
 
-    files: DataFrame
+    scope: Days = None
+    listing: DataFrame | None = None
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file: ``file_id``, ``folder``, ``file_name`` and ``modified_at``."""
+        return self._list() if self.listing is None else self.listing
 
     @cached_property
     def catalog(self) -> DataFrame:
         """The labelled listing, fixed at first use so that a whole run sees the same files."""
-        return pin(catalog_files(self.files), "landed files")
+        return pin(on_days(catalog_files(self.files), self.scope), "landed files")
+
+    def for_run(self, out: OutputFolder, days: Days = None) -> Landing:
+        """The area as a job sees it: the files of ``days`` only, with ids that last in ``out``."""
+        return self if days in (None, self.scope) else replace(self, scope=days)
 
     def days(self) -> list[date]:
         """Every calendar day from the first to the last that has a file."""
@@ -40,7 +48,7 @@ class Landing(ABC):
         span = (delivered[-1] - delivered[0]).days + 1 if delivered else 0
         return [delivered[0] + timedelta(days=offset) for offset in range(span)]
 
-    def chosen(self, *feeds: Feed, days: Sequence[date] | None = None) -> DataFrame:
+    def chosen(self, *feeds: Feed, days: Days = None) -> DataFrame:
         """Catalog rows of the deliveries that count, of all feeds unless some are named."""
         files = on_days(self.catalog, days).where("chosen")
         return files.where(F.col("feed").isin([feed.name for feed in feeds])) if feeds else files
@@ -48,7 +56,7 @@ class Landing(ABC):
     def lines_of(self, files: DataFrame) -> DataFrame:
         """``row_pos``, ``file_id`` and ``raw_line`` of some catalog rows, with their feed and day.
 
-        No other file is read.
+        ``crlf`` says that a carriage return was part of the line's end. No other file is read.
         """
         listed = collect_bounded(files, "landed files")
         labels = local_frame(
@@ -58,59 +66,120 @@ class Landing(ABC):
         )
         return self._read(listed).join(F.broadcast(labels), "file_id")
 
+    @abstractmethod
+    def _list(self) -> DataFrame: ...
+
     @abstractmethod
     def _read(self, files: Sequence[Row]) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class TableLanding(Landing):
-    """A landing area whose lines were already loaded into a table."""
+    """A landing area whose listing and lines were already loaded into tables."""
 
+    all_files: DataFrame
     lines: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> TableLanding:
+    def from_tables(cls, spark: SparkSession, folder: Folder) -> TableLanding:
         return cls(read_table(spark, folder, "feed_files"), read_table(spark, folder, "feed_lines"))
 
+    def _list(self) -> DataFrame:
+        return self.all_files
+
     def _read(self, files: Sequence[Row]) -> DataFrame:
-        return self.lines.where(F.col("file_id").isin([file.file_id for file in files]))
+        own = self.lines.where(F.col("file_id").isin([file.file_id for file in files]))
+        return own.withColumn("crlf", F.lit(False))
 
 
 @dataclass(frozen=True)
 class FolderLanding(Landing):
-    """A landing folder of real files, with any depth of subfolders."""
+    """A landing folder of real files, with any depth of subfolders.
+
+    Files are numbered in name order. With a ``register``, which jobs keep in their output folder,
+    a file keeps its id for good and no id is given twice, whatever lands or leaves later.
+    """
+
+    spark: SparkSession
+    folder: str
+    register: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> FolderLanding:
-        found = sorted(Location(spark, str(folder)).walk())
-        numbered = [(file_id, *file) for file_id, file in enumerate(found, start=1)]
-        return cls(local_frame(spark, numbered, LISTING_SCHEMA))
+        location = Location(spark, str(folder))
+        if not location.exists():
+            raise FileNotFoundError(f"There is no folder {location}")
+        return cls(spark, str(location))
+
+    def for_run(self, out: OutputFolder, days: Days = None) -> Landing:
+        scoped, register = super().for_run(out, days), f"{out.root}/file_ids"
+        return scoped if self.register == register else replace(scoped, register=register)
+
+    def _list(self) -> DataFrame:
+        found = sorted(Location(self.spark, self.folder).files(name_pattern(self.scope)))
+        if self.register:
+            numbered = _registered(self.spark, found, self.register)
+        else:
+            numbered = [(file_id, *file) for file_id, file in enumerate(found, start=1)]
+        return local_frame(self.spark, numbered, LISTING_SCHEMA)
 
     def _read(self, files: Sequence[Row]) -> DataFrame:
-        spark = self.files.sparkSession
+        """Spark's reader swallows a byte order mark, so each file's first bytes are looked at."""
+        schema = f"{LINES_SCHEMA}, crlf boolean"
         if not files:
-            return local_frame(spark, [], LINES_SCHEMA)
-        paths = {file.file_id: f"{file.folder}/{file.file_name}" for file in files}
-        ids = [(Location(spark, path).uri(), file_id) for file_id, path in paths.items()]
-        lines = _numbered_lines(spark, list(paths.values()))
-        file_ids = local_frame(spark, ids, "uri string, file_id bigint")
-        lines = lines.join(F.broadcast(file_ids), "uri")
-        row_pos = F.col("file_id") * LINES_PER_FILE + F.col("line_no")
-        return lines.select(row_pos.alias("row_pos"), "file_id", "raw_line")
+            return local_frame(self.spark, [], schema)
+        places = {f.file_id: Location(self.spark, f"{f.folder}/{f.file_name}") for f in files}
+        heads = {file_id: place.head(len(BOM_UTF8) + 1) for file_id, place in places.items()}
+        labels = local_frame(
+            self.spark,
+            [(place.uri(), n, heads[n].startswith(BOM_UTF8)) for n, place in places.items()],
+            "uri string, file_id bigint, has_mark boolean",
+        )
+        mark = f"if(has_mark AND line_no = 1, X'{BOM_UTF8.hex()}', X'')"
+        lines = (
+            _numbered_lines(self.spark, [str(place) for place in places.values()])
+            .join(F.broadcast(labels), "uri")
+            .withColumn("crlf", F.expr("substring(line, -1) = X'0D'"))
+            .selectExpr(
+                f"file_id * {LINES_PER_FILE} + line_no AS row_pos",
+                "file_id",
+                f"concat({mark}, substring(line, 1, length(line) - int(crlf))) AS raw_line",
+                "crlf",
+            )
+        )
+        # Of a file that is nothing but the mark, the reader gives no line at all.
+        bare = [(n * LINES_PER_FILE + 1, n, BOM_UTF8, False) for n in heads if heads[n] == BOM_UTF8]
+        return lines.union(local_frame(self.spark, bare, schema))
+
+
+def _registered(spark: SparkSession, found: Sequence[FileEntry], register: str) -> list[tuple]:
+    """Listing rows with the register's ids. Files that it lacks are added, with the next ids."""
+    known, last_id = [], 0
+    if Location(spark, register).exists():
+        noted = spark.read.schema(LISTING_SCHEMA).parquet(register)
+        listed = local_frame(spark, [(None, *file) for file in found], LISTING_SCHEMA)
+        again = noted.join(F.broadcast(listed), list(FileEntry._fields), "left_semi")
+        known = collect_bounded(again.select(noted.columns), "landed files")
+        last_id = noted.agg(F.max("file_id")).first()[0] or 0
+    unseen = sorted(set(found) - {file[1:] for file in known})
+    added = [(file_id, *file) for file_id, file in enumerate(unseen, start=last_id + 1)]
+    if added:
+        # One file, so that a stop adds all of them or none.
+        local_frame(spark, added, LISTING_SCHEMA).coalesce(1).write.parquet(register, mode="append")
+    return [*known, *added]
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files in parallel splits and give each line its number in its file.
+    """Read files in parallel splits, cut at line feeds only, and number each file's lines.
 
     A scan numbers the lines of a split consecutively, but from a start that may differ the next
     time. So the files are scanned once, and each split is then shifted to follow the one before.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    scan = spark.read.text(literal_paths).selectExpr(
+    scan = spark.read.text([literal_path(path) for path in paths], lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS scan_no",
-        "CAST(value AS binary) AS raw_line",
+        "CAST(value AS binary) AS line",
     )
     scanned = materialize(scan, "landed-lines")
     splits = scanned.groupBy("uri", "split").agg(
@@ -119,5 +188,5 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines_so_far = F.sum("size").over(Window.partitionBy("uri").orderBy("split"))
     shifts = splits.select("uri", "split", (lines_so_far - F.col("last")).alias("shift"))
     return scanned.join(materialize(shifts, "splits"), ["uri", "split"]).select(
-        "uri", (F.col("scan_no") + F.col("shift")).alias("line_no"), "raw_line"
+        "uri", (F.col("scan_no") + F.col("shift")).alias("line_no"), "line"
     )

@@ -7,11 +7,9 @@ from dataclasses import dataclass, fields
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.schemas import LOOKUP_SCHEMAS
-from daybook.sources.tables import read_table
+from daybook.sources.tables import Folder, conformed, read_table
 
 Source = str | Mapping[str, Any]
 
@@ -29,7 +27,7 @@ class Lookups:
     report_flags: DataFrame | None = None
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str, *names: str) -> Lookups:
+    def from_tables(cls, spark: SparkSession, folder: Folder, *names: str) -> Lookups:
         """The named lookups, or all four, from a folder of Parquet tables."""
         return cls(**{name: read_table(spark, folder, name) for name in names or LOOKUP_SCHEMAS})
 
@@ -61,11 +59,4 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_lookup(spark: SparkSession, name: str, source: Source) -> DataFrame:
     """Read a lookup with its declared columns and types. A missing column is an error."""
-    schema = StructType.fromDDL(LOOKUP_SCHEMAS[name])
-    rows = read_source(spark, source)
-    missing = set(schema.names) - {column.lower() for column in rows.columns}
-    if missing:
-        raise ValueError(f"The source of {name} lacks the columns {', '.join(sorted(missing))}")
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema]).toDF(
-        *schema.names
-    )
+    return conformed(read_source(spark, source), name)

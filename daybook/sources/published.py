@@ -16,6 +16,11 @@ from daybook.schemas import DAY
 from daybook.sinks.files import MANIFEST
 from daybook.sinks.folder import OutputFolder
 
+_PROMISED = ("has_header", "row_count", "qty_total")
+_FOUND = ("headers", "rows_found", "qty_found", "misshapen_rows")
+# Holds the text of a record with too few or too many fields.
+_MISSHAPEN = "misshapen_record"
+
 
 def read_manifest(out: OutputFolder, days: Sequence[date] | None = None) -> DataFrame:
     """One row per published day and sheet, with its layout, control totals and folder."""
@@ -43,27 +48,44 @@ def read_sheet(out: OutputFolder, sheet: str, days: Sequence[date] | None = None
 
 
 def verify_files(out: OutputFolder, days: Sequence[date] | None = None) -> DataFrame:
-    """Recount each published sheet (``rows_found``) and tell whether the manifest ``agrees``."""
+    """Read each published sheet back and tell whether it ``agrees`` with its manifest row.
+
+    It does if it has its header, the promised number of rows and total quantity, and no row with
+    another number of fields.
+    """
     manifest = read_manifest(out, days)
-    # Counting records needs no column names, so one scan serves all sheets of a format.
-    by_format: dict[tuple[str, bool], list[Row]] = defaultdict(list)
+    by_layout: dict[tuple, list[Row]] = defaultdict(list)
     for entry in collect_bounded(manifest, "files"):
         if Location(out.spark, _folder(out, entry)).exists():
-            by_format[entry.separator, _is_plain_text(entry)].append(entry)
-    records = [
-        _read(out, entries[0], [_folder(out, entry) for entry in entries])
-        for entries in by_format.values()
-    ]
-    headers = manifest.selectExpr(DAY, "sheet", "row_count", "-bigint(has_header) AS rows")
-    return (
-        union_all([headers, *(rows.selectExpr(DAY, "sheet", "1L AS rows") for rows in records)])
+            by_layout[entry.header_line, entry.has_header, entry.qty_column].append(entry)
+    records = [_checked_records(out, entries) for entries in by_layout.values()]
+    nothing_found = dict.fromkeys(_FOUND, F.lit(0))
+    promised = manifest.select(DAY, "sheet", *_PROMISED).withColumns(nothing_found)
+    compared = (
+        union_all([promised, *records])
         .groupBy(DAY, "sheet")
-        .agg(F.max("row_count").alias("row_count"), F.sum("rows").alias("rows"))
+        .agg(*(F.max(n).alias(n) for n in _PROMISED), *(F.try_sum(n).alias(n) for n in _FOUND))
         .selectExpr(
-            DAY, "sheet", "row_count", "greatest(rows, 0) AS rows_found",
-            "rows = row_count AS agrees",
+            DAY, "sheet", "row_count", "rows_found", "qty_total", "qty_found",
+            "headers = int(has_header) AS header_ok", "misshapen_rows",
         )
     )
+    totals_ok = "rows_found = row_count AND qty_found <=> qty_total"
+    return compared.selectExpr("*", f"header_ok AND misshapen_rows = 0 AND {totals_ok} AS agrees")
+
+
+def _checked_records(out: OutputFolder, entries: Sequence[Row]) -> DataFrame:
+    """What each record in the files of one layout adds to its sheet's findings."""
+    layout = entries[0]
+    records = _read(out, layout, [_folder(out, entry) for entry in entries])
+    fields = [records[f"`{header}`"] for header in _headers(layout)]
+    is_header = F.concat_ws(layout.separator, *fields) == layout.header_line
+    if _is_plain_text(layout) and not layout.has_header:
+        is_header = F.lit(False)
+    quantity = F.lit(0) if layout.qty_column is None else fields[layout.qty_column]
+    found = (is_header, ~is_header, quantity, F.isnotnull(_MISSHAPEN))
+    counts = (value.try_cast("bigint").alias(name) for name, value in zip(_FOUND, found))
+    return records.select(DAY, "sheet", *counts)
 
 
 def unused_paths(out: OutputFolder) -> list[str]:
@@ -92,9 +114,11 @@ def _is_plain_text(entry: Row) -> bool:
 
 def _read(out: OutputFolder, layout: Row, paths: list[str], skip_header: bool = False) -> DataFrame:
     fields = ", ".join(f"`{header}` string" for header in _headers(layout))
-    reader = out.spark.read.schema(f"{fields}, release string, {DAY} date, sheet string")
-    reader = reader.option("basePath", f"{out.root}/files")
+    schema = f"{fields}, release string, {DAY} date, sheet string"
+    reader = out.spark.read.options(basePath=f"{out.root}/files", lineSep="\n")
     if _is_plain_text(layout) and not skip_header:
-        return reader.text(paths)
+        return reader.schema(schema).text(paths).withColumn(_MISSHAPEN, F.lit(None))
     dialect = {"sep": layout.separator, "header": skip_header, "multiLine": True, **CSV_DIALECT}
-    return reader.options(**dialect).csv(paths)
+    # With pruning, the parser would not count the fields that a query leaves out.
+    strict = {"columnNameOfCorruptRecord": _MISSHAPEN, "columnPruning": False}
+    return reader.schema(f"{schema}, {_MISSHAPEN} string").options(**dialect, **strict).csv(paths)

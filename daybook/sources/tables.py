@@ -1,18 +1,69 @@
-"""The loaded feeds and lookups, kept as ``<name>.parquet`` in one folder."""
+"""The loaded feeds and lookups: ``<name>.parquet`` in a folder, or tables that jobs published."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from daybook.filesystem import Location
+from daybook.rules import DEFAULT_RULES, Rules
+from daybook.schemas import DATED_LOOKUPS, DAY, FEEDS, TABLE_SCHEMAS
+from daybook.sinks.folder import OutputFolder
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A folder of tables, with the settings under which a query reads it.
+
+    ``tables`` stand in for the folder's own. ``cutoff`` is the last day that models learn from.
+    """
+
+    path: str
+    rules: Rules = DEFAULT_RULES
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    cutoff: date | None = None
+
 
-from daybook.schemas import TABLE_SCHEMAS
+# A plain path stands for that folder with the default settings.
+Folder = str | Inputs
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def inputs_of(folder: Folder) -> Inputs:
+    return folder if isinstance(folder, Inputs) else Inputs(str(folder))
+
+
+def rules_of(folder: Folder) -> Rules:
+    return inputs_of(folder).rules
+
+
+def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares a pass over the file footers."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    inputs = inputs_of(folder)
+    path = f"{inputs.path}/{name}.parquet"
+    if name in inputs.tables:
+        return inputs.tables[name]
+    if not Location(spark, path).exists():
+        return conformed(OutputFolder(spark, inputs.path).read(name), name)
+    if name in DATED_LOOKUPS:
+        return conformed(spark.read.parquet(path), name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
-def read_feeds(spark: SparkSession, folder: str) -> list[DataFrame]:
+def read_feeds(spark: SparkSession, folder: Folder) -> list[DataFrame]:
     """The order, movement and stock feeds, in that order."""
-    names = ("order_feed", "movement_feed", "stock_feed")
-    return [read_table(spark, folder, name) for name in names]
+    return [read_table(spark, folder, feed.table) for feed in FEEDS]
+
+
+def conformed(rows: DataFrame, name: str) -> DataFrame:
+    """A table's declared columns and types, and its day if it may have one and does."""
+    schema, present = StructType.fromDDL(TABLE_SCHEMAS[name]), set(map(str.lower, rows.columns))
+    if missing := set(schema.names) - present:
+        raise ValueError(f"The source of {name} lacks the columns {', '.join(sorted(missing))}")
+    if name in DATED_LOOKUPS and DAY in present:
+        schema.add(DAY, DateType())
+    return rows.select([F.col(each.name).cast(each.dataType).alias(each.name) for each in schema])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.filesystem import Location
-from daybook.frames import collect_bounded, days_of, local_frame, pin
+from daybook.frames import days_of, pin
+from daybook.plans.archive import current_files
+from daybook.plans.loading import DAY_STATUS
 from daybook.plans.nightly import run_days
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import LISTING_SCHEMA
@@ -31,19 +32,15 @@ def run_as_files_land(
 
     A day is run whenever one of its chosen files changes. So it waits as ``incomplete`` until its
     third feed is in, an unsound redelivery withdraws it, and an outdated delivery changes nothing.
+    The archive is the only state: it supplies the feeds that came in earlier batches.
     """
 
     def publish(batch: DataFrame, release: Release) -> None:
-        new_files = pin(batch, "landed files")
-        files = new_files
-        if release.has(LANDED_FILES):
-            files = files.unionByName(release.read(LANDED_FILES))
-        known = replace(landing, files=files)
-        new_ids = [file.file_id for file in collect_bounded(new_files, "landed files")]
-        days = days_of(known.chosen().where(F.col("file_id").isin(new_ids)))
-        if days or not release.has(LANDED_FILES):
-            run_days(release, known, lookups, days, rules)
-        release.overwrite(LANDED_FILES, files)
+        arrived = replace(landing, listing=batch)
+        files = current_files(release, arrived, days_of(arrived.chosen()))
+        days = days_of(files.where("is_landed"))
+        if days or not release.has(DAY_STATUS):
+            run_days(release, arrived, lookups, days, rules)
 
     publish_batches(arrivals, out, LANDED_FILES, publish)
 
@@ -56,20 +53,16 @@ def run_new_files(
     Spark's file source overlooks empty files and files rewritten in place, and both decide a day's
     fate. So new files are noted in a journal, and the journal is what is streamed.
     """
-    landing = FolderLanding.from_folder(out.spark, folder)
+    landing = FolderLanding.from_folder(out.spark, folder).for_run(out)
     journal = f"{out.root}/arrivals"
     _note_new_files(landing.files, journal)
     run_as_files_land(read_stream(out.spark, journal, LISTING_SCHEMA), landing, lookups, out, rules)
 
 
 def _note_new_files(listing: DataFrame, journal: str) -> None:
-    """Append the files that the journal lacks, with ids that continue its own."""
-    spark, identity = listing.sparkSession, ["folder", "file_name", "modified_at"]
+    spark = listing.sparkSession
     begun = Location(spark, journal).exists()
     noted = spark.read.schema(LISTING_SCHEMA).parquet(journal) if begun else listing.limit(0)
-    fresh = listing.join(noted, identity, "left_anti").select(identity)
-    files = sorted(collect_bounded(fresh, "landed files"))
-    if files or not begun:
-        rows = [(file_id, *file) for file_id, file in enumerate(files, start=noted.count() + 1)]
-        # One file, so that a stop cannot leave gaps among the ids.
-        local_frame(spark, rows, LISTING_SCHEMA).coalesce(1).write.parquet(journal, mode="append")
+    fresh = pin(listing.join(noted, "file_id", "left_anti"), "landed files")
+    if not (begun and fresh.isEmpty()):
+        fresh.coalesce(1).write.parquet(journal, mode="append")

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from daybook.frames import business_days, collect_bounded, on_days, pin
 from daybook.functions.dates import posting_date
 from daybook.functions.logic import money_total, total
-from daybook.operators.copies import later_copies, with_line_hash
 from daybook.operators.joins import join_lookup
 from daybook.operators.numbering import ORDER_KEY, number_lines
 from daybook.rules import DEFAULT_RULES, Rules
-from daybook.schemas import DAY
+from daybook.schemas import DAY, ORDERS
 from daybook.sinks.folder import OutputFolder, Release
 from daybook.streaming.runner import publish_batches
 from daybook.workspace import materialize
 
 NUMBERED_LINES = "numbered_lines"
 FIRST_DELIVERIES = "first_deliveries"
+DELIVERED_KEYS = "delivered_keys"
 POSTING_DAY_TOTALS = "posting_day_totals"
 
+_UNREADABLE_BUCKETS = 16
+
 
 def number_arriving_lines(
     orders: DataFrame, out: OutputFolder, rules: Rules = DEFAULT_RULES
@@ -71,21 +73,25 @@ def pass_first_deliveries(orders: DataFrame, out: OutputFolder) -> None:
     """Append to ``first_deliveries`` each line that equals no earlier one in all fields.
 
     Batches must keep the order of day and position. A copy is recognised however late it comes,
-    yet it shares its original's posting date, so a batch is compared only with the stored lines
-    of its own posting months.
+    by the digest of its fields in the narrow table ``delivered_keys``. It shares its original's
+    posting date, so a batch probes only its own posting months there, and no stored line is read.
     """
-    month = F.coalesce(F.date_format(posting_date("pdate"), "yyyy-MM"), F.lit("unreadable"))
-    line, by_month = [DAY, "row_pos"], ["posting_month"]
+    line, by_bucket = [DAY, "row_pos"], ["bucket"]
+    unreadable = F.concat(F.lit("unreadable-"), F.pmod(F.hash("pdate"), F.lit(_UNREADABLE_BUCKETS)))
+    bucket = F.coalesce(F.date_format(posting_date("pdate"), "yyyy-MM"), unreadable)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDERS.fields)), 256)).alias("digest")
 
     def publish(batch: DataFrame, release: Release) -> None:
-        posted_in = batch.select("pdate").distinct().select(month).distinct()
-        months = [row[0] for row in collect_bounded(posted_in, "posting months")]
-        compared = batch = with_line_hash(batch)
-        if release.has(FIRST_DELIVERIES):
-            compared = batch.unionByName(release.read(FIRST_DELIVERIES, months).drop(*by_month))
-        copies = later_copies(compared).select(line)
-        firsts = batch.join(copies, line, "left_anti").withColumn("posting_month", month)
-        release.append(FIRST_DELIVERIES, firsts, months, key=by_month, folders=by_month)
+        keys = batch.groupBy(digest, "pdate").agg(F.min(F.struct(line)).alias("first"))
+        keys = materialize(keys.select("digest", bucket.alias("bucket"), "first.*"), "batch-keys")
+        buckets = [row[0] for row in collect_bounded(keys.select("bucket").distinct(), "months")]
+        if release.has(DELIVERED_KEYS):
+            stored = release.read(DELIVERED_KEYS, buckets).select("digest")
+            repeats = materialize(stored.join(keys, "digest", "left_semi"), "repeated-keys")
+            keys = keys.join(repeats, "digest", "left_anti")
+        release.append(DELIVERED_KEYS, keys.drop(*line), buckets, by_bucket, by_bucket)
+        firsts = batch.join(keys, line, "left_semi").select(batch.columns)
+        release.append(FIRST_DELIVERIES, firsts, business_days(keys))
 
     publish_batches(orders, out, FIRST_DELIVERIES, publish)
 

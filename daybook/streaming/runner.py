@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.sinks.folder import OutputFolder, Release
+from daybook.filesystem import Location
+from daybook.sinks.folder import Contents, OutputFolder, Release
+from daybook.workspace import scratch_scope
+
+_LAST_BATCH = "last_batch/"
+
+
+class CheckpointMismatchError(RuntimeError):
+    """A stream's tables were written under another checkpoint than the one that is there now."""
 
 
 def read_stream(
@@ -21,9 +30,23 @@ def read_stream(
 
 
 def drain(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
-    """Process all that has arrived since the stream called ``name`` last ran, then stop."""
-    checkpointed = writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}")
-    checkpointed.trigger(availableNow=True).start().awaitTermination()
+    """Process all that has arrived since the stream called ``name`` last ran, then stop.
+
+    Sinks skip the batch numbers that they have seen, and those mean nothing under another
+    checkpoint. So the output folder remembers the checkpoint's id, and one that was lost, swapped
+    or rolled back is refused.
+    """
+    checkpoint = f"{out.root}/checkpoints/{name}"
+    remembered = Location(out.spark, f"{out.root}/stream_ids/{name}")
+    if not _continues(checkpoint, remembered, out.contents(), name):
+        raise CheckpointMismatchError(
+            f"{checkpoint} is not the checkpoint under which {name} was written. "
+            "Restore it, or run the stream from its start into a new output folder."
+        )
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    if not remembered.exists():
+        remembered.create(query.id)
+    query.awaitTermination()
 
 
 def publish_batches(
@@ -34,12 +57,24 @@ def publish_batches(
     After a stop, Spark offers the last batch again. The batch's number is committed together with
     its tables, so one that had already taken effect is recognised.
     """
-    note = f"last_batch/{name}"
+    note = _LAST_BATCH + name
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch_id > out.contents().notes.get(note, -1):
-            with out.release() as release:
+            with scratch_scope(out.spark), out.release() as release:
                 publish(batch, release)
                 release.notes[note] = batch_id
 
     drain(stream.writeStream.foreachBatch(process), out, name)
+
+
+def _continues(checkpoint: str, remembered: Location, contents: Contents, name: str) -> bool:
+    """Whether the checkpoint has the remembered id and knows the last batch that took effect."""
+    spark, last_batch = contents.spark, contents.notes.get(_LAST_BATCH + name)
+    offsets = Location(spark, f"{checkpoint}/offsets/{last_batch}")
+    if last_batch is not None and not offsets.exists():
+        return False
+    if not remembered.exists():
+        return True
+    metadata = Location(spark, f"{checkpoint}/metadata")
+    return metadata.exists() and json.loads(metadata.read_text())["id"] == remembered.read_text()

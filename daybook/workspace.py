@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from daybook.filesystem import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_by_application: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +34,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if application not in _folder_by_application:
         parent = Location(spark, shared_folder(spark))
         _folder_by_application[application] = parent.make_temporary_folder("daybook-")
-    return f"{_folder_by_application[application]}/{label}-{uuid4().hex[:12]}"
+    return _fresh(_folder_by_application[application], label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that are materialized within the block when it ends.
+
+    Loops and streams use this so that their scratch space is that of one turn.
+    """
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,7 +59,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets each later reader prune columns, and shows the planner the
     table's real size, which it checks before broadcasting.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    path = _fresh(scope, label) if scope else scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _fresh(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid4().hex[:12]}"

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 
 from daybook.frames import local_frame
-from daybook.schemas import AMOUNT, DAY, MOVEMENTS, ORDERS, STOCK, TABLE_SCHEMAS
+from daybook.schemas import AMOUNT, DAY, FEEDS, MOVEMENTS, ORDERS, STOCK, TABLE_SCHEMAS
 from daybook.sources.catalog import expected_file_name
 from daybook.sources.published import read_manifest, sheet_files
 
@@ -68,6 +69,11 @@ def deliver(landing, feed, business_day, content, hour=2):
     return path
 
 
+def deliver_day(landing, business_day, qty=1, hour=2, feeds=FEEDS):
+    for feed in feeds:
+        deliver(landing, feed, business_day, [{"qty": qty}], hour)
+
+
 def table(spark, name, rows):
     return local_frame(spark, rows, TABLE_SCHEMAS[name])
 
@@ -109,6 +115,25 @@ def assert_matches_sql(frame, connection, statement):
     assert rows_of(frame) == bag(expected.fetchall())
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that is filled, when the block ends, with the plan of each query that it ran."""
+    plans, label = [], uuid4().hex
+    store = spark._jsparkSession.sharedState().statusStore()
+    earlier = store.executionsList()
+    first = earlier.last().executionId() + 1 if earlier.nonEmpty() else 0
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    for number in range(first, store.executionsList().last().executionId() + 1):
+        execution = store.execution(number)
+        if execution.nonEmpty() and execution.get().description() == label:
+            plans.append(execution.get().physicalPlanDescription())
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -2,10 +2,12 @@
 
 import pytest
 
+from daybook.analytics.sketches import combined_reach
 from daybook.plans import history
 from daybook.schemas import DAY, ORDERS, STOCK
+from daybook.sinks.findings import FINDINGS
 from daybook.sources.landing import FolderLanding
-from tests.helpers import bag, day, deliver, feed_frame, rows_of
+from tests.helpers import bag, day, deliver, executed_plans, feed_frame, rows_of
 
 
 def test_ledger_merged_out_of_order_and_twice(spark, out):
@@ -35,6 +37,33 @@ def test_ledger_merged_out_of_order_and_twice(spark, out):
     )
 
 
+def test_a_redelivered_day_replaces_its_versions_in_the_ledger(spark, out):
+    def merge(offset, **quantities):
+        lines = [{DAY: day(offset), "linekey": key, "qty": qty} for key, qty in quantities.items()]
+        with executed_plans(spark) as plans:
+            history.merge_line_ledger(feed_frame(spark, ORDERS, lines), out)
+        assert "Scan parquet" not in "".join(plans)
+        return rows_of(history.read_line_ledger(out), "linekey", "qty", "deliveries", "corrected")
+
+    merge(0, a=1, b=1)
+    history.compact_line_ledger(out)
+    assert merge(1, b=2) == bag([("a", 1, 1, False), ("b", 2, 2, True)])
+    assert merge(0, a=5, c=1) == bag([("a", 5, 1, False), ("b", 2, 1, False), ("c", 1, 1, False)])
+
+
+def test_a_changed_snapshot_is_reported(spark, out):
+    for qty, errors in ((1, 0), (1, 0), (2, 1)):
+        history.merge_stock_history(feed_frame(spark, STOCK, [{"qty": qty}]), out)
+        assert out.read(FINDINGS).where("severity = 'error'").count() == errors
+
+
+def test_reach_is_added_day_by_day(spark, out):
+    for offset, addresses, expected in ((0, "abc", (3, 3)), (1, "ad", (5, 4)), (1, "a", (4, 3))):
+        orders = feed_frame(spark, ORDERS, [{DAY: day(offset), "shipto": to} for to in addresses])
+        summaries = history.store_reach_summaries(orders, out)
+        assert rows_of(combined_reach(summaries), "line_count", "reach") == bag([expected])
+
+
 def test_a_day_offered_before_its_rows_came_can_still_be_merged(spark, out):
     lines = [{DAY: day(0), "linekey": "early"}, {DAY: day(1), "linekey": "late"}]
     history.merge_line_ledger(feed_frame(spark, ORDERS, lines[:1]), out, [day(0), day(1)])

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from daybook import cli
+from daybook.frames import local_frame
 from daybook.plans import nightly
 from daybook.plans.reporting import publish_reports
 from daybook.plans.rerun import rerun_days
@@ -15,12 +16,9 @@ from daybook.sources.landing import FolderLanding
 from daybook.sources.lookups import Lookups
 from daybook.sources.published import read_manifest
 from daybook.streaming.landed_feeds import run_new_files
-from tests.helpers import bag, day, deliver, feed_frame, published_text, rows_of, table
-
-
-def deliver_day(landing, business_day, qty=1, hour=2, feeds=FEEDS):
-    for feed in feeds:
-        deliver(landing, feed, business_day, [{"qty": qty}], hour)
+from tests.helpers import (
+    bag, day, deliver, deliver_day, executed_plans, feed_frame, published_text, rows_of, table,
+)
 
 
 def statuses(out):
@@ -102,6 +100,33 @@ def test_a_rerun_refuses_a_day_that_lacks_a_feed_and_keeps_its_outputs(spark, ou
     assert rows_of(findings, DAY, "message") == bag([(day(1), "The stock feed is missing")])
 
 
+def test_dated_stock_reaches_the_shortfall_through_the_readers(spark, tmp_path, out):
+    levels = [("101", 50, day(0)), ("101", 2, day(1))]
+    path = str(tmp_path / "on_hand.parquet")
+    local_frame(spark, levels, f"isbn string, ingoh bigint, {DAY} date").write.parquet(path)
+    assert rows_of(Lookups.from_tables(spark, tmp_path, "on_hand").on_hand) == bag(levels)
+    feeds = [feed_frame(spark, feed, [{DAY: day(n), "qty": 5} for n in (0, 1)]) for feed in FEEDS]
+    with executed_plans(spark) as plans:
+        manifest = rerun_days(*feeds, Lookups.from_sources(spark, {"on_hand": path}), out)
+    short = manifest.where("sheet = 'ING_Transfers.csv'")
+    assert rows_of(short, DAY, "row_count", "qty_total") == bag([(day(0), 0, 0), (day(1), 1, -3)])
+    assert sum("ips_qty" in plan for plan in plans) == 1
+
+
+def test_the_nightly_run_numbers_the_lines_once(spark, tmp_path, out):
+    deliver_day(tmp_path / "in", day(0))
+    with executed_plans(spark) as plans:
+        nightly.run_nightly(FolderLanding.from_folder(spark, tmp_path / "in"), Lookups(), out)
+    assert sum("dense_rank" in plan for plan in plans) == 1
+
+
+def test_any_number_of_unknown_report_names_is_only_warned_about(spark, out):
+    flags = table(spark, "report_flags", [(f"REPORT_{n}", "X") for n in range(12_000)])
+    feeds = (feed_frame(spark, feed, [{}]) for feed in (ORDERS, MOVEMENTS))
+    publish_reports(*feeds, Lookups(report_flags=flags), out)
+    assert rows_of(out.read(FINDINGS), "severity") == {("warning",): 12_000}
+
+
 @pytest.mark.parametrize(
     ("flags", "written", "findings"),
     [

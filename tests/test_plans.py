@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from daybook.analytics.cover import unfilled_lines
 from daybook.frames import local_frame
 from daybook.operators.accounts import remap_accounts
-from daybook.operators.joins import join_lookup
+from daybook.operators.joins import join_lookup, salt_count
 from daybook.operators.numbering import number_lines
 from daybook.operators.order_lines import stage_lines
 from daybook.operators.stock import locked_stock
+from daybook.operators.skew import find_hot_groups
 from daybook.queries.warehouse import warehouse_demand
 from daybook.sources.tables import read_table
 from daybook.workspace import shared_folder
@@ -88,6 +89,15 @@ def test_a_hot_account_is_spread_when_the_lookup_is_too_large_to_broadcast(spark
     assert largest_task(remap_accounts(skewed, crossref).where("customer = 'L'")) < 30_000
 
 
+def test_hot_keys_beyond_the_listed_ones_are_split_too(spark, small_tasks):
+    rows = spark.range(1500 * 20).selectExpr("id AS row_pos", "id % 1500 AS account")
+    parts = salt_count(find_hot_groups(rows, ["account"]), tasks=8)
+    assert rows.where(parts == 1).isEmpty()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_lookup(rows, spark.range(1500).toDF("account"), "account", "inner")
+        assert joined.count() == 30_000
+
+
 def test_a_hot_title_is_spread_in_its_running_total(spark, skewed):
     on_hand = spark.range(2000).selectExpr("string(id) AS isbn", "5 AS ingoh")
     assert largest_task(unfilled_lines(skewed, on_hand)) < 30_000

@@ -9,7 +9,7 @@ from daybook import queries
 from daybook.operators.skew import MAX_GROUP_ROWS_SETTING
 from daybook.queries.registry import all_queries
 from daybook.queries.statements import sql_statement
-from tests.helpers import assert_matches_sql, duckdb_over
+from tests.helpers import assert_matches_sql, duckdb_over, executed_plans
 from tests.odd_tables import write_odd_tables
 
 STATED = {path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql")}
@@ -18,10 +18,11 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 
 def check(spark, name, folder):
-    result = QUERIES[name](spark, str(folder))
-    assert_matches_sql(result, duckdb_over(folder), sql_statement(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    with executed_plans(spark) as plans:
+        result = QUERIES[name](spark, str(folder))
+        assert_matches_sql(result, duckdb_over(folder), sql_statement(name))
+    assert plans
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in "".join(plans)]
 
 
 @pytest.fixture(scope="module")

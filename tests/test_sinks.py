@@ -4,12 +4,15 @@ from pathlib import Path
 
 import pytest
 
+from daybook.concurrency import concurrently
+from daybook.filesystem import Location
 from daybook.frames import local_frame
 from daybook.operators.sheets import Bundle, Sheet
 from daybook.schemas import DAY
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.folder import Release, gather
 from daybook.sources import published
+from daybook.workspace import materialize, scratch_scope
 from tests.helpers import bag, day, published_text, rows_of
 
 SCHEMA = "business_date date, row_pos bigint, note string"
@@ -95,3 +98,41 @@ def test_verification_notices_a_truncated_file(out):
     Path(part.removeprefix("file:")).write_text("POS,NOTE\n1,a\n")
     verified = published.verify_files(out)
     assert rows_of(verified, "row_count", "rows_found", "agrees") == bag([(2, 1, False)])
+
+
+def test_verification_notices_changes_that_keep_the_row_count(out):
+    # Deliberately corrupted: the header, a quantity, a quantity's form, and two field counts.
+    changes = [("POS,", "POX,"), ("1,a", "7,a"), ("1,a", "?,a"), ("1,a", "1,a,x"), ("1,a", "1")]
+    days = [day(offset) for offset in range(len(changes) + 1)]
+    manifest = publish(out, [(each, 1, "a") for each in days], days)
+    for entry, change in zip(sorted(manifest.collect()), changes):
+        file = Path(published.sheet_files(out, entry)[0].removeprefix("file:"))
+        file.write_text(file.read_text().replace(*change))
+    expected = [(each, 1, each == days[-1]) for each in days[1:]] + [(days[0], 2, False)]
+    assert rows_of(published.verify_files(out), DAY, "rows_found", "agrees") == bag(expected)
+
+
+def test_line_breaks_within_fields_are_read_back(out):
+    rows = [(day(), n, note) for n, note in enumerate(["a\rb", "a\r\nb", "a\nb", "a\r", "\\"])]
+    publish(out, rows, [day()])
+    assert rows_of(published.read_sheet(out, "Notes"), "NOTE") == bag(row[2:] for row in rows)
+
+
+def test_compaction_leaves_each_part_in_one_release(spark, out):
+    for number in range(3):
+        with out.release() as release:
+            rows = local_frame(spark, [(day(number // 2), number)], f"{DAY} date, n bigint")
+            release.append("numbers", rows, [day(number // 2)], folders=[DAY])
+    with out.release() as release:
+        release.compact()
+    assert rows_of(out.read("numbers")) == bag([(day(0), 0), (day(0), 1), (day(1), 2)])
+    assert len(out.read("numbers").inputFiles()) == 2
+
+
+def test_scratch_tables_are_freed_when_their_scope_ends(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with scratch_scope(spark):
+        (passing,) = concurrently(spark, lambda: materialize(lasting, "passing"))
+        files = [Location(spark, path) for path in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3

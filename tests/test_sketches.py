@@ -32,7 +32,7 @@ def test_reach_of_a_title_with_very_many_addresses(spark):
         "string(id % 100000) AS shipto",
         "1 AS qty",
     )
-    reach = sketches.combined_reach(sketches.reach_summaries(orders)).first()
+    reach = sketches.combined_reach(sketches.daily_reach(orders)).first()
     assert reach.line_count == 300_000 and abs(reach.reach - 100_000) < 3000
 
 

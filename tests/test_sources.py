@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from daybook.plans import intake
+from daybook.plans import archive, intake
 from daybook.schemas import DAY, MOVEMENTS, ORDERS, STOCK
 from daybook.sources.catalog import catalog_files, expected_file_name
 from daybook.sources.feeds import MalformedFeedError
@@ -50,7 +50,7 @@ def test_archive_keeps_bytes_and_order_across_splits(spark, tmp_path, out):
     deliver(tmp_path / "in [1]", ORDERS, day(), b"", hour=5)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         deliveries = intake.run_intake(FolderLanding.from_folder(spark, tmp_path / "in [1]"), out)
-    archived = out.read(intake.ARCHIVE).orderBy("row_pos").collect()
+    archived = out.read(archive.ARCHIVE).orderBy("row_pos").collect()
     numbered = [(row.row_pos % LINES_PER_FILE, row.raw_line) for row in archived]
     assert numbered == list(enumerate(lines, start=1))
     assert rows_of(deliveries, "day_folder", "staged_name", "superseded", "line_count") == bag(

@@ -1,16 +1,18 @@
 """Each stream gives the one-pass result although it is stopped just before or after a commit."""
 
 from collections import Counter
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from daybook.operators.movements import stage_movements, transfers
 from daybook.operators.numbering import number_lines
 from daybook.schemas import DAY, MOVEMENTS, ORDERS, STOCK
-from daybook.sinks.folder import Release
+from daybook.sinks.folder import OutputFolder, Release
 from daybook.streaming import orders, stock
-from daybook.streaming.runner import read_stream
+from daybook.streaming.runner import CheckpointMismatchError, read_stream
 from tests.helpers import bag, day, feed_frame, field_values, rows_of, table
 from tests.odd_tables import odd_records
 
@@ -87,6 +89,30 @@ def test_transfers(spark, out, feed_in_batches):
     assert rows_of(stock.read_transfers(out)) == rows_of(expected)
 
 
+def test_transfers_stopped_within_a_batch(spark, tmp_path, out):
+    inbox, records = str(tmp_path / "inbox"), [{"qty": qty} for qty in range(1, 9)]
+    feed_frame(spark, MOVEMENTS, records).repartition(4).write.parquet(inbox)
+    stream = read_stream(spark, inbox, MOVEMENTS.table_schema)
+    failing = stream.withColumn("qty", F.expr("if(qty = 8, raise_error('stopped'), qty)"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        stock.export_arriving_transfers(failing, out)
+    stock.export_arriving_transfers(stream, out)
+    assert rows_of(stock.read_transfers(out), "qty") == bag(zip(range(1, 9)))
+
+
+@pytest.mark.parametrize(
+    "job, feed",
+    [(orders.keep_posting_day_totals, ORDERS), (stock.export_arriving_transfers, MOVEMENTS)],
+)
+def test_a_lost_checkpoint_is_refused(spark, tmp_path, out, job, feed):
+    inbox = str(tmp_path / "inbox")
+    feed_frame(spark, feed, [{}]).write.parquet(inbox)
+    job(read_stream(spark, inbox, feed.table_schema), out)
+    copytree(tmp_path / "out", tmp_path / "copy", ignore=ignore_patterns("checkpoints"))
+    with pytest.raises(CheckpointMismatchError):
+        job(read_stream(spark, inbox, feed.table_schema), OutputFolder(spark, tmp_path / "copy"))
+
+
 def test_shortfall_alerts(spark, out, feed_in_batches, small_tasks):
     on_hand = {"101": 60, "102": 0, "103": 3}
     items = ["101"] * 3 + ["102"] + ["101"] * 3 + ["103"] + ["101"] * 3 + ["104"]
