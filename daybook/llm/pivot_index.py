@@ -67,11 +67,13 @@ class PivotIndex:
     """``cells`` is a stored table with one row for each run of a pivot's vectors.
 
     A row has its ``cell`` number, the ``pivot``, the ``inner`` and ``outer`` distance from it, and
-    lists of ``ids``, ``distances`` and ``vectors`` in order of distance.
+    lists of ``ids``, ``distances`` and ``vectors`` in order of distance. ``directory`` is the
+    same table without the lists.
     """
 
     space: Space
     cells: DataFrame
+    directory: DataFrame
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -112,15 +114,17 @@ def build_index(
         }
 
     order = ("pivot", "distance", "vec_id")
-    keyed = map_batches(vectors, key, "pivot long, distance double, vec_id long, vector array<long>")
+    schema = "pivot long, distance double, vec_id long, vector array<long>"
+    keyed = map_batches(vectors, key, schema)
     cells = map_batches(
         keyed.repartitionByRange(*order).sortWithinPartitions(*order),
         lambda batch: _cut_cells(batch, cell_size),
         "pivot long, `inner` double, `outer` double, ids array<long>, distances array<double>, "
         "vectors array<array<long>>",
     )
-    numbered = cells.withColumn("cell", F.monotonically_increasing_id())
-    return PivotIndex(space, materialize(numbered, "pivot-index"))
+    cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()), "pivot-cells")
+    directory = materialize(cells.select("pivot", "cell", "inner", "outer"), "pivot-directory")
+    return PivotIndex(space, cells, directory)
 
 
 def squared_lengths(points: np.ndarray) -> np.ndarray:

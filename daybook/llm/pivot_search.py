@@ -35,19 +35,20 @@ def search(index: PivotIndex, queries: DataFrame, k: int, block_size: int = 2048
     """
     numbered = usable(queries).toDF("query_id", "vector")
     queries = materialize(numbered.withColumn("query", F.monotonically_increasing_id()), "queries")
-    blocks = queries.count() // block_size + 1
 
     def best(found: DataFrame) -> DataFrame:
         return first_rows(found, ["query"], [F.desc("score"), "vec_id"], k, "rank")
 
     unbounded = queries.withColumn("floor", F.lit(None).cast("long"))
-    near = materialize(best(_visit(index, unbounded, k, blocks, at_home=True)), "nearest")
+    near = materialize(best(_visit(index, unbounded, k, block_size, at_home=True)), "nearest")
     floors = near.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-    far = _visit(index, queries.join(floors, "query", "left"), k, blocks, at_home=False)
+    far = _visit(index, queries.join(floors, "query", "left"), k, block_size, at_home=False)
     return best(near.drop("rank").unionByName(far)).select("query_id", "rank", "vec_id", "score")
 
 
-def _visit(index: PivotIndex, queries: DataFrame, k: int, blocks: int, at_home: bool) -> DataFrame:
+def _visit(
+    index: PivotIndex, queries: DataFrame, k: int, block_size: int, at_home: bool
+) -> DataFrame:
     """Each cell's best for the queries whose reach, given their ``floor`` score, overlaps it."""
     space = index.space
 
@@ -62,6 +63,10 @@ def _visit(index: PivotIndex, queries: DataFrame, k: int, blocks: int, at_home:
             "centres": to_lists(distances.ravel(), np.full(len(batch), len(space.pivots))),
         }
 
+    def scan(batch: pa.RecordBatch) -> Iterator[dict]:
+        for lists in zip(*batch.columns):
+            yield _scan_cell(space, k, *(each.values for each in lists))
+
     located = map_batches(
         queries,
         locate,
@@ -70,21 +75,27 @@ def _visit(index: PivotIndex, queries: DataFrame, k: int, blocks: int, at_home:
     )
     by_pivot = located.select("*", F.posexplode("centres").alias("pivot", "centre"))
     by_pivot = by_pivot.where((F.col("pivot") == F.col("home")) == at_home)
-    directory = index.cells.select("pivot", "cell", "inner", "outer")
     gap = F.greatest(F.col("inner") - F.col("centre"), F.col("centre") - F.col("outer"))
+
+    def routes(directory: DataFrame) -> DataFrame:
+        cells = join_lookup(by_pivot, directory, "pivot", "inner", spread_by="query")
+        return cells.where(gap <= F.col("reach"))
+
+    # A cell is copied once for each block of its own visitors, and not at all if it has none.
+    place = index.directory.columns
+    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
+    visited = materialize(routes(index.directory).groupBy(place).agg(blocks), "visited-cells")
     visitor = F.struct("query", "query_id", "vector", "floor", "centre")
     visits = (
-        join_lookup(by_pivot, materialize(directory, "cells"), "pivot", "inner", spread_by="query")
-        .where(gap <= F.col("reach"))
-        .groupBy("cell", F.pmod(F.hash("query"), F.lit(blocks)).alias("block"))
+        routes(visited)
+        .groupBy("cell", F.pmod(F.xxhash64("query"), "blocks").alias("block"))
         .agg(F.collect_list(visitor).alias("visitors"))
     )
-    cells = index.cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return map_batches(
-        visits.join(cells, ["cell", "block"]).select("visitors", "ids", "distances", "vectors"),
-        lambda batch: (_scan_cell(space, k, *(c.values for c in row)) for row in zip(*batch.columns)),
-        "query long, query_id long, vec_id long, score long",
+    copies = index.cells.join(visited.select("cell", "blocks"), "cell").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
+    met = visits.join(copies, ["cell", "block"]).select("visitors", "ids", "distances", "vectors")
+    return map_batches(met, scan, "query long, query_id long, vec_id long, score long")
 
 
 def _scan_cell(
