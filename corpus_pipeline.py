@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines and drop the rejected documents, empty ones too; ``n_chars`` is recounted."""
+    """Remove bad lines and drop rejected documents, empty ones too; ``n_chars`` is recounted."""
     cleaned = clean_documents(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -36,7 +36,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies or repeated rows: that with the smallest id, null last."""
+    """Of each group of copies or repeated rows, keep the row with the smallest id, null last."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each is stored in the shared folder for the next to read."""
+    """Apply the stages to ``documents``; each is stored in the shared folder for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -51,7 +51,7 @@ class DigestArray:
 def build_digest_array(
     entries: DataFrame, shard_size: int = 500_000, digest_bits: int = 64
 ) -> DigestArray:
-    """Store distinct ``key`` strings with an integer ``value`` each, and send them to the executors.
+    """Store distinct ``key`` strings with an integer ``value`` each, and send them to executors.
 
     Tasks sort shards of about ``shard_size`` keys into Arrow files, which are saved to the shared
     folder one at a time. Spark gives each executor, also one that replaces a lost one, a copy that

@@ -12,7 +12,9 @@ from xxhash import xxh64_intdigest
 
 # HTML elements by their part in the layout.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = set("button iframe noscript object script select style svg template textarea title".split())
+_UNSEEN = set(
+    "button iframe noscript object script select style svg template textarea title".split()
+)
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var".split()

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``kind`` says what the wording is: a bare ``phrase``, a ``notice`` or the licence ``text``."""
+    """The ``kind`` of wording is a bare ``phrase``, a ``notice`` or the licence's ``text``."""
 
     label: str
     kind: str
@@ -77,8 +77,8 @@ TEMPLATES = (
         shall be included in all copies or substantial portions of the Software."""),
     Template("apache-2", "notice", f"""
         {_GRANTED_THE} Apache {_LICENSE} {_optional("Version")} 2.0
-        {_optional('(the "License"); you may not use this file except in compliance with the License')}
-        """),
+        <<beginOptional>>(the "License"); you may not use this file except in compliance with the
+        License<<endOptional>>"""),
     _bsd("bsd-2-clause", ""),
     _bsd("bsd-3-clause", f"""
         {_optional("3.")} Neither the name of {_free("organisation", 10)} nor the names of its

@@ -32,9 +32,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A template matches wherever all its mandatory wording stands exactly, anywhere in a text of any
     length. A match has the template's ``label`` and ``kind``, its ``start`` and ``end`` in words
-    from 0, and how many ``fixed_words`` of the template it holds. Matches are ordered by start, then
-    by template; overlapping and repeated ones are all listed. ``labels`` are distinct and sorted.
-    ``score`` rises from 0 towards 1 with the fixed words of the fullest match.
+    from 0, and how many ``fixed_words`` of the template it holds. Matches are ordered by start,
+    then by template; overlapping and repeated ones are all listed. ``labels`` are distinct and
+    sorted. ``score`` rises from 0 towards 1 with the fixed words of the fullest match.
 
     A null or empty text has no words and no match. Rows are scanned one by one, without a shuffle,
     and columns named like the outputs are replaced.

@@ -67,7 +67,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, shard_size: int = 1 << 20
         content = bloom.build_shard(keys, np.bincount(places, _joined(partial["counts"])))
         return pa.table({"shard": partial["shard"][:1], "content": [content]})
 
-    partial = map_batches(docs.select(text_of()), count, "shard long, keys array<long>, counts array<int>")
+    schema = "shard long, keys array<long>, counts array<int>"
+    partial = map_batches(docs.select(text_of()), count, schema)
     bits = partial.groupBy("shard").applyInArrow(build, "shard long, content binary")
     bits = materialize(bits, "ngram-filter")
     size = bits.agg(F.sum(F.octet_length("content"))).first()[0] or 0
@@ -92,7 +93,8 @@ def score_ngrams(
     built = model.bits.toArrow()
     content = (cell.as_buffer() for cell in built["content"])
     whole = LogFrequencyFilter.of(dict(zip(built["shard"].to_pylist(), content)), model.shards)
-    shared, order, mass = docs.sparkSession.sparkContext.broadcast(whole), model.order, model.words.mass
+    shared = docs.sparkSession.sparkContext.broadcast(whole)
+    order, mass = model.order, model.words.mass
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_Ngrams(texts, order).scores(shared.value.levels, mass))

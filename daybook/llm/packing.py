@@ -82,7 +82,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) ->
     A sequence whose length is a power of two is left unpadded.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n"))
+    sequences = pieces.groupBy("sequence_id").agg(ordered, F.sum("length"))
+    sequences = sequences.toDF("sequence_id", "pieces", "n")
     padding = F.when(F.bit_count("n") > 1, sequence_length - F.col("n")).otherwise(0).cast("int")
     return sequences.select(
         "sequence_id",

@@ -86,8 +86,8 @@ def _with_leaders(named: DataFrame, distance: int) -> DataFrame:
     """Add to each ``(name, fingerprint)`` the ``leader``: the smallest name in its component."""
     named = materialize(named, "fingerprints")
     # However many copies a text has, the search sees its fingerprint once.
-    distinct = named.groupBy("fingerprint").agg(F.min("name").alias("name"), F.count("*").alias("n"))
-    distinct = materialize(distinct, "distinct-fingerprints")
+    distinct = named.groupBy("fingerprint").agg(F.min("name"), F.count("*"))
+    distinct = materialize(distinct.toDF("fingerprint", "name", "n"), "distinct-fingerprints")
     components = connected_components(link_fingerprints(distinct, distance))
     shared = (
         distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")

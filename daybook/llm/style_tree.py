@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.frames import unused_name
 from daybook.llm.batches import map_batches, text_slices, to_structs, with_fields
@@ -38,7 +39,7 @@ def extract_main_text(
     min_share: float = 0.05,
     trust_labels: bool = True,
 ) -> DataFrame:
-    """Replace each page's ``html`` by its main ``text``, with the template of its ``url``'s host cut.
+    """Replace each page's ``html`` by its main ``text``, cutting the template of its ``url`` host.
 
     A branch is cut if nothing in it reaches the importance ``threshold``; see ``merge_styles`` for
     ``min_share``. ``n_template_blocks`` counts the blocks cut so, and ``n_labelled_blocks`` the
@@ -64,7 +65,8 @@ def extract_main_text(
         return to_structs(text=texts, n_template_blocks=by_template, n_labelled_blocks=by_label)
 
     returns = "text string, n_template_blocks long, n_labelled_blocks long"
-    return with_fields(joined, F.arrow_udf(prune, returns)(text_of("html"), cut)).drop(host, cut, "html")
+    pruned = F.arrow_udf(prune, returns)(text_of("html"), cut)
+    return with_fields(joined, pruned).drop(host, cut, "html")
 
 
 def merge_styles(pages: DataFrame, min_share: float) -> DataFrame:
@@ -81,7 +83,7 @@ def merge_styles(pages: DataFrame, min_share: float) -> DataFrame:
     observed = map_batches(
         hosted.where("host != ''"),
         _observe,
-        "host string, page long, node long, parent long, is_style boolean, value long, children int",
+        from_arrow_schema(_OBSERVATION).toDDL(),
     )
     values = observed.groupBy("host", "node", "parent", "is_style", "value", "children").agg(
         F.count_distinct("page").alias("pages")

@@ -44,7 +44,7 @@ _WEIGHT_COST = 0.02
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Words and stems (``idiot*``) with weights. A text without any cue scores ``sigmoid(bias)``."""
+    """Words and stems (``idiot*``) with weights. A text without cues scores ``sigmoid(bias)``."""
 
     cues: tuple[str, ...]
     weights: tuple[float, ...]
@@ -69,7 +69,8 @@ def fit_toxicity(
     or the prior is 0 or 1, nothing can be learned: with a warning, every text scores the prior.
     """
     sample = _draw_sample(docs, confirmed, max_confirmed, max_unlabelled)
-    positives, unlabelled = sample.agg(F.count_if("is_positive"), F.count_if("is_unlabelled")).first()
+    sizes = sample.agg(F.count_if("is_positive"), F.count_if("is_unlabelled"))
+    positives, unlabelled = sizes.first()
     if not positives or not 0 < prior < 1:
         warnings.warn(f"Toxicity cannot be learned from {positives} cases at a prior of {prior}")
         return ToxicityModel((), (), float(np.log((prior + 1e-9) / (1 - prior + 1e-9))))
@@ -148,9 +149,11 @@ def _words() -> Column:
 
 
 def _with_stems(words: Column) -> Column:
+    def stem(word: Column, length: int) -> Column:
+        return F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+
     def forms(word: Column) -> Column:
-        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
-        return F.array(word, *stems)
+        return F.array(word, *(stem(word, length) for length in _STEM_LENGTHS))
 
     return F.array_compact(F.flatten(F.transform(words, forms)))
 

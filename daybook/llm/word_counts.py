@@ -93,8 +93,8 @@ def score_unigrams(docs: DataFrame, counts: WordCounts, common_words: int = 500_
 
 def _count_beyond(words: DataFrame, most: int) -> int:
     """The lowest count that at most ``most`` words exceed."""
-    exceeding = 0
-    for count, number in words.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(most + 1):
+    exceeding, spectrum = 0, words.groupBy("count").agg(F.count("*"))
+    for count, number in spectrum.orderBy(F.desc("count")).take(most + 1):
         exceeding += number
         if exceeding > most:
             return count

@@ -10,7 +10,9 @@ from daybook.llm.licenses import scan_licenses
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, texts_frame, with_clashes
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc",
+}
 BASE = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
 
 # The licence's text with a made-up organisation.
@@ -35,7 +37,8 @@ def phrases_by_hand(doc_id, text):
         if phrase.startswith(word) and found[at : at + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(found), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(found), len(places), first, last, labels
 
 
 def test_corpus_phrases_match_a_plain_search(spark, corpus_dir, corpus_texts):

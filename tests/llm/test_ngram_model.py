@@ -42,8 +42,8 @@ class PlainModel:
             chance = (quantised(tokens[at : at + 1]) + 0.5) / self.mass
             for start in range(at - 1, max(at - self.order, -1), -1):
                 context = quantised(tokens[start:at])
-                novelty = 1 + 4 * context**0.75
-                chance = (quantised(tokens[start : at + 1]) + novelty * chance) / (context + novelty)
+                novelty, count = 1 + 4 * context**0.75, quantised(tokens[start : at + 1])
+                chance = (count + novelty * chance) / (context + novelty)
             total += log10(chance)
         return total
 

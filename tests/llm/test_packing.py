@@ -16,7 +16,8 @@ from tests.llm.corpus import ODD_ROWS, prose, texts_frame, with_clashes
 
 def encoder(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary.path.removeprefix("file:"))
-    return lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id)
+    end = vocabulary.end_id
+    return lambda text: (*tokenizer.encode(text or "", add_special_tokens=False).ids, end)
 
 
 def assert_gapless(pieces, length):

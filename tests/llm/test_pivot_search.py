@@ -52,7 +52,8 @@ def test_odd_vectors(spark):
     sound = [(0, [1, 2]), (1, [0, 0]), (2, []), (3, [5]), (3, [5]), (4, [big, 1]), (5, [big, 0, 7])]
     rows = [*sound, (6, None), (7, [1, None]), (None, [9, 9])]
     vectors = with_clashes(local_frame(spark, rows, VECTORS), "score", "pivot", "rank")
-    assert rows_of(search(build_index(vectors), vectors, k=10)) == bag(brute_force(sound, sound, 10))
+    found = search(build_index(vectors), vectors, k=10)
+    assert rows_of(found) == bag(brute_force(sound, sound, 10))
 
 
 def test_no_vectors(spark):

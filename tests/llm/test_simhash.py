@@ -61,7 +61,8 @@ def as_table(spark, values):
 
 
 def test_corpus_groups_match_brute_force(spark, corpus_dir, corpus_texts):
-    expected = [(i, f"{value:016x}", least) for i, value, least in grouped_by_hand(corpus_texts.items())]
+    groups = grouped_by_hand(corpus_texts.items())
+    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in groups]
     assert rows_of(queries.simhash_groups(spark, corpus_dir)) == bag(expected)
 
 

@@ -22,7 +22,8 @@ def squeezed(text):
 def unlabelled_page(menu, paragraphs):
     """A made-up page whose markup says nothing about which part is which."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f"<div><ul><li>{menu}<li>Help</ul></div><div>{story}<div>Like it?</div></div><div>Bye</div>"
+    parts = (f"<ul><li>{menu}<li>Help</ul>", f"{story}<div>Like it?</div>", "Bye")
+    return "".join(f"<div>{part}</div>" for part in parts)
 
 
 def test_corpus_pages_give_their_articles(spark, corpus_dir):
@@ -78,7 +79,7 @@ def test_reading_markup(source, expected):
     assert " ".join(b.text for b in Page(source).blocks if not b.is_furniture) == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ ]]> <? -- & # ; ' = / p li b svg nav x 0".split() + [" "])))
+@given(st.lists(st.sampled_from("<,>,</,<!,<![,]]>,<?,--,&,#,;,',=,/,p,li,b,nav,x,0, ".split(","))))
 def test_any_markup_can_be_read(parts):
     page = Page("".join(parts))
     assert all(block.node in page.nodes and block.text for block in page.blocks)

@@ -59,7 +59,8 @@ def test_sharded_and_colliding_digests_match_a_plain_search(spark, digest_bits):
             if f".{host}".endswith(f".{h}") and path.startswith(p)
         ]
         expected.append((f"http://{host}{path}", *max(fitting, default=(None, "block"))[-2:]))
-    compiled = compile_rules(local_frame(spark, rules, RULES), shard_size=40, digest_bits=digest_bits)
+    listed = local_frame(spark, rules, RULES)
+    compiled = compile_rules(listed, shard_size=40, digest_bits=digest_bits)
     pages = local_frame(spark, [row[:1] for row in expected], "url string")
     assert rows_of(judge_urls(pages, compiled, "block"), "url", "rule", "verdict") == bag(expected)
 
