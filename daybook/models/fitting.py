@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -59,15 +60,14 @@ def fit_logistic(examples: DataFrame, prior: LinearModel) -> LinearModel:
 def fit_least_squares(examples: DataFrame, prior: LinearModel) -> LinearModel:
     """Fit the features of ``prior`` to ``label`` by ``weight``.
 
-    The ridge penalty gives a fit for even one example. With none, ``prior`` stays, with a warning.
+    One example that is not zero is enough. Without any, ``prior`` is kept, with a warning.
     """
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if not lowest and not highest:
         return _unfitted(prior, "there is no outcome but zero to learn from")
-    # The one-pass solver refuses labels that are all alike.
-    solver = "l-bfgs" if lowest == highest else "normal"
-    estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
-    estimator.setSolver(solver)
+    # Spark scales the penalty by the labels' spread, so labels that are all alike can have none.
+    penalty = 0.0 if math.isclose(lowest, highest, rel_tol=1e-6) else 1e-3
+    estimator = LinearRegression(weightCol="weight", fitIntercept=False, regParam=penalty)
     return _fit(estimator, examples, prior)
 
 
