@@ -85,8 +85,9 @@ class LargeOrders:
         return materialize(partners, "partners")
 
     def _guesses(self) -> DataFrame:
-        """Likely partners from the start of each title's smallest order, to set the bar high."""
-        starts = first_rows(self._partners, ["order_no"], ["other_isbn"], self._chunk_titles)
+        """The best of the most ordered titles in each title's smallest order; they set the bar."""
+        by_popularity = [F.desc("other_orders"), "other_isbn"]
+        starts = first_rows(self._partners, ["order_no"], by_popularity, self._chunk_titles)
         smallest = self._members.groupBy("isbn").agg(F.min("order_no").alias("order_no"))
         probes = self._titles.where(F.col("orders") >= self._ranking.min_shared)
         probes = spread_for_fan_out(probes.join(smallest, "isbn"), "isbn")
