@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.filesystem import Location
-from daybook.frames import unused_name
 from daybook.llm.text import text_of
 from daybook.workspace import scratch_path
 
@@ -73,15 +72,6 @@ def over_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], return
     return F.arrow_udf(apply, returns)(text_of())
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Evaluate a struct once and add its fields as columns, replacing any of the same name."""
-    name = unused_name("fields", rows)
-    # A generator keeps later filters from being pushed below it, where they would repeat the work.
-    rows = rows.withColumn(name, F.explode(F.array(struct)))
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def bounded_runs(costs: np.ndarray, budget: int) -> list[slice]:
     """Cut rows into runs that cost at most ``budget`` plus the cost of their last row."""
     run = (np.cumsum(costs, dtype=np.int64) - costs) // budget

@@ -11,15 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.automata import WORD_BYTES, compile_template
-from daybook.llm.batches import (
-    offsets_of,
-    over_texts,
-    split_words,
-    to_lists,
-    to_structs,
-    with_fields,
-)
+from daybook.llm.batches import offsets_of, over_texts, split_words, to_lists, to_structs
 from daybook.llm.license_templates import TEMPLATES, Template
+from daybook.llm.text import with_fields
 
 # A match of so many fixed words scores one half.
 _HALF_SCORE_WORDS = 3

@@ -15,14 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import (
-    equal_runs,
-    from_lists,
-    map_batches,
-    owners_of,
-    ranges,
-    to_lists,
-)
+from daybook.llm.batches import equal_runs, from_lists, map_batches, owners_of, ranges, to_lists
+from daybook.llm.sampling import hash_sample
 from daybook.workspace import materialize
 
 # The lowest score there is; it rules out nothing.
@@ -136,7 +130,7 @@ def _fit_space(vectors: DataFrame, pivots: int, sample_size: int) -> Space:
     dimensions, radius = vectors.agg(F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
     if dimensions is None:
         return Space(0, 0.0, np.zeros((1, 1)))
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+    sample = hash_sample(vectors, "vec_id", sample_size).toArrow()
     sphere = Space(dimensions, radius)
     points = sphere.lift(sphere.matrix(sample["vector"].combine_chunks()))
     space = Space(dimensions, radius, np.unique(points[:pivots], axis=0))

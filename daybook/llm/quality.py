@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import with_fields
-from daybook.llm.text import WORD, let, text_of, word_count, words_of
+from daybook.llm.text import WORD, let, text_of, word_count, words_of, with_fields
 
 _SYMBOL = "[#*$%&|<>]"
 # A sentence's closing mark. In Latin script it must end a word, but for quotes and brackets.

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.frames import unused_name
-from daybook.llm.batches import map_batches, text_slices, to_structs, with_fields
+from daybook.llm.batches import map_batches, text_slices, to_structs
 from daybook.llm.dom import ROOT, Page, digest
-from daybook.llm.text import host_of, text_of
+from daybook.llm.text import host_of, text_of, with_fields
 from daybook.operators.joins import join_lookup
 from daybook.workspace import materialize
 

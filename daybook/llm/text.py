@@ -1,13 +1,15 @@
-"""Column expressions on texts and URLs that several operators use."""
+"""Built-in column expressions, on texts and URLs, that several operators use."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.frames import unused_name
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,3 +53,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark evaluates an expression inside a lambda anew for every array element.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Evaluate a struct once and add its fields as columns, replacing any of the same name."""
+    name = unused_name("fields", rows)
+    # A generator keeps later filters from being pushed below it, where they would repeat the work.
+    rows = rows.withColumn(name, F.explode(F.array(struct)))
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -16,16 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import unused_name
-from daybook.llm.batches import (
-    from_lists,
-    map_batches,
-    owners_of,
-    ship_library,
-    to_lists,
-    with_fields,
-)
+from daybook.llm.batches import from_lists, map_batches, owners_of, ship_library, to_lists
 from daybook.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
-from daybook.llm.text import let, text_of
+from daybook.llm.sampling import hash_sample
+from daybook.llm.text import let, text_of, with_fields
 from daybook.workspace import materialize
 
 THRESHOLD = 0.5
@@ -128,8 +122,7 @@ def _draw_sample(
     docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int
 ) -> DataFrame:
     def first(ids: DataFrame, count: int, role: str) -> DataFrame:
-        drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
-        return drawn.withColumn("role", F.lit(role))
+        return hash_sample(ids, "doc_id", count).withColumn("role", F.lit(role))
 
     ids = docs.select("doc_id").dropna().distinct()
     positives = ids.join(confirmed.select("doc_id").distinct(), "doc_id", "left_semi")

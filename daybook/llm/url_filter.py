@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import unused_name
-from daybook.llm.batches import to_lists, with_fields
+from daybook.llm.batches import to_lists
 from daybook.llm.digest_array import ABSENT, DigestArray, build_digest_array
-from daybook.llm.text import ascii_lower, host_of, path_of, text_of
+from daybook.llm.text import ascii_lower, host_of, path_of, text_of, with_fields
 
 # Of two rules for the same host and path, the later verdict wins.
 VERDICTS = ("allow", "block")
