@@ -50,8 +50,9 @@ def upload_text(value: str, data_type: str) -> str:
     """SQL for a value as upload text, such as ``-5``, ``12.5``, ``100.0`` or ``3/9/2025``."""
     if data_type == "date":
         return f"date_format({value}, 'M/d/yyyy')"
-    if data_type.startswith("decimal"):
-        return rf"regexp_replace(string({value}), r'(\.\d+?)0+$', '$1')"
+    if data_type.startswith("decimal") and not data_type.endswith(",0)"):
+        # The space marks the end, so that a point that is left there gets one zero back.
+        return f"rtrim(replace(trim(TRAILING '0' FROM string({value})) || ' ', '. ', '.0'))"
     return f"string({value})"
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.concurrency import concurrently
 from daybook.frames import collect_bounded, day_frame, days_of, on_days, pin
 from daybook.functions.logic import first_label
 from daybook.operators import checks, documents
@@ -18,7 +20,7 @@ from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY, FEEDS
 from daybook.sinks.files import publish_bundles
 from daybook.sinks.findings import record_findings
-from daybook.sinks.folder import OutputFolder
+from daybook.sinks.folder import OutputFolder, Release
 from daybook.sources.feeds import malformed, parse_lines, refuse_any, well_formed
 from daybook.sources.landing import FolderLanding
 from daybook.sources.lookups import Lookups
@@ -46,16 +48,22 @@ def rerun_days(
     complete = days_of(required.where("day_ready"))
 
     orders, movements, stock = (on_days(rows, complete) for rows in feeds)
-    lines = materialize(stage_lines(orders, lookups.account_crossref, rules), "order-lines")
-    bundles = [
-        documents.sales_bundle(lines),
-        documents.credit_bundle(lines),
-        *warehouse_bundles(lines, stage_movements(movements, rules), stock, lookups.on_hand, rules),
-    ]
-    with out.release() as release:
-        record_findings(release, {"required_feeds": checks.required_feed_findings(required)}, days)
+
+    def publish(release: Release) -> DataFrame:
+        lines = materialize(stage_lines(orders, lookups.account_crossref, rules), "order-lines")
+        inventory = stage_movements(movements, rules)
+        bundles = [
+            documents.sales_bundle(lines),
+            documents.credit_bundle(lines),
+            *warehouse_bundles(lines, inventory, stock, lookups.on_hand, rules),
+        ]
         return publish_bundles(release, bundles, complete)
 
+    findings = {"required_feeds": checks.required_feed_findings(required)}
+    with out.release() as release:
+        steps = partial(publish, release), partial(record_findings, release, findings, days)
+        return concurrently(out.spark, *steps)[0]
+
 
 def rerun_folder(
     folder: str, day: date, lookups: Lookups, out: OutputFolder, rules: Rules = DEFAULT_RULES

@@ -24,4 +24,4 @@ def record_findings(
         for check, found in findings.items()
     )
     parts = [(check, day) for check in findings for day in days]
-    release.replace(FINDINGS, rows, parts, key=("check_name", DAY))
+    release.replace(FINDINGS, rows.coalesce(1), parts, key=("check_name", DAY))

@@ -145,6 +145,8 @@ class Release(Contents):
         """Add ``rows`` to ``parts``. A release writes to each table at most once."""
         if self.has(table) and self._entry(table)["key"] != list(key):
             raise ValueError(f"{table} in {self.root} is stored by another key than {list(key)}")
+        # Control rows that are already here go into one file, not into one per core.
+        rows = rows.coalesce(1) if rows.isLocal() else rows
         rows.write.partitionBy(*folders).parquet(self._folder(table, self.id))
         entry = self._tables.setdefault(table, {"releases": {}})
         entry.update(key=list(key), folders=list(folders), schema=rows.schema.jsonValue())

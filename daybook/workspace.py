@@ -10,10 +10,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.filesystem import Location
+from daybook.filesystem import NO_CHECKSUM_FILES, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A scratch table is read by the job that wrote it, so it needs no files beside its data.
+_SCRATCH_OPTIONS = {**NO_CHECKSUM_FILES, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _folder_by_application: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -61,7 +64,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark, scope = rows.sparkSession, _scope_folder.get()
     path = _fresh(scope, label) if scope else scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
