@@ -111,7 +111,7 @@ class Page(HTMLParser):
         )
         if not element.is_unseen and (tag not in _INLINE or is_furniture):
             self._end_block()
-            element.node = self._place(element, attributes.get("class") or "")
+            element.node = self._place(element, attributes.get("class") or "", is_furniture)
             element.block, element.siblings = len(self._open), {}
         elif is_unseen:
             element.block = len(self._open)
@@ -137,7 +137,7 @@ class Page(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on keywords it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def _place(self, element: _Element, classes: str) -> int:
+    def _place(self, element: _Element, classes: str, is_furniture: bool) -> int:
         label = f"{element.tag}.{classes}"
         if classes or element.tag not in _RUNNING_TEXT:
             # Numbers in a class, as in "post-123", name the page and not its layout.
@@ -148,7 +148,8 @@ class Page(HTMLParser):
         node = digest(label, element.node)
         if node not in self.nodes:
             inherits = self.nodes[element.node].is_content and not classes
-            self.nodes[node] = Node(element.node, element.tag in _CONTENT or inherits)
+            is_content = (element.tag in _CONTENT or inherits) and not is_furniture
+            self.nodes[node] = Node(element.node, is_content)
         return node
 
     def _close_to(self, depth: int) -> None:

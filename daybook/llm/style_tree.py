@@ -169,6 +169,8 @@ def _prune(page: Page, template: set[int], trust_labels: bool) -> tuple[str, int
     if trust_labels:
         template -= {number for number, node in page.nodes.items() if node.is_content}
     unlabelled = [block for block in page.blocks if not (trust_labels and block.is_furniture)]
+    # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+    unlabelled = unlabelled or [block for block in page.blocks if page.nodes[block.node].is_content]
     if all(block.node in template for block in unlabelled):
         template -= {block.node for block in unlabelled}
     kept = [block.text for block in unlabelled if block.node not in template]

@@ -90,10 +90,11 @@ def test_odd_pages(spark):
     rows = [
         (1, None, None), (2, "http://a.example/", ""), (None, "no host", "plain"),
         (3, "http://a.example/", None), (4, "http://a.example/", f"<p>{long}"),
+        (6, None, "<form>Search<article><p>story<footer>end</footer></article></form>"),
         *[(5, "http://b.example/", "<div>same</div><nav>menu</nav>")] * 9,
     ]
     pages = with_clashes(local_frame(spark, rows, PAGES), "text", "host")
-    texts = ["", "", "plain", "", squeezed(long), *["same"] * 9]
+    texts = ["", "", "plain", "", squeezed(long), "story", *["same"] * 9]
     expected = [(row[0], text, "extra") for row, text in zip(rows, texts)]
     assert rows_of(extract_main_text(pages), "page_id", "text", "host") == bag(expected)
     assert extract_main_text(local_frame(spark, [], PAGES)).collect() == []
