@@ -14,7 +14,7 @@ from daybook.filesystem import Location
 from daybook.llm.batches import over_texts, to_lists, to_structs
 from daybook.llm.hilbert import document_keys
 from daybook.llm.tokenizing import worker_encoder
-from daybook.operators.running import with_sum_before
+from daybook.operators.running import hot_group_blocks, with_preceding, with_sum_before
 from daybook.workspace import materialize
 
 
@@ -48,13 +48,15 @@ def pack_documents(
     ``offset`` in it, and the document's ``position`` in the stream.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
-    Ties on the curve go by ``doc_id`` (null first). Each of some repeated rows is packed, side by
-    side, and ``position`` tells them apart. Only ``doc_id`` and ``text`` are read.
+    Ties on the curve go by ``doc_id`` (null first). Every repeat of a row is packed, each on a
+    further lap of the curve, so that a document does not follow its own copy; ``position`` tells
+    them apart. Only ``doc_id`` and ``text`` are read.
     """
     encoded = materialize(_encode(docs, vocabulary, dimensions), "tokens")
     # Only narrow rows are sorted; the ids then move once, to meet their position.
-    order = ["curve_key", "doc_id", "content", "row"]
-    placed = with_sum_before(encoded.drop("ids"), order, F.col("doc_tokens"), "position")
+    order = ["lap", "curve_key", "doc_id", "content"]
+    lapped = _with_laps(encoded.drop("ids"))
+    placed = with_sum_before(lapped, order, F.col("doc_tokens"), "position")
     position, sequence = F.col("position"), F.col("sequence_id")
     end = position + F.col("doc_tokens")
     first, last = (F.call_function("div", at, F.lit(sequence_length)) for at in (position, end - 1))
@@ -93,6 +95,13 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
+def _with_laps(rows: DataFrame) -> DataFrame:
+    """Add ``lap``: the number of earlier rows with the same id and text, null for the first."""
+    same = ["doc_id", "content"]
+    blocks = hot_group_blocks(rows, same, ["row"])
+    return with_preceding(rows, same, ["row"], blocks, lap=(F.sum, F.lit(1)))
+
+
 def _encode(docs: DataFrame, vocabulary: Vocabulary, dimensions: int) -> DataFrame:
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Location(spark, vocabulary.path).read_text())

@@ -11,7 +11,7 @@ from daybook.llm import queries
 from daybook.llm.hilbert import hilbert_keys
 from daybook.llm.packing import Vocabulary, assemble_sequences, pack_documents
 from tests.helpers import bag, rows_of
-from tests.llm.corpus import ODD_ROWS, prose, texts_frame, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, prose, texts_frame, with_clashes
 
 
 def encoder(vocabulary):
@@ -54,6 +54,13 @@ def test_odd_rows_come_back_from_their_pieces(odd_docs, vocabulary):
     assert bag((doc_id, ids) for (doc_id, _), ids in rebuilt.items()) == expected
 
 
+def test_repeats_go_on_further_laps(spark, small_tasks):
+    rows = [(n, prose(n, 5), "en", "a", 0) for n in (1, 2, 3, 1, 2, *[1] * 40)]
+    starts = pack_documents(documents(spark, rows), queries.VOCABULARY).where("start = 0")
+    order = [doc_id for _, doc_id in sorted(rows_of(starts, "position", "doc_id"))]
+    assert (sorted(order[:3]), sorted(order[3:5]), order[5:]) == ([1, 2, 3], [1, 2], [1] * 40)
+
+
 def test_no_documents(no_docs):
     assert pack_documents(no_docs, queries.VOCABULARY).collect() == []
 
