@@ -24,6 +24,7 @@ from daybook.llm.batches import (
     to_structs,
 )
 from daybook.llm.text import text_of
+from daybook.operators.joins import join_lookup
 from daybook.workspace import materialize
 
 PSEUDO_COUNT = 0.5
@@ -77,7 +78,8 @@ def score_unigrams(docs: DataFrame, counts: WordCounts, common_words: int = 500_
     )
     scored = docs.withColumns({part: partly, row: F.monotonically_increasing_id()}).drop("text")
     scored = materialize(scored, "common-word-scores")
-    others = scored.select(row, F.inline(F.col(part)["others"])).join(counts.words, "word")
+    others = scored.select(row, F.inline(F.col(part)["others"]))
+    others = join_lookup(others, counts.words, "word", "inner", spread_by=row)
     gain = F.sum(F.col("uses") * F.log10(1 + F.col("count") / PSEUDO_COUNT))
     rare = others.groupBy(row).agg(F.struct(F.sum("uses").alias("known"), gain.alias("gain")))
     known, gain = (F.col(part)[n] + F.coalesce(F.col(rest)[n], F.lit(0)) for n in ("known", "gain"))
