@@ -7,6 +7,8 @@ included. A null text counts as empty, no text is too long, and no rows in give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from daybook.llm.packing import pack_documents
 from daybook.llm.quality import clean_documents
 from daybook.llm.simhash import drop_near_duplicates
 from daybook.llm.toxicity import drop_toxic
+from daybook.session import build_session
 from daybook.workspace import materialize
 
 
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
