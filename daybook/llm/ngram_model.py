@@ -107,7 +107,8 @@ class _Ngrams:
 
     def __init__(self, texts: pa.Array, order: int):
         words = split_words(texts, ASCII_LOWER)
-        hashes = np.fromiter(map(xxh64_intdigest, words.distinct.to_pylist()), np.uint64)
+        spelt = words.distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, spelt), np.uint64)
         self._distinct = np.append(hashes, [_START, _END])
         self._offsets = offsets_of(words.counts + 2)
         self._codes = np.full(self._offsets[-1], len(hashes))
@@ -128,7 +129,11 @@ class _Ngrams:
         chances = np.minimum((bloom.expected_counts(levels) + PSEUDO_COUNT) / mass, 1)
         for context_length, keys in enumerate(self._keys[1:], start=1):
             context_levels = np.where(self._positions >= context_length, np.roll(levels, 1), 0)
-            levels = lookup(keys, np.minimum(levels, context_levels))
+            # Frequent n-grams take the most probes, so each is looked up once.
+            distinct, places = np.unique(keys, return_inverse=True)
+            ceilings = np.zeros(len(distinct), np.int64)
+            ceilings[places] = np.minimum(levels, context_levels)
+            levels = lookup(distinct, ceilings)[places]
             context = bloom.expected_counts(context_levels)
             # Stands in for the number of words seen after the context, which Witten-Bell uses.
             novelty = 1 + 4 * context**0.75

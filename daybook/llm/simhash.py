@@ -46,7 +46,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -
     named = _fingerprints(docs, identity, shingle)
     leaders = _with_leaders(named, distance).where("name = leader").select("name").distinct()
     distinct = docs.withColumn(name, identity).dropDuplicates([name])
-    return distinct.join(leaders.toDF(name), name, "left_semi").drop(name)
+    # An inner join shares the shuffle of the texts; a semi-join would be pushed below it.
+    return distinct.join(leaders.toDF(name), name).drop(name)
 
 
 def _fingerprints(docs: DataFrame, name: Column, shingle: int) -> DataFrame:
