@@ -6,12 +6,13 @@ Everything is a built-in expression on one row, so there is no shuffle and no Py
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.text import WORD, let, text_of, word_count, words_of, with_fields
+from daybook.llm.text import let, text_of, words_of, with_fields
 
 _SYMBOL = "[#*$%&|<>]"
 # A sentence's closing mark. In Latin script it must end a word, but for quotes and brackets.
@@ -65,9 +66,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     judged on its own whatever its length, and columns named like the outputs are replaced.
     """
     text = text_of()
-    described = with_fields(docs, let(words_of(text), lambda words: _describe(text, words)))
-    lines = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))
-    cleaned = with_fields(described, let(lines, _remove_failures))
+    judged = F.transform(F.split(text, "\n"), lambda line: _judge_line(line, rules))
+    findings = let(judged, lambda lines: F.struct(*_counts(text, lines), *_remove_failures(lines)))
+    cleaned = with_fields(docs, findings)
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
@@ -84,16 +85,18 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def _judge_line(line: Column, rules: QualityRules) -> Column:
     def verdict(words: Column) -> Column:
+        size = F.size(words)
+
         def full_of(pattern: str, share: float) -> Column:
-            return F.regexp_count(line, F.lit(pattern)) > F.greatest(share * words, F.lit(1))
+            return F.regexp_count(line, F.lit(pattern)) > F.greatest(share * size, F.lit(1))
 
         def has_phrase(opening: str, phrases: tuple[str, ...]) -> Column:
             choices = "|".join(map(re.escape, phrases)) or "(?!)"
             pattern = rf"(?iu){opening}(?:{choices})(?!\p{{L}})"
-            return (words <= rules.max_phrase_line_words) & line.rlike(pattern)
+            return (size <= rules.max_phrase_line_words) & line.rlike(pattern)
 
         reason = (
-            F.when(words == 0, None)
+            F.when(size == 0, None)
             .when(full_of(_SEPARATOR, rules.max_separator_share), "navigation")
             .when(has_phrase(r"^\P{L}*+", rules.navigation_phrases), "navigation")
             .when(has_phrase(r"(?<!\p{L})", rules.boilerplate_phrases), "boilerplate")
@@ -102,60 +105,72 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
         )
         return F.struct(line.alias("text"), words.alias("words"), reason.alias("reason"))
 
-    return let(word_count(line), verdict)
+    return let(words_of(line), verdict)
 
 
-def _remove_failures(lines: Column) -> Column:
+def _remove_failures(lines: Column) -> list[Column]:
     def removed_for(reason: str | None) -> Column:
         return F.filter(lines, lambda line: line["reason"].eqNullSafe(reason))
 
-    def words_in(some: Column) -> Column:
-        return F.aggregate(some["words"], F.lit(0).cast("long"), lambda total, n: total + n)
-
-    lost_words = words_in(lines) - words_in(removed_for(None))
-    return F.struct(
+    lost_words = _words_in(lines) - _words_in(removed_for(None))
+    return [
         F.array_join(removed_for(None)["text"], "\n").alias("clean_text"),
         *(
             F.size(removed_for(reason)).cast("long").alias(f"n_{reason}_lines")
             for reason in ("navigation", "boilerplate", "punctuation")
         ),
-        (lost_words / F.greatest(words_in(lines), F.lit(1))).alias("lost_share"),
-    )
+        (lost_words / F.greatest(_words_in(lines), F.lit(1))).alias("lost_share"),
+    ]
 
 
-def _describe(text: Column, words: Column) -> Column:
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _counts(text: Column, lines: Column) -> list[Column]:
+    words = F.flatten(lines["words"])
+    filled_lines = F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"]
     counts = {
-        "n_words": F.size(words),
+        "n_words": _words_in(lines),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": let(filled_lines, lambda all_: F.size(all_) - _distinct_count(all_)),
-        "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
+        "n_dup_lines": F.size(filled_lines) - F.size(F.array_distinct(filled_lines)),
+        "n_repeat_words": let(words, _repeated_words),
     }
-    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    return [count.cast("long").alias(name) for name, count in counts.items()]
+
+
+def _words_in(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda total, line: total + F.size(line["words"]))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows so that equal ones meet, and count the words that those cover."""
-    last_start = F.size(words) - 3
+    """How many words stand in a three-word window that occurs twice.
 
-    def window(start: Column) -> Column:
-        wording = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(wording.alias("wording"), start.alias("start"))
+    Sorting brings equal windows together. All windows are sorted as numbers, with a hash in the
+    upper half and their start in the lower; only those that share a hash are then sorted as text.
+    """
 
-    def covered(windows: Column) -> Column:
-        def positions(at: Column) -> Column:
-            pair = (windows[at - 1]["start"], windows[at]["start"])
-            return F.array(*(start + step for start in pair for step in range(3)))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-        repeats = F.filter(
-            F.sequence(F.lit(1), last_start),
-            lambda at: windows[at]["wording"] == windows[at - 1]["wording"],
-        )
-        return _distinct_count(F.flatten(F.transform(repeats, positions)))
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start)
+
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("wording"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), as_number)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _recurring(F.transform(suspects, as_text), lambda spelt: spelt["wording"])
+    covered = F.flatten(F.transform(repeats["start"], lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key`` another value has too. Values must sort by their key first."""
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window)), covered)
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_equal(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
+        return F.filter(ordered, has_equal)
 
-def _distinct_count(values: Column) -> Column:
-    return F.size(F.array_distinct(values))
+    return let(F.sort_array(values), beside_an_equal)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.frames import unused_name
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# ASCII white space besides the space itself.
+_OTHER_SPACES = "\t\n\v\f\r"
 
 # The host and the path that follow a URL's first "://".
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -22,7 +22,10 @@ def text_of(column: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of anything but ASCII white space. A split at one character needs no regex."""
+    for other in _OTHER_SPACES:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def word_count(text: Column) -> Column:

@@ -54,6 +54,20 @@ def test_repeats_at_the_edges(spark):
     assert rows_of(assessed, "text", *COUNTS) == bag((t, *counted_by_hand(t)) for t in texts)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    """Among 300,000 different windows, some pairs have the same 32-bit hash."""
+    text = " ".join(f"w{n}" for n in range(300_000))
+    window = "hash(concat('w', id), concat('w', id + 1), concat('w', id + 2))"
+    assert spark.range(299_998).selectExpr(window).distinct().count() < 299_998
+    assert assess_quality(texts_frame(spark, [text])).first().n_repeat_words == 0
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    texts = [" a\tb\nc\vd\fe\rf  g ", "a\xa0b\u2003c\x1cd\x85e", "\t\r\n"]
+    counted = assess_quality(texts_frame(spark, texts))
+    assert rows_of(counted, "text", "n_words") == bag(zip(texts, (7, 1, 0)))
+
+
 def test_each_line_rule(spark):
     reasons = {
         "Home | News | Sport | Contact.": "navigation",
