@@ -3,11 +3,14 @@
 A count c is quantised to the level ``1 + floor(log2(c))``, and its key is inserted once for every
 level up to that. A lookup asks for level after level until the filter says no. False positives can
 only raise a level, and each further one is exponentially less likely.
+
+The upper half of a 64-bit key chooses its shard, and only the lower half is hashed there. All bits
+of an entry lie in one 64-bit block (Putze et al., WEA 2007), so a probe reads memory once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +19,15 @@ from daybook.llm.batches import offsets_of, scramble
 
 MAX_LEVEL = 64
 
-# Together these give about 2% false positives per probe.
-_BITS_PER_ENTRY = 8
-_HASHES = 5
+# Together these give about 2.5% false positives per probe.
+_BITS_PER_ENTRY = 9
+_HASHES = 4
+
+# Blocks in which so many bits were set at random; an entry's hash picks one of them.
+_PATTERNS = np.bitwise_or.reduce(
+    1 << scramble(np.arange(_HASHES << 16, dtype=np.uint64)).reshape(_HASHES, -1) % 64
+)
+_MIDDLE_COUNTS = np.append(0.0, 0.75 * np.exp2(np.arange(1, MAX_LEVEL + 1)) - 0.5)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -26,56 +35,54 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def within_shard(keys: np.ndarray) -> np.ndarray:
+    """All that a shard needs to know of its keys."""
+    return keys.astype(np.uint32)
+
+
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for."""
-    return np.where(levels > 0, 0.75 * np.exp2(levels, dtype=float) - 0.5, 0.0)
+    return _MIDDLE_COUNTS[levels]
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for distinct keys with their counts, sized to fit them."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros(_BITS_PER_ENTRY * (int(levels.sum()) + 64), bool)
+    blocks = np.zeros(_BITS_PER_ENTRY * int(levels.sum()) // 64 + 8, "<u8")
     for level in range(1, levels.max() + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for places in _places(keys, level, np.uint64(len(bits))):
-            bits[places] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        np.bitwise_or.at(blocks, *_entries(keys, level, np.uint64(len(blocks))))
+    return blocks.tobytes()
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """Shards laid end to end; ``starts`` has the bit at which each begins, and the end."""
+    """Shards laid end to end; ``starts`` has the block at which each begins, and the end."""
 
-    content: np.ndarray
+    blocks: np.ndarray
     starts: np.ndarray
 
     @classmethod
     def of(cls, built: Mapping[int, bytes], shards: int) -> LogFrequencyFilter:
-        parts = [np.frombuffer(built.get(shard, b"\0"), np.uint8) for shard in range(shards)]
-        starts = offsets_of([8 * len(part) for part in parts]).astype(np.uint64)
-        return cls(np.concatenate(parts), starts)
+        parts = [np.frombuffer(built.get(shard, bytes(8)), "<u8") for shard in range(shards)]
+        return cls(np.concatenate(parts), offsets_of([len(part) for part in parts]))
 
     def levels(self, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
         """Each key's level; 0 if it is absent. Nothing above its ceiling is probed."""
         shard = shard_of(keys, len(self.starts) - 1)
-        starts, sizes = self.starts[shard], np.diff(self.starts)[shard]
+        starts, sizes = self.starts[shard], np.diff(self.starts).astype(np.uint64)[shard]
         levels = np.zeros(len(keys), np.uint8)
         rising, level = np.flatnonzero(ceilings), 1
         while len(rising):
-            is_member, start = np.ones(len(rising), np.uint8), starts[rising].view(np.int64)
-            for places in _places(keys[rising], level, sizes[rising]):
-                places += start
-                is_member &= self.content[places >> 3] >> (places & 7).astype(np.uint8)
-            rising = rising[is_member.view(bool)]
+            places, patterns = _entries(keys[rising], level, sizes[rising])
+            rising = rising[(self.blocks[starts[rising] + places] & patterns) == patterns]
             levels[rising] = level
             rising, level = rising[ceilings[rising] > level], level + 1
         return levels
 
 
-def _places(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits of each key at one level, by double hashing (Kirsch and Mitzenmacher, 2006)."""
-    state = scramble(keys + np.uint64(level))
-    stride = scramble(state)
-    for _ in range(_HASHES):
-        yield ((state >> np.uint64(32)) * sizes >> np.uint64(32)).view(np.int64)
-        state += stride
+def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key at one level: its block in a shard of ``sizes`` blocks, and its bits there."""
+    hashes = scramble(within_shard(keys) | np.uint64(level << 32))
+    places = (hashes >> np.uint64(32)) * sizes >> np.uint64(32)
+    return places.view(np.int64), _PATTERNS[hashes.astype(np.uint16)]

@@ -60,14 +60,15 @@ def train_ngram_model(docs: DataFrame, order: int = 2, shard_size: int = 1 << 20
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in text_slices(batch[0]):
             keys, counts = _Ngrams(batch[0][rows], order).counts()
-            yield _by_shard(shards, keys, counts=counts.astype(np.int32))
+            short_keys = bloom.within_shard(keys).view(np.int32)
+            yield _by_shard(shards, keys, keys=short_keys, counts=counts.astype(np.int32))
 
     def build(partial: pa.Table) -> pa.Table:
-        keys, places = np.unique(_joined(partial["keys"]).view(np.uint64), return_inverse=True)
+        keys, places = np.unique(_joined(partial["keys"]).view(np.uint32), return_inverse=True)
         content = bloom.build_shard(keys, np.bincount(places, _joined(partial["counts"])))
         return pa.table({"shard": partial["shard"][:1], "content": [content]})
 
-    schema = "shard long, keys array<long>, counts array<int>"
+    schema = "shard long, keys array<int>, counts array<int>"
     partial = map_batches(docs.select(text_of()), count, schema)
     bits = partial.groupBy("shard").applyInArrow(build, "shard long, content binary")
     bits = materialize(bits, "ngram-filter")
@@ -90,9 +91,7 @@ def score_ngrams(
     """
     if model.size > max_broadcast_bytes:
         return _score_through_shards(docs, model)
-    built = model.bits.toArrow()
-    content = (cell.as_buffer() for cell in built["content"])
-    whole = LogFrequencyFilter.of(dict(zip(built["shard"].to_pylist(), content)), model.shards)
+    whole = LogFrequencyFilter.of(dict(model.bits.toLocalIterator()), model.shards)
     shared = docs.sparkSession.sparkContext.broadcast(whole)
     order, mass = model.order, model.words.mass
 
@@ -107,7 +106,7 @@ class _Ngrams:
 
     def __init__(self, texts: pa.Array, order: int):
         words = split_words(texts, ASCII_LOWER)
-        spelt = words.distinct.to_numpy(zero_copy_only=False)
+        spelt = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh64_intdigest, spelt), np.uint64)
         self._distinct = np.append(hashes, [_START, _END])
         self._offsets = offsets_of(words.counts + 2)
@@ -129,11 +128,7 @@ class _Ngrams:
         chances = np.minimum((bloom.expected_counts(levels) + PSEUDO_COUNT) / mass, 1)
         for context_length, keys in enumerate(self._keys[1:], start=1):
             context_levels = np.where(self._positions >= context_length, np.roll(levels, 1), 0)
-            # Frequent n-grams take the most probes, so each is looked up once.
-            distinct, places = np.unique(keys, return_inverse=True)
-            ceilings = np.zeros(len(distinct), np.int64)
-            ceilings[places] = np.minimum(levels, context_levels)
-            levels = lookup(distinct, ceilings)[places]
+            levels = lookup(keys, np.minimum(levels, context_levels))
             context = bloom.expected_counts(context_levels)
             # Stands in for the number of words seen after the context, which Witten-Bell uses.
             novelty = 1 + 4 * context**0.75
@@ -141,10 +136,9 @@ class _Ngrams:
         return np.add.reduceat(np.log10(chances) * (self._positions > 0), self._offsets[:-1])
 
 
-def _by_shard(shards: int, keys: np.ndarray, **others: np.ndarray) -> dict:
-    """Sorted keys, and values that go with them, as one row of lists per shard."""
-    numbers, sizes = np.unique(bloom.shard_of(keys, shards), return_counts=True)
-    columns = {"keys": keys.view(np.int64), **others}
+def _by_shard(shards: int, sorted_keys: np.ndarray, **columns: np.ndarray) -> dict:
+    """Columns that go with sorted keys, as one row of lists per shard."""
+    numbers, sizes = np.unique(bloom.shard_of(sorted_keys, shards), return_counts=True)
     return {"shard": numbers, **{name: to_lists(values, sizes) for name, values in columns.items()}}
 
 
@@ -163,7 +157,7 @@ def _score_through_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def ask(group: pa.Table) -> pa.Table:
         keys, _ = _Ngrams(group["text"].combine_chunks(), order).counts()
-        asked = _by_shard(shards, keys)
+        asked = _by_shard(shards, keys, keys=keys.view(np.int64))
         return pa.table({"asker": pa.repeat(group["part"][0], len(asked["shard"])), **asked})
 
     def answer(asked: pa.Table, built: pa.Table) -> pa.Table:
