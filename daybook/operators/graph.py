@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_lookup
-from daybook.workspace import materialize
+from daybook.workspace import materialize_reduced
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _simple_edges(links: DataFrame) -> DataFrame:
     one, other = map(F.col, links.columns)
     ends = links.where(one != other).select(F.least(one, other), F.greatest(one, other))
-    return materialize(ends.toDF("low", "high").distinct(), "edges")
+    return materialize_reduced(ends.toDF("low", "high").distinct(), "edges")
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -50,6 +50,6 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("choice")["node"].alias("choice"))
     )
-    choices = materialize(choices, "choices")
+    choices = materialize_reduced(choices, "choices")
     merged = join_lookup(choices, choices.toDF("choice", "component"), "choice", spread_by="node")
-    return materialize(merged.select("node", "component"), "merged")
+    return materialize_reduced(merged.select("node", "component"), "merged")

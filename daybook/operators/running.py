@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import find_hot_groups
-from daybook.workspace import materialize
+from daybook.workspace import materialize_reduced
 
 # One task accumulates the sums of at most 2**22 blocks.
 _LEVEL_BITS = 22
@@ -63,7 +63,7 @@ def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFr
     Range boundaries are chosen anew on each evaluation, so the rows are written out to pin them.
     """
     ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    return materialize(ranged, "ranges"), [F.col("range_no")]
+    return materialize_reduced(ranged, "ranges"), [F.col("range_no")]
 
 
 def with_sum_before(

@@ -68,5 +68,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_reduced(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` a shuffled result that is not much larger than the tables it is made from.
+
+    The number of files follows the size of those tables, with one more for each core. Where
+    adaptive execution does not merge partitions, it would else be that of the shuffle's.
+    """
+    spark, tables = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    settings = spark._jsparkSession.sessionState().conf()
+    size = sum(tables.apply(at).stats().sizeInBytes() for at in range(tables.size()))
+    files = size // settings.filesMaxPartitionBytes() + spark.sparkContext.defaultParallelism
+    is_fewer = files < settings.numShufflePartitions()
+    return materialize(rows.coalesce(int(files)) if is_fewer else rows, label)
+
+
 def _fresh(folder: str, label: str) -> str:
     return f"{folder}/{label}-{uuid4().hex[:12]}"
