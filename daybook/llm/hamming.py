@@ -13,10 +13,10 @@ from daybook.llm import pigeonhole
 from daybook.llm.batches import bounded_runs, from_lists, map_batches, offsets_of, ranges
 from daybook.llm.pigeonhole import BITS, SearchPlan, flips_of, mask_of
 from daybook.operators.joins import join_lookup
-from daybook.workspace import materialize
+from daybook.workspace import materialize_reduced
 
 _PROBES_AT_ONCE = 1 << 18
-_COMPARISONS_AT_ONCE = 1 << 21
+_COMPARISONS_AT_ONCE = 1 << 18
 
 
 def link_fingerprints(
@@ -105,7 +105,7 @@ def _tiles(entries: DataFrame, tile: int) -> DataFrame:
         F.floor(F.count_if(~is_probe) / tile + 1).alias("height"),
         F.floor(F.count_if(is_probe) / tile + 1).alias("width"),
     )
-    crowded = materialize(grids.where("height > 1 OR width > 1"), "crowded-buckets")
+    crowded = materialize_reduced(grids.where("height > 1 OR width > 1"), "crowded-buckets")
     height, width = (F.coalesce(side, F.lit(1)) for side in ("height", "width"))
     # A member takes one row of its bucket's grid and a probe one column.
     own = F.pmod(F.xxhash64(fingerprint), F.when(is_probe, width).otherwise(height))

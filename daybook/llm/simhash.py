@@ -14,7 +14,7 @@ from daybook.llm.pigeonhole import BITS
 from daybook.llm.text import ascii_lower, let, text_of, words_of
 from daybook.operators.graph import connected_components
 from daybook.operators.joins import join_lookup
-from daybook.workspace import materialize
+from daybook.workspace import materialize, materialize_reduced
 
 _HASHES_AT_ONCE = 1 << 16
 
@@ -88,16 +88,16 @@ def _with_leaders(named: DataFrame, distance: int) -> DataFrame:
     named = materialize(named, "fingerprints")
     # However many copies a text has, the search sees its fingerprint once.
     distinct = named.groupBy("fingerprint").agg(F.min("name"), F.count("*"))
-    distinct = materialize(distinct.toDF("fingerprint", "name", "n"), "distinct-fingerprints")
+    distinct = materialize_reduced(distinct.toDF("fingerprint", "name", "n"), "distinct")
     components = connected_components(link_fingerprints(distinct, distance))
     shared = (
         distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
         .where("n > 1 OR component IS NOT NULL")
         .select("fingerprint", "name", F.coalesce("component", "fingerprint").alias("component"))
     )
-    shared = materialize(shared, "shared-fingerprints")
+    shared = materialize_reduced(shared, "shared-fingerprints")
     leaders = shared.groupBy("component").agg(F.min("name").alias("leader"))
     led = join_lookup(shared, leaders, "component", spread_by="fingerprint")
-    led = materialize(led.select("fingerprint", "leader"), "leaders")
+    led = materialize_reduced(led.select("fingerprint", "leader"), "leaders")
     joined = join_lookup(named, led, "fingerprint", spread_by="name")
     return joined.select("name", "fingerprint", F.coalesce("leader", "name").alias("leader"))

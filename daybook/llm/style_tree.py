@@ -22,7 +22,7 @@ from daybook.llm.batches import map_batches, text_slices, to_structs
 from daybook.llm.dom import ROOT, Page, digest
 from daybook.llm.text import host_of, text_of, with_fields
 from daybook.operators.joins import join_lookup
-from daybook.workspace import materialize
+from daybook.workspace import materialize, materialize_reduced
 
 # With each further style of a node, its children's importance counts this much less.
 _ATTENUATION = 0.9
@@ -98,7 +98,7 @@ def merge_styles(pages: DataFrame, min_share: float) -> DataFrame:
         F.when(total > 1, entropy / F.ln(total)).otherwise(1.0).alias("presentation"),
         F.avg(F.when(~F.col("is_style"), 1 / F.col("pages"))).alias("content"),
     )
-    nodes = materialize(nodes, "style-nodes")
+    nodes = materialize_reduced(nodes, "style-nodes")
     hosts = nodes.where(F.col("node") == ROOT).select("host", F.col("pages").alias("host_pages"))
     sized = join_lookup(nodes, hosts, "host", "inner", spread_by="node")
     return sized.where(F.col("pages") >= min_share * F.col("host_pages")).drop("host_pages")

@@ -20,7 +20,7 @@ from daybook.llm.batches import from_lists, map_batches, owners_of, ship_library
 from daybook.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
 from daybook.llm.sampling import hash_sample
 from daybook.llm.text import let, text_of, with_fields
-from daybook.workspace import materialize
+from daybook.workspace import materialize_reduced
 
 THRESHOLD = 0.5
 
@@ -134,7 +134,8 @@ def _draw_sample(
     )
     # The two limits bound this broadcast.
     drawn = docs.select("doc_id", "text").join(F.broadcast(roles), "doc_id")
-    return materialize(drawn.groupBy(roles.columns).agg(F.max("text").alias("text")), "examples")
+    examples = drawn.groupBy(roles.columns).agg(F.max("text").alias("text"))
+    return materialize_reduced(examples, "examples")
 
 
 def _words() -> Column:

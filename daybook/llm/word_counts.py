@@ -25,7 +25,7 @@ from daybook.llm.batches import (
 )
 from daybook.llm.text import text_of
 from daybook.operators.joins import join_lookup
-from daybook.workspace import materialize
+from daybook.workspace import materialize, materialize_reduced
 
 PSEUDO_COUNT = 0.5
 _LONGEST_COMMON_WORD = 64
@@ -55,7 +55,7 @@ def count_words(docs: DataFrame) -> WordCounts:
             yield {"word": words.distinct, "count": np.bincount(words.codes)}
 
     partial = map_batches(docs.select(text_of()), count, "word string, count long")
-    words = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    words = materialize_reduced(partial.groupBy("word").sum("count").toDF("word", "count"), "words")
     (total, distinct), texts = words.agg(F.sum("count"), F.count("*")).first(), docs.count()
     return WordCounts(words, texts, (total or 0) + texts, distinct + min(texts, 1))
 
