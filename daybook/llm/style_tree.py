@@ -9,17 +9,16 @@ nor the template of a host with few pages. What the markup labels as furniture t
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from daybook.frames import unused_name
 from daybook.llm.batches import map_batches, text_slices, to_structs
-from daybook.llm.dom import ROOT, Page, digest
+from daybook.llm.dom import Block, Page, digest
 from daybook.llm.text import host_of, text_of, with_fields
 from daybook.operators.joins import join_lookup
 from daybook.workspace import materialize, materialize_reduced
@@ -27,65 +26,149 @@ from daybook.workspace import materialize, materialize_reduced
 # With each further style of a node, its children's importance counts this much less.
 _ATTENUATION = 0.9
 
+_NODE = ["host", "node"]
+
 _OBSERVATION = pa.schema({
-    "host": pa.string(), "page": pa.int64(), "node": pa.int64(), "parent": pa.int64(),
-    "is_style": pa.bool_(), "value": pa.int64(), "children": pa.int32(),
+    "host": pa.string(), "layout": pa.int64(), "page": pa.int64(), "node": pa.int64(),
+    "parent": pa.int64(), "is_style": pa.bool_(), "value": pa.int64(),
+})
+_BLOCKS = pa.struct({
+    "layout": pa.int64(), "texts": pa.list_(pa.string()), "nodes": pa.list_(pa.int64()),
+    "all_nodes": pa.list_(pa.int64()),
 })
 
 
 def extract_main_text(
-    pages: DataFrame,
-    threshold: float = 0.3,
-    min_share: float = 0.05,
-    trust_labels: bool = True,
+    pages: DataFrame, threshold: float = 0.3, *, trust_labels: bool = True
 ) -> DataFrame:
     """Replace each page's ``html`` by its main ``text``, cutting the template of its ``url`` host.
 
-    A branch is cut if nothing in it reaches the importance ``threshold``; see ``merge_styles`` for
-    ``min_share``. ``n_template_blocks`` counts the blocks cut so, and ``n_labelled_blocks`` the
-    further ones cut by their markup. The plain text of ``article`` and ``main`` elements is never
-    template, and a page that would lose all its text is taken for a copy and keeps it. Without
-    ``trust_labels`` the tree alone decides.
+    A branch is cut if nothing in it reaches the importance ``threshold``, however small a part of
+    the host's pages has it. ``n_template_blocks`` counts the blocks cut so, and
+    ``n_labelled_blocks`` the further ones cut by their markup. The plain text of ``article`` and
+    ``main`` elements is never template, and a page that would lose all its text is taken for a copy
+    and keeps it. Without ``trust_labels`` the tree alone decides.
 
     Character references are decoded, white space is collapsed, and blocks are joined by one space,
     however many there are. Null or empty HTML gives the empty text. Pages without a host have no
     template. Repeated pages each get a row but count once in the tree. Columns named like the
     outputs are replaced.
     """
-    host, cut = unused_name("host", pages), unused_name("template", pages)
-    templates = find_templates(merge_styles(pages, min_share), threshold).toDF(host, cut)
-    hosted = pages.withColumn(host, host_of(text_of("url")))
-    joined = join_lookup(hosted, materialize(templates, "templates"), host, spread_by="url")
+    names = "host", "layout", "blocks", "template"
+    host, layout, blocks, cut = (unused_name(name, pages) for name in names)
+    observed = materialize(_observations(pages), "style-observations")
+    templates = materialize_reduced(find_templates(_merge(observed), threshold), "templates")
+    with_text = observed.where(~F.col("is_style")).select(*_NODE, "layout").distinct()
+    # A layout's list holds only nodes of one page, however large the host's template is.
+    cuts = (
+        join_lookup(with_text, templates, _NODE, "left_semi", spread_by="layout")
+        .groupBy("host", "layout")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    )
+    cuts = materialize_reduced(cuts, "layout-templates").toDF(host, layout, cut)
 
-    def prune(html: pa.Array, template: pa.Array) -> pa.Array:
+    def read(html: pa.Array) -> pa.Array:
+        return pa.array([_read(Page(source.as_py()), trust_labels) for source in html], _BLOCKS)
+
+    def prune(parsed: pa.Array, template: pa.Array) -> pa.Array:
         texts, by_template, by_label = zip(*(
-            _prune(Page(source.as_py()), set(branches.as_py() or ()), trust_labels)
-            for source, branches in zip(html, template)
+            _prune(page.as_py(), set(nodes.as_py() or ())) for page, nodes in zip(parsed, template)
         ))
         return to_structs(text=texts, n_template_blocks=by_template, n_labelled_blocks=by_label)
 
+    parsed = F.arrow_udf(read, from_arrow_type(_BLOCKS))(text_of("html"))
+    hosted = pages.withColumns({host: host_of(text_of("url")), blocks: parsed})
+    # Pages without a host match nothing, so any key that spreads them will do.
+    key = F.when(F.col(host) == "", F.xxhash64(blocks)).otherwise(F.col(blocks)["layout"])
+    keyed = hosted.withColumn(layout, key).drop("html")
+    roots = observed.where("parent IS NULL AND is_style").select("host", "layout")
+    joined = join_lookup(keyed, cuts, [host, layout], "left", "url", roots.toDF(host, layout))
     returns = "text string, n_template_blocks long, n_labelled_blocks long"
-    pruned = F.arrow_udf(prune, returns)(text_of("html"), cut)
-    return with_fields(joined, pruned).drop(host, cut, "html")
+    pruned = F.arrow_udf(prune, returns)(blocks, cut)
+    return with_fields(joined, pruned).drop(host, layout, blocks, cut)
 
 
-def merge_styles(pages: DataFrame, min_share: float) -> DataFrame:
+def merge_styles(pages: DataFrame) -> DataFrame:
     """The style tree of every host, as one row per ``host`` and ``node``, from all its pages.
 
     ``presentation`` is the entropy of the node's ``styles`` (its sequences of children) over its
     ``pages``, from 0 for one style to 1 for a new one on each page. ``content`` is the mean of
     exp(-entropy) of the node's texts over pages, so a text that k pages share counts 1/k.
+    """
+    return _merge(_observations(pages))
+
+
+def find_templates(trees: DataFrame, threshold: float) -> DataFrame:
+    """The ``host`` and ``node`` of every node in whose branch nothing reaches the ``threshold``.
+
+    A node's importance blends its presentation with the mean importance of what it holds, which is
+    its own text and its children, each weighted by its pages.
+    """
+    pages, content, value = F.col("pages"), F.col("content"), F.col("value")
+    children = trees.where("parent IS NOT NULL").selectExpr(
+        *_NODE, "parent AS ancestor", "pages AS weight"
+    )
+    held = children.groupBy("host", F.col("ancestor").alias("node")).agg(
+        F.sum("weight").alias("child_pages")
+    )
+    text_pages = F.when(content.isNotNull(), pages).otherwise(0)
+    passed_on = F.pow(F.lit(_ATTENUATION), "styles")
+    per_page = passed_on / F.greatest(F.zeroifnull("child_pages") + text_pages, F.lit(1))
+    own = (1 - passed_on) * F.col("presentation") + per_page * pages * F.zeroifnull(content)
+    nodes = trees.join(held, _NODE, "left").select(
+        *_NODE, "content", own.alias("value"), per_page.alias("per_page")
+    )
+    nodes = materialize_reduced(nodes, "style-weights")
+    jumps = _jumps(_chain(children, nodes.select(*_NODE, "node", "per_page")))
+
+    importance = _pass_up(nodes.select(*_NODE, "value"), jumps, value * F.col("weight"), F.sum)
+    scores = importance.union(nodes.select(*_NODE, "content"))
+    # Rounded, so that the order of a sum cannot decide a tie with the threshold.
+    reaching = scores.where(F.round(value, 12) >= threshold)
+    return nodes.select(_NODE).join(_pass_up(reaching, jumps, value, F.max), _NODE, "left_anti")
 
-    A node on under ``min_share`` of the host's pages is too rare to be template. It is not listed
-    and counts as important, so a host has at most 1 / ``min_share`` times its mean page's nodes.
+
+def _jumps(to_parents: DataFrame) -> list[DataFrame]:
+    """Each node's ``ancestor`` 1, 2, 4, ... levels up, and its ``weight`` in that one's importance.
+
+    Doubling the distance lets the number of steps follow the logarithm of the deepest nesting.
     """
+    jumps, jump = [], materialize_reduced(to_parents, "style-jumps")
+    while not jump.isEmpty():
+        jumps.append(jump)
+        jump = materialize_reduced(_chain(jump, jump), "style-jumps")
+    return jumps
+
+
+def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two jumps in a row as one."""
+    onward = second.toDF("host", "ancestor", "further", "factor")
+    joined = join_lookup(first, onward, ["host", "ancestor"], "inner", spread_by="node")
+    return joined.selectExpr(*_NODE, "further AS ancestor", "weight * factor AS weight")
+
+
+def _pass_up(
+    values: DataFrame, jumps: list[DataFrame], sent: Column, combine: Callable[[str], Column]
+) -> DataFrame:
+    """Combine each node's ``value`` with what is ``sent`` by every node below it, once each."""
+    for jump in jumps:
+        arriving = values.join(jump, _NODE).select("host", "ancestor", sent)
+        combined = values.union(arriving).groupBy(_NODE).agg(combine("value").alias("value"))
+        values = materialize_reduced(combined, "style-values")
+    return values
+
+
+def _observations(pages: DataFrame) -> DataFrame:
     hosted = pages.select(host_of(text_of("url")).alias("host"), text_of("html").alias("html"))
-    observed = map_batches(
+    return map_batches(
         hosted.where("host != ''"),
         _observe,
         from_arrow_schema(_OBSERVATION).toDDL(),
     )
-    values = observed.groupBy("host", "node", "parent", "is_style", "value", "children").agg(
+
+
+def _merge(observed: DataFrame) -> DataFrame:
+    values = observed.groupBy("host", "node", "parent", "is_style", "value").agg(
         F.count_distinct("page").alias("pages")
     )
     with_style = F.when(F.col("is_style"), F.col("pages"))
@@ -94,26 +177,10 @@ def merge_styles(pages: DataFrame, min_share: float) -> DataFrame:
     nodes = values.groupBy("host", "node", "parent").agg(
         total.alias("pages"),
         F.count(with_style).alias("styles"),
-        F.sum(with_style * F.col("children")).alias("child_pages"),
         F.when(total > 1, entropy / F.ln(total)).otherwise(1.0).alias("presentation"),
         F.avg(F.when(~F.col("is_style"), 1 / F.col("pages"))).alias("content"),
     )
-    nodes = materialize_reduced(nodes, "style-nodes")
-    hosts = nodes.where(F.col("node") == ROOT).select("host", F.col("pages").alias("host_pages"))
-    sized = join_lookup(nodes, hosts, "host", "inner", spread_by="node")
-    return sized.where(F.col("pages") >= min_share * F.col("host_pages")).drop("host_pages")
-
-
-def find_templates(trees: DataFrame, threshold: float) -> DataFrame:
-    """Per ``host`` that has a template, the nodes whose whole branches are unimportant."""
-
-    def search(batch: pa.RecordBatch) -> Iterator[dict]:
-        found = [_unimportant_branches(tree.as_py(), threshold) for tree in batch["tree"]]
-        yield {"host": batch["host"], "template": pa.array(found, pa.list_(pa.int64()))}
-
-    by_host = trees.groupBy("host").agg(F.collect_list(F.struct(trees.columns[1:])).alias("tree"))
-    templates = map_batches(by_host, search, "host string, template array<long>")
-    return templates.where(F.size("template") > 0)
+    return materialize_reduced(nodes, "style-nodes")
 
 
 def _observe(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -124,55 +191,41 @@ def _observe(batch: pa.RecordBatch) -> Iterator[dict]:
             page = Page(html)
             texts = sorted({(block.node, digest(block.text)) for block in page.blocks})
             # Pages that differ only in scripts or attributes are one page.
-            name = digest(str(texts))
+            names = host, _layout(page), digest(str(texts))
             for number, node in page.nodes.items():
-                style = digest(" ".join(node.style)), len(set(node.style))
-                rows.append((host, name, number, node.parent, True, *style))
-            rows += [(host, name, at, page.nodes[at].parent, False, text, 0) for at, text in texts]
+                rows.append((*names, number, node.parent, True, digest(" ".join(node.style))))
+            rows += [(*names, at, page.nodes[at].parent, False, text) for at, text in texts]
         yield {f.name: pa.array(column, f.type) for f, column in zip(_OBSERVATION, zip(*rows))}
 
 
-def _unimportant_branches(tree: list[dict], threshold: float) -> list[int]:
-    """Blend each node's presentation with the importance of what it holds, from the leaves up."""
-    children = defaultdict(list)
-    for node in tree:
-        children[node["parent"]].append(node)
-    top_down = children[None]
-    for node in top_down:
-        top_down += children[node["node"]]
-    importance: dict[int, float] = {}
-    peak: dict[int, float] = {}
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        # Triples of weight, importance and the highest importance within.
-        held = [(c["pages"], importance[c["node"]], peak[c["node"]]) for c in below]
-        if rare := node["child_pages"] - sum(child["pages"] for child in below):
-            held.append((rare, 1.0, 1.0))
-        if node["content"] is not None:
-            held.append((node["pages"], node["content"], node["content"]))
-        weights, values, peaks = zip(*held or [(1, 0.0, 0.0)])
-        inner = sum(weight * value for weight, value in zip(weights, values)) / sum(weights)
-        passed_on = _ATTENUATION ** node["styles"]
-        importance[node["node"]] = (1 - passed_on) * node["presentation"] + passed_on * inner
-        peak[node["node"]] = max(importance[node["node"]], *peaks)
-    return [
-        node["node"]
-        for node in top_down
-        if peak[node["node"]] < threshold <= peak.get(node["parent"], threshold)
-    ]
-
-
-def _prune(page: Page, template: set[int], trust_labels: bool) -> tuple[str, int, int]:
-    for number, node in page.nodes.items():
-        if node.parent in template:
-            template.add(number)
-    if trust_labels:
-        template -= {number for number, node in page.nodes.items() if node.is_content}
+def _layout(page: Page) -> int:
+    """The same for all pages that have text in the same nodes."""
+    return digest(str(sorted({block.node for block in page.blocks})))
+
+
+def _read(page: Page, trust_labels: bool) -> dict:
+    """The ``texts`` and ``nodes`` of the unlabelled blocks, and the nodes of all blocks.
+
+    None stands for a node that is never template.
+    """
+
+    def nodes_of(blocks: list[Block]) -> list[int | None]:
+        return [None if trust_labels and page.nodes[b.node].is_content else b.node for b in blocks]
+
     unlabelled = [block for block in page.blocks if not (trust_labels and block.is_furniture)]
     # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
     unlabelled = unlabelled or [block for block in page.blocks if page.nodes[block.node].is_content]
-    if all(block.node in template for block in unlabelled):
-        template -= {block.node for block in unlabelled}
-    kept = [block.text for block in unlabelled if block.node not in template]
-    by_template = sum(block.node in template for block in page.blocks)
-    return " ".join(kept), by_template, len(page.blocks) - len(kept) - by_template
+    return {
+        "layout": _layout(page),
+        "texts": [block.text for block in unlabelled],
+        "nodes": nodes_of(unlabelled),
+        "all_nodes": nodes_of(page.blocks),
+    }
+
+
+def _prune(page: dict, template: set[int]) -> tuple[str, int, int]:
+    if template.issuperset(page["nodes"]):
+        template -= set(page["nodes"])
+    kept = [text for text, node in zip(page["texts"], page["nodes"]) if node not in template]
+    by_template = sum(node in template for node in page["all_nodes"])
+    return " ".join(kept), by_template, len(page["all_nodes"]) - len(kept) - by_template

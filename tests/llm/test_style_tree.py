@@ -1,5 +1,6 @@
 import html
 import re
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given
@@ -51,10 +52,30 @@ def test_the_tree_alone_finds_each_hosts_template(spark):
     assert rows_of(found, "page_id", "text", "n_template_blocks") == bag(expected)
 
 
+def test_each_of_a_hosts_many_layouts_loses_its_template(spark):
+    rows, expected = [], []
+    for n in range(25 * 6):
+        layout, story = ascii_lowercase[n % 25], f"Story {n}."
+        page = f"<body class='{layout}'>{unlabelled_page(f'Menu {layout}', [story])}"
+        rows.append((n, f"http://a.example/{n}", page))
+        expected.append((n, story, 4))
+    found = extract_main_text(local_frame(spark, rows, PAGES))
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == bag(expected)
+
+
+def test_a_deeply_nested_story_keeps_the_branch_above_it(spark):
+    rows = [
+        (n, "http://a.example/", f"<ul><li>Menu</ul><div>Read{'<div>' * 70}story {n}")
+        for n in range(6)
+    ]
+    found = extract_main_text(local_frame(spark, rows, PAGES))
+    assert rows_of(found, "page_id", "text") == bag((n, f"Read story {n}") for n in range(6))
+
+
 def test_entropies_of_a_small_site(spark):
     bodies = ["<p>a<p>b", "<p>a<p>c", "<p>d", "<p>e"]
     rows = [(n, "http://a.example/", body) for n, body in enumerate(bodies * 2)]
-    tree = merge_styles(local_frame(spark, rows, PAGES), min_share=0)
+    tree = merge_styles(local_frame(spark, rows, PAGES))
     expected = [(4, 2, 0.5, None), (4, 1, 0.0, 0.9)]
     assert rows_of(tree, "pages", "styles", "presentation", "content") == bag(expected)
 
