@@ -3,6 +3,7 @@
 Templates use the markup of the SPDX matching guidelines. ``<<beginOptional>> ... <<endOptional>>``
 may be absent and may nest. ``<<var;name="holder";match=".{1,8}">>`` is replaceable: its ``match``
 is either a number of arbitrary words, as here, or a choice of wordings like ``license|licence``.
+``.+``, ``.*`` and ``.{2,}`` run on, however far, to the first place where the template's rest fits.
 All other wording is mandatory. Letter case (A-Z), punctuation and line breaks are ignored.
 """
 
@@ -19,10 +20,11 @@ from daybook.llm.batches import ASCII_LOWER
 # Words consist of digits, letters and anything beyond ASCII; every other byte becomes a space.
 WORD_BYTES = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", ASCII_LOWER)
 
-# Symbols of the edges that take any word, and no word.
-ANY, NOTHING = "*", ""
+# Symbols of the edges that take any word, any number of words, and no word.
+ANY, RUN, NOTHING = "*", "**", ""
 
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
+_SHORTHANDS = {".+": ".{1,}", ".*": ".{0,}"}
 
 
 @dataclass
@@ -39,16 +41,16 @@ class Automaton:
         return len(self.edges) - 1
 
     def words(self) -> set[str]:
-        return {symbol for edges in self.edges for symbol, _ in edges} - {ANY, NOTHING}
+        return {symbol for edges in self.edges for symbol, _ in edges} - {ANY, RUN, NOTHING}
 
-    def openings(self) -> set[str]:
-        """The symbols that can take a match's first word."""
-        reached, symbols = {0}, set()
+    def openings(self, source: int = 0) -> set[str]:
+        """The symbols that can take the first word after the state ``source``."""
+        reached, symbols = {source}, set()
         for state, edges in enumerate(self.edges):
             if state in reached:
                 reached |= {target for symbol, target in edges if symbol == NOTHING}
                 symbols |= {symbol for symbol, _ in edges} - {NOTHING}
-        return symbols | {ANY} if self.last in reached else symbols
+        return symbols | {ANY} if self.last in reached or RUN in symbols else symbols
 
     def run(self, tokens: np.ndarray, starts: np.ndarray, codes: Mapping[str, int]) -> np.ndarray:
         """Follow all paths from all ``starts`` at once; gives start, end and words that were fixed.
@@ -56,13 +58,39 @@ class Automaton:
         ``tokens`` hold the ``codes`` of words, 0 for other words and -1 after each text. Of the
         matches with the same start or end, that with the most fixed wording stays.
         """
-        waiting = {0: [np.array([starts, starts, np.zeros_like(starts)])]}
+        # What follows a run is matched once for all paths, so the work stays linear in the text.
+        rests: dict[int, np.ndarray] = {}
+        after_runs = {target for edges in self.edges for symbol, target in edges if symbol == RUN}
+        for state in sorted(after_runs, reverse=True):
+            places = self._places(state, tokens, codes)
+            rests[state] = self._follow(state, tokens, places, codes, rests)
+        return _best_per(self._follow(0, tokens, starts, codes, rests), (1,))
+
+    def _places(self, state: int, tokens: np.ndarray, codes: Mapping[str, int]) -> np.ndarray:
+        """The positions at which a path can leave ``state``."""
+        openings = self.openings(state)
+        if ANY in openings:
+            return np.arange(len(tokens))
+        return np.flatnonzero(np.logical_or.reduce([tokens == codes[word] for word in openings]))
+
+    def _follow(
+        self,
+        source: int,
+        tokens: np.ndarray,
+        starts: np.ndarray,
+        codes: Mapping[str, int],
+        rests: Mapping[int, np.ndarray],
+    ) -> np.ndarray:
+        """For each of ``starts`` in order, the best path from ``source`` to the last state."""
+        waiting = {source: [np.array([starts, starts, np.zeros_like(starts)])]}
         while waiting and min(waiting) < self.last:
             state = min(waiting)
             paths = _fullest(waiting.pop(state), (0, 1))
             for symbol, target in self.edges[state]:
                 if symbol == NOTHING:
                     moved = paths
+                elif symbol == RUN:
+                    moved, target = _run_on(paths, rests[target], tokens), self.last
                 elif symbol == ANY:
                     moved = paths[:, tokens[paths[1]] >= 0] + [[0], [1], [0]]
                 else:
@@ -70,7 +98,7 @@ class Automaton:
                 if moved.size:
                     waiting.setdefault(target, []).append(moved)
         accepted = np.hstack([np.empty((3, 0), np.int64), *waiting.get(self.last, [])])
-        return _best_per(_best_per(accepted, (0,)), (1,))
+        return _best_per(accepted, (0,))
 
     def extend(self, symbols: list[str], source: int | None = None) -> None:
         """Append a chain of states that leaves ``source``, or else the last state."""
@@ -109,13 +137,16 @@ def compile_template(markup: str) -> Automaton:
 
 def _add_replaceable(automaton: Automaton, match: str) -> None:
     source, ends = automaton.last, []
-    if counts := re.fullmatch(r"\.\{(\d+),(\d+)\}", match):
-        automaton.extend([ANY] * int(counts[2]))
-        ends += range(source + int(counts[1]), automaton.last + 1)
-    else:
-        for wording in match.split("|"):
-            automaton.extend(_words(wording) or [NOTHING], source)
-            ends.append(automaton.last)
+    for choice in match.split("|"):
+        counts = re.fullmatch(r"\.\{(\d+),(\d*)\}", _SHORTHANDS.get(choice, choice))
+        if not counts:
+            automaton.extend(_words(choice) or [NOTHING], source)
+        elif counts[2]:
+            automaton.extend([NOTHING, *[ANY] * int(counts[2])], source)
+            ends += range(automaton.last - int(counts[2]) + int(counts[1]), automaton.last)
+        else:
+            automaton.extend([*[ANY] * int(counts[1]), RUN], source)
+        ends.append(automaton.last)
     automaton.merge(ends)
 
 
@@ -123,6 +154,15 @@ def _words(wording: str) -> list[str]:
     return [word.decode() for word in wording.encode().translate(WORD_BYTES).split()]
 
 
+def _run_on(paths: np.ndarray, rests: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Complete each path with the nearest of ``rests`` that follows it in the same text."""
+    text_ends = np.flatnonzero(tokens < 0)
+    nearest = np.searchsorted(rests[0], paths[1])
+    beyond = np.searchsorted(rests[0], text_ends[np.searchsorted(text_ends, paths[1])], "right")
+    heads, tails = paths[:, nearest < beyond], rests[:, nearest[nearest < beyond]]
+    return np.array([heads[0], tails[1], heads[2] + tails[2]])
+
+
 def _fullest(arrivals: list[np.ndarray], by: tuple[int, ...]) -> np.ndarray:
     return arrivals[0] if len(arrivals) == 1 else _best_per(np.hstack(arrivals), by)
 

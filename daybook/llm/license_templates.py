@@ -21,8 +21,8 @@ def _either(*wordings: str) -> str:
     return f'<<var;name="wording";match="{"|".join(wordings)}">>'
 
 
-def _free(name: str, most_words: int) -> str:
-    return f'<<var;name="{name}";match=".{{1,{most_words}}}">>'
+def _free(name: str) -> str:
+    return f'<<var;name="{name}";match=".+">>'
 
 
 _LICENSE = _either("license", "licence")
@@ -59,7 +59,7 @@ def _bsd(label: str, third_clause: str) -> Template:
         following disclaimer. {_optional("2.")} Redistributions in binary form must reproduce the
         above copyright notice, this list of conditions and the following disclaimer in the
         documentation and/or other materials provided with the distribution. {third_clause}
-        THIS SOFTWARE IS PROVIDED BY {_free("holder", 12)} "AS IS" AND ANY EXPRESS OR IMPLIED
+        THIS SOFTWARE IS PROVIDED BY {_free("holder")} "AS IS" AND ANY EXPRESS OR IMPLIED
         WARRANTIES""")
 
 
@@ -67,7 +67,7 @@ TEMPLATES = (
     *PHRASES,
     Template("mit", "notice", f"{_GRANTED_THE} MIT {_LICENSE}"),
     Template("mit", "text", f"""
-        {_optional("MIT License")} {_optional("Copyright " + _free("holder", 15))}
+        {_optional("MIT License")} {_optional("Copyright " + _free("holder"))}
         Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -81,7 +81,7 @@ TEMPLATES = (
         License<<endOptional>>"""),
     _bsd("bsd-2-clause", ""),
     _bsd("bsd-3-clause", f"""
-        {_optional("3.")} Neither the name of {_free("organisation", 10)} nor the names of its
+        {_optional("3.")} Neither the name of {_free("organisation")} nor the names of its
         contributors may be used to endorse or promote products derived from this software without
         specific prior written permission."""),
     Template("isc", "text", f"""
@@ -106,6 +106,6 @@ TEMPLATES = (
     Template(
         "all-rights-reserved",
         "notice",
-        f"{_optional('Copyright ' + _free('holder', 10))} All rights reserved",
+        f"{_optional('Copyright ' + _free('holder'))} All rights reserved",
     ),
 )

@@ -63,7 +63,8 @@ def test_mandatory_wording_must_match_exactly(spark):
     labels = {
         BSD: ["bsd-3-clause"],
         BSD.replace("must retain", "may retain"): [],
-        BSD.replace("Example Works Ltd.", "word " * 11): [],
+        BSD.replace("Example Works Ltd.", "word " * 11): ["bsd-3-clause"],
+        BSD.replace("Example Works Ltd.", ""): [],
         re.sub(r"\* Neither.*permission\.", "", BSD, flags=re.DOTALL): ["bsd-2-clause"],
         "Licensed under the GNU General Public License, version 3.": ["gpl-3"],
         "released under the terms of the GNU Affero General Public Licence v3": ["agpl-3"],
@@ -89,6 +90,36 @@ def test_an_automaton_accepts_what_its_regular_expression_does(spark):
         assert all(pattern.fullmatch(row.text[2 * m.start : 2 * m.end - 1]) for m in row.matches)
 
 
+def test_names_of_any_length_are_replaceable(spark):
+    # Made-up holders; the second one has words of the wording that follows it.
+    names = ["Example " * 13, "Example AS nor the like as is " * 3, "word " * 20_000]
+    texts = [re.sub("Example Works Ltd.|THE COPYRIGHT HOLDERS", name, BSD) for name in names]
+    labels = {text: ["bsd-3-clause"] for text in texts}
+    labels |= {half: [] for half in BSD.split("Works")}
+    rows = scan_licenses(texts_frame(spark, labels).coalesce(1)).collect()
+    assert {row.text: row.labels for row in rows} == labels
+
+
+@pytest.mark.parametrize("match, repeat", [(".+", "+"), (".*", "*"), (".{2,}", "{2,}")])
+def test_an_open_region_ends_where_the_rest_first_fits(spark, match, repeat):
+    region = f'<<var;name="x";match="{match}">>'
+    template = Template("x", "notice", f"a {region} b c {region} d")
+    pattern = re.compile(rf"a (\w ){repeat}?b c (\w ){repeat}?d")
+    chance = random.Random(0)
+    texts = [" ".join(chance.choices("abcd", k=chance.randint(0, 40))) for _ in range(1000)]
+    for row in scan_licenses(texts_frame(spark, texts), [template]).collect():
+        found = filter(None, (pattern.match(row.text, at) for at in range(len(row.text))))
+        starts = {(each.end() + 1) // 2: each.start() // 2 for each in found}
+        assert {m.end: m.start for m in row.matches} == starts
+
+
+def test_licences_in_a_row_stay_apart(spark):
+    two_clauses = re.sub(r"\* Neither.*permission\.", "", BSD, flags=re.DOTALL)
+    row = scan_licenses(texts_frame(spark, [f"{BSD} {two_clauses} {BSD}"])).first()
+    assert [m.label for m in row.matches] == ["bsd-3-clause", "bsd-2-clause", "bsd-3-clause"]
+    assert [m.start for m in row.matches[1:]] == [m.end for m in row.matches[:-1]]
+
+
 @pytest.mark.parametrize(
     "markup",
     ["a <<beginOptional>>b", "a <<endOptional>>", "<<beginOptional>>a<<endOptional>>", "a <<b>>"],
