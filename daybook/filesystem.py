@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -19,6 +19,7 @@ NO_CHECKSUM_FILES = {
 }
 
 _EPOCH = datetime(1970, 1, 1)
+_COPY_BUFFER_BYTES = 1 << 18
 
 
 class FileEntry(NamedTuple):
@@ -84,6 +85,18 @@ class Location:
             stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self)
 
+    def concatenate(self, pieces: Iterable[Location]) -> None:
+        """Make a new file of the bytes of ``pieces``, streamed through one small buffer."""
+        hadoop = self._spark._jvm.org.apache.hadoop
+        settings = hadoop.conf.Configuration(self._spark._jsc.hadoopConfiguration())
+        for name, value in NO_CHECKSUM_FILES.items():
+            settings.set(name, value)
+        copy = hadoop.io.IOUtils.copyBytes
+        with closing(self._path.getFileSystem(settings).create(self._path, False)) as whole:
+            for piece in pieces:
+                with closing(piece._fs.open(piece._path)) as stream:
+                    copy(stream, whole, _COPY_BUFFER_BYTES, False)
+
     def move_to(self, target: Location) -> None:
         """Give a newly written file its final place, which must be free."""
         self._fs.mkdirs(target._path.getParent())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
@@ -92,10 +93,10 @@ def restore_days(archive: OutputFolder, target: str, days: Days = None) -> DataF
         if place.exists():
             raise FileExistsError(f"{place} exists already")
     drafts = f"{Location(spark, str(target)).make_temporary_folder('_restoring-')}/files"
-    # A delivery is one file again, so one task writes it; its sort spills as it needs to.
+    # Many tasks sort and write a large delivery; only the joining of their bytes is serial.
     (
         contents.read(ARCHIVE, places)
-        .repartition(*_PART)
+        .repartitionByRange(*_PART, "row_pos")
         .sortWithinPartitions(*_PART, "row_pos")
         .selectExpr(*_PART, "string(concat(raw_line, if(crlf, X'0D', X''))) AS line")
         .write.options(**NO_CHECKSUM_FILES)
@@ -104,13 +105,16 @@ def restore_days(archive: OutputFolder, target: str, days: Days = None) -> DataF
     )
     for (day, feed), place in places.items():
         folder = f"{drafts}/{DAY}={day}/feed={feed}"
-        match Location(spark, folder).names():
+        names = sorted(Location(spark, folder).names(), key=_write_order)
+        match [Location(spark, f"{folder}/{name}") for name in names]:
             case []:
                 place.create()
-            case [name]:
-                Location(spark, f"{folder}/{name}").move_to(place)
-            case _:
-                raise RuntimeError("Unset spark.sql.files.maxRecordsPerFile to restore whole files")
+            case [whole]:
+                whole.move_to(place)
+            case pieces:
+                whole = Location(spark, f"{folder}/whole")
+                whole.concatenate(pieces)
+                whole.move_to(place)
     asked = day_frame(spark, days_of(deliveries) if days is None else days)
     restored = deliveries.select(*_PART, "day_folder", "staged_name", "file_id", "line_count")
     return pin(checks.required_feeds(asked, restored), "feeds")
@@ -138,5 +142,11 @@ def read_restored(target: str, restored: DataFrame) -> DataFrame:
     )
 
 
+def _write_order(name: str) -> tuple[int, int]:
+    """The numbers of the task that wrote a part file, and of the file within that task."""
+    task, file = re.fullmatch(r"part-(\d+)-.*[.-]c(\d+)\.txt.*", name).groups()
+    return int(task), int(file)
+
+
 def _parts(files: DataFrame) -> list[tuple]:
     return [tuple(part) for part in collect_bounded(files.select(_PART), "landed files")]

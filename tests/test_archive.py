@@ -56,6 +56,23 @@ def test_files_come_back_byte_for_byte(spark, tmp_path, landing, out):
         restore_days(out, tmp_path / "back")
 
 
+@pytest.mark.parametrize("lines_per_file", ["0", "70"])
+def test_many_tasks_restore_one_delivery(spark, tmp_path, landing, out, lines_per_file):
+    content = b"".join(b"line %d\r\n" % n for n in range(2000))
+    deliver(tmp_path / "in", ORDERS, day(0), content)
+    intake.run_intake(landing(), out)
+    small_parts = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": lines_per_file,
+    }
+    with settings(spark, small_parts):
+        restore_days(out, tmp_path / "back")
+    restored = {file.name: file.read_bytes() for file in (tmp_path / "back" / "03112025").iterdir()}
+    assert restored == {ORDERS.staged_name: content}
+    tasks = {piece.name.split("-")[1] for piece in (tmp_path / "back").rglob("part-*")}
+    assert len(tasks) > 1
+
+
 def test_a_day_is_redone_from_the_archive(spark, tmp_path, landing, out):
     deliver_day(tmp_path / "in", day(0))
     deliver(tmp_path / "in", ORDERS, day(0), BOM_UTF8 + feed_text(ORDERS, [{}, {}]).encode(), 5)
