@@ -63,15 +63,38 @@ def over_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], return
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
-                yield function(texts[rows])
-                # Workers outlive their tasks, and Arrow would keep its peak for them.
-                pa.default_memory_pool().release_unused()
+            yield from map(function, in_slices(texts))
 
     ship_library(docs.sparkSession)
     return F.arrow_udf(apply, returns)(text_of())
 
 
+def measure_texts(
+    docs: DataFrame,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """``over_texts`` for values that are small enough to be returned a whole batch at a time.
+
+    A task computes all such columns of a table in one Python worker, from one copy of the texts.
+    Each column of ``over_texts`` needs a worker of its own.
+    """
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(some) for some in in_slices(texts, slice_bytes)])
+
+    ship_library(docs.sparkSession)
+    return F.arrow_udf(apply, returns)(text_of())
+
+
+def in_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    for rows in text_slices(texts, slice_bytes):
+        yield texts[rows]
+        # Workers outlive their tasks, and Arrow would keep its peak for them.
+        pa.default_memory_pool().release_unused()
+
+
 def bounded_runs(costs: np.ndarray, budget: int) -> list[slice]:
     """Cut rows into runs that cost at most ``budget`` plus the cost of their last row."""
     run = (np.cumsum(costs, dtype=np.int64) - costs) // budget
@@ -84,8 +107,8 @@ def equal_runs(values: np.ndarray) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *changes, len(values)]) if len(values)]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    return bounded_runs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, SLICE_BYTES)
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    return bounded_runs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

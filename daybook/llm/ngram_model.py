@@ -16,13 +16,13 @@ from daybook.llm import bloom
 from daybook.llm.batches import (
     ASCII_LOWER,
     SLICE_BYTES,
+    in_slices,
     map_batches,
+    measure_texts,
     offsets_of,
-    over_texts,
     ranges,
     scramble,
     split_words,
-    text_slices,
     to_lists,
 )
 from daybook.llm.bloom import LogFrequencyFilter
@@ -33,6 +33,9 @@ from daybook.workspace import materialize
 # The keys of the tokens that stand before and after every text.
 _START, _END = np.uint64(0x5EED << 48), np.uint64(0xE0D << 48)
 
+# The arrays of a slice's n-grams take some twenty times the bytes of its texts.
+_NGRAM_SLICE_BYTES = 1 << 20
+
 # Gives the levels of keys, none above its ceiling.
 Lookup = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -58,8 +61,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, shard_size: int = 1 << 20
     shards = order * words.tokens // shard_size + 1
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        for rows in text_slices(batch[0]):
-            keys, counts = _Ngrams(batch[0][rows], order).counts()
+        for texts in in_slices(batch[0], _NGRAM_SLICE_BYTES):
+            keys, counts = _Ngrams(texts, order).counts()
             short_keys = bloom.within_shard(keys).view(np.int32)
             yield _by_shard(shards, keys, keys=short_keys, counts=counts.astype(np.int32))
 
@@ -98,7 +101,7 @@ def score_ngrams(
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_Ngrams(texts, order).scores(shared.value.levels, mass))
 
-    return docs.withColumn("score", over_texts(docs, score, "double"))
+    return docs.withColumn("score", measure_texts(docs, score, "double", _NGRAM_SLICE_BYTES))
 
 
 class _Ngrams:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from daybook.frames import unused_name
 from daybook.llm.batches import (
     ASCII_LOWER,
+    in_slices,
     map_batches,
-    over_texts,
+    measure_texts,
     owners_of,
     split_words,
-    text_slices,
     to_lists,
     to_structs,
 )
@@ -50,8 +50,8 @@ def count_words(docs: DataFrame) -> WordCounts:
     """Count the words of every ``text``, with A-Z in lower case."""
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        for rows in text_slices(batch[0]):
-            words = split_words(batch[0][rows], ASCII_LOWER)
+        for texts in in_slices(batch[0]):
+            words = split_words(texts, ASCII_LOWER)
             yield {"word": words.distinct, "count": np.bincount(words.codes)}
 
     partial = map_batches(docs.select(text_of()), count, "word string, count long")
@@ -71,7 +71,7 @@ def score_unigrams(docs: DataFrame, counts: WordCounts, common_words: int = 500_
     common = short.where(F.col("count") > _count_beyond(short, common_words)).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
     row, part, rest = (unused_name(stem, docs) for stem in ("row", "common", "rare"))
-    partly = over_texts(
+    partly = measure_texts(
         docs,
         lambda texts: _score_common_words(texts, shared.value),
         "words long, known long, gain double, others array<struct<word: string, uses: long>>",

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -9,7 +10,7 @@ import pytest
 from daybook.llm import bloom, queries
 from daybook.llm.ngram_model import score_ngrams, train_ngram_model
 from daybook.llm.word_counts import count_words, score_unigrams
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, executed_plans, rows_of
 from tests.llm.corpus import ODD_ROWS, lower_words, prose, texts_frame, with_clashes
 
 START, END = 0, 1
@@ -92,6 +93,26 @@ def test_unigram_scores_do_not_depend_on_what_is_broadcast(odd_docs, common_word
     assert bag((row.doc_id, *base_of(row)) for row in rows) == bag(expected)
 
 
+def test_both_scores_come_from_one_python_worker_per_task(spark):
+    docs = texts_frame(spark, [prose(n) for n in range(4)])
+    model = train_ngram_model(docs)
+    with executed_plans(spark) as plans:
+        score_unigrams(score_ngrams(docs, model), model.words).collect()
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", "\n".join(plans), re.MULTILINE)) == 1
+
+
+def test_scores_keep_their_rows_in_a_batch_of_many_slices(spark):
+    texts = [prose(n, 5 + n) for n in range(7)]
+    model = train_ngram_model(texts_frame(spark, texts[:4]))
+
+    def scores(docs):
+        scored = score_unigrams(score_ngrams(docs.coalesce(1), model), model.words, common_words=5)
+        return rows_of(scored.selectExpr("doc_id % 7", "n_known", "base_score", "score"))
+
+    once = scores(texts_frame(spark, texts))
+    assert scores(texts_frame(spark, texts * 1000)) == dict.fromkeys(once, 1000)
+
+
 def test_a_model_of_no_texts(spark, no_docs):
     model = train_ngram_model(no_docs)
     scored = score_unigrams(score_ngrams(texts_frame(spark, ["a b"]), model), model.words)
