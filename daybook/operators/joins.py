@@ -14,6 +14,11 @@ from daybook.operators.skew import HotGroups, find_hot_groups
 _PARTS_PER_SHARE = 4
 _NEGLIGIBLE_BYTES = 64 * 1024
 
+# A key sets so many bits in one of so many 64-bit blocks. Two million keys let under 1% of all
+# others through.
+_SIEVE_BITS = 4
+_SIEVE_BLOCKS = 1 << 19
+
 
 def join_lookup(
     rows: DataFrame,
@@ -55,6 +60,23 @@ def salt_count(hot: HotGroups, tasks: int) -> Column:
     return F.when(hot.is_listed, parts(hot.largest)).otherwise(others)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose keys may be in ``wanted`` and the rest.
+
+    ``keys`` are SQL expressions, of the same types in both frames. Only a Bloom filter of bounded
+    size is broadcast, so the first part needs an exact check. The second has no wanted key.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    marks = (f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_SIEVE_BITS))
+    pattern = F.expr(" | ".join(marks))
+    place = F.expr(f"shiftrightunsigned({hashed}, 32) % {_SIEVE_BLOCKS}")
+    block, bits = unused_name("_block", rows), unused_name("_bits", rows)
+    sieve = wanted.groupBy(place.alias(block)).agg(F.bit_or(pattern).alias(bits))
+    probed = rows.withColumn(block, place).join(F.broadcast(sieve), block, "left")
+    may_match = F.col(bits).bitwiseAND(pattern).eqNullSafe(pattern)
+    return probed.where(may_match).drop(block, bits), probed.where(~may_match).drop(block, bits)
+
+
 def _bytes(table: DataFrame) -> int:
     """The size by which the planner decides whether to broadcast."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.frames import business_days, collect_bounded, on_days, pin
 from daybook.functions.dates import posting_date
 from daybook.functions.logic import money_total, total
-from daybook.operators.joins import join_lookup
+from daybook.operators.joins import join_lookup, sift
 from daybook.operators.numbering import ORDER_KEY, number_lines
 from daybook.rules import DEFAULT_RULES, Rules
 from daybook.schemas import DAY, ORDERS
@@ -22,6 +22,7 @@ DELIVERED_KEYS = "delivered_keys"
 POSTING_DAY_TOTALS = "posting_day_totals"
 
 _UNREADABLE_BUCKETS = 16
+_LINE = [DAY, "row_pos"]
 
 
 def number_arriving_lines(
@@ -75,27 +76,46 @@ def pass_first_deliveries(orders: DataFrame, out: OutputFolder) -> None:
     Batches must keep the order of day and position. A copy is recognised however late it comes,
     by the digest of its fields in the narrow table ``delivered_keys``. It shares its original's
     posting date, so a batch probes only its own posting months there, and no stored line is read.
+    Only the lines that may be copies are shuffled; the others are written as they are read.
     """
-    line, by_bucket = [DAY, "row_pos"], ["bucket"]
+    by_bucket = ["bucket"]
     unreadable = F.concat(F.lit("unreadable-"), F.pmod(F.hash("pdate"), F.lit(_UNREADABLE_BUCKETS)))
     bucket = F.coalesce(F.date_format(posting_date("pdate"), "yyyy-MM"), unreadable)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*ORDERS.fields)), 256)).alias("digest")
 
     def publish(batch: DataFrame, release: Release) -> None:
-        keys = batch.groupBy(digest, "pdate").agg(F.min(F.struct(line)).alias("first"))
-        keys = materialize(keys.select("digest", bucket.alias("bucket"), "first.*"), "batch-keys")
+        keys = materialize(batch.select(digest, bucket.alias("bucket"), *_LINE), "batch-keys")
         buckets = [row[0] for row in collect_bounded(keys.select("bucket").distinct(), "months")]
-        if release.has(DELIVERED_KEYS):
-            stored = release.read(DELIVERED_KEYS, buckets).select("digest")
-            repeats = materialize(stored.join(keys, "digest", "left_semi"), "repeated-keys")
-            keys = keys.join(repeats, "digest", "left_anti")
-        release.append(DELIVERED_KEYS, keys.drop(*line), buckets, by_bucket, by_bucket)
-        firsts = batch.join(keys, line, "left_semi").select(batch.columns)
-        release.append(FIRST_DELIVERIES, firsts, business_days(keys))
+        is_first_batch = not release.has(DELIVERED_KEYS)
+        stored = keys.limit(0) if is_first_batch else release.read(DELIVERED_KEYS, buckets)
+        new, copies = _new_and_copies(keys, stored)
+        release.append(DELIVERED_KEYS, new.drop(*_LINE), buckets, by_bucket, by_bucket)
+        doubtful, clear = sift(batch.dropna(subset=_LINE), copies, *_LINE)
+        doubted_keys, _ = sift(new, copies, *_LINE)
+        firsts = clear.unionByName(doubtful.join(doubted_keys, _LINE, "left_semi"))
+        release.append(FIRST_DELIVERIES, firsts, business_days(new))
 
     publish_batches(orders, out, FIRST_DELIVERIES, publish)
 
 
+def _new_and_copies(keys: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of a batch's keys for each digest that is not ``stored``, and where the rest stand.
+
+    A hash of a quarter of the digest's length finds the keys that may occur twice. Only those are
+    then compared by their whole digest.
+    """
+    keys, stored = (rows.withColumn("short", F.xxhash64("digest")) for rows in (keys, stored))
+    counts = keys.groupBy("short").count()
+    known = stored.select("short").join(counts, "short", "left_semi")
+    shared = materialize(counts.where("count > 1").select("short").union(known), "shared-hashes")
+    (suspects, unique), (earlier, _) = sift(keys, shared, "short"), sift(stored, shared, "short")
+    firsts = suspects.groupBy("digest", "bucket").agg(F.min(F.struct(_LINE)).alias("first"))
+    firsts = firsts.join(earlier, "digest", "left_anti").select("digest", "bucket", "first.*")
+    firsts = materialize(firsts, "first-keys")
+    copies = suspects.join(firsts, ["digest", *_LINE], "left_anti").select(_LINE)
+    return unique.drop("short").unionByName(firsts), materialize(copies, "copies")
+
+
 def totals_by_posting_day(orders: DataFrame, close_after_days: int = 7) -> DataFrame:
     """Order totals per posting date, with the lines that came after its close shown apart."""
     is_late = F.datediff(DAY, "posted_on") > close_after_days

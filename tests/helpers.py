@@ -134,6 +134,13 @@ def executed_plans(spark):
             plans.append(execution.get().physicalPlanDescription())
 
 
+def shuffled_bytes(spark):
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty(60_000)
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,5 +1,6 @@
 """Each stream gives the one-pass result although it is stopped just before or after a commit."""
 
+import random
 from collections import Counter
 from shutil import copytree, ignore_patterns
 
@@ -7,13 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from daybook.operators import joins
 from daybook.operators.movements import stage_movements, transfers
 from daybook.operators.numbering import number_lines
 from daybook.schemas import DAY, MOVEMENTS, ORDERS, STOCK
 from daybook.sinks.folder import OutputFolder, Release
 from daybook.streaming import orders, stock
 from daybook.streaming.runner import CheckpointMismatchError, read_stream
-from tests.helpers import bag, day, feed_frame, field_values, rows_of, table
+from tests.helpers import (
+    bag,
+    day,
+    feed_frame,
+    field_values,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    table,
+)
 from tests.odd_tables import odd_records
 
 
@@ -67,6 +78,31 @@ def test_first_deliveries(out, feed_in_batches):
     assert rows_of(out.read(orders.FIRST_DELIVERIES), "row_pos") == bag(firsts.values())
 
 
+def test_first_deliveries_shuffle_only_the_lines_that_may_be_copies(spark, out, feed_in_batches):
+    # The titles are made up of random digits, so that a shuffle cannot compress them.
+    titles = [random.Random(seed).randbytes(2000).hex() for seed in range(600)]
+    records = [{"row_pos": at, "title": title} for at, title in enumerate(titles + titles[::50])]
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        feed_in_batches(
+            lambda stream: orders.pass_first_deliveries(stream, out), ORDERS, records, [None] * 3
+        )
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, titles)) / 4
+    assert rows_of(out.read(orders.FIRST_DELIVERIES), "row_pos", "title") == bag(enumerate(titles))
+
+
+def test_first_deliveries_are_exact_with_a_full_filter(out, feed_in_batches, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_BLOCKS", 1)
+    quantities = random.Random(0).choices(range(300), k=600)
+    records = [{"row_pos": at, "qty": qty} for at, qty in enumerate(quantities)]
+    feed_in_batches(
+        lambda stream: orders.pass_first_deliveries(stream, out), ORDERS, records, [None] * 3
+    )
+    firsts = [(quantities.index(qty), qty) for qty in set(quantities)]
+    assert rows_of(out.read(orders.FIRST_DELIVERIES), "row_pos", "qty") == bag(firsts)
+    assert out.read(orders.DELIVERED_KEYS).count() == len(firsts)
+
+
 def test_posting_day_totals(spark, out, feed_in_batches):
     records = odd_records(ORDERS, 90)
     feed_in_batches(lambda stream: orders.keep_posting_day_totals(stream, out), ORDERS, records)
