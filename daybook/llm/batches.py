@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,6 +136,20 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def to_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """``to_lists`` with each list as its numbers' bytes, which Spark copies in one move."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
+
+
+def from_bytes(strings: pa.Array, number: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """``from_lists`` for strings or binaries without nulls, read as numbers of this type."""
+    strings, size = strings.cast(pa.binary()), np.dtype(number).itemsize
+    _, offsets, content = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(content[offsets[0] : offsets[-1]], number), np.diff(offsets) // size
+
+
 def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.filesystem import Location
-from daybook.llm.batches import over_texts, to_lists, to_structs
+from daybook.llm.batches import from_bytes, over_texts, to_bytes, to_lists, to_structs
 from daybook.llm.hilbert import document_keys
-from daybook.llm.tokenizing import worker_encoder
+from daybook.llm.tokenizing import id_type, worker_encoder
 from daybook.operators.running import hot_group_blocks, with_preceding, with_sum_before
 from daybook.workspace import materialize
 
@@ -52,29 +52,21 @@ def pack_documents(
     further lap of the curve, so that a document does not follow its own copy; ``position`` tells
     them apart. Only ``doc_id`` and ``text`` are read.
     """
-    encoded = materialize(_encode(docs, vocabulary, dimensions), "tokens")
+    definition = Location(docs.sparkSession, vocabulary.path).read_text()
+    # The ids are stored and shuffled as bytes, since Spark handles an array element by element.
+    number = id_type(definition, vocabulary.end_id)
+    encoded = materialize(_encode(docs, vocabulary, definition, number, dimensions), "tokens")
     # Only narrow rows are sorted; the ids then move once, to meet their position.
     order = ["lap", "curve_key", "doc_id", "content"]
     lapped = _with_laps(encoded.drop("ids"))
     placed = with_sum_before(lapped, order, F.col("doc_tokens"), "position")
-    position, sequence = F.col("position"), F.col("sequence_id")
-    end = position + F.col("doc_tokens")
-    first, last = (F.call_function("div", at, F.lit(sequence_length)) for at in (position, end - 1))
-    begins = F.greatest(position, sequence * sequence_length)
-    length = F.least(end, (sequence + 1) * sequence_length) - begins
-    return (
-        encoded.join(placed.select("row", "position"), "row")
-        .withColumn("sequence_id", F.explode(F.sequence(first, last)))
-        .select(
-            "doc_id",
-            (begins - position).alias("start"),
-            length.alias("length"),
-            F.slice("ids", (begins - position + 1).cast("int"), length.cast("int")).alias("ids"),
-            "doc_tokens",
-            "sequence_id",
-            (begins - sequence * sequence_length).alias("offset"),
-            "position",
-        )
+    pieces = encoded.join(placed.select("row", "position"), "row").select(
+        "doc_id", "doc_tokens", "position", F.inline(_pieces(sequence_length, number.itemsize))
+    )
+    unpack = F.arrow_udf(lambda ids: _unpack(ids, number), "array<int>")
+    return pieces.select(
+        "doc_id", "start", "length", unpack("ids").alias("ids"), "doc_tokens", "sequence_id",
+        "offset", "position",
     )
 
 
@@ -102,19 +94,47 @@ def _with_laps(rows: DataFrame) -> DataFrame:
     return with_preceding(rows, same, ["row"], blocks, lap=(F.sum, F.lit(1)))
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary, dimensions: int) -> DataFrame:
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Location(spark, vocabulary.path).read_text())
+def _pieces(sequence_length: int, id_bytes: int) -> Column:
+    """A placed document's pieces, each with the bytes of its own ids only."""
+    position = F.col("position")
+    end = position + F.col("doc_tokens")
+    first, last = (F.call_function("div", at, F.lit(sequence_length)) for at in (position, end - 1))
+
+    def piece(sequence: Column) -> Column:
+        begins = F.greatest(position, sequence * sequence_length)
+        start, length = begins - position, F.least(end, (sequence + 1) * sequence_length) - begins
+        skipped, taken = ((count * id_bytes).cast("int") for count in (start, length))
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            F.substring("ids", skipped + 1, taken).alias("ids"),
+            sequence.alias("sequence_id"),
+            (begins - sequence * sequence_length).alias("offset"),
+        )
+
+    return F.transform(F.sequence(first, last), piece)
+
+
+def _unpack(packed: pa.Array, number: np.dtype) -> pa.Array:
+    ids, lengths = from_bytes(packed, number)
+    return to_lists(ids.astype(np.int32), lengths)
+
+
+def _encode(
+    docs: DataFrame, vocabulary: Vocabulary, definition: str, number: np.dtype, dimensions: int
+) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, lengths = worker_encoder(definition.value, vocabulary.word_by_word).encode(texts)
+        ids, lengths = worker_encoder(shared.value, vocabulary.word_by_word).encode(texts)
+        ended = np.insert(ids.astype(number), lengths.cumsum(), vocabulary.end_id)
         return to_structs(
             curve_key=document_keys(ids, lengths, dimensions),
             doc_tokens=lengths + 1,
-            ids=to_lists(np.insert(ids, lengths.cumsum(), vocabulary.end_id), lengths + 1),
+            ids=to_bytes(ended, lengths + 1),
         )
 
-    encoded = over_texts(docs, encode, "curve_key long, doc_tokens long, ids array<int>")
+    encoded = over_texts(docs, encode, "curve_key long, doc_tokens long, ids binary")
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), encoded.alias("encoded"))
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     return numbered.select("row", "doc_id", "content", "encoded.*")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
-from daybook.llm.batches import bounded_runs, offsets_of, ranges, split_words
+from daybook.llm.batches import bounded_runs, from_bytes, offsets_of, to_bytes
+from daybook.llm.word_cache import WordCache
 
 # A worker remembers words of so many bytes in all, which is about a million words.
 _REMEMBERED_BYTES = 12 << 20
@@ -17,6 +19,22 @@ _BYTES_PER_CALL = 2048
 # A rare word of one token, which marks the ends of words that are encoded in one call.
 _SEPARATOR = " ~ "
 
+# The steps that the CLIP family of word-end BPE tokenizers takes before its model.
+_CLIP_UNITS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CLIP_STEPS = (
+    normalizers.Sequence(
+        [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    ),
+    pre_tokenizers.Sequence(
+        [
+            pre_tokenizers.Split(Regex(_CLIP_UNITS), "removed", invert=True),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+        ]
+    ),
+)
+# NFC joins no two letters below this code point, which covers the scripts from Latin to Arabic.
+_LETTERS_END = 0x800
+
 # The ids of some texts end to end, and how many each text has.
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -48,31 +66,41 @@ class WordEncoder(Encoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._separator, _ = self._encode_each([_SEPARATOR])
-        self._words = pa.array([], pa.string())
-        self._ids, self._sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+        self._spellings = _letter_spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"([{letters}]+)([.,;:!?]*)" if letters else "(?!)")
+        self._cache = WordCache(self._encode_words, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> Encoded:
-        words = split_words(texts)
-        entries = self._entries(words.distinct.cast(pa.string()))
-        starts = offsets_of(self._sizes)[entries][words.codes]
-        sizes = self._sizes[entries][words.codes]
-        ids = self._ids[ranges(starts, sizes)]
-        self._forget_latest()
-        return ids, np.diff(offsets_of(sizes)[offsets_of(words.counts)])
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where each word is remembered, after learning those that were not."""
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        spelt = new.to_numpy(zero_copy_only=False).tolist()
-        runs = bounded_runs(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        learned = [(self._ids, self._sizes), *(self._encode_together(spelt[run]) for run in runs)]
-        self._ids, self._sizes = map(np.concatenate, zip(*learned))
-        self._words = pa.concat_arrays([self._words, new])
-        return entries
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids, sizes = from_bytes(self._cache.values_of(words.flatten()), np.int32)
+        return ids, np.diff(offsets_of(sizes)[words.offsets.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The bytes of each word's ids."""
+        spelt = words.to_numpy(zero_copy_only=False)
+        ids, sizes = self._encode_plain(spelt.tolist())
+        others = np.flatnonzero(sizes == 0)
+        runs = bounded_runs(pc.binary_length(words).to_numpy()[others], _BYTES_PER_CALL)
+        rest = (self._encode_together(spelt[others[run]].tolist()) for run in runs)
+        places = np.arange(len(words))
+        places[others] = len(words) + np.arange(len(others))
+        return to_bytes(*map(np.concatenate, zip((ids, sizes), *rest))).take(places)
+
+    def _encode_plain(self, words: list[str]) -> Encoded:
+        """Give letters and their closing punctuation straight to the tokenizer's model.
+
+        That costs a third as much as all of its steps. Words of any other form get no ids here.
+        """
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for match in map(self._plain_word.fullmatch, words):
+            if match:
+                letters, marks = match.groups()
+                ids += [token.id for token in tokenize(letters.translate(self._spellings))]
+                if marks:
+                    ids += [token.id for token in tokenize(marks)]
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.diff(ends)
 
     def _encode_together(self, words: list[str]) -> Encoded:
         """One call costs half as much as one per word, unless a word holds the separator."""
@@ -82,12 +110,26 @@ class WordEncoder(Encoder):
             return self._encode_each(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _forget_latest(self) -> None:
-        """Frequent words are met early, so the earliest are the ones to keep."""
-        ends = pc.binary_length(self._words).to_numpy().cumsum()
-        kept = np.searchsorted(ends, _REMEMBERED_BYTES, "right")
-        self._words, self._sizes = self._words[:kept], self._sizes[:kept]
-        self._ids = self._ids[: self._sizes.sum()]
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets each letter; empty unless a run of letters is known to stay one unit."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    # An added token is cut out of any word, but no plain word holds a tag like <|endoftext|>.
+    if repr((normalizer, splitter)) != repr(_CLIP_STEPS) or not all("<" in tag for tag in added):
+        return {}
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_LETTERS_END))):
+        (unit, _), *more = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+        if not more:
+            spellings[ord(letter)] = unit[1:-1]
+    return spellings
+
+
+def id_type(definition: str, end_id: int) -> np.dtype:
+    """Unsigned 16-bit numbers if the vocabulary's ids and ``end_id`` all fit, else 32-bit ones."""
+    ids = [end_id, *Tokenizer.from_str(definition).get_vocab().values()]
+    return np.dtype("<u2" if min(ids) >= 0 and max(ids) < 1 << 16 else "<i4")
 
 
 @lru_cache(maxsize=1)

@@ -5,11 +5,12 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from daybook.llm import queries
+from daybook.llm import packing, queries
 from daybook.llm.hilbert import hilbert_keys
 from daybook.llm.packing import Vocabulary, assemble_sequences, pack_documents
+from daybook.workspace import materialize
 from tests.helpers import bag, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, texts_frame, with_clashes
 
@@ -54,6 +55,23 @@ def test_odd_rows_come_back_from_their_pieces(odd_docs, vocabulary):
     assert bag((doc_id, ids) for (doc_id, _), ids in rebuilt.items()) == expected
 
 
+@pytest.mark.parametrize(
+    "largest, end, id_bytes", [(65535, 1, 2), (65536, 1, 4), (9, 65536, 4), (9, -1, 4)]
+)
+def test_ids_are_stored_in_few_bytes(spark, tmp_path, monkeypatch, largest, end, id_bytes):
+    tokenizer = Tokenizer(models.WordLevel({f"w{n}": n for n in range(largest + 1)}, "w0"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    stored = {}
+    monkeypatch.setattr(
+        packing, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name))
+    )
+    vocabulary = Vocabulary("words.json", end, word_by_word=True, folder=tmp_path.as_uri())
+    pieces = pack_documents(texts_frame(spark, [f"w2 w{largest} w3 w{largest}"]), vocabulary, 3)
+    assert [piece.ids for piece in sorted(pieces.collect())] == [[2, largest, 3], [largest, end]]
+    assert len(stored["tokens"].first().ids) == 5 * id_bytes
+
+
 def test_repeats_go_on_further_laps(spark, small_tasks):
     rows = [(n, prose(n, 5), "en", "a", 0) for n in (1, 2, 3, 1, 2, *[1] * 40)]
     starts = pack_documents(documents(spark, rows), queries.VOCABULARY).where("start = 0")
