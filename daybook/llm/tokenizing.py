@@ -90,7 +90,7 @@ class WordEncoder(Encoder):
     def _encode_plain(self, words: list[str]) -> Encoded:
         """Give letters and their closing punctuation straight to the tokenizer's model.
 
-        That costs a third as much as all of its steps. Words of any other form get no ids here.
+        The steps before it cost more than the model itself. Other words get no ids here.
         """
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
         for match in map(self._plain_word.fullmatch, words):
